@@ -1,0 +1,47 @@
+"""New, empty stores in the shared scratch space."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakewarden.schemas import TableSpec
+from lakewarden.session import scratch_path
+from lakewarden.sources.inputs import read_table
+from lakewarden.sources.lake import RunLake
+from lakewarden.sources.parquet import ParquetLedger, ParquetTable
+from lakewarden.sources.warehouse import Warehouse
+from lakewarden.streaming.batches import Progress
+
+
+def warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse with nothing in it."""
+    return Warehouse.open(spark, scratch_path(spark, "warehouse"))
+
+
+def lake(spark: SparkSession, spec: TableSpec) -> RunLake:
+    """A layer without runs."""
+    return RunLake(spark, scratch_path(spark, spec.name), spec)
+
+
+def table(spark: SparkSession, spec: TableSpec) -> ParquetTable:
+    """An empty table."""
+    return ParquetTable(spark, scratch_path(spark, spec.name), spec)
+
+
+def ledger(spark: SparkSession, spec: TableSpec, copy_from: str | None = None) -> ParquetLedger:
+    """A ledger that is empty, or holds the rows of the input table in the folder ``copy_from``."""
+    store = ParquetLedger(spark, scratch_path(spark, spec.name), spec)
+    if copy_from is not None:
+        store.load(read_table(spark, copy_from, spec))
+    return store
+
+
+def progress(spark: SparkSession) -> Progress:
+    """The checkpoint of a stream that starts afresh and stops when its input is worked off."""
+    return Progress(scratch_path(spark, "progress"))
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as Parquet and read them back."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
