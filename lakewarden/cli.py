@@ -1,0 +1,220 @@
+"""The command line. Each command is one job, meant to be started by hand or by a scheduler."""
+
+import inspect
+import tomllib
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakewarden.functions.times import utc_now
+from lakewarden.jobs.healer import Healer
+from lakewarden.jobs.quality import record_checks
+from lakewarden.jobs.sales import SalesJob, as_one_run, one_request
+from lakewarden.jobs.scrape import scrape
+from lakewarden.jobs.workflow import run_and_heal
+from lakewarden.operators.healing import SWEEP_INTERVAL, SWEEP_SIZE
+from lakewarden.operators.ledgers import newest_first
+from lakewarden.operators.synthetic import sample_orders
+from lakewarden.plans.catalog import all_queries
+from lakewarden.schemas import (
+    CHECK_SPECS,
+    DAILY_MART,
+    HEALING_ACTIONS,
+    HEALING_RULES,
+    QUALITY_RESULTS,
+    RAW_ORDERS,
+    RUN_EVENTS,
+    RUN_REQUESTS,
+    TableSpec,
+)
+from lakewarden.session import build_session
+from lakewarden.sources.database import Database
+from lakewarden.sources.samples import SampleStore
+from lakewarden.sources.warehouse import Warehouse
+from lakewarden.streaming.batches import Progress
+from lakewarden.streaming.sales import serve_requests
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or write the rows that it returns."""
+    args = _parser().parse_args(argv)
+    if args.command is None:
+        for name, query in all_queries().items():
+            print(f"{name:26}{inspect.getdoc(query)}")
+        return
+    rows = args.command(SparkSession.getActiveSession() or build_session(), args)
+    if rows is None:
+        return
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.show, truncate=False)
+
+
+def _init(spark: SparkSession, args: Namespace) -> None:
+    """Create the mart and the ledgers."""
+    _warehouse(spark, args).create()
+
+
+def _run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Process one run and heal it."""
+    request = one_request(spark, args.run_id, args.dag_id, utc_now())
+    source = spark.read.parquet(args.orders) if args.orders else sample_orders(request)
+    job = SalesJob(_warehouse(spark, args))
+    return run_and_heal(job, request, as_one_run(source, args.run_id), _rules(spark, args))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Process many requested runs at once."""
+    job = SalesJob(_warehouse(spark, args))
+    process = job.resume if args.resume else job.backfill
+    return process(_read(spark, args.requests, RUN_REQUESTS), _read(spark, args.orders, RAW_ORDERS))
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Process and heal requests as their files arrive."""
+    serve_requests(
+        spark.readStream.schema(RUN_REQUESTS.schema).parquet(args.requests),
+        lambda: _read(spark, args.orders, RAW_ORDERS),
+        SalesJob(_warehouse(spark, args)),
+        Progress(args.checkpoint, None if args.once else timedelta(seconds=args.every)),
+        _rules(spark, args),
+    ).awaitTermination()
+
+
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the mart from the stored silver of one run."""
+    warehouse = _warehouse(spark, args)
+    if warehouse.silver.read_run(args.run_id).isEmpty():
+        raise SystemExit(f"the run {args.run_id!r} has no silver; the mart is left as it is")
+    SalesJob(warehouse).publish(args.run_id)
+    return warehouse.mart.read()
+
+
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Evaluate check specifications on the bronze of requested runs."""
+    warehouse, runs = _warehouse(spark, args), _read(spark, args.requests, RUN_REQUESTS)
+    specs = _read(spark, args.specs, CHECK_SPECS)
+    report = record_checks(runs, warehouse.bronze.read(runs), specs, warehouse.quality_results)
+    return report.results
+
+
+def _heal(spark: SparkSession, args: Namespace) -> None:
+    """Heal one run, and print "success" or "skipped"."""
+    warehouse = _warehouse(spark, args)
+    healer = Healer(warehouse.healing_actions, _rules(spark, args))
+    print(healer.heal_run(args.run_id, warehouse.quality_results.read()))
+
+
+def _sweep(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Heal runs whose failed checks have no action yet."""
+    warehouse = _warehouse(spark, args)
+    healer = Healer(warehouse.healing_actions, _rules(spark, args))
+    return healer.sweep(warehouse.quality_results.read(), None if args.all else args.size)
+
+
+def _gauges(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compute the ten health gauges."""
+    return _warehouse(spark, args).gauges(args.prefix)
+
+
+def _scrape(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the gauges to a store of samples, and expire the old ones."""
+    return scrape(_warehouse(spark, args), SampleStore(spark, args.samples), args.instance)
+
+
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the mart or a ledger, newest first."""
+    warehouse = _warehouse(spark, args)
+    table, spec = {
+        "sales": (warehouse.mart, DAILY_MART),
+        "runs": (warehouse.run_events, RUN_EVENTS),
+        "quality": (warehouse.quality_results, QUALITY_RESULTS),
+        "actions": (warehouse.healing_actions, HEALING_ACTIONS),
+    }[args.subject]
+    return newest_first(table.read(), spec)
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of input tables."""
+    return all_queries()[args.name](spark, args.data_dir)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="lakewarden", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    output = ArgumentParser(add_help=False)
+    output.add_argument("--output", help="write the result to this new Parquet folder")
+    output.add_argument("--show", type=int, default=20, help="rows to print otherwise")
+    store = ArgumentParser(add_help=False)
+    store.add_argument("--root", required=True, help="folder or URI of the warehouse")
+    store.add_argument("--database", type=Path, help="TOML file: keep mart and ledgers over JDBC")
+    rules = ArgumentParser(add_help=False)
+    rules.add_argument("--rules", help="Parquet table that maps checks to actions")
+    one_run = ArgumentParser(add_help=False)
+    one_run.add_argument("--run-id", required=True, type=_not_blank)
+    requests = ArgumentParser(add_help=False)
+    requests.add_argument("--requests", required=True, help="Parquet table of run requests")
+    orders = ArgumentParser(add_help=False)
+    orders.add_argument("--orders", required=True, help="Parquet table of raw orders")
+
+    def add(command: Command, *options: ArgumentParser) -> ArgumentParser:
+        name = command.__name__.removeprefix("_")
+        own = commands.add_parser(name, help=command.__doc__, parents=[*options, output])
+        own.set_defaults(command=command)
+        return own
+
+    add(_init, store)
+    run = add(_run, store, one_run, rules)
+    run.add_argument("--dag-id", required=True, type=_not_blank)
+    run.add_argument("--orders", help="Parquet table of orders; by default, sample orders")
+    backfill = add(_backfill, store, requests, orders)
+    backfill.add_argument("--resume", action="store_true", help="skip the runs that succeeded")
+    follow = add(_follow, store, requests, orders, rules)
+    follow.add_argument("--checkpoint", required=True, help="where progress is saved")
+    follow.add_argument("--every", type=float, default=SWEEP_INTERVAL.seconds, metavar="SECONDS")
+    follow.add_argument("--once", action="store_true", help="stop when nothing is left")
+    add(_publish, store, one_run)
+    add(_check, store, requests).add_argument("--specs", required=True, help="table of checks")
+    add(_heal, store, one_run, rules)
+    sweep = add(_sweep, store, rules)
+    sweep.add_argument("--size", type=int, default=SWEEP_SIZE, help="how many runs to heal")
+    sweep.add_argument("--all", action="store_true", help="heal the whole backlog")
+    add(_gauges, store).add_argument("--prefix", default="", help="put before each metric name")
+    sample = add(_scrape, store)
+    sample.add_argument("--samples", required=True, help="folder of the sample store")
+    sample.add_argument("--instance", required=True, help="name of this installation")
+    add(_report, store).add_argument("subject", choices=["sales", "runs", "quality", "actions"])
+    query = add(_query)
+    query.add_argument("name", choices=list(all_queries()), metavar="NAME")
+    query.add_argument("--data-dir", required=True, help="folder with one <table>.parquet each")
+    commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
+    return parser
+
+
+def _not_blank(text: str) -> str:
+    if not text.strip():
+        raise ArgumentTypeError("must not be empty")
+    return text
+
+
+def _read(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    return spark.read.schema(spec.schema).parquet(path)
+
+
+def _rules(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return _read(spark, args.rules, HEALING_RULES) if args.rules else None
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    if args.database is None:
+        return Warehouse.open(spark, args.root)
+    config = tomllib.loads(args.database.read_text(encoding="utf-8"))
+    database = Database(spark, config["url"], config.get("properties", {}))
+    return Warehouse.open(spark, args.root, database, config.get("tables"))

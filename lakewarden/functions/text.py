@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Anchored at the start of a word and possessive, so that a long word costs linear time.
 _WORD_WITH_DIGIT = "(?<![a-z0-9])[a-z]*+[0-9][a-z0-9]*+"
-_STACK_FRAME_LINE = r"(?m)^[ \t]+(at |File \").*$"
+_STACK_FRAME_LINE = r'\n(\t| +at | +File ").*'
 
 
 def error_signature(message: Column) -> Column:

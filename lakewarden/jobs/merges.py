@@ -11,9 +11,9 @@ from lakewarden.operators.conform import conform
 from lakewarden.operators.refine import dated_totals
 from lakewarden.schemas import TEXT, TableSpec, required
 from lakewarden.session import materialize
-from lakewarden.sources.parquet import ParquetLog, ParquetTable
+from lakewarden.sources.parquet import ParquetTable
 
-MERGE_LOG = TableSpec("merge_log", (required("run_id", TEXT), required("merge", TEXT)))
+MERGED_RUNS = TableSpec("merged_runs", (required("run_id", TEXT), required("merge", TEXT)))
 
 
 class MergedMart:
@@ -54,16 +54,17 @@ class CurrentOrders:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = ParquetTable(spark, f"{path}/orders", merges.CURRENT_ORDERS)
-        self._log = ParquetLog(spark, f"{path}/merge_log", MERGE_LOG)
+        self._log = ParquetTable(spark, f"{path}/merged_runs", MERGED_RUNS)
 
     def merge(self, requests: DataFrame, silver: DataFrame) -> None:
         """Merge the requested runs that have not been merged before."""
-        stopped = self._log.labels() - self.table.labels()
-        merged = self._log.read().where(~F.col("merge").isin(*stopped))
+        merged, last_merge = self._log.read(), self._log.last_label()
+        if last_merge and not self.table.has(last_merge):
+            merged = merged.where(F.col("merge") != last_merge)
         new_runs = materialize(requests.join(merged, "run_id", "left_anti"))
         if new_runs.isEmpty():
             return
         label = uuid.uuid4().hex
-        self._log.add(new_runs.withColumn("merge", F.lit(label)), label)
+        self._log.replace(merged.union(new_runs.select("run_id", F.lit(label))), label)
         changes = merges.order_changes(self.table.read(), silver.join(new_runs, "run_id"))
         self.table.upsert(changes, label=label)

@@ -34,7 +34,7 @@ def run_traits(requests: DataFrame, orders: DataFrame) -> DataFrame:
         "amount_spread": F.stddev_pop(log_amount),
     }
     measured = (
-        orders.join(requests, "run_id")
+        lookup(orders, requests, ["run_id"], "inner")
         .groupBy("run_id")
         .agg(*(value.alias(name) for name, value in traits.items()))
     )
@@ -67,16 +67,17 @@ def score_runs(requests: DataFrame, orders: DataFrame, limit: float = ANOMALY_SC
     spreads = centred.groupBy("trait").agg(
         F.greatest(_median(distance) * DEVIATION_TO_SIGMA, F.lit(MIN_SPREAD)).alias("spread")
     )
-    deviation = distance / F.col("spread")
+    deviation = F.col("deviation")
     return (
         lookup(centred, spreads, ["trait"])
+        .withColumn("deviation", distance / F.col("spread"))
         .groupBy("run_id", "dag_id")
         .agg(
             F.sqrt(F.sum(deviation * deviation)).alias("score"),
             F.max(F.struct(deviation, "trait", "value", "usual_value")).alias("main"),
         )
         .withColumn("is_anomaly", F.col("score") >= limit)
-        .select("run_id", "dag_id", "score", "is_anomaly", "main.trait", "main.value", "main.usual_value")
+        .select("run_id", "dag_id", "score", "is_anomaly", "main.*")
     )
 
 

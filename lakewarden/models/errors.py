@@ -14,15 +14,16 @@ from lakewarden.session import materialize
 
 MAX_CLUSTERS = 64
 MIN_SIMILARITY = 0.5
-STEM_LENGTH = 5
 HASHED_STEMS = 2**12
 NO_WORDS = -1
 
 # Words that occur in messages of any cause.
 FILLER_WORDS = (
-    "after", "and", "are", "because", "could", "error", "exception", "failed", "for", "from",
-    "has", "not", "the", "was", "were", "while", "with", "within",
-)
+    "after and are because could error exception failed for from has not the was were while with"
+).split()
+
+_WORD = r"\p{L}{3,}+(?:\.\p{L}++)*+"
+_WORD_ENDING = r"(?<=\p{L}{3})(?:ions?|ing|e[ds]?|s)$"
 
 
 def cluster_errors(
@@ -57,10 +58,13 @@ def cluster_errors(
 
 
 def _stems(template: Column) -> Column:
-    without_hosts = F.regexp_replace(template, r"\.\p{L}[\p{L}.]*", " ")
-    words = F.regexp_extract_all(without_hosts, F.lit(r"\p{L}{3,}"), 0)
-    telling = F.array_except(words, F.lit(list(FILLER_WORDS)))
-    return F.array_distinct(F.transform(telling, lambda word: F.left(word, F.lit(STEM_LENGTH))))
+    """The distinct stems of a template's words. A host or class name is one word and kept whole."""
+
+    def stem(word: Column) -> Column:
+        return F.when(word.contains("."), word).otherwise(F.regexp_replace(word, _WORD_ENDING, ""))
+
+    words = F.regexp_extract_all(template, F.lit(_WORD), 0)
+    return F.array_distinct(F.transform(F.array_except(words, F.lit(FILLER_WORDS)), stem))
 
 
 def _assign_clusters(templates: DataFrame, max_clusters: int, min_similarity: float) -> DataFrame:

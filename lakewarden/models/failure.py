@@ -13,7 +13,7 @@ from lakewarden.operators.ordering import Ordering, Preceding, RunningSum
 from lakewarden.operators.runs import final_events
 from lakewarden.schemas import FAILED
 
-FEATURES = ("dag_log_odds", "last_failed", "is_retry", "failure_streak", "success_streak", "recency")
+FEATURES = ("log_odds", "last_failed", "is_retry", "failure_streak", "success_streak", "recency")
 
 # A dag without history starts as if it had failed once in ten attempts.
 PRIOR_FAILURES, PRIOR_SUCCESSES = 1, 9
@@ -53,7 +53,7 @@ def attempt_features(events: DataFrame) -> DataFrame:
     success_streak = succeeded_before - F.zeroifnull("last_failure.all_successes")
     since_failure = seconds_between("last_failure.started_at", "started_at")
     features = {
-        "dag_log_odds": F.log((failed_before + PRIOR_FAILURES) / (succeeded_before + PRIOR_SUCCESSES)),
+        "log_odds": F.log((failed_before + PRIOR_FAILURES) / (succeeded_before + PRIOR_SUCCESSES)),
         "last_failed": failure_streak > 0,
         "is_retry": F.col("last_failure.failed_run").eqNullSafe(F.xxhash64("run_id")),
         "failure_streak": F.log1p(failure_streak),

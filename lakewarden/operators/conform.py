@@ -54,4 +54,4 @@ def number_batch(
         raise RejectedBatch(f"{spec.name} does not take nulls in {with_nulls}")
     if size == 0:
         return None
-    return number_rows(batch, order or rows.columns, "id").select(*spec.columns)
+    return number_rows(batch, order or rows.columns, "id", size=size).select(*spec.columns)

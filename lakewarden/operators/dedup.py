@@ -1,42 +1,57 @@
 """Choosing one row per key, however many copies a key has."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampType
 
+from lakewarden.operators.ordering import Ordering
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the row with the least ``order`` per key. Null is a key like any other."""
-    return _keep_one(rows, keys, order, F.min_by)
+_FIXED_WIDTH = (NumericType, DateType, TimestampType)
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the row with the greatest ``order`` per key. Null is a key like any other."""
-    return _keep_one(rows, keys, order, F.max_by)
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False
+) -> DataFrame:
+    """Keep one row per key, the first by the non-null ``order``. Null is a key like any other.
 
+    Either way, each input partition sends at most one row per key into the shuffle.
+    """
+    values = [field for field in rows.schema if field.name not in keys]
+    if len(order) == 1 and all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
+        # Fixed-width values allow a hash aggregate, which sorts nothing.
+        pick = F.max_by if descending else F.min_by
+        picked = [pick(field.name, order[0]).alias(field.name) for field in values]
+        return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+    # Spark plans this filter as a group limit, and applies it before the shuffle too.
+    window = Window.partitionBy(*keys).orderBy(*map(F.desc if descending else F.asc, order))
+    return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
-def _keep_one(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
-) -> DataFrame:
-    # An aggregate reduces copies before the shuffle. One per column lets Spark prune the unused
-    # ones, and a consumer of fixed-width columns then gets a hash aggregate without any sort.
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picked = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep one row per key, the last by the non-null ``order``."""
+    return keep_first(rows, keys, order, descending=True)
 
 
 def mark_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``is_repeat``: false for exactly one row per key, one with the least ``order``.
 
-    Rows first compete within their input partition. Only the winners meet per key afterwards,
-    while the others stay spread out, so no task receives all copies of a hot key.
+    A key that a sample shows to be hot cannot be cut by order, since its rows may all be copies.
+    They first compete within their input partition, and only those winners meet in one task.
     """
-    local = Window.partitionBy(*keys, "_origin").orderBy(*order)
-    final = Window.partitionBy(*keys, "_beaten_in").orderBy(*order)
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .withColumn("_beaten_in", F.when(F.row_number().over(local) > 1, F.col("_origin")))
-        .withColumn("is_repeat", F.isnotnull("_beaten_in") | (F.row_number().over(final) > 1))
-        .drop("_origin", "_beaten_in")
+
+    def is_beaten(*within: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order)) > 1
+
+    ordering = Ordering.of(rows, keys, order)
+    ordinary = rows.where(~ordering.in_cut_group()).withColumn("is_repeat", is_beaten())
+    if ordering.cuts is None:
+        return ordinary
+    hot = (
+        rows.where(ordering.in_cut_group())
+        .withColumn("_origin", F.spark_partition_id())
+        .withColumn("_beaten_in", F.when(is_beaten("_origin"), F.col("_origin")))
+        .withColumn("is_repeat", F.isnotnull("_beaten_in") | is_beaten("_beaten_in"))
     )
+    return ordinary.unionByName(hot.drop("_origin", "_beaten_in"))

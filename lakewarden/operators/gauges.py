@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.times import event_time, period_start, steps_to_reach
-from lakewarden.operators.ordering import Ordering, Preceding, RunningSum
 from lakewarden.schemas import ACTION_STATUSES, FAIL, FINAL_STATUSES, RUN_STATUSES
+from lakewarden.session import materialize
 
 # The six metric names, how often they are sampled and how long samples are kept.
 RUNS_TOTAL = "pipeline_runs_total"
@@ -20,6 +20,9 @@ MART_ROWS = "mart_daily_sales_rows"
 SCRAPE_INTERVAL = timedelta(seconds=15)
 RETENTION = timedelta(days=7)
 
+# Metrics with this ending count events; they fall only when they are reset.
+COUNTER_SUFFIX = "_total"
+
 Series = tuple[str, str | None]
 
 COUNTERS: Sequence[Series] = (
@@ -38,7 +41,8 @@ def ledger_totals(events: DataFrame, results: DataFrame, actions: DataFrame) ->
 def snapshot(totals: DataFrame, mart: DataFrame, prefix: str = "") -> DataFrame:
     """The ten gauges as ``metric``, ``status`` and ``value``; what has no rows yet is 0."""
     counted = totals.withColumn("mart_rows", mart.agg(F.count("*")).scalar())
-    return _one_row_per_series(counted, {(MART_ROWS, None): F.col("mart_rows")}, prefix)
+    values = {**_ledger_values(), (MART_ROWS, None): F.col("mart_rows")}
+    return counted.select(_one_row_per_series(values, prefix)).fillna(0, "value")
 
 
 def current_gauges(
@@ -57,27 +61,34 @@ def rebuild_history(
 ) -> DataFrame:
     """The nine ledger gauges at every step of the ``span`` that ends with the newest row.
 
-    The ledgers shrink to one row per step before anything is ordered; rows older than the span
-    fold into its first step. The mart keeps no history, so its gauge cannot be rebuilt.
+    The ledgers shrink to one row per step before anything is ordered, and rows older than the span
+    fold into its first step, so the span bounds the window. Each change then fills the steps up to
+    the next one. The mart keeps no history, so its gauge cannot be rebuilt.
     """
     entries = _entries(events, results, actions).withColumn(
         "step", steps_to_reach("at", F.timestamp_micros(F.lit(0)), step)
     )
-    last = entries.agg(F.max("step")).first()[0]
-    steps = range(0) if last is None else range(last - span // step + 1, last + 1)
-    grid = events.sparkSession.range(steps.start, steps.stop).toDF("step")
-
-    in_span = F.greatest("step", F.lit(steps.start)).alias("step")
-    changes = grid.join(entries.groupBy(in_span).agg(*_totals()), "step", "left")
-    totals = Ordering.of(grid, [], ["step"]).scan(
-        changes,
-        earlier=Preceding(F.col("latest")),
-        **{name: RunningSum(F.zeroifnull(name)) for name in _COUNTER_COLUMNS},
+    ends = materialize(entries.agg(F.max("step").alias("last")).dropna())
+    start = ends.select((F.col("last") - (span // step - 1)).alias("step"))
+
+    value, is_counter = F.col("value"), F.col("metric").endswith(COUNTER_SUFFIX)
+    changes_series = F.when(is_counter, value > 0).otherwise(value.isNotNull())
+    changes = (
+        entries.unionByName(start, allowMissingColumns=True)
+        .withColumn("step", F.greatest("step", start.scalar()))
+        .groupBy("step")
+        .agg(*_totals())
+        .select("step", _one_row_per_series(_ledger_values()))
+        .where(changes_series | (F.col("step") == start.scalar()))
     )
-    samples = totals.withColumns(
-        {"ts": period_start(F.col("step"), step), "latest": F.coalesce("latest", "earlier")}
+    series = Window.partitionBy("metric", "status").orderBy("step")
+    level = F.when(is_counter, F.sum(value).over(series)).otherwise(F.zeroifnull(value))
+    until = F.coalesce(F.lead("step").over(series) - 1, ends.scalar())
+    return (
+        changes.withColumns({"value": level, "until": until})
+        .withColumn("step", F.explode(F.sequence("step", "until")))
+        .select(period_start(F.col("step"), step).alias("ts"), "metric", "status", "value")
     )
-    return _one_row_per_series(samples, {}, keep=["ts"])
 
 
 def _entries(events: DataFrame, results: DataFrame, actions: DataFrame) -> DataFrame:
@@ -112,19 +123,23 @@ def _totals() -> list[Column]:
     return [*counts, F.max("outcome").alias("latest")]
 
 
-def _one_row_per_series(
-    totals: DataFrame, extra: Mapping[Series, Column], prefix: str = "", keep: Sequence[str] = ()
-) -> DataFrame:
-    values = {
+def _ledger_values() -> dict[Series, Column]:
+    """Each ledger series as a column of ``_totals``; a last count is null without a final event."""
+
+    def last(count: str) -> Column:
+        return F.when(F.isnotnull("latest"), F.zeroifnull(f"latest.{count}"))
+
+    return {
         **dict(zip(COUNTERS, map(F.col, _COUNTER_COLUMNS), strict=True)),
-        (LAST_RECORDS_IN, None): F.zeroifnull("latest.records_in"),
-        (LAST_RECORDS_OUT, None): F.zeroifnull("latest.records_out"),
-        **extra,
+        (LAST_RECORDS_IN, None): last("records_in"),
+        (LAST_RECORDS_OUT, None): last("records_out"),
     }
+
+
+def _one_row_per_series(values: Mapping[Series, Column], prefix: str = "") -> Column:
     cells = [
         cell
         for (metric, status), value in values.items()
         for cell in (F.lit(prefix + metric), F.lit(status), value.cast("double"))
     ]
-    rows = F.stack(F.lit(len(values)), *cells).alias("metric", "status", "value")
-    return totals.select(*keep, rows)
+    return F.stack(F.lit(len(values)), *cells).alias("metric", "status", "value")

@@ -96,73 +96,85 @@ class GroupSum(RunningSum):
     frame_end = Window.unboundedFollowing
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """A sorted array of ``count`` sort keys, and the hashes of the groups in which they lie."""
+
+    keys: Column
+    count: int
+    groups: list[int]
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Groups ``by`` some columns, each ascending by ``order``, and where to cut the large ones."""
 
     by: Sequence[str]
     order: Sequence[str]
-    cuts: Column | None = None
-    slices: int = 1
+    cuts: Cuts | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Ordering":
-        """Choose the cuts from a bounded sample of ``rows``.
-
-        This reads the sort columns twice. ``rows`` need not be the rows to scan: any frame that
-        is distributed like them will do, such as the table before an expensive step.
+    def of(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], size: int | None = None
+    ) -> "Ordering":
+        """Choose the cuts from a sample of about ``SAMPLES_PER_SLICE`` rows per slice.
+
+        This counts ``rows``, unless their ``size`` is given, and reads their sort columns. They
+        need not be the rows to scan: any frame that is distributed like them will do, such as the
+        table before an expensive step.
         """
         whole = cls(by, order)
         settings = rows.sparkSession.conf
         min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         tasks = int(settings.get("spark.sql.shuffle.partitions"))
-        total = rows.count()
-        slices = min(tasks, total // min_rows, MAX_SLICES)
+        size = rows.count() if size is None else size
+        slices = min(tasks, size // min_rows, MAX_SLICES)
         if slices < 2:
             return whole
 
-        stride = min(SAMPLES_PER_SLICE, total // slices)
+        stride = min(SAMPLES_PER_SLICE, size // slices)
         keys = rows.select(whole._key().alias("key"))
-        sample = F.col("sample")
 
         def ends_a_full_slice(key: Column, index: Column) -> Column:
-            return (index % stride == 0) & (F.get(sample, index - stride)["group"] == key["group"])
+            same_group = F.get("sample", index - stride)["group"] == key["group"]
+            return (index % stride == 0) & same_group
 
-        found = (
-            keys.sample(slices * stride / total, seed=0)
+        # The keys come back as JSON, which keeps times exact and makes one literal of all cuts.
+        text, groups = (
+            keys.sample(slices * stride / size, seed=0)
             .agg(F.sort_array(F.collect_list("key")).alias("sample"))
-            .select(F.filter(sample, ends_a_full_slice).alias("cuts"))
-            .select(F.size("cuts").alias("size"), F.to_json("cuts", _EXACT_TIMES).alias("text"))
+            .select(F.filter("sample", ends_a_full_slice).alias("cuts"))
+            .select(F.to_json("cuts", _EXACT_TIMES), "cuts.group")
             .first()
         )
-        if found.size == 0:
+        if not groups:
             return whole
-        cuts = F.from_json(F.lit(found.text), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES)
-        return cls(by, order, F.sort_array(cuts), found.size + 1)
+        parsed = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES)
+        return cls(by, order, Cuts(F.sort_array(parsed), len(groups), sorted(set(groups))))
 
     def scan(self, rows: DataFrame, **calculations: Calculation) -> DataFrame:
         """Add one column per calculation. If any group is cut, ``rows`` is read twice."""
-        inputs = rows.withColumns({name: each.value for name, each in calculations.items()})
-        if self.by and self.cuts is None:
-            return self._window(inputs, self.by, calculations)
-        sliced = inputs.withColumn(_SLICE, self.slice_index())
-        slice_keys = [*self.by, _SLICE]
-        local = self._window(sliced, slice_keys, calculations)
+        named = calculations.items()
+        inputs = rows.withColumns({name: each.value for name, each in named})
+
+        def windowed(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+            window = Window.partitionBy(*keys).orderBy(*self.order)
+            return source.withColumns({name: each.over(name, window) for name, each in named})
+
         if self.cuts is None:
-            return local.drop(_SLICE)
+            return windowed(inputs, self.by)
 
-        rank = F.struct(*self.order)
+        slice_keys, rank = [*self.by, _SLICE], F.struct(*self.order)
         across = Window.partitionBy(*self.by).orderBy(_SLICE)
-        named = calculations.items()
         carried = (
-            sliced.where(self._borders_a_cut())
+            self.with_slice(inputs.where(self.in_cut_group()))
             .groupBy(*slice_keys)
             .agg(*(each.summary(name, rank).alias(name) for name, each in named))
             .select(*slice_keys, *(c.carried(name, across).alias(f"_{name}") for name, c in named))
         )
-        # At most two groups per slice touch a cut, so this holds at most 2 * slices rows.
+        # Only groups that hold a cut are summarized, so this is at most two rows per cut.
         return (
-            lookup(local, F.broadcast(carried), slice_keys)
+            lookup(windowed(self.with_slice(inputs), slice_keys), F.broadcast(carried), slice_keys)
             .withColumns({name: c.combine(F.col(name), F.col(f"_{name}")) for name, c in named})
             .drop(_SLICE, *(f"_{name}" for name in calculations))
         )
@@ -171,36 +183,28 @@ class Ordering:
         """Materialize the outcome of one scan if the next scan would compute it twice."""
         return rows if self.cuts is None else materialize(rows)
 
-    def slice_index(self) -> Column:
-        """The number of cuts at or before the row, by binary search."""
-        if self.cuts is None:
-            return F.lit(0)
-        key = self._key()
-        jumps = [2**power for power in reversed(range((self.slices - 1).bit_length()))]
-
-        def advance(passed: Column, jump: Column) -> Column:
-            return passed + F.when(F.get(self.cuts, passed + jump - 1) <= key, jump).otherwise(0)
+    def in_cut_group(self) -> Column:
+        """Whether a row belongs to one of the groups that are too large for a task."""
+        return self._group().isin(self.cuts.groups) if self.cuts else F.lit(False)
 
-        return F.aggregate(F.lit(jumps), F.lit(0), advance)
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts at or before each row.
 
-    def _window(
-        self, rows: DataFrame, keys: Sequence[str], calculations: dict[str, Calculation]
-    ) -> DataFrame:
-        window = Window.partitionBy(*keys).orderBy(*self.order)
-        return rows.withColumns({name: c.over(name, window) for name, c in calculations.items()})
+        The binary search is unrolled into projections so that it stays in generated code.
+        """
+        passed, key = F.col(_SLICE), F.col("_key")
+        rows = rows.withColumns({_SLICE: F.lit(0), "_key": self._key()})
+        for power in reversed(range(self.cuts.count.bit_length() if self.cuts else 0)):
+            reached = F.get(self.cuts.keys, passed + (2**power - 1)) <= key
+            rows = rows.withColumn(_SLICE, passed + F.when(reached, 2**power).otherwise(0))
+        return rows.drop("_key")
 
     def _group(self) -> Column:
-        return F.struct(*self.by) if self.by else F.lit(0)
+        return F.xxhash64(*self.by) if self.by else F.lit(0)
 
     def _key(self) -> Column:
         return F.struct(self._group().alias("group"), F.struct(*self.order).alias("rank"))
 
-    def _borders_a_cut(self) -> Column:
-        if not self.by:
-            return F.lit(True)
-        neighbours = F.slice(self.cuts["group"], F.greatest(F.col(_SLICE), F.lit(1)), 2)
-        return F.array_contains(neighbours, self._group())
-
 
 def scan(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], **calculations: Calculation
@@ -210,21 +214,27 @@ def scan(
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str = "position", descending: bool = False
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str = "position",
+    descending: bool = False,
+    size: int | None = None,
 ) -> DataFrame:
     """Sort ``rows`` and number them from 1 without gaps, in a single shuffle.
 
     Partition ``i`` of the result holds slice ``i``, sorted, so the rows come in the order of their
     numbers. Each partition counts on from the total size of the slices before it.
     """
-    ordering = Ordering.of(rows, [], order)
-    index = ordering.slice_index()
-    sliced = rows.withColumn(_SLICE, ordering.slices - 1 - index if descending else index)
-    sizes = dict(sliced.groupBy(_SLICE).count().collect()) if ordering.slices > 1 else {}
-    firsts = list(accumulate((sizes.get(i, 0) for i in range(ordering.slices - 1)), initial=1))
+    ordering = Ordering.of(rows, [], order, size)
+    last = ordering.cuts.count if ordering.cuts else 0
+    sliced = ordering.with_slice(rows)
+    if descending:
+        sliced = sliced.withColumn(_SLICE, last - F.col(_SLICE))
+    sizes = dict(sliced.groupBy(_SLICE).count().collect()) if ordering.cuts else {}
+    firsts = list(accumulate((sizes.get(index, 0) for index in range(last)), initial=1))
     row_in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
     return (
-        sliced.repartitionById(ordering.slices, _SLICE)
+        sliced.repartitionById(last + 1, _SLICE)
         .sortWithinPartitions(*order, ascending=not descending)
         .select((F.get(F.lit(firsts), _SLICE) + row_in_slice).alias(name), *rows.columns)
     )

@@ -1,11 +1,14 @@
 """What the orders look like: the figures from which checks and thresholds are chosen."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from lakewarden.functions.numbers import is_finite, money_sum
 from lakewarden.functions.times import utc_date
+from lakewarden.operators.joins import lookup
 from lakewarden.schemas import DATE, ORDER, TEXT
 
 # A run is expected to bring orders of its own day and the six before.
@@ -21,32 +24,21 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 def profile_columns(orders: DataFrame) -> DataFrame:
     """Per run and order column: nulls, exact distinct values, and the range and mean.
 
-    Range and mean describe the length of text, the day number of dates and finite numbers.
+    Range and mean describe the length of text, the day number of dates and finite numbers. Each
+    column is aggregated by itself, so each scan reads one column and shuffles its distinct values.
     """
-    # One slot per type lets all columns share one aggregation and keep their own equality.
-    slots = {field.dataType.typeName(): field.dataType for field in ORDER.fields}
-
-    def cell(field: StructField) -> Column:
-        values = [
-            (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
-            for slot, kind in slots.items()
-        ]
-        return F.struct(F.lit(field.name).alias("column_name"), *values)
-
-    frequencies = (
-        orders.select("run_id", F.inline(F.array(*map(cell, ORDER.fields))))
-        .groupBy("run_id", "column_name", *slots)
-        .agg(F.count("*").alias("rows"))
-    )
-    as_number = {TEXT: F.length, DATE: F.unix_date}
-    number = F.coalesce(
-        *(as_number.get(kind, F.col)(slot).cast("double") for slot, kind in slots.items())
-    )
-    finite, rows = F.when(is_finite(number), number), F.col("rows")
-    return frequencies.groupBy("run_id", "column_name").agg(
+    return reduce(DataFrame.unionByName, (_profile(orders, field) for field in ORDER.fields))
+
+
+def _profile(orders: DataFrame, field: StructField) -> DataFrame:
+    number = {TEXT: F.length, DATE: F.unix_date}.get(field.dataType, F.col)(field.name)
+    finite, rows = F.when(is_finite(number), number.cast("double")), F.col("count")
+    frequencies = orders.groupBy("run_id", field.name).count()
+    return frequencies.groupBy("run_id").agg(
+        F.lit(field.name).alias("column_name"),
         F.sum(rows).alias("row_count"),
-        F.sum(F.when(number.isNull(), rows).otherwise(0)).alias("nulls"),
-        F.count(number).alias("distinct_values"),
+        F.sum(F.when(F.isnull(field.name), rows).otherwise(0)).alias("nulls"),
+        F.count(field.name).alias("distinct_values"),
         F.min(finite).alias("min_value"),
         F.max(finite).alias("max_value"),
         (F.sum(finite * rows) / F.sum(F.when(finite.isNotNull(), rows))).alias("mean_value"),
@@ -62,8 +54,9 @@ def lateness(requests: DataFrame, silver: DataFrame, days: int = EXPECTED_DAYS)
         .when(age < days, "on_time")
         .otherwise("late")
     )
+    run_dates = requests.select("run_id", utc_date("requested_at").alias("run_date"))
     return (
-        silver.join(requests.select("run_id", utc_date("requested_at").alias("run_date")), "run_id")
+        lookup(silver, run_dates, ["run_id"], "inner")
         .groupBy("run_id", timing.alias("timing"))
         .agg(
             F.count("*").alias("orders"),

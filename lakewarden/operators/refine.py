@@ -23,6 +23,11 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
     return keep_first(bronze, ORDER_IN_RUN, ["seq"]).where(is_valid_amount(F.col("amount")))
 
 
+def clean_sales(bronze: DataFrame) -> DataFrame:
+    """Silver with only the date and amount of each order, which is cheaper to deduplicate."""
+    return clean_orders(bronze.select(*ORDER_IN_RUN, "seq", "sale_date", "amount"))
+
+
 def stamp(rows: DataFrame, column: str, now: datetime) -> DataFrame:
     """Add the job's clock as an audit column; a retried task writes the same instant."""
     return rows.withColumn(column, F.lit(now))

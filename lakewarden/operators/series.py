@@ -4,6 +4,8 @@ Only finite samples count, and a sample that was delivered twice counts once.
 """
 
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +16,12 @@ from lakewarden.functions.times import HOUR, period_index, period_start, seconds
 from lakewarden.operators import gauges
 from lakewarden.operators.dashboard import FAILURE_BANDS, SERIES, newest_sample_time
 from lakewarden.operators.ordering import Following, Ordering, Preceding, RunningSum
+from lakewarden.schemas import SUCCESS
 
 # A healthy run reads more than this. The volume check, unlike this rule, passes at exactly 100.
 HEALTHY_RECORDS_IN = 100
 ALERT_QUIET_TIME = timedelta(minutes=5)
 LONGEST_SCRAPE_GAP = gauges.SCRAPE_INTERVAL * 1.5
-COUNTER_SUFFIX = "_total"
 
 
 def judge_health(samples: DataFrame) -> DataFrame:
@@ -33,23 +35,22 @@ def judge_health(samples: DataFrame) -> DataFrame:
         reading(gauges.LAST_RECORDS_IN).alias("records_in"),
         reading(gauges.LAST_RECORDS_OUT).alias("records_out"),
         reading(gauges.MART_ROWS).alias("mart_rows"),
-        reading(gauges.RUNS_TOTAL, "success").alias("successes"),
+        reading(gauges.RUNS_TOTAL, SUCCESS).alias("successes"),
     )
     failures, mart_rows = F.col("failures"), F.col("mart_rows")
     stable = (failures == 0) | (failures == F.coalesce("earlier_failures", failures))
     nothing_to_show_yet = mart_rows.isNotNull() & F.col("successes").eqNullSafe(0)
+    flags = {
+        "failures_ok": stable,
+        "records_in_ok": F.col("records_in") > HEALTHY_RECORDS_IN,
+        "records_out_ok": F.col("records_out") > 0,
+        "mart_ok": (mart_rows > 0) | nothing_to_show_yet,
+    }
     return (
         Ordering.of(samples, ["instance"], ["ts"])
         .scan(scrapes, earlier_failures=Preceding(failures))
-        .select(
-            "instance",
-            "ts",
-            stable.alias("failures_ok"),
-            (F.col("records_in") > HEALTHY_RECORDS_IN).alias("records_in_ok"),
-            (F.col("records_out") > 0).alias("records_out_ok"),
-            ((mart_rows > 0) | nothing_to_show_yet).alias("mart_ok"),
-        )
-        .withColumn("healthy", F.expr("failures_ok AND records_in_ok AND records_out_ok AND mart_ok"))
+        .withColumns({**flags, "healthy": reduce(and_, flags.values())})
+        .select("instance", "ts", *flags, "healthy")
     )
 
 
@@ -114,7 +115,7 @@ def hourly_rollup(samples: DataFrame) -> DataFrame:
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"),
         F.max_by("value", "ts").alias("last_value"),
-        F.when(F.col("metric").endswith(COUNTER_SUFFIX), F.sum(_rise())).alias("increase"),
+        F.when(F.col("metric").endswith(gauges.COUNTER_SUFFIX), F.sum(_rise())).alias("increase"),
     )
 
 

@@ -27,26 +27,22 @@ DEFAULT_START_TIME = datetime(2026, 5, 4, tzinfo=UTC)
 
 def report_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published mart, newest day first."""
-    return ledgers.newest_first(read_table(spark, data_dir, DAILY_MART), ["sale_date"])
+    return ledgers.newest_first(read_table(spark, data_dir, DAILY_MART), DAILY_MART)
 
 
 def report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run history, newest event first."""
-    events = read_table(spark, data_dir, RUN_EVENTS).select(
-        "id", "run_id", "status", "records_in", "records_out", "started_at", "finished_at"
-    )
-    return ledgers.newest_first(events, ["started_at", "id"])
+    return ledgers.newest_first(read_table(spark, data_dir, RUN_EVENTS), RUN_EVENTS)
 
 
 def report_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of check results, newest first."""
-    results = read_table(spark, data_dir, QUALITY_RESULTS).drop("details")
-    return ledgers.newest_first(results, ["created_at", "id"])
+    return ledgers.newest_first(read_table(spark, data_dir, QUALITY_RESULTS), QUALITY_RESULTS)
 
 
 def report_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of healing actions, newest first."""
-    return ledgers.newest_first(read_table(spark, data_dir, HEALING_ACTIONS), ["created_at", "id"])
+    return ledgers.newest_first(read_table(spark, data_dir, HEALING_ACTIONS), HEALING_ACTIONS)
 
 
 def ledger_conform_append(

@@ -21,6 +21,7 @@ WITH events AS {{timed_events}}, entries AS (
     ) e ON ts >= event_at
 )
 SELECT ts, c.metric, nullif(c.word, 'fail') AS status, coalesce(total, 0)::DOUBLE AS value
-FROM counters c ASOF LEFT JOIN totals t ON c.metric = t.metric AND c.word = t.word AND ts >= event_at
+FROM counters c
+ASOF LEFT JOIN totals t ON c.metric = t.metric AND c.word = t.word AND ts >= event_at
 UNION ALL SELECT ts, 'last_records_in', NULL, coalesce(records_in, 0) FROM latest
 UNION ALL SELECT ts, 'last_records_out', NULL, coalesce(records_out, 0) FROM latest

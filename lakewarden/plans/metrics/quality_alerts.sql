@@ -8,5 +8,7 @@ WITH rises AS (
 )
 SELECT instance, min(ts) AS fired_at, max(ts) AS last_trigger_at, count(*) AS triggers,
     sum(rise) AS new_failures
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY instance ORDER BY ts) AS alert FROM spaced)
+FROM (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY instance ORDER BY ts) AS alert FROM spaced
+)
 GROUP BY instance, alert

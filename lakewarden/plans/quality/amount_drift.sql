@@ -1,7 +1,8 @@
 WITH silver AS {{silver}}, pairs AS (
     SELECT run_id, lag(run_id) OVER dag AS previous_run_id, orders,
         lag(orders) OVER dag AS previous_orders
-    FROM run_requests JOIN (SELECT run_id, count(*) AS orders FROM silver GROUP BY ALL) USING (run_id)
+    FROM run_requests
+    JOIN (SELECT run_id, count(*) AS orders FROM silver GROUP BY ALL) USING (run_id)
     WINDOW dag AS (PARTITION BY dag_id ORDER BY requested_at, run_id)
     QUALIFY previous_run_id IS NOT NULL
 ), sides AS (

@@ -24,7 +24,7 @@ def custom_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the rows that lack a value, repeat an order id or have no positive amount."""
-    return checks.count_violations(read_table(spark, data_dir, RAW_ORDERS))
+    return checks.order_violations(read_table(spark, data_dir, RAW_ORDERS))
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,23 +51,26 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders added, removed, changed and unchanged since each dag's previous run."""
-    return comparison.diff_consecutive_runs(*_requests_and_silver(spark, data_dir))
+    requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
+    return comparison.diff_consecutive_runs(requests, refine.clean_orders(orders))
 
 
 def order_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the clean orders and money inside and outside the expected seven days."""
-    return profiling.lateness(*_requests_and_silver(spark, data_dir))
+    requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
+    return profiling.lateness(requests, refine.clean_sales(orders))
 
 
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run's distribution of amounts moved from that of its dag's previous run."""
-    return comparison.drift_between_runs(*_requests_and_silver(spark, data_dir))
+    requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
+    return comparison.drift_between_runs(requests, refine.clean_sales(orders))
 
 
 def mart_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs and rows behind each sale date, and the run whose figures would stand."""
     requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
-    return comparison.trace_sale_dates(requests, orders, refine.clean_orders(orders))
+    return comparison.trace_sale_dates(requests, orders, refine.clean_sales(orders))
 
 
 def linked_run_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +85,5 @@ def approx_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and upper percentiles of clean amounts, per run and overall."""
-    silver = refine.clean_orders(read_table(spark, data_dir, RAW_ORDERS))
+    silver = refine.clean_sales(read_table(spark, data_dir, RAW_ORDERS))
     return profiling.estimate_amount_quantiles(silver)
-
-
-def _requests_and_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
-    return requests, refine.clean_orders(orders)

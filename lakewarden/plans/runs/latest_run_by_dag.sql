@@ -6,5 +6,6 @@ WITH events AS {{timed_events}}, dags AS (
 )
 SELECT dag_id, latest.run_id, latest.status, coalesce(latest.records_in, 0) AS last_records_in,
     coalesce(latest.records_out, 0) AS last_records_out, last_success_at,
-    (epoch_us((SELECT max(event_at) FROM events)) - epoch_us(last_success_at)) / 1e6 AS stale_seconds
+    (epoch_us((SELECT max(event_at) FROM events)) - epoch_us(last_success_at)) / 1e6
+        AS stale_seconds
 FROM dags

@@ -4,7 +4,8 @@ WITH events AS {{timed_events}}, latest AS (
     QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY event_at DESC, id DESC) = 1
 )
 SELECT run_id, dag_id,
-    CASE status WHEN 'running' THEN 'timed_out' WHEN 'success' THEN 'refresh' ELSE status END AS reason,
+    CASE status WHEN 'running' THEN 'timed_out' WHEN 'success' THEN 'refresh' ELSE status END
+        AS reason,
     event_at AS last_event_at
 FROM latest e
 WHERE status = 'failed'

@@ -9,5 +9,7 @@ SELECT run_id, last(dag_id ORDER BY event_at, id) FILTER (is_state) AS dag_id,
     count(*) FILTER (kind = 'result' AND word = 'pass') AS checks_passed,
     count(*) FILTER (kind = 'result' AND word = 'fail') AS checks_failed,
     count(*) FILTER (kind = 'action') AS actions, max(event_at) AS last_activity_at
-FROM (SELECT *, kind = 'event' AND word IN ('running', 'success', 'failed') AS is_state FROM entries)
+FROM (
+    SELECT *, kind = 'event' AND word IN ('running', 'success', 'failed') AS is_state FROM entries
+)
 GROUP BY run_id

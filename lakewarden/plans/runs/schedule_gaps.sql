@@ -5,7 +5,8 @@ WITH covered AS (
     GROUP BY dag_id, run_id
 )
 SELECT dag_id, to_timestamp((slot + 1) * 3600) AS gap_start,
-    to_timestamp(lead(slot) OVER dag * 3600) AS gap_end, lead(slot) OVER dag - slot - 1 AS missed_hours
+    to_timestamp(lead(slot) OVER dag * 3600) AS gap_end,
+    lead(slot) OVER dag - slot - 1 AS missed_hours
 FROM covered
 WINDOW dag AS (PARTITION BY dag_id ORDER BY slot)
 QUALIFY missed_hours > 0

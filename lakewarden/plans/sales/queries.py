@@ -101,7 +101,7 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and average order value per run and sale date."""
-    return refine.daily_totals(refine.clean_orders(read_table(spark, data_dir, RAW_ORDERS)))
+    return refine.daily_totals(refine.clean_sales(read_table(spark, data_dir, RAW_ORDERS)))
 
 
 def mart_database_publish(
@@ -113,7 +113,7 @@ def mart_database_publish(
     with given_or_embedded(spark, database) as target:
         mart = DatabaseTable(target, DAILY_MART)
         mart.replace(earlier)
-        mart.replace(refine.mart_rows(refine.clean_orders(orders.where(is_last_run)), utc_now()))
+        mart.replace(refine.mart_rows(refine.clean_sales(orders.where(is_last_run)), utc_now()))
         return materialize(mart.read())
 
 
@@ -122,7 +122,7 @@ def mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, orders, earlier = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS, DAILY_MART)
     mart = MergedMart(spark, scratch_path(spark, "merged_mart"))
     mart.start_from(earlier)
-    mart.merge(requests, refine.clean_orders(orders))
+    mart.merge(requests, refine.clean_sales(orders))
     return mart.table.read().drop("updated_at", "source_requested_at")
 
 
@@ -130,7 +130,7 @@ def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each dag's daily totals, with the run that opened it."""
     requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
     history = GoldHistory(spark, scratch_path(spark, "gold_history"))
-    history.extend(requests, refine.clean_orders(orders))
+    history.extend(requests, refine.clean_sales(orders))
     return history.table.read()
 
 

@@ -40,7 +40,7 @@ def stream_healing(spark: SparkSession, data_dir: str) -> DataFrame:
     healer = Healer(scratch.ledger(spark, HEALING_ACTIONS))
     results = stream_table(spark, data_dir, QUALITY_RESULTS)
     earlier = read_table(spark, data_dir, HEALING_ACTIONS)
-    heal_continuously(results, earlier, healer, scratch.progress(spark)).awaitTermination()
+    heal_continuously(results, healer, scratch.progress(spark), earlier).awaitTermination()
     return healer.actions.read().select("run_id", "action_name", "status", "details")
 
 

@@ -56,6 +56,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [column.name for column in self.fields]
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL expressions that give each column its declared type."""
+        return [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) `{c.name}`" for c in self.fields]
+
 
 def required(name: str, data_type: DataType) -> StructField:
     """Declare a column that never holds null."""

@@ -124,6 +124,10 @@ class Database:
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
+        if jdbc_class := self.properties.get("driver"):
+            # Jars given with --jars or --packages are known to Spark's class loader only.
+            loader = java.lang.Thread.currentThread().getContextClassLoader()
+            return loader.loadClass(jdbc_class).newInstance().connect(self.url, properties)
         return java.sql.DriverManager.getConnection(self.url, properties)
 
 
@@ -185,9 +189,7 @@ class DatabaseTable:
 
     def _scan(self, **options: object) -> DataFrame:
         reader = self.database.spark.read.format("jdbc").options(**self.database.options)
-        stored = reader.load(dbtable=self.name, **options)
-        cells = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.spec.fields]
-        return stored.select(*cells)
+        return reader.load(dbtable=self.name, **options).selectExpr(*self.spec.casts)
 
     def _insert(self, staging: str, columns: Sequence[str]) -> str:
         names = ", ".join(columns)

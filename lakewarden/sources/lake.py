@@ -14,6 +14,8 @@ from lakewarden.sources.inputs import no_rows
 
 # Up to this many runs are opened by their paths, so that the rest of the lake is not even listed.
 MAX_NAMED_RUNS = 256
+# Up to this many folder names, of at most 80 bytes each, are broadcast to skip all other folders.
+MAX_BROADCAST_RUNS = 250_000
 
 # Ids that every file system accepts as a folder name and that Spark reads back unchanged.
 _PLAIN_ID = "[A-Za-z0-9][A-Za-z0-9_.:+/=%~@ -]{0,79}"
@@ -34,14 +36,7 @@ class RunLake:
 
     def read(self, runs: DataFrame | None = None) -> DataFrame:
         """The rows of the runs named in ``runs.run_id``, or of all runs."""
-        if runs is None:
-            return self._restore_ids(self._scan([self.path]))
-        run_ids = _few_ids(runs)
-        if run_ids is not None:
-            return self._restore_ids(self._scan([self._folder(run_id) for run_id in run_ids]))
-        # Spark prunes partitions by a join only if the other side is filtered. No name is empty.
-        wanted = runs.select(_folder_value().alias("run_id")).where(F.col("run_id") != "")
-        return self._restore_ids(self._scan([self.path]).join(wanted, "run_id", "left_semi"))
+        return self._restore_ids(self._scan([self.path]) if runs is None else self._stored(runs))
 
     def read_run(self, run_id: str) -> DataFrame:
         """The rows of one run, from its folder alone; none for an unknown run."""
@@ -53,55 +48,71 @@ class RunLake:
         With ``runs``, exactly those runs are replaced: rows of others are ignored, and a run that
         brings no rows loses the ones it had.
         """
-        if runs is not None:
-            run_ids = _few_ids(runs)
-            if run_ids is not None and len(run_ids) == 1:
-                self.replace_run(rows.where(F.col("run_id") == run_ids[0]), run_ids[0])
-                return
-            rows = rows.join(runs.select("run_id"), "run_id", "left_semi")
-            self._clear_runs_without_rows(rows, runs)
-        # Rebalancing gathers a small run into one file and spreads a huge one over many tasks.
-        (
-            self._encode_ids(rows.hint("rebalance", "run_id"))
-            .write.partitionBy("run_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
-        )
+        if runs is None:
+            self._overwrite_folders(rows)
+            return
+        run_ids = _few_ids(runs)
+        if run_ids is not None and len(run_ids) == 1:
+            self.replace_run(rows.where(F.col("run_id") == run_ids[0]), run_ids[0])
+            return
+
+        is_rerun = files.exists(self.spark, self.path) and not self._stored(runs).isEmpty()
+        earlier = materialize(self._a_file_of_each(runs)) if is_rerun else None
+        self._overwrite_folders(rows.join(runs.select("run_id"), "run_id", "left_semi"))
+        if is_rerun:
+            # Spark leaves a folder alone if it sees no row for it: its old files are still there.
+            emptied = materialize(earlier.intersect(self._a_file_of_each(runs)))
+            for run in emptied.toLocalIterator():
+                self.replace_run(no_rows(self.spark, self.spec), run.run_id)
 
     def replace_run(self, rows: DataFrame, run_id: str) -> None:
         """Make ``rows`` the content of one run, without a shuffle."""
         encoded = self._encode_ids(rows.withColumn("run_id", F.lit(run_id)))
         encoded.drop("run_id").write.parquet(self._folder(run_id), mode="overwrite")
 
-    def _clear_runs_without_rows(self, rows: DataFrame, runs: DataFrame) -> None:
-        # A dynamic overwrite leaves alone every folder for which it sees no row.
-        if not files.exists(self.spark, self.path):
-            return
-        stored = self.read(runs).select("run_id").distinct()
-        emptied = materialize(stored.join(rows.select("run_id").distinct(), "run_id", "left_anti"))
-        for run in emptied.toLocalIterator():
-            self.replace_run(no_rows(self.spark, self.spec), run.run_id)
+    def _overwrite_folders(self, rows: DataFrame) -> None:
+        # Rebalancing gathers a small run into one file and spreads a huge one over many tasks.
+        writer = self._encode_ids(rows.hint("rebalance", "run_id")).write.partitionBy("run_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def _stored(self, runs: DataFrame, *extra: Column) -> DataFrame:
+        run_ids = _few_ids(runs)
+        if run_ids is not None:
+            return self._scan([self._folder(run_id) for run_id in run_ids], *extra)
+        # Spark prunes folders by a join only if the other side is broadcast and has a filter.
+        wanted = runs.where(F.col("run_id") >= "").select(_folder_value().alias("run_id"))
+        if runs.count() <= MAX_BROADCAST_RUNS:
+            wanted = F.broadcast(wanted)
+        return self._scan([self.path], *extra).join(wanted, "run_id", "left_semi")
+
+    def _a_file_of_each(self, runs: DataFrame) -> DataFrame:
+        stored = self._stored(runs, F.xxhash64("_metadata.file_name").alias("file"))
+        return stored.groupBy(_full_id().alias("run_id")).agg(F.min("file"))
 
     def _folder(self, run_id: str) -> str:
         if re.fullmatch(_PLAIN_ID, run_id):
             return f"{self.path}/run_id={quote(run_id, safe='+@ ')}"
         return f"{self.path}/run_id=_{hashlib.sha256(run_id.encode()).hexdigest()}"
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _scan(self, paths: list[str], *extra: Column) -> DataFrame:
         present = [path for path in paths if files.exists(self.spark, path)]
         if not present:
             return self._encode_ids(no_rows(self.spark, self.spec))
         schema = self.spec.schema.add(_FULL_ID, TEXT)
-        return files.read_folders(self.spark, schema, present, basePath=self.path)
+        stored = files.read_folders(self.spark, schema, present, basePath=self.path)
+        return stored.select("*", *extra)
 
     def _encode_ids(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.spec.columns).withColumns(
+        return rows.selectExpr(*self.spec.casts).withColumns(
             {"run_id": _folder_value(), _FULL_ID: F.when(~_has_plain_id(), F.col("run_id"))}
         )
 
     def _restore_ids(self, stored: DataFrame) -> DataFrame:
-        restored = stored.withColumn("run_id", F.coalesce(_FULL_ID, "run_id"))
-        return restored.select(*self.spec.columns)
+        return stored.withColumn("run_id", _full_id()).select(*self.spec.columns)
+
+
+def _full_id() -> Column:
+    return F.coalesce(_FULL_ID, "run_id")
 
 
 def _has_plain_id() -> Column:

@@ -3,11 +3,13 @@
 Overwriting a Parquet folder loses it if the job stops halfway, and appending to one doubles rows
 if a batch is replayed. Here every write goes to a new numbered folder, and counts once Spark has
 put its ``_SUCCESS`` marker there. A DataFrame keeps seeing the folders it was read from, so a
-table can be updated from its own content. Each table takes one writer at a time.
+table can be updated from its own content. Each table takes one writer at a time, and no folder is
+ever deleted here.
 """
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -54,23 +56,26 @@ class _NumberedFolders:
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has completed."""
-        return label is not None and any(
-            folder.label == label and self._is_complete(folder) for folder in self._listed()
-        )
+        return label is not None and any(folder.label == label for folder in self._newest_first())
 
-    def labels(self) -> set[str]:
-        """The labels of all completed writes."""
-        return {folder.label for folder in self._newest_first()}
-
-    def _listed(self) -> list[_Folder]:
-        matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
-        return [_Folder(int(match[1]), match[2], match[3]) for match in matches if match]
-
-    def _is_complete(self, folder: _Folder) -> bool:
-        return files.exists(self.spark, f"{self.path}/{folder.name}/_SUCCESS")
+    def last_label(self) -> str | None:
+        """The label of the last completed write."""
+        newest = self._newest()
+        return newest and newest.label
 
     def _newest_first(self) -> Iterator[_Folder]:
-        return filter(self._is_complete, reversed(self._listed()))
+        """The completed folders.
+
+        A number is taken only after the one before it was completed. So the marker needs a look
+        only for the highest number, and for one that a stopped write shares with its successor.
+        """
+        matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
+        folders = [_Folder(int(match[1]), match[2], match[3]) for match in matches if match]
+        uses = Counter(folder.number for folder in folders)
+        for folder in reversed(folders):
+            is_certain = uses[folder.number] == 1 and folder.number + 1 in uses
+            if is_certain or files.exists(self.spark, f"{self.path}/{folder.name}/_SUCCESS"):
+                yield folder
 
     def _newest(self) -> _Folder | None:
         return next(self._newest_first(), None)
@@ -112,7 +117,7 @@ class ParquetTable(_NumberedFolders):
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace all rows, unless a write with this ``label`` has completed."""
         if not self.has(label):
-            self._write(rows.select(*self.spec.columns), _FULL, label)
+            self._write(rows.selectExpr(*self.spec.casts), _FULL, label)
 
     def upsert(
         self, rows: DataFrame, remove_if: Column | None = None, label: str | None = None
@@ -128,9 +133,16 @@ class ParquetTable(_NumberedFolders):
         if not self._paths(base + changes):
             self.replace(rows.where(~removed), label)
             return
-        self._write(rows.select(*self.spec.columns, removed.alias(_REMOVED)), _CHANGES, label)
+        marked = rows.withColumn(_REMOVED, removed).selectExpr(*self.spec.casts, _REMOVED)
+        self._write(marked, _CHANGES, label)
         if len(changes) >= MAX_CHANGE_FOLDERS:
-            self.replace(self.read())
+            self._write(self.read(), _FULL, label)
+
+    def superseded(self) -> list[str]:
+        """The folders before the last full version. No later read needs them."""
+        base, changes = self._live_folders()
+        live = {*base, *changes}
+        return [f"{self.path}/{old.name}" for old in self._newest_first() if old not in live]
 
     def _live_folders(self) -> tuple[list[_Folder], list[_Folder]]:
         changes = []
@@ -148,10 +160,15 @@ class ParquetLog(_NumberedFolders):
         """The rows of all complete batches."""
         return self._read(list(self._newest_first()))
 
+    def stream(self) -> DataFrame:
+        """The rows as a stream, which picks up each batch as Spark commits its files."""
+        self.create()
+        return self.spark.readStream.schema(self.spec.schema).parquet(f"{self.path}/*")
+
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a batch, unless one with this ``label`` has completed."""
         if not self.has(label):
-            self._write(rows.select(*self.spec.columns), _CHANGES, label)
+            self._write(rows.selectExpr(*self.spec.casts), _CHANGES, label)
 
 
 class ParquetLedger(ParquetLog):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.jobs.healer import Healer
-from lakewarden.operators.healing import SWEEP_INTERVAL, pending_failures
+from lakewarden.operators.healing import SWEEP_INTERVAL, check_failures, pending_failures
 from lakewarden.operators.healing_review import failures_with_deadline, mark_answered
+from lakewarden.operators.joins import lookup
 from lakewarden.schemas import FAIL, LONG, SUCCESS, TEXT, TIMESTAMP, TableSpec, required
 from lakewarden.sources.parquet import ParquetLog, ParquetTable
 from lakewarden.streaming.batches import Progress, start_batches
@@ -30,7 +31,7 @@ UNANSWERED_FAILURES = TableSpec(
 
 
 def heal_continuously(
-    results: DataFrame, earlier_actions: DataFrame, healer: Healer, progress: Progress
+    results: DataFrame, healer: Healer, progress: Progress, earlier_actions: DataFrame | None = None
 ) -> StreamingQuery:
     """Record each remedy once, for all runs that ``earlier_actions`` have not settled.
 
@@ -39,7 +40,10 @@ def heal_continuously(
     """
 
     def handle(batch: DataFrame, _label: str) -> None:
-        healer.heal_failures(pending_failures(batch, earlier_actions))
+        if earlier_actions is None:
+            healer.heal_failures(check_failures(batch))
+        else:
+            healer.heal_failures(pending_failures(batch, earlier_actions))
 
     failed = results.where(F.col("status") == FAIL)
     return start_batches(
@@ -80,7 +84,7 @@ class DeadlineWatch:
         self.answers.add(new_answers, label)
 
         failing_runs = new_failures.select("run_id").distinct()
-        their_answers = self.answers.read().join(failing_runs, "run_id", "left_semi")
+        their_answers = lookup(self.answers.read(), failing_runs, ["run_id"], "left_semi")
         listed = mark_answered(new_failures, their_answers, self.grace).where(~F.col("answered"))
-        struck_off = mark_answered(self.unanswered.read(), new_answers, self.grace).where("answered")
-        self.unanswered.upsert(listed.unionByName(struck_off), F.col("answered"), label)
+        settled = mark_answered(self.unanswered.read(), new_answers, self.grace).where("answered")
+        self.unanswered.upsert(listed.unionByName(settled), F.col("answered"), label)

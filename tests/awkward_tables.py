@@ -17,29 +17,39 @@ from lakewarden.schemas import INPUT_TABLES, ORDER
 from tests.support import arrow_table, at
 
 RUN_IDS = [
-    "", " ", "007", "7", "a/b", "a%2Fb", "x=1:2+3", "..", "null", "__HIVE_DEFAULT_PARTITION__",
-    "{a,b}*", "é", "é", "\U0001f600", "～", "line\nbreak", "long" * 100, "Run", "run ",
+    *("", " ", "007", "7", "null", "Run", "run "),
+    *("a/b", "a%2Fb", "x=1:2+3", "..", "{a,b}*", "__HIVE_DEFAULT_PARTITION__"),
+    *("\u00e9", "e\u0301", "\U0001f600", "\uff5e", "line\nbreak", "long" * 100),
     *(f"scheduled__{number:02d}" for number in range(25)),
 ]
 DAG_IDS = ["hot", "hot", "hot", "Hot", "", "dág"]
 CHECK_NAMES = ["gold_has_rows", "bronze_min_records", "Gold_Has_Rows", "", "preço", "x", "x "]
 ACTION_NAMES = [
-    "gold_table_refresh_required", "source_volume_alert", "quality_gate", "manual_review_x",
+    "gold_table_refresh_required",
+    "source_volume_alert",
+    "quality_gate",
+    "manual_review_x",
     "manual_review_",
 ]
 AMOUNTS = [
-    None, 0.0, -0.0, -5.0, math.nan, math.inf, -math.inf, 0.004, 0.005, 1.005, 2.675, 10.0, 10.0,
-    10.01, 10.01, 33.333333, 99.995, 1e9,
+    *(None, 0.0, -0.0, -5.0, math.nan, math.inf, -math.inf),
+    *(0.004, 0.005, 1.005, 2.675, 10.0, 10.0, 10.01, 10.01, 33.333333, 99.995, 1e9),
 ]
 DATES = [None, date(1970, 1, 1), *(date(2026, 4, 24) + timedelta(days=n) for n in (0, 1, 7, 8, 9))]
 ERRORS = [
-    None, "", "Disk 12 FULL", "disk  a7f\tfull \r\nmore", "\nsecond line", "É x1é2 #", " İ K9 ",
-    "a" * 999,
+    *(None, "", "Disk 12 FULL", "disk  a7f\tfull \r\nmore", "\nsecond line"),
+    *("É x1é2 #", " \u0130 \u212a9\u00a0", "a" * 999),
 ]
 SERIES = [
-    ("pipeline_runs_total", "success"), ("pipeline_runs_total", None), ("healing_actions_total", ""),
-    ("quality_failures_total", None), ("quality_failures_total", "odd"), ("last_records_in", None),
-    ("last_records_out", None), ("mart_daily_sales_rows", None), ("subtotal", None),
+    ("pipeline_runs_total", "success"),
+    ("pipeline_runs_total", None),
+    ("healing_actions_total", ""),
+    ("quality_failures_total", None),
+    ("quality_failures_total", "odd"),
+    ("last_records_in", None),
+    ("last_records_out", None),
+    ("mart_daily_sales_rows", None),
+    ("subtotal", None),
 ]
 # Seconds that lie on, just before and just after the limits that the jobs use.
 OFFSETS = [0, 0, 15, 22.5, 37.500001, 59.999999, 60, 60.000001, 120, 300, 315, 1800, 1800.000001]
@@ -74,7 +84,8 @@ def build(seed: int) -> Tables:
 def write(folder: Path, tables: Tables) -> Path:
     """Write every input table to a folder; those that ``tables`` lacks are empty."""
     for spec in INPUT_TABLES:
-        pq.write_table(arrow_table(spec, tables.get(spec.name, [])), folder / f"{spec.name}.parquet")
+        table = arrow_table(spec, tables.get(spec.name, []))
+        pq.write_table(table, folder / f"{spec.name}.parquet")
     return folder
 
 
@@ -128,9 +139,9 @@ def _message(random: Random, message_id: int) -> dict:
     wrong = [None, True, "5", 5, 1.5, 2**31, [], {}, "2026-02-30", "2026-5-1", "2026-05-01\n"]
     field, good = random.choice(ORDER.columns), json.dumps(order)
     broken = [
-        None, "", "null", "{}", f"[{good}]", good[:-1], good + "x", good + good, f"{good},{good}",
-        good + "]", good[:-1] + ', "amount": 1}', good.replace('"', "'"),
-        good.replace(field, field.upper()),
+        *(None, "", "null", "{}", f"[{good}]", good[:-1]),
+        *(good + "x", good + good, f"{good},{good}", good + "]"),
+        *(good[:-1] + ', "amount": 1}', good.replace('"', "'"), good.replace(field, field.upper())),
     ]
     payloads = [
         good,

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from lakewarden.operators.ordering import MIN_SLICE_ROWS_SETTING
 from lakewarden.session import build_session
+from lakewarden.sources.database import Database, embedded_database
+from lakewarden.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.support import settings
 
@@ -45,3 +47,21 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths that are meant for hot keys."""
     with settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
         yield
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> Iterator[Database]:
+    with embedded_database(spark) as embedded:
+        yield embedded
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse.open(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(params=["parquet", "database"])
+def any_warehouse(request: pytest.FixtureRequest, spark: SparkSession, tmp_path: Path) -> Warehouse:
+    """A warehouse of either kind."""
+    tables_in = request.getfixturevalue("database") if request.param == "database" else None
+    return Warehouse.open(spark, str(tmp_path / "warehouse"), tables_in)

@@ -1,13 +1,16 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -38,6 +41,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_tuples((rows.select(*columns) if columns else rows).toArrow())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     """Run a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as connection:
@@ -50,8 +60,8 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
     """Compare the types and rows of all columns that the statement has."""
     expected = run_sql(sql, data_dir)
-    assert [name for name in result.columns if name in expected.column_names] == expected.column_names
-    actual = result.select(*expected.column_names).toArrow()
+    actual = result.select(*(c for c in result.columns if c in expected.column_names)).toArrow()
+    assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_tuples(actual), _sorted_tuples(expected), strict=True):
@@ -74,6 +84,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(BaseException):
+    """Stands in for the death of the process: ``except Exception`` does not see it."""
+
+
+@contextmanager
+def failing(owner: object, method: str, error: BaseException) -> Iterator[None]:
+    """Make a method raise, and expect that very error to end the block."""
+    with mock.patch.object(owner, method, side_effect=error), pytest.raises(type(error)) as raised:
+        yield
+    assert raised.value is error
+
+
 def _sorted_tuples(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])

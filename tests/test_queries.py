@@ -1,20 +1,26 @@
 """Every ready-made query against the SQL statement of its result."""
 
+import re
+
 import pytest
 
 from lakewarden.plans.catalog import all_queries, expected_sql
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, plan_of, settings
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if expected_sql(query)]
 
+UNWANTED_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
+
 # The results must not depend on these.
 UNUSUAL_SETTINGS = {"spark.sql.session.timeZone": "Asia/Kathmandu"}
 
 
 def check(spark, name, data_dir):
     query = QUERIES[name]
-    assert_matches_sql(query(spark, str(data_dir)), expected_sql(query), data_dir)
+    result = query(spark, str(data_dir))
+    assert not UNWANTED_STEPS.search(plan_of(result))
+    assert_matches_sql(result, expected_sql(query), data_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
