@@ -84,6 +84,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
         SalesJob(_warehouse(spark, args)),
         Progress(args.checkpoint, None if args.once else timedelta(seconds=args.every)),
         _rules(spark, args),
+        stop_on_error=not args.keep_going,
     ).awaitTermination()
 
 
@@ -180,6 +181,7 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--checkpoint", required=True, help="where progress is saved")
     follow.add_argument("--every", type=float, default=SWEEP_INTERVAL.seconds, metavar="SECONDS")
     follow.add_argument("--once", action="store_true", help="stop when nothing is left")
+    follow.add_argument("--keep-going", action="store_true", help="go on after a failed batch")
     add(_publish, store, one_run)
     add(_check, store, requests).add_argument("--specs", required=True, help="table of checks")
     add(_heal, store, one_run, rules)

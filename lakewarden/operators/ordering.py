@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lakewarden.operators.joins import lookup
-from lakewarden.session import materialize
+from lakewarden.session import materialize, shuffle_tasks
 
-MIN_SLICE_ROWS_SETTING = "spark.lakewarden.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 1000
-MAX_SLICES = 10_000
+# A task's share is the rows divided by the shuffle partitions, but never fewer rows than this.
+MIN_TASK_ROWS_SETTING = "spark.lakewarden.minTaskRows"
+DEFAULT_MIN_TASK_ROWS = 1000
+
+# The product of these three bounds the sample. Slices reach their tasks by hash, and several small
+# ones per task spread more evenly than one large one.
+MAX_TASKS = 5000
+SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -123,27 +128,26 @@ class Ordering:
         need not be the rows to scan: any frame that is distributed like them will do, such as the
         table before an expensive step.
         """
-        whole = cls(by, order)
-        settings = rows.sparkSession.conf
-        min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        whole, spark = cls(by, order), rows.sparkSession
+        min_rows = int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))
         size = rows.count() if size is None else size
-        slices = min(tasks, size // min_rows, MAX_SLICES)
-        if slices < 2:
+        tasks = min(shuffle_tasks(spark), size // min_rows, MAX_TASKS)
+        if tasks < 2:
             return whole
 
-        stride = min(SAMPLES_PER_SLICE, size // slices)
+        slices_per_task = SLICES_PER_TASK if by else 1
+        share = min(SAMPLES_PER_SLICE * slices_per_task, size // tasks)
+        stride = max(share // slices_per_task, 1)
         keys = rows.select(whole._key().alias("key"))
-
-        def ends_a_full_slice(key: Column, index: Column) -> Column:
-            same_group = F.get("sample", index - stride)["group"] == key["group"]
-            return (index % stride == 0) & same_group
-
+        cuts_of_group = F.filter("sample", lambda _, index: (index > 0) & (index % stride == 0))
         # The keys come back as JSON, which keeps times exact and makes one literal of all cuts.
         text, groups = (
-            keys.sample(slices * stride / size, seed=0)
+            keys.sample(tasks * share / size, seed=0)
+            .repartition(1)
+            .groupBy("key.group")
             .agg(F.sort_array(F.collect_list("key")).alias("sample"))
-            .select(F.filter("sample", ends_a_full_slice).alias("cuts"))
+            .where(F.size("sample") > share)
+            .agg(F.flatten(F.collect_list(cuts_of_group)).alias("cuts"))
             .select(F.to_json("cuts", _EXACT_TIMES), "cuts.group")
             .first()
         )
@@ -164,8 +168,8 @@ class Ordering:
         if self.cuts is None:
             return windowed(inputs, self.by)
 
-        slice_keys, rank = [*self.by, _SLICE], F.struct(*self.order)
-        across = Window.partitionBy(*self.by).orderBy(_SLICE)
+        slice_keys, rank = [*self.by, SLICE], F.struct(*self.order)
+        across = Window.partitionBy(*self.by).orderBy(SLICE)
         carried = (
             self.with_slice(inputs.where(self.in_cut_group()))
             .groupBy(*slice_keys)
@@ -176,7 +180,7 @@ class Ordering:
         return (
             lookup(windowed(self.with_slice(inputs), slice_keys), F.broadcast(carried), slice_keys)
             .withColumns({name: c.combine(F.col(name), F.col(f"_{name}")) for name, c in named})
-            .drop(_SLICE, *(f"_{name}" for name in calculations))
+            .drop(SLICE, *(f"_{name}" for name in calculations))
         )
 
     def settle(self, rows: DataFrame) -> DataFrame:
@@ -188,15 +192,15 @@ class Ordering:
         return self._group().isin(self.cuts.groups) if self.cuts else F.lit(False)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of cuts at or before each row.
+        """Add the column ``SLICE``: the number of cuts at or before each row.
 
         The binary search is unrolled into projections so that it stays in generated code.
         """
-        passed, key = F.col(_SLICE), F.col("_key")
-        rows = rows.withColumns({_SLICE: F.lit(0), "_key": self._key()})
+        passed, key = F.col(SLICE), F.col("_key")
+        rows = rows.withColumns({SLICE: F.lit(0), "_key": self._key()})
         for power in reversed(range(self.cuts.count.bit_length() if self.cuts else 0)):
             reached = F.get(self.cuts.keys, passed + (2**power - 1)) <= key
-            rows = rows.withColumn(_SLICE, passed + F.when(reached, 2**power).otherwise(0))
+            rows = rows.withColumn(SLICE, passed + F.when(reached, 2**power).otherwise(0))
         return rows.drop("_key")
 
     def _group(self) -> Column:
@@ -229,12 +233,12 @@ def number_rows(
     last = ordering.cuts.count if ordering.cuts else 0
     sliced = ordering.with_slice(rows)
     if descending:
-        sliced = sliced.withColumn(_SLICE, last - F.col(_SLICE))
-    sizes = dict(sliced.groupBy(_SLICE).count().collect()) if ordering.cuts else {}
+        sliced = sliced.withColumn(SLICE, last - F.col(SLICE))
+    sizes = dict(sliced.groupBy(SLICE).count().collect()) if ordering.cuts else {}
     firsts = list(accumulate((sizes.get(index, 0) for index in range(last)), initial=1))
     row_in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
     return (
-        sliced.repartitionById(last + 1, _SLICE)
+        sliced.repartitionById(last + 1, SLICE)
         .sortWithinPartitions(*order, ascending=not descending)
-        .select((F.get(F.lit(firsts), _SLICE) + row_in_slice).alias(name), *rows.columns)
+        .select((F.get(F.lit(firsts), SLICE) + row_in_slice).alias(name), *rows.columns)
     )

@@ -6,7 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.functions.numbers import is_finite, is_valid_amount, money_average, money_sum
+from lakewarden.functions.numbers import (
+    is_finite,
+    is_valid_amount,
+    money_average,
+    money_sum,
+    to_money,
+)
 from lakewarden.operators.dedup import keep_first, mark_repeats
 from lakewarden.operators.joins import lookup
 from lakewarden.schemas import ORDER_VALUES
@@ -95,3 +101,23 @@ def conflicting_copies(bronze: DataFrame) -> DataFrame:
         )
         .where(F.col("variants") > 1)
     )
+
+
+def lookalike_orders(silver: DataFrame) -> DataFrame:
+    """Silver orders of one run whose ids differ only in case or surrounding white space.
+
+    Cleaning compares ids exactly, so gold counts each spelling. ``surplus_amount`` is what the
+    spellings after the first add to the run's revenue.
+    """
+    plain_id = F.lower(F.btrim("order_id", F.lit(" \t\r\n")))
+    amount = to_money(F.col("amount"))
+    return (
+        silver.where(F.isnotnull("order_id"))
+        .groupBy("run_id", plain_id.alias("plain_id"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.min("seq").alias("first_seq"),
+            to_money(F.sum(amount) - F.min_by(amount, "seq")).alias("surplus_amount"),
+        )
+        .where(F.col("spellings") > 1)
+    )

@@ -19,7 +19,7 @@ from lakewarden.functions.times import (
     utc_date,
 )
 from lakewarden.operators.healing import REFRESH_ACTION
-from lakewarden.operators.ordering import Following, Ordering, RunningSum, scan
+from lakewarden.operators.ordering import Following, Ordering, Preceding, RunningSum, scan
 from lakewarden.schemas import FAIL, FAILED, FINAL_STATUSES, PASS, RUN_STATUSES, RUNNING, SUCCESS
 
 # An attempt is given up after this long, and the scheduler starts its own run ids like this.
@@ -167,6 +167,28 @@ def attempts(events: DataFrame, timeout: timedelta = RUN_TIMEOUT) -> DataFrame:
     )
 
 
+def outcomes_by_attempt(events: DataFrame) -> DataFrame:
+    """Per dag, how first attempts and retries end and how much time they take.
+
+    Retries are told apart by how the attempt before them ended, in ``after``.
+    """
+    starts = events.where(F.col("status") == RUNNING)
+    followed = Ordering.of(starts, ["run_id"], ["started_at", "id"]).scan(
+        attempts(events), after=Preceding(F.col("outcome"))
+    )
+    outcome = F.col("outcome")
+    return (
+        followed.where(outcome != "open")
+        .groupBy("dag_id", F.coalesce("after", F.lit("nothing")).alias("after"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(outcome == SUCCESS).alias("successes"),
+            (F.count_if(outcome == SUCCESS) / F.count("*")).alias("success_rate"),
+            F.avg("duration_seconds").alias("mean_seconds"),
+        )
+    )
+
+
 def overlapping_attempts(events: DataFrame) -> DataFrame:
     """Attempts that started while others of their dag were active.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.times import utc_date
+from lakewarden.session import shuffle_tasks
 
 ORDERS_PER_CHUNK = 10_000
 
@@ -45,21 +46,18 @@ def sample_orders(requests: DataFrame, profile: SalesProfile = DEFAULT_PROFILE)
 
     chunk_starts = F.sequence(F.lit(1).cast("long"), F.lit(profile.orders), F.lit(ORDERS_PER_CHUNK))
     chunk_end = F.least(F.col("first") + (ORDERS_PER_CHUNK - 1), F.lit(profile.orders))
-    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order_id = F.concat_ws("-", F.lit("order"), F.date_format(day, "yyyyMMdd"), _padded(number, 4))
+    customer_id = F.concat(F.lit("customer-"), _padded(draw("customer_id", profile.customers), 3))
     return (
         requests.withColumn("day", utc_date("requested_at"))
         .select("run_id", "day", F.explode(chunk_starts).alias("first"))
-        .repartition(tasks, "run_id", "first")
+        .repartition(shuffle_tasks(requests.sparkSession), "run_id", "first")
         .select("run_id", "day", F.explode(F.sequence("first", chunk_end)).alias("seq"))
         .select(
             "seq",
             "run_id",
-            F.concat_ws(
-                "-", F.lit("order"), F.date_format(day, "yyyyMMdd"), _padded(number, 4)
-            ).alias("order_id"),
-            F.concat(F.lit("customer-"), _padded(draw("customer_id", profile.customers), 3)).alias(
-                "customer_id"
-            ),
+            order_id.alias("order_id"),
+            customer_id.alias("customer_id"),
             F.date_sub(day, draw("sale_date", profile.days_back).cast("int")).alias("sale_date"),
             (draw("amount", profile.cents) / 100).alias("amount"),
             draw("quantity", profile.quantity).cast("int").alias("quantity"),

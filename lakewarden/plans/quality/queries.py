@@ -22,6 +22,16 @@ def custom_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.results.select(*checks.RESULT_COLUMNS).drop("details")
 
 
+def contradicted_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored check results whose status does not follow from their own values."""
+    return checks.contradicted_results(*read_tables(spark, data_dir, QUALITY_RESULTS, CHECK_SPECS))
+
+
+def missing_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Built-in checks that a successful run never recorded, so that nothing vouches for it."""
+    return checks.checks_never_recorded(*read_tables(spark, data_dir, RUN_EVENTS, QUALITY_RESULTS))
+
+
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the rows that lack a value, repeat an order id or have no positive amount."""
     return checks.order_violations(read_table(spark, data_dir, RAW_ORDERS))
@@ -38,6 +48,11 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine.conflicting_copies(read_table(spark, data_dir, RAW_ORDERS))
 
 
+def lookalike_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that gold counts more than once because their ids differ in case or padding."""
+    return refine.lookalike_orders(refine.clean_sales(read_table(spark, data_dir, RAW_ORDERS)))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and mean of each order column in each run."""
     return profiling.profile_columns(read_table(spark, data_dir, RAW_ORDERS))

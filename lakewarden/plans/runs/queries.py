@@ -22,6 +22,11 @@ def run_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.attempts(read_table(spark, data_dir, RUN_EVENTS)).drop("id")
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dag, how often first attempts and retries succeed, to see whether retrying pays."""
+    return runs.outcomes_by_attempt(read_table(spark, data_dir, RUN_EVENTS))
+
+
 def run_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts that started while another attempt of their dag was active."""
     return runs.overlapping_attempts(read_table(spark, data_dir, RUN_EVENTS))

@@ -93,9 +93,9 @@ def run_scan(spark: SparkSession, data_dir: str, run_id: str | None = None) -> D
 
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every run into silver and return it as stored."""
-    cleaned = refine.clean_orders(read_table(spark, data_dir, RAW_ORDERS))
+    orders = read_table(spark, data_dir, RAW_ORDERS)
     silver = scratch.lake(spark, SILVER_ORDERS)
-    silver.replace(refine.stamp(cleaned, "ingested_at", utc_now()))
+    silver.replace(refine.stamp(refine.clean_orders(orders), "ingested_at", utc_now()), like=orders)
     return silver.read()
 
 

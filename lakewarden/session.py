@@ -52,6 +52,12 @@ def session_default(spark: SparkSession, key: str, value: object) -> Iterator[No
         spark.conf.unset(key)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before any are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 

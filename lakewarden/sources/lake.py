@@ -7,6 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewarden.operators.ordering import SLICE, Ordering
 from lakewarden.schemas import TEXT, TableSpec
 from lakewarden.session import materialize
 from lakewarden.sources import files
@@ -42,14 +43,18 @@ class RunLake:
         """The rows of one run, from its folder alone; none for an unknown run."""
         return self._restore_ids(self._scan([self._folder(run_id)]))
 
-    def replace(self, rows: DataFrame, runs: DataFrame | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, runs: DataFrame | None = None, like: DataFrame | None = None
+    ) -> None:
         """Replace the runs that occur in ``rows``.
 
         With ``runs``, exactly those runs are replaced: rows of others are ignored, and a run that
-        brings no rows loses the ones it had.
+        brings no rows loses the ones it had. If ``rows`` is expensive, pass its source as ``like``;
+        the large runs are then found by sampling that.
         """
+        like = rows if like is None else like
         if runs is None:
-            self._overwrite_folders(rows)
+            self._overwrite_folders(rows, like)
             return
         run_ids = _few_ids(runs)
         if run_ids is not None and len(run_ids) == 1:
@@ -58,7 +63,7 @@ class RunLake:
 
         is_rerun = files.exists(self.spark, self.path) and not self._stored(runs).isEmpty()
         earlier = materialize(self._a_file_of_each(runs)) if is_rerun else None
-        self._overwrite_folders(rows.join(runs.select("run_id"), "run_id", "left_semi"))
+        self._overwrite_folders(*(each.join(runs, "run_id", "left_semi") for each in (rows, like)))
         if is_rerun:
             # Spark leaves a folder alone if it sees no row for it: its old files are still there.
             emptied = materialize(earlier.intersect(self._a_file_of_each(runs)))
@@ -70,9 +75,11 @@ class RunLake:
         encoded = self._encode_ids(rows.withColumn("run_id", F.lit(run_id)))
         encoded.drop("run_id").write.parquet(self._folder(run_id), mode="overwrite")
 
-    def _overwrite_folders(self, rows: DataFrame) -> None:
-        # Rebalancing gathers a small run into one file and spreads a huge one over many tasks.
-        writer = self._encode_ids(rows.hint("rebalance", "run_id")).write.partitionBy("run_id")
+    def _overwrite_folders(self, rows: DataFrame, like: DataFrame) -> None:
+        # A small run is gathered into one file; a large one is written by many tasks, in slices.
+        sliced = Ordering.of(like, ["run_id"], ["seq"]).with_slice(rows)
+        spread = sliced.hint("rebalance", "run_id", SLICE)
+        writer = self._encode_ids(spread).write.partitionBy("run_id")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def _stored(self, runs: DataFrame, *extra: Column) -> DataFrame:

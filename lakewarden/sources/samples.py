@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.times import micros, utc_date
@@ -34,7 +34,7 @@ class SampleStore:
             first, last = (samples.agg(utc_date(end("ts"))).scalar() for end in (F.min, F.max))
             stored = self.read().where(F.col("sample_date").between(first, last))
             new = lookup(new, stored.select(*METRIC_SAMPLES.key), METRIC_SAMPLES.key, "left_anti")
-        _by_date(new).parquet(self.path, mode="append")
+        new.write.partitionBy("sample_date").parquet(self.path, mode="append")
 
     def expire(self, retention: timedelta = RETENTION) -> None:
         """Take out the samples that are more than ``retention`` older than the newest one.
@@ -56,8 +56,9 @@ class SampleStore:
         )
         for day in expiring_days.collect():
             if day.some_stay:
-                writer = _by_date(stored.where((F.col("sample_date") == day.sample_date) & stays))
-                writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+                rest = stored.where((F.col("sample_date") == day.sample_date) & stays)
+                writer = rest.write.option("partitionOverwriteMode", "dynamic")
+                writer.partitionBy("sample_date").parquet(self.path, "overwrite")
             else:
                 folder = f"{self.path}/sample_date={day.sample_date.isoformat()}"
                 no_rows(self.spark, METRIC_SAMPLES).write.parquet(folder, "overwrite")
@@ -65,7 +66,3 @@ class SampleStore:
 
 def _dated(samples: DataFrame) -> DataFrame:
     return samples.withColumn("sample_date", utc_date("ts"))
-
-
-def _by_date(samples: DataFrame) -> DataFrameWriter:
-    return samples.hint("rebalance", "sample_date").write.partitionBy("sample_date")

@@ -1,5 +1,7 @@
 """Running the sales workflow for run requests as they arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +12,8 @@ from lakewarden.schemas import RUN_REQUESTS
 from lakewarden.sources.parquet import ParquetTable
 from lakewarden.streaming.batches import Progress, TableReader, start_batches
 
+_log = logging.getLogger(__name__)
+
 
 def serve_requests(
     requests: DataFrame,
@@ -17,12 +21,14 @@ def serve_requests(
     job: SalesJob,
     progress: Progress,
     rules: DataFrame | None = None,
+    stop_on_error: bool = True,
 ) -> StreamingQuery:
     """Run and heal each batch of requests on the orders that have been delivered by then.
 
     The last request seen is saved beside the checkpoint, so one that arrives late is processed
     but does not push newer totals out of the mart. If the sales job raises, its runs are recorded
-    as failed and healed, and the stream stops; starting it again retries the batch.
+    as failed and healed. The stream then stops, and starting it again retries the batch; without
+    ``stop_on_error`` it goes on, and leaves those runs to ``SalesJob.resume``.
     """
     spark = requests.sparkSession
     newest = ParquetTable(spark, f"{progress.checkpoint}/last_request", RUN_REQUESTS)
@@ -30,6 +36,11 @@ def serve_requests(
     def handle(batch: DataFrame, label: str) -> None:
         newest.replace(last_request(batch.unionByName(newest.read())), label)
         publish = includes_last_request(batch, newest.read())
-        run_and_heal(job, batch, read_orders(), rules, publish, label)
+        try:
+            run_and_heal(job, batch, read_orders(), rules, publish, label)
+        except Exception:
+            if stop_on_error:
+                raise
+            _log.exception("The batch %s failed; going on with the next one", label)
 
     return start_batches(requests.select(*RUN_REQUESTS.columns), progress, handle)

@@ -114,11 +114,11 @@ def _time(random: Random) -> datetime:
 
 def _order(random: Random, seq: int) -> dict:
     run_id = _run_id(random)
-    shared_with_few = f"o{len(run_id) + random.randrange(2)}-{random.randrange(12)}"
+    shared = f"o{len(run_id) + random.randrange(2)}-{random.randrange(12)}"
     return {
         "seq": seq,
         "run_id": run_id,
-        "order_id": random.choice([None, "", f"own {seq}", *[shared_with_few] * 4]),
+        "order_id": random.choice([None, "", f"own {seq}", f" {shared.upper()}", *[shared] * 4]),
         "customer_id": random.choice([None, "", "c1", "c1", "c1", "C1", "\U0001f600"]),
         "sale_date": random.choice(DATES),
         "amount": -1.0 if run_id == "Run" else random.choice(AMOUNTS),

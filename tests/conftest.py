@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lakewarden.operators.ordering import MIN_SLICE_ROWS_SETTING
+from lakewarden.operators.ordering import MIN_TASK_ROWS_SETTING
 from lakewarden.session import build_session
 from lakewarden.sources.database import Database, embedded_database
 from lakewarden.sources.warehouse import Warehouse
@@ -45,7 +45,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths that are meant for hot keys."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
+    with settings(spark, {MIN_TASK_ROWS_SETTING: "2"}):
         yield
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewarden.operators.ordering import (
+    SLICE,
     Following,
     GroupSum,
     Ordering,
@@ -96,7 +97,7 @@ def test_hot_group_is_spread_even_if_all_its_times_tie(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key", "0 AS at")
     with settings(spark, {"spark.sql.shuffle.partitions": "60"}):
         sliced = Ordering.of(rows, ["key"], ["at", "id"]).with_slice(rows)
-    assert max(Counter(tuples(sliced, "key", "_slice")).values()) < 3 * 30_000 / 60
+    assert max(Counter(tuples(sliced, "key", SLICE)).values()) < 1000
 
 
 @pytest.mark.parametrize("descending", [False, True])

@@ -104,6 +104,16 @@ def test_failed_batch_is_healed_and_then_retried(feed, warehouse):
     assert per_status == dict.fromkeys(["running", "failed", "success"], summary.count())
 
 
+def test_stream_can_go_on_after_a_failed_batch(feed, warehouse):
+    requests, orders = feed.stream(RUN_REQUESTS), feed.reader(RAW_ORDERS)
+    start = partial(serve_requests, requests, orders, SalesJob(warehouse), feed.progress)
+    feed.deliver(0)
+    with mock.patch.object(warehouse.bronze, "replace", side_effect=OSError("refused")):
+        start(stop_on_error=False).awaitTermination()
+    start().awaitTermination()
+    assert set(tuples(warehouse.run_events.read(), "status")) == {("running",), ("failed",)}
+
+
 def test_healing(feed, warehouse):
     results, healer = feed.stream(QUALITY_RESULTS), Healer(warehouse.healing_actions)
     earlier = feed.reader(HEALING_ACTIONS)()
