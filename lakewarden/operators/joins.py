@@ -1,10 +1,14 @@
-"""A many-to-one join that tolerates a hot key."""
+"""Joins that tolerate a hot key, and broadcasts behind a check of their size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.schemas import TEXT
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null keys match each other.
@@ -18,3 +22,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a materialized flat table, and mark it for broadcast if it is small.
+
+    Spark estimates a checkpoint by the plan behind it. For a summary of a huge table that is far
+    too much, and Spark would shuffle the other side of the join before it noticed.
+    """
+    row_bytes = F.lit(16 * len(table.columns)).cast("long")
+    for field in table.schema:
+        if field.dataType == TEXT:
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table

@@ -29,6 +29,7 @@ from lakewarden.schemas import (
 from lakewarden.session import materialize, scratch_path
 from lakewarden.sources.database import Database, DatabaseTable, given_or_embedded
 from lakewarden.sources.inputs import read_table, read_tables
+from lakewarden.sources.lake import run_sizes
 
 
 def sales_run(
@@ -84,18 +85,19 @@ def full_cycle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_scan(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Land all runs in bronze and read one back from its own folder, by default the largest."""
     orders = read_table(spark, data_dir, RAW_ORDERS)
-    bronze = scratch.lake(spark, RAW_ORDERS)
-    bronze.replace(orders)
+    bronze, sizes = scratch.lake(spark, RAW_ORDERS), run_sizes(orders)
+    bronze.replace(orders, sizes)
     if run_id is not None:
         return bronze.read_run(run_id)
-    return bronze.read(orders.groupBy("run_id").count().orderBy(F.desc("count"), "run_id").limit(1))
+    return bronze.read(sizes.orderBy(F.desc("size"), "run_id").limit(1))
 
 
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every run into silver and return it as stored."""
     orders = read_table(spark, data_dir, RAW_ORDERS)
     silver = scratch.lake(spark, SILVER_ORDERS)
-    silver.replace(refine.stamp(refine.clean_orders(orders), "ingested_at", utc_now()), like=orders)
+    cleaned = refine.stamp(refine.clean_orders(orders), "ingested_at", utc_now())
+    silver.replace(cleaned, run_sizes(orders))
     return silver.read()
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lakewarden.schemas import TableSpec
 
+# A backlog is streamed in batches of about this size, so that a restart repeats little of it.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
@@ -18,13 +21,9 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
     return [read_table(spark, data_dir, spec) for spec in specs]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Stream the files of ``<data_dir>/<table>.parquet`` as they appear."""
-    reader = spark.readStream.schema(spec.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(spec.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A file stream wants a folder or a pattern; the braces make a single file a pattern too.
     return reader.parquet(f"{data_dir}/{{{spec.name}.parquet}}")
 

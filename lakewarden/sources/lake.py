@@ -7,22 +7,27 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.operators.ordering import SLICE, Ordering
+from lakewarden.operators.joins import broadcast_if_small
 from lakewarden.schemas import TEXT, TableSpec
-from lakewarden.session import materialize
+from lakewarden.session import materialize, shuffle_tasks
 from lakewarden.sources import files
 from lakewarden.sources.inputs import no_rows
 
 # Up to this many runs are opened by their paths, so that the rest of the lake is not even listed.
 MAX_NAMED_RUNS = 256
-# Up to this many folder names, of at most 80 bytes each, are broadcast to skip all other folders.
-MAX_BROADCAST_RUNS = 250_000
+# A run is never split into files of fewer rows than this.
+MIN_FILE_ROWS = 5_000
 
 # Ids that every file system accepts as a folder name and that Spark reads back unchanged.
 _PLAIN_ID = "[A-Za-z0-9][A-Za-z0-9_.:+/=%~@ -]{0,79}"
 _FULL_ID = "full_run_id"
 
 
+def run_sizes(rows: DataFrame) -> DataFrame:
+    """Each ``run_id`` with its number of rows, as ``size``; computed once."""
+    return materialize(rows.groupBy("run_id").agg(F.count("*").alias("size")))
+
+
 class RunLake:
     """Rows under ``<path>/run_id=<id>``. Landing a run again replaces that run and no other.
 
@@ -37,66 +42,42 @@ class RunLake:
 
     def read(self, runs: DataFrame | None = None) -> DataFrame:
         """The rows of the runs named in ``runs.run_id``, or of all runs."""
-        return self._restore_ids(self._scan([self.path]) if runs is None else self._stored(runs))
+        return self._decode(self._scan([self.path]) if runs is None else self._scan_runs(runs))
 
     def read_run(self, run_id: str) -> DataFrame:
         """The rows of one run, from its folder alone; none for an unknown run."""
-        return self._restore_ids(self._scan([self._folder(run_id)]))
+        return self._decode(self._scan([self._folder(run_id)]))
 
-    def replace(
-        self, rows: DataFrame, runs: DataFrame | None = None, like: DataFrame | None = None
-    ) -> None:
-        """Replace the runs that occur in ``rows``.
+    def replace(self, rows: DataFrame, runs: DataFrame | None = None) -> None:
+        """Replace the given ``runs``, by default those that occur in ``rows``.
 
-        With ``runs``, exactly those runs are replaced: rows of others are ignored, and a run that
-        brings no rows loses the ones it had. If ``rows`` is expensive, pass its source as ``like``;
-        the large runs are then found by sampling that.
+        Rows of other runs are ignored, and a run that brings no rows loses the ones it had.
+        ``runs`` has the columns of ``run_sizes`` and is read several times. The sizes only decide
+        how many tasks write a run, so those of an earlier layer will do.
         """
-        like = rows if like is None else like
-        if runs is None:
-            self._overwrite_folders(rows, like)
-            return
-        run_ids = _few_ids(runs)
-        if run_ids is not None and len(run_ids) == 1:
-            self.replace_run(rows.where(F.col("run_id") == run_ids[0]), run_ids[0])
+        runs = run_sizes(rows) if runs is None else runs
+        if runs.count() == 1:
+            run_id = runs.first().run_id
+            self.replace_run(rows.where(F.col("run_id") == run_id), run_id)
             return
 
-        is_rerun = files.exists(self.spark, self.path) and not self._stored(runs).isEmpty()
-        earlier = materialize(self._a_file_of_each(runs)) if is_rerun else None
-        self._overwrite_folders(*(each.join(runs, "run_id", "left_semi") for each in (rows, like)))
+        is_rerun = files.exists(self.spark, self.path) and not self._scan_runs(runs).isEmpty()
+        earlier_files = materialize(self._one_file_per_run(runs)) if is_rerun else None
+        writer = self._encode(_gather_by_run(rows, runs)).write.partitionBy("run_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         if is_rerun:
             # Spark leaves a folder alone if it sees no row for it: its old files are still there.
-            emptied = materialize(earlier.intersect(self._a_file_of_each(runs)))
+            emptied = materialize(earlier_files.intersect(self._one_file_per_run(runs)))
             for run in emptied.toLocalIterator():
                 self.replace_run(no_rows(self.spark, self.spec), run.run_id)
 
     def replace_run(self, rows: DataFrame, run_id: str) -> None:
         """Make ``rows`` the content of one run, without a shuffle."""
-        encoded = self._encode_ids(rows.withColumn("run_id", F.lit(run_id)))
+        encoded = self._encode(rows.withColumn("run_id", F.lit(run_id)))
         encoded.drop("run_id").write.parquet(self._folder(run_id), mode="overwrite")
 
-    def _overwrite_folders(self, rows: DataFrame, like: DataFrame) -> None:
-        # A small run is gathered into one file; a large one is written by many tasks, in slices.
-        sliced = Ordering.of(like, ["run_id"], ["seq"]).with_slice(rows)
-        spread = sliced.hint("rebalance", "run_id", SLICE)
-        writer = self._encode_ids(spread).write.partitionBy("run_id")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-
-    def _stored(self, runs: DataFrame, *extra: Column) -> DataFrame:
-        run_ids = _few_ids(runs)
-        if run_ids is not None:
-            return self._scan([self._folder(run_id) for run_id in run_ids], *extra)
-        # Spark prunes folders by a join only if the other side is broadcast and has a filter.
-        wanted = runs.where(F.col("run_id") >= "").select(_folder_value().alias("run_id"))
-        if runs.count() <= MAX_BROADCAST_RUNS:
-            wanted = F.broadcast(wanted)
-        return self._scan([self.path], *extra).join(wanted, "run_id", "left_semi")
-
-    def _a_file_of_each(self, runs: DataFrame) -> DataFrame:
-        stored = self._stored(runs, F.xxhash64("_metadata.file_name").alias("file"))
-        return stored.groupBy(_full_id().alias("run_id")).agg(F.min("file"))
-
     def _folder(self, run_id: str) -> str:
+        """The folder that Spark makes for ``_folder_value``."""
         if re.fullmatch(_PLAIN_ID, run_id):
             return f"{self.path}/run_id={quote(run_id, safe='+@ ')}"
         return f"{self.path}/run_id=_{hashlib.sha256(run_id.encode()).hexdigest()}"
@@ -104,22 +85,43 @@ class RunLake:
     def _scan(self, paths: list[str], *extra: Column) -> DataFrame:
         present = [path for path in paths if files.exists(self.spark, path)]
         if not present:
-            return self._encode_ids(no_rows(self.spark, self.spec))
+            return self._encode(no_rows(self.spark, self.spec))
         schema = self.spec.schema.add(_FULL_ID, TEXT)
         stored = files.read_folders(self.spark, schema, present, basePath=self.path)
         return stored.select("*", *extra)
 
-    def _encode_ids(self, rows: DataFrame) -> DataFrame:
+    def _scan_runs(self, runs: DataFrame, *extra: Column) -> DataFrame:
+        if runs.count() <= MAX_NAMED_RUNS:
+            folders = {self._folder(run.run_id) for run in runs.select("run_id").collect()}
+            return self._scan(sorted(folders), *extra)
+        # Spark prunes folders by a join only if the other side is broadcast and has a filter.
+        wanted = runs.where(F.col("run_id") >= "").select(_folder_value().alias("run_id"))
+        return self._scan([self.path], *extra).join(broadcast_if_small(wanted), "run_id", "semi")
+
+    def _one_file_per_run(self, runs: DataFrame) -> DataFrame:
+        stored = self._scan_runs(runs, F.xxhash64("_metadata.file_name").alias("file"))
+        return stored.groupBy(_full_id().alias("run_id")).agg(F.min("file"))
+
+    def _encode(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.spec.casts).withColumns(
             {"run_id": _folder_value(), _FULL_ID: F.when(~_has_plain_id(), F.col("run_id"))}
         )
 
-    def _restore_ids(self, stored: DataFrame) -> DataFrame:
+    def _decode(self, stored: DataFrame) -> DataFrame:
         return stored.withColumn("run_id", _full_id()).select(*self.spec.columns)
 
 
-def _full_id() -> Column:
-    return F.coalesce(_FULL_ID, "run_id")
+def _gather_by_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of ``runs``: a small run in one task, a large one salted over many."""
+    half_a_task = runs.agg(F.sum("size")).scalar() / (2 * shuffle_tasks(rows.sparkSession))
+    parts = F.floor(F.col("size") / F.greatest(half_a_task, F.lit(2 * MIN_FILE_ROWS))) + 1
+    # The input partition goes into the salt so that identical copies are spread too.
+    salt = F.pmod(F.xxhash64("seq", F.spark_partition_id()), parts)
+    return (
+        rows.join(broadcast_if_small(runs), "run_id")
+        .withColumn("_salt", salt)
+        .hint("rebalance", "run_id", "_salt")
+    )
 
 
 def _has_plain_id() -> Column:
@@ -131,7 +133,5 @@ def _folder_value() -> Column:
     return F.when(_has_plain_id(), F.col("run_id")).otherwise(hashed)
 
 
-def _few_ids(runs: DataFrame) -> list[str] | None:
-    """The ids of ``runs``, or None if there are more than ``MAX_NAMED_RUNS``."""
-    head = runs.select("run_id").take(MAX_NAMED_RUNS + 1)
-    return sorted({run.run_id for run in head}) if len(head) <= MAX_NAMED_RUNS else None
+def _full_id() -> Column:
+    return F.coalesce(_FULL_ID, "run_id")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewarden.functions.numbers import is_valid_amount, money_sum, to_money
 from lakewarden.functions.times import Clock, utc_now
 from lakewarden.operators.dedup import keep_first
+from lakewarden.operators.joins import broadcast_if_small
 from lakewarden.operators.messages import QUARANTINED_MESSAGES, split_messages, validate_messages
 from lakewarden.operators.refine import stamp, with_average
 from lakewarden.schemas import DAILY_MART, DATE, DOUBLE, LONG, TEXT, TableSpec, required
@@ -61,18 +62,19 @@ class LiveMart:
             return
         orders, rejected = split_messages(materialize(validate_messages(messages.distinct())))
         self.quarantine.upsert(rejected, label=label)
-        changes = materialize(self._new_first_copies(orders))
+        changes = materialize(self._new_first_copies(orders.select(*FIRST_COPIES.columns)))
         self.mart.upsert(self._changed_days(changes), F.col("total_orders") == 0, label)
         self.first_copies.upsert(changes, label=label)
 
     def _new_first_copies(self, orders: DataFrame) -> DataFrame:
         """The orders of a batch that are new or come before the ``stored`` copy."""
-        stored = F.struct("seq", "sale_date", "amount").alias("stored")
-        return (
-            keep_first(orders.select(*FIRST_COPIES.columns), ["order_id"], ["seq"])
-            .join(self.first_copies.read().select("order_id", stored), "order_id", "left")
-            .where(F.isnull("stored") | (F.col("seq") < F.col("stored.seq")))
-        )
+        arriving = materialize(keep_first(orders, ["order_id"], ["seq"]))
+        # A small batch picks its orders out of the stored ones without shuffling those.
+        ids = broadcast_if_small(arriving.select("order_id"))
+        known = self.first_copies.read().join(ids, "order_id", "left_semi")
+        stored = known.select("order_id", F.struct("seq", "sale_date", "amount").alias("stored"))
+        comes_first = F.isnull("stored") | (F.col("seq") < F.col("stored.seq"))
+        return arriving.join(stored, "order_id", "left").where(comes_first)
 
     def _changed_days(self, changes: DataFrame) -> DataFrame:
         def bookings(copies: DataFrame, sign: int) -> DataFrame:

@@ -4,9 +4,9 @@ from datetime import timedelta
 
 import pytest
 
-from lakewarden.schemas import METRIC_SAMPLES, RAW_ORDERS, RUN_REQUESTS
+from lakewarden.schemas import METRIC_SAMPLES, RAW_ORDERS
 from lakewarden.sources import lake as lake_module
-from lakewarden.sources.lake import RunLake
+from lakewarden.sources.lake import RunLake, run_sizes
 from lakewarden.sources.samples import SampleStore
 from tests.awkward_tables import RUN_IDS
 from tests.support import at, frame, tuples
@@ -24,7 +24,7 @@ def orders(spark, *rows):
 
 
 def runs(spark, *run_ids):
-    return frame(spark, RUN_REQUESTS, "run_id", *((run_id,) for run_id in run_ids))
+    return run_sizes(frame(spark, RAW_ORDERS, "run_id", *zip(run_ids)))
 
 
 def test_any_id_has_one_folder_however_it_is_written(spark, lake, tmp_path):

@@ -64,11 +64,10 @@ def test_copies_are_reduced_before_the_shuffle(skewed, columns, reducer):
 
 
 def test_small_runs_get_one_file_and_a_huge_run_many(spark, data_root, tmp_path):
-    orders = read_table(spark, data_root / "sf0.01", RAW_ORDERS).repartition(16)
-    run_id = F.when(F.col("seq") % 3 == 0, "huge").otherwise((F.col("seq") % 200).cast("string"))
+    orders = read_table(spark, data_root / "sf0.1", RAW_ORDERS)
+    run_id = F.when(F.col("seq") % 3 == 0, "huge").otherwise((F.col("seq") % 50).cast("string"))
     lake = RunLake(spark, str(tmp_path), RAW_ORDERS)
-    with settings(spark, SMALL_TASKS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}):
-        lake.replace(orders.withColumn("run_id", run_id))
+    lake.replace(orders.withColumn("run_id", run_id))
     assert len(lake.read_run("1").inputFiles()) == 1
     assert len(lake.read_run("huge").inputFiles()) > 2
 
