@@ -43,9 +43,10 @@ class Healer:
 
     def sweep(self, results: DataFrame, size: int | None = healing.SWEEP_SIZE) -> DataFrame:
         """Heal the ``size`` pending runs with the greatest ids, or with None the whole backlog."""
-        failures = healing.pending_failures(results, self.actions.read())
-        if size is not None:
-            failures = healing.next_sweep(failures, size)
+        if size is None:
+            failures = healing.pending_failures(results, self.actions.read())
+        else:
+            failures = healing.next_sweep(results, self.actions.read(), size)
         return self._record(healing.plan_remedies(failures, self.rules))
 
     def drain(self, results: DataFrame, size: int = healing.SWEEP_SIZE) -> DataFrame:

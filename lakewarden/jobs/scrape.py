@@ -9,7 +9,7 @@ from lakewarden.sources.samples import SampleStore
 from lakewarden.sources.warehouse import Warehouse
 
 
-def scrape(
+def scrape_gauges(
     warehouse: Warehouse, store: SampleStore, instance: str, clock: Clock = utc_now
 ) -> DataFrame:
     """Store the ten gauges as samples of ``instance``, expire old ones, and return the new ones."""

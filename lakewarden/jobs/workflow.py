@@ -9,7 +9,7 @@ from lakewarden.jobs.sales import SalesJob
 def run_and_heal(
     job: SalesJob,
     requests: DataFrame,
-    orders: DataFrame,
+    orders: DataFrame | None,
     rules: DataFrame | None = None,
     publish: bool = True,
     label: str | None = None,

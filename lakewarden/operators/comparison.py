@@ -44,7 +44,8 @@ def diff_consecutive_runs(requests: DataFrame, silver: DataFrame) -> DataFrame:
         previous_run_id=Preceding(F.col("run_id")),
         next_run_id=Following(F.col("run_id")),
     )
-    orders = silver.where(F.isnotnull("order_id")).select(
+    # With the same null filters on both sides, Spark shuffles the orders once and reads them twice.
+    orders = silver.where(F.isnotnull("run_id") & F.isnotnull("order_id")).select(
         "run_id", "order_id", F.struct(*ORDER_VALUES).alias("now")
     )
     handed_on = orders.join(runs.where(F.isnotnull("next_run_id")), "run_id").select(

@@ -55,3 +55,10 @@ def mark_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .withColumn("is_repeat", F.isnotnull("_beaten_in") | is_beaten("_beaten_in"))
     )
     return ordinary.unionByName(hot.drop("_origin", "_beaten_in"))
+
+
+def drop_singles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows that are alone with their key. Rows of hot keys pass without a shuffle."""
+    is_hot = Ordering.of(rows, keys, keys).in_cut_group()
+    counted = rows.where(~is_hot).withColumn("_rows", F.count("*").over(Window.partitionBy(*keys)))
+    return counted.where(F.col("_rows") > 1).drop("_rows").unionByName(rows.where(is_hot))

@@ -41,10 +41,10 @@ def pending_failures(results: DataFrame, actions: DataFrame) -> DataFrame:
 
 def backlog(results: DataFrame, actions: DataFrame) -> DataFrame:
     """One row per pending run, with its failed checks and failed attempts at healing."""
-    failing = (
-        check_failures(results)
-        .groupBy("run_id")
-        .agg(F.count("*").alias("failed_checks"), F.min("first_failed_at").alias("first_failed_at"))
+    failed = results.where(F.col("status") == FAIL)
+    failing = failed.groupBy("run_id").agg(
+        F.count_distinct("check_name").alias("failed_checks"),
+        F.min("created_at").alias("first_failed_at"),
     )
     handling = actions.groupBy("run_id").agg(
         F.count_if(F.col("status").isin(*SETTLING_STATUSES)).alias("settling_actions"),
@@ -58,10 +58,10 @@ def backlog(results: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def next_sweep(failures: DataFrame, size: int = SWEEP_SIZE) -> DataFrame:
-    """The failures of the ``size`` runs with the greatest ids. This is text order, not time."""
-    chosen = failures.select("run_id").distinct().orderBy(F.desc("run_id")).limit(size)
-    return failures.join(chosen, "run_id", "left_semi")
+def next_sweep(results: DataFrame, actions: DataFrame, size: int = SWEEP_SIZE) -> DataFrame:
+    """The failures of the ``size`` pending runs with the greatest ids: text order, not time."""
+    chosen = backlog(results, actions).select("run_id").orderBy(F.desc("run_id")).limit(size)
+    return check_failures(results.join(F.broadcast(chosen), "run_id", "left_semi"))
 
 
 def sweep_schedule(

@@ -65,7 +65,7 @@ def healing_waits(
     failures = with_action(check_failures(results), rules)
     taken = actions.where(F.col("status") == SUCCESS).select("run_id", "action_name", "created_at")
     waits = materialize(
-        lookup(taken, failures, ["run_id", "action_name"], "inner")
+        lookup(taken.distinct(), failures, ["run_id", "action_name"], "inner")
         .where(F.col("created_at") >= F.col("first_failed_at"))
         .groupBy("run_id", "check_name")
         .agg(F.min(seconds_between("first_failed_at", "created_at")).alias("wait"))

@@ -17,7 +17,7 @@ from lakewarden.session import materialize
 MIN_AFFECTED_DAGS = 2
 BASELINE_EVENTS = 24
 VOLUME_TOLERANCE = 2.0
-EVENTS_PER_BLOCK = 4096
+EVENTS_PER_BLOCK = 1024
 
 
 def outages(events: DataFrame) -> DataFrame:
@@ -78,12 +78,13 @@ def widespread_trouble(events: DataFrame, results: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("failed_a_check", F.lit(True))
     )
-    is_bad = (F.col("status") == FAILED) | F.isnotnull("failed_a_check")
-    judged = materialize(
-        lookup(final_events(events), failing_runs, ["run_id"]).select(
-            period_index("event_at", HOUR).alias("hour"), "dag_id", "run_id", is_bad.alias("bad")
-        )
+    hours_of_runs = (
+        final_events(events)
+        .groupBy(period_index("event_at", HOUR).alias("hour"), "dag_id", "run_id")
+        .agg(F.bool_or(F.col("status") == FAILED).alias("bad"))
     )
+    is_bad = F.col("bad") | F.isnotnull("failed_a_check")
+    judged = materialize(lookup(hours_of_runs, failing_runs, ["run_id"]).withColumn("bad", is_bad))
     affected, active = F.count_if("bad"), F.count("*")
     troubled = materialize(
         judged.groupBy("hour", "dag_id")

@@ -24,15 +24,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def is_small(table: DataFrame) -> bool:
+    """Measure whether a flat table takes at most ``MAX_BROADCAST_BYTES``."""
+    row_bytes = F.lit(16 * len(table.columns)).cast("long")
+    for field in table.schema:
+        if field.dataType == TEXT:
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a materialized flat table, and mark it for broadcast if it is small.
+    """Mark a materialized table for broadcast if it measures small.
 
     Spark estimates a checkpoint by the plan behind it. For a summary of a huge table that is far
     too much, and Spark would shuffle the other side of the join before it noticed.
     """
-    row_bytes = F.lit(16 * len(table.columns)).cast("long")
-    for field in table.schema:
-        if field.dataType == TEXT:
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table

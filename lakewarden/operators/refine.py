@@ -13,8 +13,7 @@ from lakewarden.functions.numbers import (
     money_sum,
     to_money,
 )
-from lakewarden.operators.dedup import keep_first, mark_repeats
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.dedup import drop_singles, keep_first, mark_repeats
 from lakewarden.schemas import ORDER_VALUES
 
 ORDER_IN_RUN = ["run_id", "order_id"]
@@ -78,15 +77,9 @@ def rejected_orders(bronze: DataFrame) -> DataFrame:
 
 def conflicting_copies(bronze: DataFrame) -> DataFrame:
     """Orders whose copies in a run disagree; ``lost`` if only a later copy has a valid amount."""
-    orders = bronze.where(F.isnotnull("order_id"))
-    # Most orders arrive once. A narrow pass finds the others, and only those are compared in full.
-    resent = (
-        orders.groupBy(*ORDER_IN_RUN)
-        .agg((F.min("seq") < F.max("seq")).alias("resent"))
-        .where("resent")
-    )
+    # Most orders arrive once, so only a small rest goes through the aggregations.
     variants = (
-        lookup(orders, resent, ORDER_IN_RUN, "left_semi")
+        drop_singles(bronze.where(F.isnotnull("order_id")), ORDER_IN_RUN)
         .groupBy(*ORDER_IN_RUN, *ORDER_VALUES)
         .agg(F.count_distinct("seq").alias("copies"), F.min("seq").alias("first_seq"))
     )

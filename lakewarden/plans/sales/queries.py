@@ -29,7 +29,7 @@ from lakewarden.schemas import (
 from lakewarden.session import materialize, scratch_path
 from lakewarden.sources.database import Database, DatabaseTable, given_or_embedded
 from lakewarden.sources.inputs import read_table, read_tables
-from lakewarden.sources.lake import run_sizes
+from lakewarden.sources.lake import RunSet, count_by_run
 
 
 def sales_run(
@@ -85,11 +85,11 @@ def full_cycle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_scan(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Land all runs in bronze and read one back from its own folder, by default the largest."""
     orders = read_table(spark, data_dir, RAW_ORDERS)
-    bronze, sizes = scratch.lake(spark, RAW_ORDERS), run_sizes(orders)
-    bronze.replace(orders, sizes)
+    bronze, sizes = scratch.lake(spark, RAW_ORDERS), count_by_run(orders)
+    bronze.replace(orders, RunSet.of(sizes, "count"))
     if run_id is not None:
         return bronze.read_run(run_id)
-    return bronze.read(sizes.orderBy(F.desc("size"), "run_id").limit(1))
+    return bronze.read(RunSet.of(sizes.orderBy(F.desc("count"), "run_id").limit(1)))
 
 
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, RAW_ORDERS)
     silver = scratch.lake(spark, SILVER_ORDERS)
     cleaned = refine.stamp(refine.clean_orders(orders), "ingested_at", utc_now())
-    silver.replace(cleaned, run_sizes(orders))
+    silver.replace(cleaned, RunSet.found_in(orders))
     return silver.read()
 
 
@@ -132,7 +132,7 @@ def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each dag's daily totals, with the run that opened it."""
     requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
     history = GoldHistory(spark, scratch_path(spark, "gold_history"))
-    history.extend(requests, refine.clean_sales(orders))
+    history.merge(requests, refine.clean_sales(orders))
     return history.table.read()
 
 

@@ -19,7 +19,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # Joined in the JVM, because fetching thousands of entries one by one takes seconds.
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
 
 def read_folders(

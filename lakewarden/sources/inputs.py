@@ -11,9 +11,20 @@ from lakewarden.schemas import TableSpec
 BYTES_PER_BATCH = 64 * 2**30
 
 
+def read_path(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read a Parquet file or folder with a declared schema."""
+    return spark.read.schema(spec.schema).parquet(path)
+
+
+def stream_path(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Stream the Parquet files of a folder or pattern as they appear."""
+    reader = spark.readStream.schema(spec.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")
+    return read_path(spark, f"{data_dir}/{spec.name}.parquet", spec)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
@@ -23,9 +34,8 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
 
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Stream the files of ``<data_dir>/<table>.parquet`` as they appear."""
-    reader = spark.readStream.schema(spec.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A file stream wants a folder or a pattern; the braces make a single file a pattern too.
-    return reader.parquet(f"{data_dir}/{{{spec.name}.parquet}}")
+    return stream_path(spark, f"{data_dir}/{{{spec.name}.parquet}}", spec)
 
 
 def single_row(spark: SparkSession, spec: TableSpec, values: Mapping[str, object]) -> DataFrame:
@@ -37,4 +47,4 @@ def single_row(spark: SparkSession, spec: TableSpec, values: Mapping[str, object
 def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """An empty table."""
     cells = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in spec.fields]
-    return spark.range(0).selectExpr(*cells).limit(0)
+    return spark.range(0).selectExpr(*cells).where("false")

@@ -2,37 +2,68 @@
 
 import hashlib
 import re
+from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.operators.joins import broadcast_if_small
+from lakewarden.operators.joins import is_small, lookup
 from lakewarden.schemas import TEXT, TableSpec
 from lakewarden.session import materialize, shuffle_tasks
 from lakewarden.sources import files
 from lakewarden.sources.inputs import no_rows
 
-# Up to this many runs are opened by their paths, so that the rest of the lake is not even listed.
-MAX_NAMED_RUNS = 256
 # A run is never split into files of fewer rows than this.
 MIN_FILE_ROWS = 5_000
+# For more runs than this, one listing of the lake is cheaper than asking for each folder.
+MAX_SINGLE_LOOKUPS = 32
 
 # Ids that every file system accepts as a folder name and that Spark reads back unchanged.
 _PLAIN_ID = "[A-Za-z0-9][A-Za-z0-9_.:+/=%~@ -]{0,79}"
 _FULL_ID = "full_run_id"
 
 
-def run_sizes(rows: DataFrame) -> DataFrame:
-    """Each ``run_id`` with its number of rows, as ``size``; computed once."""
-    return materialize(rows.groupBy("run_id").agg(F.count("*").alias("size")))
+@dataclass(frozen=True)
+class RunSet:
+    """The runs that a read or write is about.
+
+    ``sizes`` has each ``run_id`` with its number of rows, ``size``. That only decides how many
+    tasks write the run, so the sizes of an earlier layer will do. If the table is small enough to
+    broadcast, ``ids`` lists the runs and only their folders are opened. Beyond that, a join picks
+    them from the whole lake.
+    """
+
+    sizes: DataFrame
+    total_size: int
+    ids: list[str] | None
+
+    @classmethod
+    def of(cls, runs: DataFrame, size: str | None = None) -> "RunSet":
+        """From a stored or materialized table with one row per run, and perhaps a size column."""
+        sizes = runs.select("run_id", (F.col(size) if size else F.lit(0)).alias("size"))
+        if not is_small(sizes):
+            return cls(sizes, sizes.agg(F.sum("size")).first()[0], None)
+        listed = dict(sizes.collect())
+        return cls(F.broadcast(sizes), sum(listed.values()), sorted(listed))
+
+    @classmethod
+    def found_in(cls, rows: DataFrame) -> "RunSet":
+        """The runs that occur in ``rows``."""
+        return cls.of(count_by_run(rows), "count")
+
+
+def count_by_run(rows: DataFrame) -> DataFrame:
+    """Each ``run_id`` with its ``count`` of rows, materialized."""
+    return materialize(rows.groupBy("run_id").count())
 
 
 class RunLake:
     """Rows under ``<path>/run_id=<id>``. Landing a run again replaces that run and no other.
 
     An id that cannot be a folder name (empty, very long, outside ASCII) is filed under its hash
-    and kept in full inside the files. Every id reads back exactly as it was written.
+    and kept in full inside the files. Every id reads back exactly as it was written. Rows must not
+    be written to the layer from which they are read.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
@@ -40,30 +71,28 @@ class RunLake:
         self.path = path
         self.spec = spec
 
-    def read(self, runs: DataFrame | None = None) -> DataFrame:
-        """The rows of the runs named in ``runs.run_id``, or of all runs."""
-        return self._decode(self._scan([self.path]) if runs is None else self._scan_runs(runs))
+    def read(self, runs: RunSet | None = None) -> DataFrame:
+        """The rows of some runs, or of all."""
+        return self._scan_runs(runs)
 
     def read_run(self, run_id: str) -> DataFrame:
         """The rows of one run, from its folder alone; none for an unknown run."""
-        return self._decode(self._scan([self._folder(run_id)]))
+        return self._scan(self._existing_folders([run_id]))
 
-    def replace(self, rows: DataFrame, runs: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, runs: RunSet | None = None) -> None:
         """Replace the given ``runs``, by default those that occur in ``rows``.
 
         Rows of other runs are ignored, and a run that brings no rows loses the ones it had.
-        ``runs`` has the columns of ``run_sizes`` and is read several times. The sizes only decide
-        how many tasks write a run, so those of an earlier layer will do.
         """
-        runs = run_sizes(rows) if runs is None else runs
-        if runs.count() == 1:
-            run_id = runs.first().run_id
-            self.replace_run(rows.where(F.col("run_id") == run_id), run_id)
+        runs = runs or RunSet.found_in(rows)
+        if runs.ids and len(runs.ids) == 1:
+            self.replace_run(rows.where(F.col("run_id") == runs.ids[0]), runs.ids[0])
             return
 
         is_rerun = files.exists(self.spark, self.path) and not self._scan_runs(runs).isEmpty()
         earlier_files = materialize(self._one_file_per_run(runs)) if is_rerun else None
-        writer = self._encode(_gather_by_run(rows, runs)).write.partitionBy("run_id")
+        gathered = _gather_by_run(rows.select(*self.spec.columns), runs)
+        writer = self._encode(gathered).write.partitionBy("run_id")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         if is_rerun:
             # Spark leaves a folder alone if it sees no row for it: its old files are still there.
@@ -74,54 +103,48 @@ class RunLake:
     def replace_run(self, rows: DataFrame, run_id: str) -> None:
         """Make ``rows`` the content of one run, without a shuffle."""
         encoded = self._encode(rows.withColumn("run_id", F.lit(run_id)))
-        encoded.drop("run_id").write.parquet(self._folder(run_id), mode="overwrite")
+        encoded.drop("run_id").write.parquet(f"{self.path}/{_folder_name(run_id)}", "overwrite")
 
-    def _folder(self, run_id: str) -> str:
-        """The folder that Spark makes for ``_folder_value``."""
-        if re.fullmatch(_PLAIN_ID, run_id):
-            return f"{self.path}/run_id={quote(run_id, safe='+@ ')}"
-        return f"{self.path}/run_id=_{hashlib.sha256(run_id.encode()).hexdigest()}"
+    def _existing_folders(self, run_ids: list[str]) -> list[str]:
+        names = set(map(_folder_name, run_ids))
+        if len(names) > MAX_SINGLE_LOOKUPS:
+            present = names.intersection(files.list_names(self.spark, self.path))
+        else:
+            present = {name for name in names if files.exists(self.spark, f"{self.path}/{name}")}
+        return [f"{self.path}/{name}" for name in sorted(present)]
 
     def _scan(self, paths: list[str], *extra: Column) -> DataFrame:
-        present = [path for path in paths if files.exists(self.spark, path)]
-        if not present:
-            return self._encode(no_rows(self.spark, self.spec))
+        if not paths:
+            return no_rows(self.spark, self.spec)
         schema = self.spec.schema.add(_FULL_ID, TEXT)
-        stored = files.read_folders(self.spark, schema, present, basePath=self.path)
-        return stored.select("*", *extra)
-
-    def _scan_runs(self, runs: DataFrame, *extra: Column) -> DataFrame:
-        if runs.count() <= MAX_NAMED_RUNS:
-            folders = {self._folder(run.run_id) for run in runs.select("run_id").collect()}
-            return self._scan(sorted(folders), *extra)
-        # Spark prunes folders by a join only if the other side is broadcast and has a filter.
-        wanted = runs.where(F.col("run_id") >= "").select(_folder_value().alias("run_id"))
-        return self._scan([self.path], *extra).join(broadcast_if_small(wanted), "run_id", "semi")
-
-    def _one_file_per_run(self, runs: DataFrame) -> DataFrame:
+        stored = files.read_folders(self.spark, schema, paths, basePath=self.path)
+        decoded = stored.withColumn("run_id", F.coalesce(_FULL_ID, "run_id"))
+        return decoded.select(*self.spec.columns, *extra)
+
+    def _scan_runs(self, runs: RunSet | None, *extra: Column) -> DataFrame:
+        if runs and runs.ids is not None:
+            return self._scan(self._existing_folders(runs.ids), *extra)
+        whole = self._scan([self.path] if files.exists(self.spark, self.path) else [], *extra)
+        return lookup(whole, runs.sizes, ["run_id"], "left_semi") if runs else whole
+
+    def _one_file_per_run(self, runs: RunSet) -> DataFrame:
         stored = self._scan_runs(runs, F.xxhash64("_metadata.file_name").alias("file"))
-        return stored.groupBy(_full_id().alias("run_id")).agg(F.min("file"))
+        return stored.groupBy("run_id").agg(F.min("file"))
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.spec.casts).withColumns(
             {"run_id": _folder_value(), _FULL_ID: F.when(~_has_plain_id(), F.col("run_id"))}
         )
 
-    def _decode(self, stored: DataFrame) -> DataFrame:
-        return stored.withColumn("run_id", _full_id()).select(*self.spec.columns)
-
 
-def _gather_by_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
+def _gather_by_run(rows: DataFrame, runs: RunSet) -> DataFrame:
     """The rows of ``runs``: a small run in one task, a large one salted over many."""
-    half_a_task = runs.agg(F.sum("size")).scalar() / (2 * shuffle_tasks(rows.sparkSession))
-    parts = F.floor(F.col("size") / F.greatest(half_a_task, F.lit(2 * MIN_FILE_ROWS))) + 1
+    half_a_task = runs.total_size // (2 * shuffle_tasks(rows.sparkSession))
+    parts = F.floor(F.col("size") / max(half_a_task, 2 * MIN_FILE_ROWS)) + 1
     # The input partition goes into the salt so that identical copies are spread too.
     salt = F.pmod(F.xxhash64("seq", F.spark_partition_id()), parts)
-    return (
-        rows.join(broadcast_if_small(runs), "run_id")
-        .withColumn("_salt", salt)
-        .hint("rebalance", "run_id", "_salt")
-    )
+    salted = rows.join(runs.sizes, "run_id").withColumn("_salt", salt)
+    return salted.hint("rebalance", "run_id", "_salt")
 
 
 def _has_plain_id() -> Column:
@@ -133,5 +156,8 @@ def _folder_value() -> Column:
     return F.when(_has_plain_id(), F.col("run_id")).otherwise(hashed)
 
 
-def _full_id() -> Column:
-    return F.coalesce(_FULL_ID, "run_id")
+def _folder_name(run_id: str) -> str:
+    """The name of the folder that Spark makes for ``_folder_value``."""
+    if re.fullmatch(_PLAIN_ID, run_id):
+        return f"run_id={quote(run_id, safe='+@ ')}"
+    return f"run_id=_{hashlib.sha256(run_id.encode()).hexdigest()}"

@@ -23,7 +23,7 @@ from lakewarden.operators.dedup import keep_last
 from lakewarden.operators.joins import lookup
 from lakewarden.schemas import TableSpec
 from lakewarden.sources import files
-from lakewarden.sources.inputs import no_rows
+from lakewarden.sources.inputs import no_rows, stream_path
 
 # After this many upserts, a table is written in full again so that reading it stays cheap.
 MAX_CHANGE_FOLDERS = 24
@@ -163,7 +163,7 @@ class ParquetLog(_NumberedFolders):
     def stream(self) -> DataFrame:
         """The rows as a stream, which picks up each batch as Spark commits its files."""
         self.create()
-        return self.spark.readStream.schema(self.spec.schema).parquet(f"{self.path}/*")
+        return stream_path(self.spark, f"{self.path}/*", self.spec)
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a batch, unless one with this ``label`` has completed."""

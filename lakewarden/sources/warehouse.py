@@ -51,9 +51,15 @@ class Warehouse:
             **ledgers,
         )
 
+    @property
+    def tables(self) -> dict[str, Table | Ledger]:
+        """The mart and the ledgers by their declared names."""
+        stores = (self.mart, self.run_events, self.quality_results, self.healing_actions)
+        return {s.name: store for s, store in zip((DAILY_MART, *LEDGERS), stores, strict=True)}
+
     def create(self) -> None:
         """Create the mart and the ledgers with their declared schemas, unless they exist."""
-        for table in (self.mart, self.run_events, self.quality_results, self.healing_actions):
+        for table in self.tables.values():
             table.create()
 
     def ledger_rows(self) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -81,7 +81,7 @@ class DeadlineWatch:
     def _apply(self, batch: DataFrame, label: str) -> None:
         new_answers = batch.where(F.isnull("id")).select(*ANSWERS.columns)
         new_failures = batch.where(F.isnotnull("id")).select(*UNANSWERED_FAILURES.columns)
-        self.answers.add(new_answers, label)
+        self.answers.add(new_answers.distinct(), label)
 
         failing_runs = new_failures.select("run_id").distinct()
         their_answers = lookup(self.answers.read(), failing_runs, ["run_id"], "left_semi")

@@ -64,6 +64,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
+    all_columns = [(name, "ascending") for name in actual.column_names]
+    if actual.sort_by(all_columns).columns == expected.sort_by(all_columns).columns:
+        return
     for got, wanted in zip(_sorted_tuples(actual), _sorted_tuples(expected), strict=True):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 

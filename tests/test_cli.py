@@ -3,9 +3,17 @@
 import pytest
 
 from lakewarden.cli import main
+from lakewarden.cli.commands import WATCHES
+from lakewarden.operators.healing import backlog
+from lakewarden.plans.catalog import expected_sql
+from lakewarden.plans.sales.queries import gold_history
+from lakewarden.plans.streams.queries import stream_order_mart
+from lakewarden.sources.parquet import ParquetTable
 from lakewarden.sources.samples import SampleStore
 from lakewarden.sources.warehouse import Warehouse
-from tests.support import tuples
+from lakewarden.streaming.ledgers import LIVE_GAUGES
+from lakewarden.streaming.orders import LiveMart
+from tests.support import assert_matches_sql, tuples
 
 
 @pytest.fixture
@@ -62,6 +70,34 @@ def test_follow_with_tables_in_a_database(spark, call, database, data_root, tmp_
     assert stored.run_events.read().count() == 2 * requests.count()
 
 
+def test_merge_and_watch_what_a_backfill_stored(spark, call, warehouse, awkward_dir, tmp_path):
+    requests, root = ["--requests", awkward_dir / "run_requests.parquet"], tmp_path / "warehouse"
+    call("backfill", *requests, "--orders", awkward_dir / "raw_orders.parquet")
+    call("merge", "gold_history", *requests, "--output", tmp_path / "history")
+    history = spark.read.parquet(str(tmp_path / "history"))
+    assert_matches_sql(history, expected_sql(gold_history), awkward_dir)
+
+    for subject in WATCHES:
+        call("watch", subject, "--once", "--checkpoint", tmp_path / subject)
+    assert backlog(*warehouse.ledger_rows()[1:]).isEmpty()
+    live = ParquetTable(spark, str(root / "live_gauges"), LIVE_GAUGES).read()
+    assert tuples(live.drop("ts")) == tuples(warehouse.gauges())
+    assert {"run_states", "check_windows", "unanswered_failures"} < {p.name for p in root.iterdir()}
+
+
+def test_messages_in_a_batch_and_as_a_stream(spark, call, warehouse, awkward_dir, tmp_path):
+    messages = ["--messages", awkward_dir / "order_messages.*"]
+    call("ingest", *messages, "--run-id", "r", "--output", tmp_path / "outcomes")
+    outcomes = dict(tuples(spark.read.parquet(str(tmp_path / "outcomes"))))
+    call("run", "--landed", "--run-id", "r", "--dag-id", "web")
+    assert warehouse.bronze.read_run("r").count() == outcomes["accepted"]
+    assert ("last_records_in", None, outcomes["accepted"]) in tuples(warehouse.gauges())
+
+    call("live-mart", *messages, "--once", "--checkpoint", tmp_path / "progress")
+    mart = LiveMart.open(spark, str(tmp_path / "warehouse" / "live_mart")).mart
+    assert_matches_sql(mart.read(), expected_sql(stream_order_mart), awkward_dir)
+
+
 @pytest.mark.parametrize("ids", [["--dag-id", "sales"], ["--run-id", "r", "--dag-id", ""]])
 def test_run_refuses_missing_ids(call, ids):
     with pytest.raises(SystemExit):

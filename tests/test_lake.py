@@ -4,9 +4,9 @@ from datetime import timedelta
 
 import pytest
 
+from lakewarden.operators import joins
 from lakewarden.schemas import METRIC_SAMPLES, RAW_ORDERS
-from lakewarden.sources import lake as lake_module
-from lakewarden.sources.lake import RunLake, run_sizes
+from lakewarden.sources.lake import RunLake, RunSet
 from lakewarden.sources.samples import SampleStore
 from tests.awkward_tables import RUN_IDS
 from tests.support import at, frame, tuples
@@ -24,7 +24,7 @@ def orders(spark, *rows):
 
 
 def runs(spark, *run_ids):
-    return run_sizes(frame(spark, RAW_ORDERS, "run_id", *zip(run_ids)))
+    return RunSet.of(frame(spark, RAW_ORDERS, "run_id", *zip(run_ids)))
 
 
 def test_any_id_has_one_folder_however_it_is_written(spark, lake, tmp_path):
@@ -44,9 +44,9 @@ def test_unknown_run_has_no_rows_but_all_columns(spark, lake):
     assert lake.read_run("b").dtypes == lake.read_run("a").dtypes
 
 
-@pytest.mark.parametrize("named_runs", [256, 1])
-def test_rerun_replaces_its_own_runs_even_with_nothing(spark, lake, monkeypatch, named_runs):
-    monkeypatch.setattr(lake_module, "MAX_NAMED_RUNS", named_runs)
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, 0])
+def test_rerun_replaces_its_own_runs_even_with_nothing(spark, lake, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     lake.replace(orders(spark, ("kept", 1), ("again", 2), ("emptied", 3), ("", 4)))
     kept_files = lake.read_run("kept").inputFiles()
 
@@ -57,14 +57,12 @@ def test_rerun_replaces_its_own_runs_even_with_nothing(spark, lake, monkeypatch,
     assert lake.read_run("kept").inputFiles() == kept_files
 
 
-@pytest.mark.parametrize("named_runs", [256, 1])
-def test_other_runs_are_not_opened(spark, lake, tmp_path, monkeypatch, named_runs):
-    monkeypatch.setattr(lake_module, "MAX_NAMED_RUNS", named_runs)
+@pytest.mark.parametrize("further_runs", [0, 1000])
+def test_other_runs_are_not_opened(spark, lake, tmp_path, further_runs):
     lake.replace(orders(spark, ("a", 1), ("b", 2), ("c", 3)))
     # A made-up damaged file, which would fail any read that touched it.
     (tmp_path / "lake" / "run_id=c" / "damaged.parquet").write_text("not Parquet")
-    runs(spark, "a", "b").write.parquet(str(tmp_path / "wanted"))
-    wanted = spark.read.parquet(str(tmp_path / "wanted"))
+    wanted = runs(spark, "a", "b", *map(str, range(further_runs)))
     assert tuples(lake.read(wanted), "seq") == [(1,), (2,)]
 
 

@@ -44,7 +44,7 @@ def test_history_is_extended_by_later_runs_only(spark, tmp_path, awkward_dir, si
     early, middle, late = thirds
     history = GoldHistory(spark, str(tmp_path))
     for part in (early, middle, middle.union(late), early):
-        history.extend(part, silver)
+        history.merge(part, silver)
     assert_matches_sql(history.table.read(), expected_sql(queries.gold_history), awkward_dir)
 
 
