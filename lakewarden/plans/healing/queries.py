@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewarden.jobs.healer import Healer
 from lakewarden.operators import healing, healing_review
 from lakewarden.operators.healing import ACTION_KEY
-from lakewarden.plans import scratch
+from lakewarden.plans.workspace import Workspace
 from lakewarden.schemas import HEALING_ACTIONS, HEALING_RULES, LEDGERS, QUALITY_RESULTS, RUN_EVENTS
 from lakewarden.sources.inputs import read_table, read_tables
 
@@ -67,4 +67,7 @@ def healing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _healer(spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> Healer:
-    return Healer(scratch.ledger(spark, HEALING_ACTIONS, copy_from=data_dir), rules)
+    """A healer that appends to a copy of the given action ledger."""
+    ledger = Workspace(spark).ledger(HEALING_ACTIONS)
+    ledger.load(read_table(spark, data_dir, HEALING_ACTIONS))
+    return Healer(ledger, rules)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.operators import ledgers
 from lakewarden.operators.schedule import RUN_ORDER
-from lakewarden.plans import scratch
+from lakewarden.plans.workspace import Workspace
 from lakewarden.schemas import (
     DAILY_MART,
     HEALING_ACTIONS,
@@ -22,6 +22,7 @@ from lakewarden.session import materialize
 from lakewarden.sources.database import Database, DatabaseLedger, given_or_embedded
 from lakewarden.sources.inputs import read_table, read_tables
 
+# A fixed clock, so that the appended rows are the same on every call unless one is given.
 DEFAULT_START_TIME = datetime(2026, 5, 4, tzinfo=UTC)
 
 
@@ -49,7 +50,8 @@ def ledger_conform_append(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_START_TIME
 ) -> DataFrame:
     """Mark every requested run as started, by the ledger's defaults, and return the ledger."""
-    ledger = scratch.ledger(spark, RUN_EVENTS, copy_from=data_dir)
+    ledger = Workspace(spark).ledger(RUN_EVENTS)
+    ledger.load(read_table(spark, data_dir, RUN_EVENTS))
     starts = read_table(spark, data_dir, RUN_REQUESTS).withColumn("status", F.lit(RUNNING))
     ledger.append(starts, now, RUN_ORDER)
     return ledger.read()
@@ -76,4 +78,4 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_ledger_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the action ledger without repeated actions, and return it."""
     compacted = ledgers.compact_actions(read_table(spark, data_dir, HEALING_ACTIONS))
-    return scratch.stored(compacted, "compacted_actions")
+    return Workspace(spark).store(compacted, "compacted_actions")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.operators import dashboard, gauges, series
-from lakewarden.plans import scratch
+from lakewarden.plans.workspace import Workspace
 from lakewarden.schemas import DAILY_MART, LEDGERS, METRIC_SAMPLES
-from lakewarden.session import scratch_path
 from lakewarden.sources.inputs import read_table, read_tables
 from lakewarden.sources.samples import SampleStore
 
@@ -19,7 +18,7 @@ def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store seven days of the ledger gauges at 15-second steps."""
     history = gauges.rebuild_history(*read_tables(spark, data_dir, *LEDGERS))
-    return scratch.stored(history, "metric_history")
+    return Workspace(spark).store(history, "metric_history")
 
 
 def dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the samples by date, expire those older than seven days, and sum up what is left."""
-    store = SampleStore(spark, scratch_path(spark, "samples"))
+    store = SampleStore(spark, Workspace(spark).path("samples"))
     store.add(read_table(spark, data_dir, METRIC_SAMPLES))
     store.expire()
     return (
@@ -67,7 +66,7 @@ def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the samples up to hours, with the growth of totals across resets, and store them."""
     hourly = series.hourly_rollup(read_table(spark, data_dir, METRIC_SAMPLES))
-    return scratch.stored(hourly, "hourly_metrics")
+    return Workspace(spark).store(hourly, "hourly_metrics")
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that train a model and apply it."""
+"""Queries that train a model and apply it. ``model_path`` is a new folder to keep it in."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +13,26 @@ from lakewarden.session import materialize, scratch_path
 from lakewarden.sources.inputs import read_table, read_tables
 
 
-def volume_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_baseline_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Learn the usual input volume, and predict it for the successes of the last 72 hours."""
     events = read_table(spark, data_dir, RUN_EVENTS)
-    held_out, path = is_held_out(events), scratch_path(spark, "volume_model")
+    held_out, path = is_held_out(events), model_path or scratch_path(spark, "volume_model")
     VolumeModel.fit(events.where(~held_out)).save(path)
     recent = events.where(held_out & (F.col("status") == SUCCESS) & F.isnotnull("records_in"))
     predicted = VolumeModel.load(spark, path).predict(recent)
     return predicted.select("id", "dag_id", "records_in", "expected_records")
 
 
-def run_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_failure_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Learn how likely an attempt is to fail, and score the attempts of the last 72 hours."""
     events = read_table(spark, data_dir, RUN_EVENTS)
     held_out, attempts = is_held_out(events), materialize(attempt_features(events))
     model = FailureModel.fit(attempts.where(~held_out))
-    model.save(scratch_path(spark, "failure_model"))
+    model.save(model_path or scratch_path(spark, "failure_model"))
     return model.predict(attempts.where(held_out)).select("id", "dag_id", "failed", "risk")
 
 

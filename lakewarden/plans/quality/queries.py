@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.jobs.quality import record_checks
 from lakewarden.operators import checks, comparison, profiling, refine
-from lakewarden.plans import scratch
+from lakewarden.plans.workspace import Workspace
 from lakewarden.schemas import (
     CHECK_SPECS,
     QUALITY_RESULTS,
@@ -18,7 +18,7 @@ from lakewarden.sources.inputs import read_table, read_tables
 def custom_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the users' check specifications on every requested run and record the results."""
     requests, orders, specs = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS, CHECK_SPECS)
-    report = record_checks(requests, orders, specs, scratch.ledger(spark, QUALITY_RESULTS))
+    report = record_checks(requests, orders, specs, Workspace(spark).ledger(QUALITY_RESULTS))
     return report.results.select(*checks.RESULT_COLUMNS).drop("details")
 
 
@@ -40,7 +40,8 @@ def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw row that cleaning removes, and list each with its reason."""
     rejected = refine.rejected_orders(read_table(spark, data_dir, RAW_ORDERS))
-    return scratch.stored(rejected, "quarantine").select("seq", "run_id", "order_id", "reason")
+    quarantine = Workspace(spark).store(rejected, "quarantine")
+    return quarantine.select("seq", "run_id", "order_id", "reason")
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from lakewarden.operators.checks import BUILT_IN_CHECKS
 from lakewarden.operators.messages import QUARANTINED_MESSAGES
 from lakewarden.operators.schedule import last_request
 from lakewarden.operators.synthetic import sample_orders
-from lakewarden.plans import scratch
+from lakewarden.plans.workspace import Workspace
 from lakewarden.schemas import (
     DAILY_MART,
     FINAL_STATUSES,
@@ -24,9 +24,8 @@ from lakewarden.schemas import (
     RAW_ORDERS,
     RUN_EVENTS,
     RUN_REQUESTS,
-    SILVER_ORDERS,
 )
-from lakewarden.session import materialize, scratch_path
+from lakewarden.session import materialize
 from lakewarden.sources.database import Database, DatabaseTable, given_or_embedded
 from lakewarden.sources.inputs import read_table, read_tables
 from lakewarden.sources.lake import RunSet, count_by_run
@@ -36,7 +35,7 @@ def sales_run(
     spark: SparkSession, data_dir: str, run_id: str = "manual__full", dag_id: str = "orders_all"
 ) -> DataFrame:
     """Process all raw orders as one audited run and return the mart it publishes."""
-    store = scratch.warehouse(spark)
+    store = Workspace(spark).warehouse()
     store.mart.replace(read_table(spark, data_dir, DAILY_MART))
     SalesJob(store).run(read_table(spark, data_dir, RAW_ORDERS), run_id, dag_id)
     return store.mart.read()
@@ -44,7 +43,7 @@ def sales_run(
 
 def sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process every requested run at once and return its status, counts and check results."""
-    store = scratch.warehouse(spark)
+    store = Workspace(spark).warehouse()
     runs = SalesJob(store).backfill(*read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS))
     checks = [check.name for check in BUILT_IN_CHECKS]
     verdicts = store.quality_results.read().groupBy("run_id").pivot("check_name", checks)
@@ -59,7 +58,7 @@ def sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the requested runs that the ledger has no success for, and return their counts."""
-    store = scratch.warehouse(spark)
+    store = Workspace(spark).warehouse()
     store.run_events.load(read_table(spark, data_dir, RUN_EVENTS))
     runs = SalesJob(store).resume(*read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS))
     return runs.select("run_id", "dag_id", "attempt", "records_in", "records_out")
@@ -67,7 +66,7 @@ def sales_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_then_heal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process and then heal every requested run, and return the actions that are new."""
-    store = scratch.warehouse(spark)
+    store = Workspace(spark).warehouse()
     store.quality_results.load(read_table(spark, data_dir, QUALITY_RESULTS))
     store.healing_actions.load(read_table(spark, data_dir, HEALING_ACTIONS))
     actions = run_and_heal(SalesJob(store), *read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS))
@@ -76,16 +75,18 @@ def run_then_heal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_cycle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from nothing, process and heal every requested run, and return the gauges."""
-    store = scratch.warehouse(spark)
+    store = Workspace(spark).warehouse()
     store.create()
     run_and_heal(SalesJob(store), *read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS))
     return store.gauges()
 
 
-def run_scan(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def run_scan(
+    spark: SparkSession, data_dir: str, run_id: str | None = None, root: str | None = None
+) -> DataFrame:
     """Land all runs in bronze and read one back from its own folder, by default the largest."""
     orders = read_table(spark, data_dir, RAW_ORDERS)
-    bronze, sizes = scratch.lake(spark, RAW_ORDERS), count_by_run(orders)
+    bronze, sizes = Workspace(spark, root).warehouse().bronze, count_by_run(orders)
     bronze.replace(orders, RunSet.of(sizes, "count"))
     if run_id is not None:
         return bronze.read_run(run_id)
@@ -95,7 +96,7 @@ def run_scan(spark: SparkSession, data_dir: str, run_id: str | None = None) -> D
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every run into silver and return it as stored."""
     orders = read_table(spark, data_dir, RAW_ORDERS)
-    silver = scratch.lake(spark, SILVER_ORDERS)
+    silver = Workspace(spark).warehouse().silver
     cleaned = refine.stamp(refine.clean_orders(orders), "ingested_at", utc_now())
     silver.replace(cleaned, RunSet.found_in(orders))
     return silver.read()
@@ -122,7 +123,7 @@ def mart_database_publish(
 def mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all runs into the existing mart by day, and tell which run wrote each day."""
     requests, orders, earlier = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS, DAILY_MART)
-    mart = MergedMart(spark, scratch_path(spark, "merged_mart"))
+    mart = MergedMart(spark, Workspace(spark).path("merged_mart"))
     mart.start_from(earlier)
     mart.merge(requests, refine.clean_sales(orders))
     return mart.table.read().drop("updated_at", "source_requested_at")
@@ -131,7 +132,7 @@ def mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each dag's daily totals, with the run that opened it."""
     requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
-    history = GoldHistory(spark, scratch_path(spark, "gold_history"))
+    history = GoldHistory(spark, Workspace(spark).path("gold_history"))
     history.merge(requests, refine.clean_sales(orders))
     return history.table.read()
 
@@ -139,19 +140,16 @@ def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of each order, merged from the silver of all runs."""
     requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
-    current = CurrentOrders(spark, scratch_path(spark, "current_orders"))
+    current = CurrentOrders(spark, Workspace(spark).path("current_orders"))
     current.merge(requests, refine.clean_orders(orders))
     return current.table.read().drop("first_requested_at", "last_requested_at")
 
 
 def order_ingest(spark: SparkSession, data_dir: str, run_id: str = "manual__messages") -> DataFrame:
     """Validate the order messages, land or quarantine each, and return the outcomes."""
-    validated = ingest_messages(
-        read_table(spark, data_dir, ORDER_MESSAGES),
-        run_id,
-        scratch.lake(spark, RAW_ORDERS),
-        scratch.table(spark, QUARANTINED_MESSAGES),
-    )
+    space, messages = Workspace(spark), read_table(spark, data_dir, ORDER_MESSAGES)
+    bronze, quarantine = space.warehouse().bronze, space.table(QUARANTINED_MESSAGES)
+    validated = ingest_messages(messages, run_id, bronze, quarantine)
     return validated.select("message_id", "outcome", *ORDER.columns)
 
 

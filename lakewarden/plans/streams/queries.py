@@ -1,4 +1,8 @@
-"""Queries that stream the input tables to their end and return what the job has stored."""
+"""Queries that stream the input tables to their end and return what the job has stored.
+
+Called again with the same ``work_dir``, a query resumes from its saved progress and takes in only
+the files that have arrived since. Without one it starts afresh in the scratch space.
+"""
 
 from functools import partial
 
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewarden.jobs.healer import Healer
 from lakewarden.jobs.sales import SalesJob
 from lakewarden.operators.runs import workflow_summary
-from lakewarden.plans import scratch
+from lakewarden.plans.workspace import Workspace
 from lakewarden.schemas import (
     DAILY_MART,
     HEALING_ACTIONS,
@@ -18,7 +22,6 @@ from lakewarden.schemas import (
     RUN_EVENTS,
     RUN_REQUESTS,
 )
-from lakewarden.session import scratch_path
 from lakewarden.sources.inputs import read_table, stream_table
 from lakewarden.streaming import ledgers
 from lakewarden.streaming.healing import DeadlineWatch, heal_continuously
@@ -26,60 +29,69 @@ from lakewarden.streaming.orders import LiveMart
 from lakewarden.streaming.sales import serve_requests
 
 
-def stream_sales_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run and heal requests as they arrive, and sum up each run from the stored ledgers."""
-    store = scratch.warehouse(spark)
-    requests = stream_table(spark, data_dir, RUN_REQUESTS)
+    space = Workspace(spark, work_dir)
+    store, requests = space.warehouse(), stream_table(spark, data_dir, RUN_REQUESTS)
     orders = partial(read_table, spark, data_dir, RAW_ORDERS)
-    serve_requests(requests, orders, SalesJob(store), scratch.progress(spark)).awaitTermination()
+    serve_requests(requests, orders, SalesJob(store), space.progress()).awaitTermination()
     return workflow_summary(*store.ledger_rows())
 
 
-def stream_healing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_healing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Heal failed checks as their results arrive, and return the recorded actions."""
-    healer = Healer(scratch.ledger(spark, HEALING_ACTIONS))
+    space = Workspace(spark, work_dir)
+    healer = Healer(space.ledger(HEALING_ACTIONS))
     results = stream_table(spark, data_dir, QUALITY_RESULTS)
     earlier = read_table(spark, data_dir, HEALING_ACTIONS)
-    heal_continuously(results, healer, scratch.progress(spark), earlier).awaitTermination()
+    heal_continuously(results, healer, space.progress(), earlier).awaitTermination()
     return healer.actions.read().select("run_id", "action_name", "status", "details")
 
 
-def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the ten gauges current while the ledgers grow, and return the last snapshot."""
-    table = scratch.table(spark, ledgers.LIVE_GAUGES)
+    space = Workspace(spark, work_dir)
+    table = space.table(ledgers.LIVE_GAUGES)
     streams = [stream_table(spark, data_dir, spec) for spec in LEDGERS]
     mart = partial(read_table, spark, data_dir, DAILY_MART)
-    ledgers.track_gauges(*streams, mart, table, scratch.progress(spark)).awaitTermination()
+    ledgers.track_gauges(*streams, mart, table, space.progress()).awaitTermination()
     return table.read().drop("ts")
 
 
-def stream_order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_mart(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep daily sales current from raw order messages, and return the mart."""
-    live = LiveMart.open(spark, scratch_path(spark, "live_mart"))
-    messages = stream_table(spark, data_dir, ORDER_MESSAGES)
-    live.follow(messages, scratch.progress(spark)).awaitTermination()
+    space = Workspace(spark, work_dir)
+    live = LiveMart.open(spark, space.root)
+    live.follow(stream_table(spark, data_dir, ORDER_MESSAGES), space.progress()).awaitTermination()
     return live.mart.read().drop("updated_at")
 
 
-def stream_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the state of every run current from its events, and return the table."""
-    table = scratch.table(spark, ledgers.RUN_STATES)
+    space = Workspace(spark, work_dir)
+    table = space.table(ledgers.RUN_STATES)
     events = stream_table(spark, data_dir, RUN_EVENTS)
-    ledgers.track_run_states(events, table, scratch.progress(spark)).awaitTermination()
+    ledgers.track_run_states(events, table, space.progress()).awaitTermination()
     return table.read()
 
 
-def stream_check_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_check_windows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Track each check's failure rate over sliding six-hour windows, and return the table."""
-    table = scratch.table(spark, ledgers.CHECK_WINDOWS)
+    space = Workspace(spark, work_dir)
+    table = space.table(ledgers.CHECK_WINDOWS)
     results = stream_table(spark, data_dir, QUALITY_RESULTS)
-    ledgers.track_failure_rates(results, table, scratch.progress(spark)).awaitTermination()
+    ledgers.track_failure_rates(results, table, space.progress()).awaitTermination()
     return table.read()
 
 
-def stream_unhealed_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unhealed_failures(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Match failures with actions as both arrive, and return those unanswered within a minute."""
-    watch = DeadlineWatch.open(spark, scratch_path(spark, "deadline_watch"))
+    space = Workspace(spark, work_dir)
+    watch = DeadlineWatch.open(spark, space.root)
     streams = [stream_table(spark, data_dir, spec) for spec in (QUALITY_RESULTS, HEALING_ACTIONS)]
-    watch.follow(*streams, scratch.progress(spark)).awaitTermination()
+    watch.follow(*streams, space.progress()).awaitTermination()
     return watch.unanswered.read()

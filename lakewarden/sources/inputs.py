@@ -18,8 +18,9 @@ def read_path(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 
 def stream_path(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Stream the Parquet files of a folder or pattern as they appear."""
-    reader = spark.readStream.schema(spec.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.parquet(path)
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    options = {"maxBytesPerTrigger": BYTES_PER_BATCH, "maxFileAge": "36500d"}
+    return spark.readStream.schema(spec.schema).options(**options).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

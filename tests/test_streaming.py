@@ -1,5 +1,6 @@
 """Each stream gives the batch result, whatever the arrival order, batches, restarts and replays."""
 
+import os
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -14,11 +15,11 @@ from lakewarden.jobs.healer import Healer
 from lakewarden.jobs.sales import SalesJob
 from lakewarden.operators.runs import workflow_summary
 from lakewarden.plans.catalog import expected_sql
-from lakewarden.plans.sales.queries import mart_database_publish
+from lakewarden.plans.sales.queries import mart_database_publish, order_ingest
 from lakewarden.plans.streams import queries
 from lakewarden.schemas import (
-    DAILY_MART,
     HEALING_ACTIONS,
+    INPUT_TABLES,
     LEDGERS,
     ORDER_MESSAGES,
     QUALITY_RESULTS,
@@ -27,51 +28,62 @@ from lakewarden.schemas import (
     RUN_REQUESTS,
 )
 from lakewarden.sources.inputs import read_table, stream_table
-from lakewarden.sources.parquet import ParquetTable
-from lakewarden.streaming import ledgers
+from lakewarden.sources.warehouse import Warehouse
 from lakewarden.streaming.batches import Progress
-from lakewarden.streaming.healing import DeadlineWatch, heal_continuously
+from lakewarden.streaming.healing import heal_continuously
 from lakewarden.streaming.orders import LiveMart
 from lakewarden.streaming.sales import serve_requests
 from tests.support import Stopped, assert_matches_sql, at, failing, frame, tuples
 
 PARTS = 3
+MONTH = 30 * 86_400
+
+STREAMED_TABLES = {
+    queries.stream_sales_runs: [RUN_REQUESTS],
+    queries.stream_healing: [QUALITY_RESULTS],
+    queries.stream_metrics: LEDGERS,
+    queries.stream_order_mart: [ORDER_MESSAGES],
+    queries.stream_run_state: [RUN_EVENTS],
+    queries.stream_check_windows: [QUALITY_RESULTS],
+    queries.stream_unhealed_failures: [QUALITY_RESULTS, HEALING_ACTIONS],
+}
 
 
 class Feed:
-    """Delivers tables in shuffled parts to a stream that is restarted for each of them."""
+    """A folder of input tables in which the streamed ones arrive in shuffled parts."""
 
     def __init__(self, spark, source: Path, folder: Path):
         self.spark, self.source, self.folder = spark, source, folder
-        self.progress = Progress(str(folder / "progress"))
-        self.specs = []
+        self.work_dir = folder / "work"
+        self.progress = Progress(str(self.work_dir / "progress"))
+        self.streamed = []
 
     def stream(self, spec):
-        self.specs.append(spec)
+        self.streamed.append(spec)
         return stream_table(self.spark, str(self.folder), spec)
 
     def reader(self, spec):
         return partial(read_table, self.spark, str(self.source), spec)
 
-    def table(self, spec):
-        return ParquetTable(self.spark, str(self.folder / "output"), spec)
-
     def deliver(self, part):
-        for spec in self.specs:
+        """Add a part of each streamed table, in a file that is much older than the one before."""
+        for spec in self.streamed if part else INPUT_TABLES:
             rows = pq.read_table(self.source / f"{spec.name}.parquet")
-            shuffled = Random(0).sample(range(rows.num_rows), rows.num_rows)
-            inbox = self.folder / f"{spec.name}.parquet"
-            inbox.mkdir(exist_ok=True)
-            pq.write_table(rows.take(shuffled[part::PARTS]), inbox / f"{part}.parquet")
-
-    def play(self, start):
-        """Run through all parts. Every batch loses its commit record once, and is replayed."""
+            if spec in self.streamed:
+                rows = rows.take(Random(0).sample(range(len(rows)), len(rows))[part::PARTS])
+            file = self.folder / f"{spec.name}.parquet" / f"{part}.parquet"
+            file.parent.mkdir(exist_ok=True)
+            pq.write_table(rows, file)
+            os.utime(file, (at(-part * MONTH).timestamp(),) * 2)
+
+    def play(self, run):
+        """Restart for every part. Each batch loses its commit record once, and is replayed."""
         for part in range(PARTS):
             self.deliver(part)
-            start(self.progress).awaitTermination()
+            run()
             for record in (str(part), f".{part}.crc"):
-                (self.folder / "progress" / "commits" / record).unlink()
-        start(self.progress).awaitTermination()
+                (self.work_dir / "progress" / "commits" / record).unlink()
+        return run()
 
     def expect(self, rows, query):
         assert_matches_sql(rows, expected_sql(query), self.source)
@@ -82,11 +94,19 @@ def feed(spark, awkward_dir, tmp_path):
     return Feed(spark, awkward_dir, tmp_path)
 
 
-def test_sales_runs(feed, any_warehouse):
+@pytest.mark.parametrize("query", STREAMED_TABLES)
+def test_restarts_and_replays_change_nothing(spark, feed, query):
+    feed.streamed = STREAMED_TABLES[query]
+    feed.expect(feed.play(partial(query, spark, str(feed.folder), str(feed.work_dir))), query)
+
+
+def test_late_requests_leave_the_newest_totals_in_the_database(spark, feed, database):
+    warehouse = Warehouse.open(spark, str(feed.work_dir), database)
     requests, orders = feed.stream(RUN_REQUESTS), feed.reader(RAW_ORDERS)
-    feed.play(partial(serve_requests, requests, orders, SalesJob(any_warehouse)))
-    feed.expect(workflow_summary(*any_warehouse.ledger_rows()), queries.stream_sales_runs)
-    feed.expect(any_warehouse.mart.read(), mart_database_publish)
+    start = partial(serve_requests, requests, orders, SalesJob(warehouse), feed.progress)
+    feed.play(lambda: start().awaitTermination())
+    feed.expect(workflow_summary(*warehouse.ledger_rows()), queries.stream_sales_runs)
+    feed.expect(warehouse.mart.read(), mart_database_publish)
 
 
 def test_failed_batch_is_healed_and_then_retried(feed, warehouse):
@@ -114,13 +134,6 @@ def test_stream_can_go_on_after_a_failed_batch(feed, warehouse):
     assert set(tuples(warehouse.run_events.read(), "status")) == {("running",), ("failed",)}
 
 
-def test_healing(feed, warehouse):
-    results, healer = feed.stream(QUALITY_RESULTS), Healer(warehouse.healing_actions)
-    earlier = feed.reader(HEALING_ACTIONS)()
-    feed.play(partial(heal_continuously, results, healer, earlier_actions=earlier))
-    feed.expect(healer.actions.read(), queries.stream_healing)
-
-
 def test_healer_follows_a_live_ledger(spark, feed, warehouse):
     ledger, healer = warehouse.quality_results, Healer(warehouse.healing_actions)
     progress = Progress(feed.progress.checkpoint, timedelta(milliseconds=100))
@@ -136,36 +149,6 @@ def test_healer_follows_a_live_ledger(spark, feed, warehouse):
     assert actions == [("manual_review_x",), ("manual_review_y",)]
 
 
-def test_gauges(feed):
-    table, streams = feed.table(ledgers.LIVE_GAUGES), [feed.stream(spec) for spec in LEDGERS]
-    feed.play(partial(ledgers.track_gauges, *streams, feed.reader(DAILY_MART), table))
-    feed.expect(table.read(), queries.stream_metrics)
-
-
-def test_run_states(feed):
-    table = feed.table(ledgers.RUN_STATES)
-    feed.play(partial(ledgers.track_run_states, feed.stream(RUN_EVENTS), table))
-    feed.expect(table.read(), queries.stream_run_state)
-
-
-def test_failure_rates(feed):
-    table = feed.table(ledgers.CHECK_WINDOWS)
-    feed.play(partial(ledgers.track_failure_rates, feed.stream(QUALITY_RESULTS), table))
-    feed.expect(table.read(), queries.stream_check_windows)
-
-
-def test_unanswered_failures(spark, feed, tmp_path):
-    watch = DeadlineWatch.open(spark, str(tmp_path / "output"))
-    feed.play(partial(watch.follow, feed.stream(QUALITY_RESULTS), feed.stream(HEALING_ACTIONS)))
-    feed.expect(watch.unanswered.read(), queries.stream_unhealed_failures)
-
-
-def test_order_mart(spark, feed, tmp_path):
-    live = LiveMart.open(spark, str(tmp_path / "output"))
-    feed.play(partial(live.follow, feed.stream(ORDER_MESSAGES)))
-    feed.expect(live.mart.read(), queries.stream_order_mart)
-
-
 def test_order_mart_survives_a_stop_between_its_writes(spark, feed, tmp_path):
     live, messages = LiveMart.open(spark, str(tmp_path / "output")), feed.reader(ORDER_MESSAGES)()
     live.apply(messages.where("message_id >= 400"), "later")
@@ -173,3 +156,5 @@ def test_order_mart_survives_a_stop_between_its_writes(spark, feed, tmp_path):
         live.apply(messages.where("message_id < 400"), "earlier")
     live.apply(messages.where("message_id < 400"), "earlier")
     feed.expect(live.mart.read(), queries.stream_order_mart)
+    rejected = f"FROM ({expected_sql(order_ingest)}) WHERE outcome <> 'accepted'"
+    assert_matches_sql(live.quarantine.read(), f"SELECT message_id {rejected}", feed.source)
