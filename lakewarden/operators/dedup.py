@@ -46,7 +46,7 @@ def mark_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     ordering = Ordering.of(rows, keys, order)
     ordinary = rows.where(~ordering.in_cut_group()).withColumn("is_repeat", is_beaten())
-    if ordering.cuts is None:
+    if not ordering.cuts:
         return ordinary
     hot = (
         rows.where(ordering.in_cut_group())

@@ -7,6 +7,7 @@ then corrects it with one summary row per slice. The sample only decides where t
 results are exact for any cuts. When no group needs cutting, the plan is a plain window.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -101,22 +102,16 @@ class GroupSum(RunningSum):
     frame_end = Window.unboundedFollowing
 
 
-@dataclass(frozen=True)
-class Cuts:
-    """A sorted array of ``count`` sort keys, and the hashes of the groups in which they lie."""
-
-    keys: Column
-    count: int
-    groups: list[int]
-
-
 @dataclass(frozen=True)
 class Ordering:
-    """Groups ``by`` some columns, each ascending by ``order``, and where to cut the large ones."""
+    """Groups ``by`` some columns, each ascending by ``order``, and where to cut the large ones.
+
+    A cut is the hash of a ``group`` and a ``rank`` in it, as JSON values; ``cuts`` ascend.
+    """
 
     by: Sequence[str]
     order: Sequence[str]
-    cuts: Cuts | None = None
+    cuts: Sequence[dict] = ()
 
     @classmethod
     def of(
@@ -135,26 +130,22 @@ class Ordering:
         if tasks < 2:
             return whole
 
+        # Within the sample, ``share`` rows stand for one task and ``stride`` rows for one slice.
         slices_per_task = SLICES_PER_TASK if by else 1
         share = min(SAMPLES_PER_SLICE * slices_per_task, size // tasks)
         stride = max(share // slices_per_task, 1)
-        keys = rows.select(whole._key().alias("key"))
         cuts_of_group = F.filter("sample", lambda _, index: (index > 0) & (index % stride == 0))
-        # The keys come back as JSON, which keeps times exact and makes one literal of all cuts.
-        text, groups = (
-            keys.sample(tasks * share / size, seed=0)
+        all_cuts = F.sort_array(F.flatten(F.collect_list(cuts_of_group)))
+        found = (
+            rows.sample(tasks * share / size, seed=0)
+            .select(whole._key().alias("key"))
             .repartition(1)
             .groupBy("key.group")
             .agg(F.sort_array(F.collect_list("key")).alias("sample"))
             .where(F.size("sample") > share)
-            .agg(F.flatten(F.collect_list(cuts_of_group)).alias("cuts"))
-            .select(F.to_json("cuts", _EXACT_TIMES), "cuts.group")
-            .first()
+            .agg(F.to_json(all_cuts, _EXACT_TIMES))
         )
-        if not groups:
-            return whole
-        parsed = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES)
-        return cls(by, order, Cuts(F.sort_array(parsed), len(groups), sorted(set(groups))))
+        return cls(by, order, json.loads(found.first()[0]))
 
     def scan(self, rows: DataFrame, **calculations: Calculation) -> DataFrame:
         """Add one column per calculation. If any group is cut, ``rows`` is read twice."""
@@ -165,7 +156,7 @@ class Ordering:
             window = Window.partitionBy(*keys).orderBy(*self.order)
             return source.withColumns({name: each.over(name, window) for name, each in named})
 
-        if self.cuts is None:
+        if not self.cuts:
             return windowed(inputs, self.by)
 
         slice_keys, rank = [*self.by, SLICE], F.struct(*self.order)
@@ -185,22 +176,25 @@ class Ordering:
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Materialize the outcome of one scan if the next scan would compute it twice."""
-        return rows if self.cuts is None else materialize(rows)
+        return materialize(rows) if self.cuts else rows
 
     def in_cut_group(self) -> Column:
         """Whether a row belongs to one of the groups that are too large for a task."""
-        return self._group().isin(self.cuts.groups) if self.cuts else F.lit(False)
+        return self._group().isin(sorted({cut["group"] for cut in self.cuts}))
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``: the number of cuts at or before each row.
 
-        The binary search is unrolled into projections so that it stays in generated code.
+        The binary search is unrolled into one projection per level, so that it stays in generated
+        code. Each level gets the cuts that it can ask for, as one constant array.
         """
-        passed, key = F.col(SLICE), F.col("_key")
+        node, key = F.col(SLICE), F.col("_key")
         rows = rows.withColumns({SLICE: F.lit(0), "_key": self._key()})
-        for power in reversed(range(self.cuts.count.bit_length() if self.cuts else 0)):
-            reached = F.get(self.cuts.keys, passed + (2**power - 1)) <= key
-            rows = rows.withColumn(SLICE, passed + F.when(reached, 2**power).otherwise(0))
+        keys_type = ArrayType(rows.schema["_key"].dataType)
+        for power in reversed(range(len(self.cuts).bit_length())):
+            level = json.dumps(self.cuts[2**power - 1 :: 2 ** (power + 1)])
+            cut = F.get(F.from_json(F.lit(level), keys_type, _EXACT_TIMES), node)
+            rows = rows.withColumn(SLICE, node * 2 + F.when(cut <= key, 1).otherwise(0))
         return rows.drop("_key")
 
     def _group(self) -> Column:
@@ -230,12 +224,13 @@ def number_rows(
     numbers. Each partition counts on from the total size of the slices before it.
     """
     ordering = Ordering.of(rows, [], order, size)
-    last = ordering.cuts.count if ordering.cuts else 0
+    last = len(ordering.cuts)
     sliced = ordering.with_slice(rows)
     if descending:
         sliced = sliced.withColumn(SLICE, last - F.col(SLICE))
     sizes = dict(sliced.groupBy(SLICE).count().collect()) if ordering.cuts else {}
     firsts = list(accumulate((sizes.get(index, 0) for index in range(last)), initial=1))
+    # The low 33 bits of this id are, by its definition, the row's number within its partition.
     row_in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
     return (
         sliced.repartitionById(last + 1, SLICE)

@@ -76,7 +76,7 @@ def scan_all(ordering, rows):
 def test_slices_add_up_to_the_whole_group(spark, rows, records, by, tasks):
     with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
         ordering = Ordering.of(rows, by, ["at", "id"])
-    assert ordering.cuts is not None
+    assert ordering.cuts
     assert scan_all(ordering, rows) == scan_by_loop(records, by)
 
 
@@ -90,7 +90,7 @@ def test_cuts_from_unlike_rows_do_no_harm(rows, records):
 
 
 def test_small_groups_are_not_cut(rows):
-    assert Ordering.of(rows.where("key LIKE 'cold%'"), ["key"], ["at", "id"]).cuts is None
+    assert not Ordering.of(rows.where("key LIKE 'cold%'"), ["key"], ["at", "id"]).cuts
 
 
 def test_hot_group_is_spread_even_if_all_its_times_tie(spark):
