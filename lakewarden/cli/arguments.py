@@ -9,6 +9,7 @@ from lakewarden.cli import commands
 from lakewarden.operators.gauges import SCRAPE_INTERVAL
 from lakewarden.operators.healing import SWEEP_SIZE
 from lakewarden.plans.catalog import all_queries
+from lakewarden.sources.inputs import ORDER_FORMATS
 
 
 def _not_blank(text: str) -> str:
@@ -69,8 +70,9 @@ def build_parser() -> ArgumentParser:
     add(commands.init, *_STORE)
     run = add(commands.run, *_STORE, "--run-id", "--dag-id", "--rules", *_RESULT)
     source = run.add_mutually_exclusive_group()
-    source.add_argument("--orders", help="Parquet table of orders; by default, sample orders")
+    source.add_argument("--orders", help="files of orders; by default, sample orders")
     source.add_argument("--landed", **_flag("start from the run's stored bronze"))
+    run.add_argument("--format", choices=ORDER_FORMATS, default="parquet", help="of the orders")
     add(commands.backfill, *_STORE, "--requests", "--orders", "--resume", *_RESULT)
     add(commands.follow, *_STORE, "--requests", "--orders", "--rules", *_STREAM, "--keep-going")
     add(commands.publish, *_STORE, "--run-id", *_RESULT)

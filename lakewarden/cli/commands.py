@@ -32,7 +32,7 @@ from lakewarden.schemas import (
     TableSpec,
 )
 from lakewarden.sources.database import Database
-from lakewarden.sources.inputs import read_path, stream_path
+from lakewarden.sources.inputs import read_order_files, read_path, stream_path
 from lakewarden.sources.lake import RunSet
 from lakewarden.sources.parquet import ParquetTable
 from lakewarden.sources.samples import SampleStore
@@ -65,12 +65,13 @@ def init(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Process one run and heal it."""
     request = one_request(spark, args.run_id, args.dag_id, utc_now())
-    if args.landed:
-        orders = None
-    elif args.orders:
-        orders = as_one_run(spark.read.parquet(args.orders), args.run_id)
-    else:
-        orders = sample_orders(request)
+
+    def read_orders() -> DataFrame:
+        if args.orders is None:
+            return sample_orders(request)
+        return as_one_run(read_order_files(spark, args.orders, args.format), args.run_id)
+
+    orders = None if args.landed else read_orders
     return run_and_heal(SalesJob(_warehouse(spark, args)), request, orders, _rules(spark, args))
 
 

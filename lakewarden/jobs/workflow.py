@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from lakewarden.jobs.healer import Healer
-from lakewarden.jobs.sales import SalesJob
+from lakewarden.jobs.sales import OrderSource, SalesJob
 
 
 def run_and_heal(
     job: SalesJob,
     requests: DataFrame,
-    orders: DataFrame | None,
+    orders: OrderSource,
     rules: DataFrame | None = None,
     publish: bool = True,
     label: str | None = None,

@@ -1,11 +1,17 @@
 """Reading declared tables, as batches and as streams."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.schemas import TableSpec
+from lakewarden.schemas import ORDER, TableSpec
+
+ORDER_FORMATS = ("parquet", "orc", "csv", "json")
+
+# A table that is opened only when it is needed. A DataFrame keeps the files that it first saw,
+# whereas each call of this sees those that are there by then.
+TableReader = Callable[[], DataFrame]
 
 # A backlog is streamed in batches of about this size, so that a restart repeats little of it.
 BYTES_PER_BATCH = 64 * 2**30
@@ -39,6 +45,17 @@ def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFra
     return stream_path(spark, f"{data_dir}/{{{spec.name}.parquet}}", spec)
 
 
+def read_order_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Read a delivery of orders in one of the ``ORDER_FORMATS``.
+
+    Text that does not fit the declared columns fails the read instead of turning into nulls.
+    """
+    reader = spark.read.format(file_format)
+    if file_format in ("csv", "json"):
+        reader.schema(ORDER.schema).options(mode="FAILFAST", header=True, enforceSchema=False)
+    return reader.load(path)
+
+
 def single_row(spark: SparkSession, spec: TableSpec, values: Mapping[str, object]) -> DataFrame:
     """One row of a table, with null for the columns that ``values`` omits."""
     cells = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in spec.fields]

@@ -1,6 +1,6 @@
 """A store of gauge samples with one folder per UTC date."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from lakewarden.schemas import DATE, METRIC_SAMPLES
 from lakewarden.sources import files
 from lakewarden.sources.inputs import no_rows
 
+_DAY_FOLDER = "sample_date="
+
 
 class SampleStore:
     """Holds each sample once, however often it is added."""
@@ -42,10 +44,13 @@ class SampleStore:
         Only the day in which the cutoff falls is rewritten. Older days are overwritten with
         nothing, and newer ones are not touched.
         """
-        stored = self.read()
-        newest = stored.agg(F.unix_micros(F.max("ts"))).first()[0]
-        if newest is None:
+        names = files.list_names(self.spark, self.path)
+        days = [name.removeprefix(_DAY_FOLDER) for name in names if name.startswith(_DAY_FOLDER)]
+        if not days:
             return
+        stored = self.read()
+        last_day = stored.where(F.col("sample_date") == date.fromisoformat(days[-1]))
+        newest = last_day.agg(F.unix_micros(F.max("ts"))).first()[0]
         cutoff = F.timestamp_micros(F.lit(newest - micros(retention)))
         stays = F.col("ts") >= cutoff
         expiring_days = (
@@ -60,7 +65,7 @@ class SampleStore:
                 writer = rest.write.option("partitionOverwriteMode", "dynamic")
                 writer.partitionBy("sample_date").parquet(self.path, "overwrite")
             else:
-                folder = f"{self.path}/sample_date={day.sample_date.isoformat()}"
+                folder = f"{self.path}/{_DAY_FOLDER}{day.sample_date.isoformat()}"
                 no_rows(self.spark, METRIC_SAMPLES).write.parquet(folder, "overwrite")
 
 

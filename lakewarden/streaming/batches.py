@@ -10,9 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 BatchHandler = Callable[[DataFrame, str], None]
 
-# A DataFrame keeps the files it first saw, so a table that grows is read anew for every batch.
-TableReader = Callable[[], DataFrame]
-
 
 @dataclass(frozen=True)
 class Progress:

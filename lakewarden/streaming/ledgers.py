@@ -25,8 +25,9 @@ from lakewarden.schemas import (
     optional,
     required,
 )
+from lakewarden.sources.inputs import TableReader
 from lakewarden.sources.parquet import ParquetTable
-from lakewarden.streaming.batches import Progress, TableReader, start_batches
+from lakewarden.streaming.batches import Progress, start_batches
 
 FAILURE_WINDOW = timedelta(hours=6)
 

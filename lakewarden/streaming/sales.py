@@ -9,8 +9,9 @@ from lakewarden.jobs.sales import SalesJob
 from lakewarden.jobs.workflow import run_and_heal
 from lakewarden.operators.schedule import includes_last_request, last_request
 from lakewarden.schemas import RUN_REQUESTS
+from lakewarden.sources.inputs import TableReader
 from lakewarden.sources.parquet import ParquetTable
-from lakewarden.streaming.batches import Progress, TableReader, start_batches
+from lakewarden.streaming.batches import Progress, start_batches
 
 _log = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ def serve_requests(
         newest.replace(last_request(batch.unionByName(newest.read())), label)
         publish = includes_last_request(batch, newest.read())
         try:
-            run_and_heal(job, batch, read_orders(), rules, publish, label)
+            run_and_heal(job, batch, read_orders, rules, publish, label)
         except Exception:
             if stop_on_error:
                 raise

@@ -1,6 +1,9 @@
 """The command line, from arguments to stored rows."""
 
+from datetime import date
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from lakewarden.cli import main
 from lakewarden.cli.commands import WATCHES
@@ -8,12 +11,14 @@ from lakewarden.operators.healing import backlog
 from lakewarden.plans.catalog import expected_sql
 from lakewarden.plans.sales.queries import gold_history
 from lakewarden.plans.streams.queries import stream_order_mart
+from lakewarden.schemas import ORDER
+from lakewarden.sources.inputs import ORDER_FORMATS
 from lakewarden.sources.parquet import ParquetTable
 from lakewarden.sources.samples import SampleStore
 from lakewarden.sources.warehouse import Warehouse
 from lakewarden.streaming.ledgers import LIVE_GAUGES
 from lakewarden.streaming.orders import LiveMart
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, frame, tuples
 
 
 @pytest.fixture
@@ -37,6 +42,23 @@ def test_run_on_sample_orders_then_look_at_it(spark, call, warehouse, tmp_path,
     assert SampleStore(spark, str(tmp_path / "samples")).read().count() == 20
 
 
+@pytest.mark.parametrize("file_format", ORDER_FORMATS)
+def test_run_takes_orders_in_any_format(spark, call, warehouse, tmp_path, file_format):
+    order = ("o1", "c1", date(2026, 5, 1), 10.5, 2, "BR")
+    delivery = frame(spark, ORDER, " ".join(ORDER.columns), order, order)
+    delivery.write.save(str(tmp_path / "in"), file_format, header=True)
+    source = ["--orders", tmp_path / "in", "--format", file_format]
+    call("run", "--run-id", "r", "--dag-id", "sales", *source)
+    assert tuples(warehouse.silver.read(), *ORDER.columns) == [order]
+
+
+def test_missing_source_is_recorded_as_a_failed_run(call, warehouse, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        call("run", "--run-id", "r", "--dag-id", "sales", "--orders", tmp_path / "missing")
+    assert tuples(warehouse.run_events.read(), "id", "status") == [(1, "running"), (2, "failed")]
+    assert tuples(warehouse.healing_actions.read(), "status") == [("skipped",)]
+
+
 def test_backfill_check_sweep_and_publish(call, warehouse, data_root, capsys):
     tables = data_root / "sf0.001"
     requests = ["--requests", tables / "run_requests.parquet"]
