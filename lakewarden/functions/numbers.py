@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lakewarden.schemas import MONEY
 
+_BEYOND_MONEY = 1e16
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null.
@@ -27,9 +29,13 @@ def to_money(value: Column) -> Column:
     return F.coalesce(value.try_cast(MONEY), F.when(value.isNotNull(), overflow))
 
 
-def money_sum(amount: Column) -> Column:
-    """Aggregate amounts as decimals, so that the total does not depend on the order of rows."""
-    return to_money(F.sum(to_money(amount)))
+def sum_in_cents(amount: Column) -> Column:
+    """Aggregate positive amounts, each half up to cents, into a decimal that is wider than money.
+
+    Decimals make the total independent of the order of rows. This never fails: an amount too large
+    for money just makes the sum too large, so ``to_money`` fails if the sum is ever used.
+    """
+    return F.sum(F.least(amount, F.lit(_BEYOND_MONEY)).cast("decimal(19, 2)"))
 
 
 def money_average(total: Column, count: Column) -> Column:

@@ -58,7 +58,9 @@ class Healer:
         return schedule
 
     def _record_new(self, plan: DataFrame) -> DataFrame:
-        return self._record(healing.not_yet_recorded(plan, self.actions.read()))
+        """Record only what the ledger lacks, so that healing twice records nothing twice."""
+        marked = healing.mark_recorded(plan, self.actions.read())
+        return self._record(marked.where(~F.col("recorded")).drop("recorded"))
 
     def _record(self, plan: DataFrame, *first_by: str) -> DataFrame:
         now = self.clock()

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lakewarden.functions.times import Clock, utc_now
 from lakewarden.operators import merges
 from lakewarden.operators.conform import conform
-from lakewarden.operators.joins import broadcast_if_small, lookup
-from lakewarden.operators.refine import dated_totals
-from lakewarden.schemas import RUN_REQUESTS, TEXT, TableSpec, required
+from lakewarden.operators.joins import broadcast_if_small
+from lakewarden.operators.refine import requested_totals
+from lakewarden.schemas import TEXT, TableSpec, required
 from lakewarden.session import materialize
 from lakewarden.sources.parquet import ParquetTable
 
@@ -30,7 +30,7 @@ class MergedMart:
 
     def merge(self, requests: DataFrame, silver: DataFrame) -> None:
         """Upsert the daily totals of the requested runs."""
-        gold = _requested_gold(requests, silver)
+        gold = requested_totals(requests, silver)
         self.table.upsert(merges.mart_changes(self.table.read(), gold, self.clock()))
 
 
@@ -42,7 +42,7 @@ class GoldHistory:
 
     def merge(self, requests: DataFrame, silver: DataFrame) -> None:
         """Open and close versions for requested runs that are later than the stored ones."""
-        gold = _requested_gold(requests, silver)
+        gold = requested_totals(requests, silver)
         self.table.upsert(merges.history_changes(self.table.read(), gold))
 
 
@@ -69,8 +69,3 @@ class CurrentOrders:
         self._log.replace(merged.union(new_runs.select("run_id", F.lit(label))), label)
         arriving = silver.join(broadcast_if_small(new_runs), "run_id")
         self.table.upsert(merges.order_changes(self.table.read(), arriving), label=label)
-
-
-def _requested_gold(requests: DataFrame, silver: DataFrame) -> DataFrame:
-    """Dated totals with their requests. Other runs are not summed, so they cannot overflow."""
-    return dated_totals(lookup(silver, requests, ["run_id"], "inner"), RUN_REQUESTS.columns)

@@ -1,21 +1,23 @@
-"""Groups of failure messages that share a cause despite different wording."""
+"""Groups of failure messages that share a cause despite different wording.
+
+Messages shrink to templates, and templates to TF-IDF vectors of their word stems. Each stem has a
+leader, the most frequent template that uses it. A template joins those leaders of its stems to
+which it is similar, and whatever hangs together that way is one cluster. The work grows with the
+words and not with pairs of templates, the number of causes need not be known, and a message that
+is like no other stays alone instead of blurring a real cause.
+"""
 
-import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.text import error_template
+from lakewarden.operators.components import connected_components
 from lakewarden.operators.joins import lookup
+from lakewarden.operators.ordering import number_rows
 from lakewarden.schemas import FAILED
 from lakewarden.session import materialize
 
-MAX_CLUSTERS = 64
-MIN_SIMILARITY = 0.5
-HASHED_STEMS = 2**12
-NO_WORDS = -1
+MIN_COSINE = 0.5
 
 # Words that occur in messages of any cause.
 FILLER_WORDS = (
@@ -26,37 +28,58 @@ _WORD = r"\p{L}{3,}+(?:\.\p{L}++)*+"
 _WORD_ENDING = r"(?<=\p{L}{3})(?:ions?|ing|e[ds]?|s)$"
 
 
-def cluster_errors(
-    events: DataFrame, max_clusters: int = MAX_CLUSTERS, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
+def cluster_errors(events: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """One row per distinct template of the failure messages, with its cluster.
 
-    Messages shrink to templates, and templates to their word stems. K-means splits those into at
-    most ``max_clusters`` groups, and groups whose centres have at least ``min_similarity`` as their
-    cosine are joined again, so the number of causes need not be known. A cluster's ``cause`` is
-    its most frequent template. Messages without words form the cluster ``NO_WORDS``.
+    Clusters are numbered from the one with the most events. A cluster's ``cause`` is its most
+    frequent template.
     """
     templates = materialize(
         events.where(F.col("status") == FAILED)
         .groupBy(error_template(F.col("error_message")).alias("template"))
         .agg(F.count("*").alias("events"), F.max("started_at").alias("last_seen_at"))
-        .withColumn("stems", _stems(F.col("template")))
-    )
-    has_words = F.size("stems") > 0
-    members = materialize(
-        _assign_clusters(templates.where(has_words), max_clusters, min_similarity).unionByName(
-            templates.where(~has_words).withColumn("cluster_id", F.lit(NO_WORDS))
-        )
+        .withColumn("node", F.md5("template"))
     )
-    clusters = members.groupBy("cluster_id").agg(
+    roots = connected_components(_links_to_leaders(templates, min_cosine))
+    members = templates.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    clusters = members.groupBy("root").agg(
         F.max_by("template", F.struct("events", "template")).alias("cause"),
         F.sum("events").alias("cluster_events"),
     )
-    return lookup(members, clusters, ["cluster_id"], "inner").select(
+    numbered = number_rows(
+        materialize(clusters), ["cluster_events", "root"], "cluster_id", descending=True
+    )
+    return lookup(members, numbered, ["root"], "inner").select(
         "cluster_id", "cause", "cluster_events", "template", "events", "last_seen_at"
     )
 
 
+def _links_to_leaders(templates: DataFrame, min_cosine: float) -> DataFrame:
+    uses = templates.select("node", "events", F.explode(_stems(F.col("template"))).alias("stem"))
+    vocabulary = uses.groupBy("stem").agg(
+        (1 + F.log((1 + templates.count()) / (1 + F.count("*")))).alias("weight"),
+        F.max_by("node", F.struct("events", "node")).alias("leader"),
+    )
+    # These lists hold one entry per word of a single message.
+    vectors = materialize(
+        lookup(uses, vocabulary, ["stem"], "inner")
+        .groupBy("node")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("stem", "weight"))).alias("weights"),
+            F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
+            F.collect_set("leader").alias("leaders"),
+        )
+    )
+    leaders = vectors.drop("leaders").toDF("leader", "its_weights", "its_norm")
+    products = F.map_zip_with("weights", "its_weights", lambda _, a, b: F.zeroifnull(a * b))
+    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
+    return (
+        lookup(vectors.withColumn("leader", F.explode("leaders")), leaders, ["leader"], "inner")
+        .where(dot >= min_cosine * F.col("norm") * F.col("its_norm"))
+        .select("node", "leader")
+    )
+
+
 def _stems(template: Column) -> Column:
     """The distinct stems of a template's words. A host or class name is one word and kept whole."""
 
@@ -65,25 +88,3 @@ def _stems(template: Column) -> Column:
 
     words = F.regexp_extract_all(template, F.lit(_WORD), 0)
     return F.array_distinct(F.transform(F.array_except(words, F.lit(FILLER_WORDS)), stem))
-
-
-def _assign_clusters(templates: DataFrame, max_clusters: int, min_similarity: float) -> DataFrame:
-    groups = min(max_clusters, templates.count())
-    if groups < 2:
-        return templates.withColumn("cluster_id", F.lit(0))
-    stages = [
-        HashingTF(inputCol="stems", outputCol="counts", numFeatures=HASHED_STEMS),
-        Normalizer(inputCol="counts", outputCol="features"),
-        KMeans(k=groups, distanceMeasure="cosine", seed=0),
-    ]
-    model = Pipeline(stages=stages).fit(templates)
-    joined = _join_similar(np.array(model.stages[-1].clusterCenters()), min_similarity)
-    cluster_id = F.get(F.lit(joined), F.col("prediction")).alias("cluster_id")
-    return model.transform(templates).select(*templates.columns, cluster_id)
-
-
-def _join_similar(centres: np.ndarray, min_similarity: float) -> list[int]:
-    """Number the unit-length centres from 0, giving one number to those linked by similarity."""
-    linked = (centres @ centres.T >= min_similarity) | np.eye(len(centres), dtype=bool)
-    reachable = np.linalg.matrix_power(linked, len(centres))
-    return np.unique(reachable.argmax(axis=1), return_inverse=True)[1].tolist()

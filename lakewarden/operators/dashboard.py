@@ -36,7 +36,9 @@ def newest_sample_time(samples: DataFrame) -> Column:
     return samples.agg(F.max("ts")).scalar()
 
 
-def recent_samples(samples: DataFrame, metrics: Sequence[str], span: timedelta) -> DataFrame:
+def recent_samples(
+    samples: DataFrame, metrics: Sequence[str], span: timedelta = TIME_RANGE
+) -> DataFrame:
     """The finite samples of some metrics from ``span`` before now to now, both included."""
     since = samples.agg(shift(F.max("ts"), -span)).scalar()
     wanted = F.col("metric").isin(*metrics) & is_finite(F.col("value"))

@@ -133,6 +133,7 @@ def plan_healing(runs: DataFrame, results: DataFrame, rules: DataFrame | None =
     return remedies.unionByName(healthy)
 
 
-def not_yet_recorded(plan: DataFrame, actions: DataFrame) -> DataFrame:
-    """The planned actions that the ledger lacks, so that healing twice records nothing twice."""
-    return plan.join(actions.select(*ACTION_KEY).distinct(), ACTION_KEY, "left_anti")
+def mark_recorded(plan: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add ``recorded``: whether the ledger already holds a planned action."""
+    held = actions.select(*ACTION_KEY).distinct().withColumn("recorded", F.lit(True))
+    return plan.join(held, ACTION_KEY, "left").fillna(False, "recorded")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from lakewarden.functions.numbers import is_finite, money_sum
+from lakewarden.functions.numbers import is_finite, to_money
 from lakewarden.functions.times import utc_date
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.refine import daily_sums
 from lakewarden.schemas import DATE, ORDER, TEXT
 
 # A run is expected to bring orders of its own day and the six before.
@@ -56,11 +56,12 @@ def lateness(requests: DataFrame, silver: DataFrame, days: int = EXPECTED_DAYS)
     )
     run_dates = requests.select("run_id", utc_date("requested_at").alias("run_date"))
     return (
-        lookup(silver, run_dates, ["run_id"], "inner")
+        daily_sums(silver)
+        .join(run_dates, "run_id")
         .groupBy("run_id", timing.alias("timing"))
         .agg(
-            F.count("*").alias("orders"),
-            money_sum(F.col("amount")).alias("total_amount"),
+            F.sum("total_orders").alias("orders"),
+            to_money(F.sum("total_amount")).alias("total_amount"),
             F.max(age).alias("max_age_days"),
         )
     )

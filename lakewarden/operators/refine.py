@@ -1,6 +1,5 @@
 """From bronze to silver to gold, and an account of what cleaning removes."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from lakewarden.functions.numbers import (
     is_finite,
     is_valid_amount,
     money_average,
-    money_sum,
+    sum_in_cents,
     to_money,
 )
 from lakewarden.operators.dedup import drop_singles, keep_first, mark_repeats
@@ -38,28 +37,34 @@ def stamp(rows: DataFrame, column: str, now: datetime) -> DataFrame:
     return rows.withColumn(column, F.lit(now))
 
 
-def daily_totals(silver: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Gold: orders, revenue and average order value per ``keys`` and sale date."""
-    totals = silver.groupBy(*keys, "sale_date").agg(
-        F.count("*").alias("total_orders"), money_sum(F.col("amount")).alias("total_amount")
+def daily_sums(silver: DataFrame) -> DataFrame:
+    """Orders and revenue per run and sale date, the revenue not yet checked to fit money."""
+    return silver.groupBy("run_id", "sale_date").agg(
+        F.count("*").alias("total_orders"), sum_in_cents(F.col("amount")).alias("total_amount")
     )
-    return with_average(totals)
 
 
-def dated_totals(silver: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
-    """The part of gold that can be published: the mart has no row for undated orders."""
-    return daily_totals(silver.where(F.isnotnull("sale_date")), keys)
+def daily_totals(silver: DataFrame) -> DataFrame:
+    """Gold: orders, revenue and average order value per run and sale date."""
+    return with_money(daily_sums(silver))
 
 
-def with_average(totals: DataFrame) -> DataFrame:
-    """Add ``avg_amount`` to daily totals; null for a day without orders."""
+def requested_totals(requests: DataFrame, silver: DataFrame) -> DataFrame:
+    """The dated gold of the requested runs, with their requests. Other runs cannot overflow it."""
+    return with_money(daily_sums(silver.where(F.isnotnull("sale_date"))).join(requests, "run_id"))
+
+
+def with_money(sums: DataFrame) -> DataFrame:
+    """Make ``total_amount`` money, and add ``avg_amount``: null for a day without orders."""
     average = money_average(F.col("total_amount"), F.nullifzero("total_orders"))
+    totals = sums.withColumn("total_amount", to_money(F.col("total_amount")))
     return totals.withColumn("avg_amount", average)
 
 
 def mart_rows(silver: DataFrame, now: datetime) -> DataFrame:
-    """One run's silver as the content of the mart."""
-    return stamp(dated_totals(silver, keys=()), "updated_at", now)
+    """One run's silver as the content of the mart, which has no row for undated orders."""
+    gold = daily_totals(silver.where(F.isnotnull("sale_date")))
+    return stamp(gold.drop("run_id"), "updated_at", now)
 
 
 def rejected_orders(bronze: DataFrame) -> DataFrame:

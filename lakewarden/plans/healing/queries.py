@@ -17,6 +17,13 @@ def heal_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.select(*ACTION_KEY, "details", "created_at")
 
 
+def heal_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of healing: every action that each run should have, and whether it is recorded."""
+    events, results, actions = read_tables(spark, data_dir, *LEDGERS)
+    plan = healing.mark_recorded(healing.plan_healing(events, results), actions)
+    return plan.select(*ACTION_KEY, "recorded")
+
+
 def heal_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make one background sweep over ten pending runs and return their actions."""
     actions = _healer(spark, data_dir).sweep(read_table(spark, data_dir, QUALITY_RESULTS))

@@ -31,6 +31,12 @@ def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.chart_points(read_table(spark, data_dir, METRIC_SAMPLES))
 
 
+def metric_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples behind the two charts, at the times at which they were really taken."""
+    samples = read_table(spark, data_dir, METRIC_SAMPLES)
+    return dashboard.recent_samples(samples, dashboard.CHART_METRICS).distinct()
+
+
 def metric_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the samples by date, expire those older than seven days, and sum up what is left."""
     store = SampleStore(spark, Workspace(spark).path("samples"))

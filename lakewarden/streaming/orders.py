@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewarden.functions.numbers import is_valid_amount, money_sum, to_money
+from lakewarden.functions.numbers import is_valid_amount, to_money
 from lakewarden.functions.times import Clock, utc_now
 from lakewarden.operators.dedup import keep_first
 from lakewarden.operators.joins import broadcast_if_small
 from lakewarden.operators.messages import QUARANTINED_MESSAGES, split_messages, validate_messages
-from lakewarden.operators.refine import stamp, with_average
+from lakewarden.operators.refine import stamp, with_money
 from lakewarden.schemas import DAILY_MART, DATE, DOUBLE, LONG, TEXT, TableSpec, required
 from lakewarden.session import materialize
 from lakewarden.sources.parquet import ParquetTable
@@ -89,9 +89,6 @@ class LiveMart:
         totals = (
             moves.unionByName(before.select(*moves.columns))
             .groupBy("sale_date")
-            .agg(
-                F.sum("total_orders").alias("total_orders"),
-                money_sum(F.col("total_amount")).alias("total_amount"),
-            )
+            .agg(*(F.sum(name).alias(name) for name in ("total_orders", "total_amount")))
         )
-        return stamp(with_average(totals), "updated_at", self.clock())
+        return stamp(with_money(totals), "updated_at", self.clock())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewarden.models.anomalies import score_runs
-from lakewarden.models.errors import NO_WORDS, cluster_errors
+from lakewarden.models.errors import cluster_errors
 from lakewarden.models.failure import FEATURES, FailureModel, attempt_features
 from lakewarden.models.holdout import HOLDOUT
 from lakewarden.models.volume import VolumeModel
@@ -110,8 +110,20 @@ def test_rewordings_of_a_cause_share_a_cluster(spark):
     clustered = cluster_errors(frame(spark, RUN_EVENTS, "status error_message", *rows))
     cluster_of = dict(tuples(clustered, "template", "cluster_id"))
     found = [{cluster_of[text.replace("\n", " ")] for text in texts} for texts in causes]
-    assert sorted(map(sorted, found)) == [[0], [1], [2]]
-    assert cluster_of[""] == NO_WORDS
+    assert sorted(map(sorted, [*found, {cluster_of[""]}])) == [[1], [2], [3], [4]]
+
+
+def test_a_long_tail_of_rare_messages_does_not_blur_the_causes(spark, data_root):
+    # Made-up words, combined into a thousand unrelated messages.
+    random = Random(1)
+    words = ["".join(random.choices("bcfghjklmp", k=6)) for _ in range(3000)]
+    tail = [("failed", " ".join(random.sample(words, 6))) for _ in range(1000)]
+    events = read_table(spark, data_root / "sf0.01", RUN_EVENTS)
+    noisy = events.union(frame(spark, RUN_EVENTS, "status error_message", *tail))
+    clean, blurred = (
+        set(tuples(cluster_errors(rows), "cause", "cluster_events")) for rows in (events, noisy)
+    )
+    assert clean <= blurred
 
 
 def test_clusters_hold_every_failure(spark, awkward_dir):

@@ -55,6 +55,15 @@ def test_daily_totals(bronze):
     ]
 
 
+def test_overflow_fails_only_the_totals_that_are_used(spark):
+    rows = [("fine", 1, DAY_1, 9e15), ("huge", 2, DAY_1, 1e300)]
+    silver = frame(spark, RAW_ORDERS, "run_id seq sale_date amount", *rows)
+    requests = frame(spark, RUN_REQUESTS, "run_id", ("fine",))
+    assert tuples(refine.requested_totals(requests, silver), "total_amount") == [(9 * 10**15,)]
+    with pytest.raises(Exception, match="money overflow"):
+        refine.daily_totals(silver).collect()
+
+
 def test_every_removed_row_has_a_reason(bronze):
     assert tuples(refine.rejected_orders(bronze), "seq", "reason") == [
         (1, "duplicate"),
