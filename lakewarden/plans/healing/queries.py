@@ -11,65 +11,98 @@ from lakewarden.sources.inputs import read_table, read_tables
 
 
 def heal_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heal every run in the run ledger and return the actions that were missing."""
+    """Heal every run in the run ledger and return the actions that were missing.
+
+    Runs that never got their healing step catch up; calling it again adds nothing.
+    """
     events, results = read_tables(spark, data_dir, RUN_EVENTS, QUALITY_RESULTS)
     actions = _healer(spark, data_dir).heal_runs(events, results)
     return actions.select(*ACTION_KEY, "details", "created_at")
 
 
 def heal_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of healing: every action that each run should have, and whether it is recorded."""
+    """A dry run of healing: every action that each run should have, and whether it is recorded.
+
+    Use it to see what healing would do before it writes anything.
+    """
     events, results, actions = read_tables(spark, data_dir, *LEDGERS)
     plan = healing.mark_recorded(healing.plan_healing(events, results), actions)
     return plan.select(*ACTION_KEY, "recorded")
 
 
 def heal_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make one background sweep over ten pending runs and return their actions."""
+    """Make one background sweep over ten pending runs and return their actions.
+
+    It picks up the runs whose own healing step never came, a few at a time.
+    """
     actions = _healer(spark, data_dir).sweep(read_table(spark, data_dir, QUALITY_RESULTS))
     return actions.select(*ACTION_KEY, "details", "created_at")
 
 
 def heal_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heal all pending runs by the users' table of rules and return the actions."""
+    """Heal all pending runs by the users' table of rules and return the actions.
+
+    A new remedy is a new row in a table, and several checks can share one.
+    """
     results, rules = read_tables(spark, data_dir, QUALITY_RESULTS, HEALING_RULES)
     return _healer(spark, data_dir, rules).sweep(results, size=None).select(*ACTION_KEY, "checks")
 
 
 def heal_backlog_drain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the backlog as repeated sweeps would, and tell in which sweep each run is healed."""
+    """Work off the backlog as repeated sweeps would, and tell in which sweep each run is healed.
+
+    The last wait says how far behind the background healer is.
+    """
     return _healer(spark, data_dir).drain(read_table(spark, data_dir, QUALITY_RESULTS))
 
 
 def failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every failed check result, and whether a later attempt passed the check."""
+    """Every failed check result, and whether a later attempt passed the check.
+
+    That separates passing glitches from failures that still stand.
+    """
     return healing_review.failed_results(read_table(spark, data_dir, QUALITY_RESULTS))
 
 
 def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The healer's backlog: runs with a failed check and no action that settles them."""
+    """The healer's backlog: runs with a failed check and no action that settles them.
+
+    If this list grows, healing is not keeping up.
+    """
     return healing.backlog(*read_tables(spark, data_dir, QUALITY_RESULTS, HEALING_ACTIONS))
 
 
 def unmapped_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's failed checks that have no built-in remedy."""
+    """Each run's failed checks that have no built-in remedy.
+
+    Each needs a person, and the frequent ones deserve a rule.
+    """
     return healing_review.failures_without_rule(read_table(spark, data_dir, QUALITY_RESULTS))
 
 
 def masked_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures that no sweep will heal, because another action has settled their run."""
+    """Failures that no sweep will heal, because another action has settled their run.
+
+    They are missing from the backlog, so nobody would see them otherwise.
+    """
     tables = read_tables(spark, data_dir, QUALITY_RESULTS, HEALING_ACTIONS)
     return healing_review.failures_hidden_from_sweep(*tables)
 
 
 def time_to_heal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per check, how many failures got their action and how long they waited for it."""
+    """Per check, how many failures got their action and how long they waited for it.
+
+    This is the healer's service level.
+    """
     tables = read_tables(spark, data_dir, QUALITY_RESULTS, HEALING_ACTIONS)
     return healing_review.healing_waits(*tables)
 
 
 def healing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a failed check passes in the dag's next run, with and without an action."""
+    """How often a failed check passes in the dag's next run, with and without an action.
+
+    If the two rates are alike, the recorded actions are not leading to repairs.
+    """
     return healing_review.recovery_rates(*read_tables(spark, data_dir, *LEDGERS))
 
 

@@ -27,29 +27,44 @@ DEFAULT_START_TIME = datetime(2026, 5, 4, tzinfo=UTC)
 
 
 def report_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published mart, newest day first."""
+    """The published mart, newest day first.
+
+    It is what the mart's readers see.
+    """
     return ledgers.newest_first(read_table(spark, data_dir, DAILY_MART), DAILY_MART)
 
 
 def report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole run history, newest event first."""
+    """The whole run history, newest event first.
+
+    Nothing is filtered, so the history can be read as it was written.
+    """
     return ledgers.newest_first(read_table(spark, data_dir, RUN_EVENTS), RUN_EVENTS)
 
 
 def report_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole history of check results, newest first."""
+    """The whole history of check results, newest first.
+
+    Each result shows the value that was observed beside its threshold.
+    """
     return ledgers.newest_first(read_table(spark, data_dir, QUALITY_RESULTS), QUALITY_RESULTS)
 
 
 def report_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole history of healing actions, newest first."""
+    """The whole history of healing actions, newest first.
+
+    Each action says what it asks for and why.
+    """
     return ledgers.newest_first(read_table(spark, data_dir, HEALING_ACTIONS), HEALING_ACTIONS)
 
 
 def ledger_conform_append(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_START_TIME
 ) -> DataFrame:
-    """Mark every requested run as started, by the ledger's defaults, and return the ledger."""
+    """Mark every requested run as started, by the ledger's defaults, and return the ledger.
+
+    A writer gives only what it knows; the table supplies ids, times and zero counts.
+    """
     ledger = Workspace(spark).ledger(RUN_EVENTS)
     ledger.load(read_table(spark, data_dir, RUN_EVENTS))
     starts = read_table(spark, data_dir, RUN_REQUESTS).withColumn("status", F.lit(RUNNING))
@@ -60,7 +75,10 @@ def ledger_conform_append(
 def ledger_database_scan(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Load the three ledgers into a database, and return control totals of what is read back."""
+    """Load the three ledgers into a database, and return control totals of what is read back.
+
+    Totals that equal the source's show that a migration lost and doubled nothing.
+    """
     with given_or_embedded(spark, database) as target:
         totals = []
         for spec in LEDGERS:
@@ -71,11 +89,17 @@ def ledger_database_scan(
 
 
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger rows with an unknown status or run, a double insert or a wrong finish time."""
+    """Ledger rows with an unknown status or run, a double insert or a wrong finish time.
+
+    Such rows skew the gauges or mislead the healer.
+    """
     return ledgers.audit_ledgers(*read_tables(spark, data_dir, *LEDGERS))
 
 
 def action_ledger_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a copy of the action ledger without repeated actions, and return it."""
+    """Write a copy of the action ledger without repeated actions, and return it.
+
+    Healers that raced or ran twice inflate every count of actions.
+    """
     compacted = ledgers.compact_actions(read_table(spark, data_dir, HEALING_ACTIONS))
     return Workspace(spark).store(compacted, "compacted_actions")

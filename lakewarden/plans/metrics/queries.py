@@ -11,34 +11,52 @@ from lakewarden.sources.samples import SampleStore
 
 
 def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten health gauges of the three ledgers and the mart."""
+    """The ten health gauges of the three ledgers and the mart.
+
+    They are the installation's health at a glance.
+    """
     return gauges.current_gauges(*read_tables(spark, data_dir, *LEDGERS, DAILY_MART))
 
 
 def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and store seven days of the ledger gauges at 15-second steps."""
+    """Rebuild and store seven days of the ledger gauges at 15-second steps.
+
+    The charts can be restored after samples were lost or never taken.
+    """
     history = gauges.rebuild_history(*read_tables(spark, data_dir, *LEDGERS))
     return Workspace(spark).store(history, "metric_history")
 
 
 def dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four single-value panels of each instance: last usable sample and colour."""
+    """The four single-value panels of each instance: last usable sample and colour.
+
+    A broken newest sample does not blank a panel.
+    """
     return dashboard.stat_panels(read_table(spark, data_dir, METRIC_SAMPLES))
 
 
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of the charts of runs and actions by status, over the past six hours."""
+    """The points of the charts of runs and actions by status, over the past six hours.
+
+    All series share one time grid, and a real silence stays a hole.
+    """
     return dashboard.chart_points(read_table(spark, data_dir, METRIC_SAMPLES))
 
 
 def metric_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples behind the two charts, at the times at which they were really taken."""
+    """The samples behind the two charts, at the times at which they were really taken.
+
+    Use it to export the charts' data without any filling.
+    """
     samples = read_table(spark, data_dir, METRIC_SAMPLES)
     return dashboard.recent_samples(samples, dashboard.CHART_METRICS).distinct()
 
 
 def metric_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the samples by date, expire those older than seven days, and sum up what is left."""
+    """Store the samples by date, expire those older than seven days, and sum up what is left.
+
+    The store stays the size of one week.
+    """
     store = SampleStore(spark, Workspace(spark).path("samples"))
     store.add(read_table(spark, data_dir, METRIC_SAMPLES))
     store.expire()
@@ -55,26 +73,41 @@ def metric_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The green and red periods of each instance's quality failure gauge."""
+    """The green and red periods of each instance's quality failure gauge.
+
+    They tell since when a panel has had its colour.
+    """
     return series.band_periods(read_table(spark, data_dir, METRIC_SAMPLES))
 
 
 def health_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scrape judged by the four operating rules."""
+    """Every scrape judged by the four operating rules.
+
+    The operator's checklist is applied to all history instead of by eye.
+    """
     return series.judge_health(read_table(spark, data_dir, METRIC_SAMPLES))
 
 
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per burst of new quality failures on an instance."""
+    """One alert per burst of new quality failures on an instance.
+
+    People are called once per incident, not once per scrape.
+    """
     return series.failure_alerts(read_table(spark, data_dir, METRIC_SAMPLES))
 
 
 def metric_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the samples up to hours, with the growth of totals across resets, and store them."""
+    """Roll the samples up to hours, with the growth of totals across resets, and store them.
+
+    Trends outlive the seven days for which samples are kept.
+    """
     hourly = series.hourly_rollup(read_table(spark, data_dir, METRIC_SAMPLES))
     return Workspace(spark).store(hourly, "hourly_metrics")
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which an instance delivered no data."""
+    """The periods in which an instance delivered no data.
+
+    A quiet dashboard is good news only while the data keeps coming.
+    """
     return series.silences(read_table(spark, data_dir, METRIC_SAMPLES))

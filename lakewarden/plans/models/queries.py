@@ -16,7 +16,10 @@ from lakewarden.sources.inputs import read_table, read_tables
 def volume_baseline_model(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
-    """Learn the usual input volume, and predict it for the successes of the last 72 hours."""
+    """Learn the usual input volume, and predict it for the successes of the last 72 hours.
+
+    One fixed minimum cannot suit both a small dag at night and a large one at noon.
+    """
     events = read_table(spark, data_dir, RUN_EVENTS)
     held_out, path = is_held_out(events), model_path or scratch_path(spark, "volume_model")
     VolumeModel.fit(events.where(~held_out)).save(path)
@@ -28,7 +31,10 @@ def volume_baseline_model(
 def run_failure_model(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
-    """Learn how likely an attempt is to fail, and score the attempts of the last 72 hours."""
+    """Learn how likely an attempt is to fail, and score the attempts of the last 72 hours.
+
+    Operators can look at a risky attempt before it has failed.
+    """
     events = read_table(spark, data_dir, RUN_EVENTS)
     held_out, attempts = is_held_out(events), materialize(attempt_features(events))
     model = FailureModel.fit(attempts.where(~held_out))
@@ -37,10 +43,16 @@ def run_failure_model(
 
 
 def error_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct failure message, in a learned group of messages with the same cause."""
+    """Every distinct failure message, in a learned group of messages with the same cause.
+
+    One remedy can then be written per cause.
+    """
     return cluster_errors(read_table(spark, data_dir, RUN_EVENTS))
 
 
 def run_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual the orders of each requested run are, and in which respect most."""
+    """How unusual the orders of each requested run are, and in which respect most.
+
+    It finds faults for which nobody has written a check yet.
+    """
     return score_runs(*read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS))

@@ -16,90 +16,138 @@ from lakewarden.sources.inputs import read_table, read_tables
 
 
 def custom_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the users' check specifications on every requested run and record the results."""
+    """Evaluate the users' check specifications on every requested run and record the results.
+
+    A new check is a new row in a table, not a change to the job.
+    """
     requests, orders, specs = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS, CHECK_SPECS)
     report = record_checks(requests, orders, specs, Workspace(spark).ledger(QUALITY_RESULTS))
     return report.results.select(*checks.RESULT_COLUMNS).drop("details")
 
 
 def contradicted_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored check results whose status does not follow from their own values."""
+    """Stored check results whose status does not follow from their own values.
+
+    Each is a false alarm or a hidden failure.
+    """
     return checks.contradicted_results(*read_tables(spark, data_dir, QUALITY_RESULTS, CHECK_SPECS))
 
 
 def missing_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Built-in checks that a successful run never recorded, so that nothing vouches for it."""
+    """Built-in checks that a successful run never recorded, so that nothing vouches for it.
+
+    To the healer, a check that never ran looks like one that passed.
+    """
     return checks.checks_never_recorded(*read_tables(spark, data_dir, RUN_EVENTS, QUALITY_RESULTS))
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run, the rows that lack a value, repeat an order id or have no positive amount."""
+    """Per run, the rows that lack a value, repeat an order id or have no positive amount.
+
+    The counts tell the source's owners what to fix.
+    """
     return checks.order_violations(read_table(spark, data_dir, RAW_ORDERS))
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every raw row that cleaning removes, and list each with its reason."""
+    """Quarantine every raw row that cleaning removes, and list each with its reason.
+
+    Rejects and silver add up to bronze, so no row goes missing without a trace.
+    """
     rejected = refine.rejected_orders(read_table(spark, data_dir, RAW_ORDERS))
     quarantine = Workspace(spark).store(rejected, "quarantine")
     return quarantine.select("seq", "run_id", "order_id", "reason")
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose copies in a run disagree, and whether cleaning loses a good copy."""
+    """Orders whose copies in a run disagree, and whether cleaning loses a good copy.
+
+    For these orders, the rule that the first copy wins changes the revenue.
+    """
     return refine.conflicting_copies(read_table(spark, data_dir, RAW_ORDERS))
 
 
 def lookalike_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that gold counts more than once because their ids differ in case or padding."""
+    """Orders that gold counts more than once because their ids differ in case or padding.
+
+    The surplus tells whether the source's ids need normalizing.
+    """
     return refine.lookalike_orders(refine.clean_sales(read_table(spark, data_dir, RAW_ORDERS)))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, range and mean of each order column in each run."""
+    """Nulls, distinct values, range and mean of each order column in each run.
+
+    Thresholds for new checks should start from these figures.
+    """
     return profiling.profile_columns(read_table(spark, data_dir, RAW_ORDERS))
 
 
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows delivered to each run against the count that its last success recorded."""
+    """The rows delivered to each run against the count that its last success recorded.
+
+    A difference means that rows came after the run, or were lost.
+    """
     tables = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS, RUN_EVENTS)
     return comparison.reconcile_counts(*tables)
 
 
 def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders added, removed, changed and unchanged since each dag's previous run."""
+    """Orders added, removed, changed and unchanged since each dag's previous run.
+
+    A feed that is stuck, or that restates everything, shows here although its counts look normal.
+    """
     requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
     return comparison.diff_consecutive_runs(requests, refine.clean_orders(orders))
 
 
 def order_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run, the clean orders and money inside and outside the expected seven days."""
+    """Per run, the clean orders and money inside and outside the expected seven days.
+
+    Orders outside that week touch days that were thought to be final.
+    """
     requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
     return profiling.lateness(requests, refine.clean_sales(orders))
 
 
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each run's distribution of amounts moved from that of its dag's previous run."""
+    """How far each run's distribution of amounts moved from that of its dag's previous run.
+
+    A wrong currency or unit leaves every row count as it was.
+    """
     requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
     return comparison.drift_between_runs(requests, refine.clean_sales(orders))
 
 
 def mart_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs and rows behind each sale date, and the run whose figures would stand."""
+    """The runs and rows behind each sale date, and the run whose figures would stand.
+
+    When a day looks wrong, this says where to look.
+    """
     requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
     return comparison.trace_sale_dates(requests, orders, refine.clean_sales(orders))
 
 
 def linked_run_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of runs that share orders, and so must be corrected together and never summed."""
+    """Groups of runs that share orders, and so must be corrected together and never summed.
+
+    Runs belong together even if only a chain of other runs connects them.
+    """
     return comparison.group_linked_runs(read_table(spark, data_dir, RAW_ORDERS))
 
 
 def approx_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers per sale date and per trailing week."""
+    """Estimated distinct customers per sale date and per trailing week.
+
+    A feed that has lost part of its customers shows here, at the cost of one pass.
+    """
     return profiling.estimate_customers(read_table(spark, data_dir, RAW_ORDERS))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and upper percentiles of clean amounts, per run and overall."""
+    """Estimated median and upper percentiles of clean amounts, per run and overall.
+
+    They tell where a ceiling on amounts should lie.
+    """
     silver = refine.clean_sales(read_table(spark, data_dir, RAW_ORDERS))
     return profiling.estimate_amount_quantiles(silver)

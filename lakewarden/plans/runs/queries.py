@@ -8,65 +8,104 @@ from lakewarden.sources.inputs import read_table, read_tables
 
 
 def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per run: its status, attempts, check results and actions."""
+    """One line per run: its status, attempts, check results and actions.
+
+    It is the first place to look when someone asks about a run.
+    """
     return runs.overview(*read_tables(spark, data_dir, *LEDGERS))
 
 
 def latest_run_by_dag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dag's latest finished run, and how stale its last success is."""
+    """Each dag's latest finished run, and how stale its last success is.
+
+    The gauges show only the newest run of all, which hides a dag that has stopped.
+    """
     return runs.latest_per_dag(read_table(spark, data_dir, RUN_EVENTS))
 
 
 def run_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start and end events paired into attempts, with outcome and duration."""
+    """Start and end events paired into attempts, with outcome and duration.
+
+    No single event holds a duration, and an attempt that was killed writes no end.
+    """
     return runs.attempts(read_table(spark, data_dir, RUN_EVENTS)).drop("id")
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dag, how often first attempts and retries succeed, to see whether retrying pays."""
+    """Per dag, how often first attempts and retries succeed, and how long they take.
+
+    A dag whose retries rarely succeed needs a repair rather than more of them.
+    """
     return runs.outcomes_by_attempt(read_table(spark, data_dir, RUN_EVENTS))
 
 
 def run_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attempts that started while another attempt of their dag was active."""
+    """Attempts that started while another attempt of their dag was active.
+
+    Runs that overlap compete for the mart, and the older one may win.
+    """
     return runs.overlapping_attempts(read_table(spark, data_dir, RUN_EVENTS))
 
 
 def schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which an hourly dag started no scheduled run."""
+    """The hours in which an hourly dag started no scheduled run.
+
+    A run that never started fails no check.
+    """
     return runs.missed_hours(read_table(spark, data_dir, RUN_EVENTS))
 
 
 def dag_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Success rate and volume per dag and day, per dag, and overall."""
+    """Success rate and volume per dag and day, per dag, and overall.
+
+    It shows which dags need attention, and since when.
+    """
     return runs.reliability(read_table(spark, data_dir, RUN_EVENTS))
 
 
 def rerun_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs to start again: failed, timed out, or marked for a mart refresh."""
+    """The runs to start again: failed, timed out, or marked for a mart refresh.
+
+    The healer only records what is needed; this list turns that into work.
+    """
     return runs.runs_to_repeat(*read_tables(spark, data_dir, RUN_EVENTS, HEALING_ACTIONS))
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dag's consecutive failed attempts, and the time it took to recover."""
+    """Each dag's consecutive failed attempts, and the time it took to recover.
+
+    Twenty failures in a row are one problem, and its length is what counts.
+    """
     return incidents.outages(read_table(spark, data_dir, RUN_EVENTS))
 
 
 def shared_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods in which most dags had trouble at once, which points to a shared cause."""
+    """Periods in which most dags had trouble at once, which points to a shared cause.
+
+    The place to look is then the platform, not the single dag.
+    """
     return incidents.widespread_trouble(*read_tables(spark, data_dir, RUN_EVENTS, QUALITY_RESULTS))
 
 
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure messages grouped without regard to numbers, ids, case and spacing."""
+    """Failure messages grouped without regard to numbers, ids, case and spacing.
+
+    Thousands of distinct messages shrink to a few causes.
+    """
     return incidents.failures_by_signature(read_table(spark, data_dir, RUN_EVENTS))
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful runs that read less than half or more than twice their dag's recent median."""
+    """Successful runs that read less than half or more than twice their dag's recent median.
+
+    A large feed can lose most of its rows and still pass the fixed minimum.
+    """
     return incidents.unusual_volumes(read_table(spark, data_dir, RUN_EVENTS))
 
 
 def check_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dag and check, the streaks of consecutive failures and when they cleared."""
+    """Per dag and check, the streaks of consecutive failures and when they cleared.
+
+    A streak that has not cleared is a standing fault rather than noise.
+    """
     return incidents.failure_streaks(*read_tables(spark, data_dir, QUALITY_RESULTS, RUN_EVENTS))

@@ -34,7 +34,10 @@ from lakewarden.sources.lake import RunSet, count_by_run
 def sales_run(
     spark: SparkSession, data_dir: str, run_id: str = "manual__full", dag_id: str = "orders_all"
 ) -> DataFrame:
-    """Process all raw orders as one audited run and return the mart it publishes."""
+    """Process all raw orders as one audited run and return the mart it publishes.
+
+    This is the whole job in one call, from landing to the ledger entries.
+    """
     store = Workspace(spark).warehouse()
     store.mart.replace(read_table(spark, data_dir, DAILY_MART))
     SalesJob(store).run(read_table(spark, data_dir, RAW_ORDERS), run_id, dag_id)
@@ -42,7 +45,10 @@ def sales_run(
 
 
 def sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process every requested run at once and return its status, counts and check results."""
+    """Process every requested run at once and return its status, counts and check results.
+
+    Catching up this way takes one pass over the orders instead of one job per run.
+    """
     store = Workspace(spark).warehouse()
     runs = SalesJob(store).backfill(*read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS))
     checks = [check.name for check in BUILT_IN_CHECKS]
@@ -57,7 +63,10 @@ def sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process the requested runs that the ledger has no success for, and return their counts."""
+    """Process the requested runs that the ledger has no success for, and return their counts.
+
+    An interrupted backfill goes on without redoing what is finished.
+    """
     store = Workspace(spark).warehouse()
     store.run_events.load(read_table(spark, data_dir, RUN_EVENTS))
     runs = SalesJob(store).resume(*read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS))
@@ -65,7 +74,10 @@ def sales_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_then_heal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process and then heal every requested run, and return the actions that are new."""
+    """Process and then heal every requested run, and return the actions that are new.
+
+    This is what the schedule does: no run is left without a verdict from the healer.
+    """
     store = Workspace(spark).warehouse()
     store.quality_results.load(read_table(spark, data_dir, QUALITY_RESULTS))
     store.healing_actions.load(read_table(spark, data_dir, HEALING_ACTIONS))
@@ -74,7 +86,10 @@ def run_then_heal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_cycle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from nothing, process and heal every requested run, and return the gauges."""
+    """Start from nothing, process and heal every requested run, and return the gauges.
+
+    It shows that a new installation works from end to end.
+    """
     store = Workspace(spark).warehouse()
     store.create()
     run_and_heal(SalesJob(store), *read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS))
@@ -84,7 +99,10 @@ def full_cycle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_scan(
     spark: SparkSession, data_dir: str, run_id: str | None = None, root: str | None = None
 ) -> DataFrame:
-    """Land all runs in bronze and read one back from its own folder, by default the largest."""
+    """Land all runs in bronze and read one back from its own folder, by default the largest.
+
+    Looking into one run should cost that run's size, not the lake's.
+    """
     orders = read_table(spark, data_dir, RAW_ORDERS)
     bronze, sizes = Workspace(spark, root).warehouse().bronze, count_by_run(orders)
     bronze.replace(orders, RunSet.of(sizes, "count"))
@@ -94,7 +112,10 @@ def run_scan(
 
 
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every run into silver and return it as stored."""
+    """Clean every run into silver and return it as stored.
+
+    Everything downstream can then count on one valid row per order.
+    """
     orders = read_table(spark, data_dir, RAW_ORDERS)
     silver = Workspace(spark).warehouse().silver
     cleaned = refine.stamp(refine.clean_orders(orders), "ingested_at", utc_now())
@@ -103,14 +124,20 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, revenue and average order value per run and sale date."""
+    """Orders, revenue and average order value per run and sale date.
+
+    These are the figures that each run would publish.
+    """
     return refine.daily_totals(refine.clean_sales(read_table(spark, data_dir, RAW_ORDERS)))
 
 
 def mart_database_publish(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Replace the mart in a database with the last run's totals and return it as read back."""
+    """Replace the mart in a database with the last run's totals and return it as read back.
+
+    Its readers see the old rows or the new ones, and the table keeps its key and types.
+    """
     requests, orders, earlier = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS, DAILY_MART)
     is_last_run = F.col("run_id") == last_request(requests).select("run_id").scalar()
     with given_or_embedded(spark, database) as target:
@@ -121,7 +148,10 @@ def mart_database_publish(
 
 
 def mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all runs into the existing mart by day, and tell which run wrote each day."""
+    """Merge all runs into the existing mart by day, and tell which run wrote each day.
+
+    A run covers about a week, so replacing the mart would forget every earlier day.
+    """
     requests, orders, earlier = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS, DAILY_MART)
     mart = MergedMart(spark, Workspace(spark).path("merged_mart"))
     mart.start_from(earlier)
@@ -130,7 +160,10 @@ def mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each dag's daily totals, with the run that opened it."""
+    """Every version of each dag's daily totals, with the run that opened it.
+
+    It explains why a day's figure is not what it was yesterday.
+    """
     requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
     history = GoldHistory(spark, Workspace(spark).path("gold_history"))
     history.merge(requests, refine.clean_sales(orders))
@@ -138,7 +171,10 @@ def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of each order, merged from the silver of all runs."""
+    """The current state of each order, merged from the silver of all runs.
+
+    Runs overlap, so this is the one table in which orders may be counted across them.
+    """
     requests, orders = read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS)
     current = CurrentOrders(spark, Workspace(spark).path("current_orders"))
     current.merge(requests, refine.clean_orders(orders))
@@ -146,7 +182,10 @@ def orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_ingest(spark: SparkSession, data_dir: str, run_id: str = "manual__messages") -> DataFrame:
-    """Validate the order messages, land or quarantine each, and return the outcomes."""
+    """Validate the order messages, land or quarantine each, and return the outcomes.
+
+    One bad message neither stops the feed nor disappears unseen.
+    """
     space, messages = Workspace(spark), read_table(spark, data_dir, ORDER_MESSAGES)
     bronze, quarantine = space.warehouse().bronze, space.table(QUARANTINED_MESSAGES)
     validated = ingest_messages(messages, run_id, bronze, quarantine)
@@ -154,5 +193,8 @@ def order_ingest(spark: SparkSession, data_dir: str, run_id: str = "manual__mess
 
 
 def synthetic_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable batch of sample orders for every requested run, seeded by its date."""
+    """A repeatable batch of sample orders for every requested run, seeded by its date.
+
+    The jobs can be tried out and load-tested before a real feed exists.
+    """
     return sample_orders(read_table(spark, data_dir, RUN_REQUESTS))

@@ -30,7 +30,10 @@ from lakewarden.streaming.sales import serve_requests
 
 
 def stream_sales_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run and heal requests as they arrive, and sum up each run from the stored ledgers."""
+    """Run and heal requests as they arrive, and sum up each run from the stored ledgers.
+
+    No scheduler has to start a job per run.
+    """
     space = Workspace(spark, work_dir)
     store, requests = space.warehouse(), stream_table(spark, data_dir, RUN_REQUESTS)
     orders = partial(read_table, spark, data_dir, RAW_ORDERS)
@@ -39,7 +42,10 @@ def stream_sales_runs(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def stream_healing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Heal failed checks as their results arrive, and return the recorded actions."""
+    """Heal failed checks as their results arrive, and return the recorded actions.
+
+    Unlike a sweep, it has no limit and misses no later failure of a run.
+    """
     space = Workspace(spark, work_dir)
     healer = Healer(space.ledger(HEALING_ACTIONS))
     results = stream_table(spark, data_dir, QUALITY_RESULTS)
@@ -49,7 +55,10 @@ def stream_healing(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def stream_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the ten gauges current while the ledgers grow, and return the last snapshot."""
+    """Keep the ten gauges current while the ledgers grow, and return the last snapshot.
+
+    Each refresh reads only the new rows, not the whole ledgers.
+    """
     space = Workspace(spark, work_dir)
     table = space.table(ledgers.LIVE_GAUGES)
     streams = [stream_table(spark, data_dir, spec) for spec in LEDGERS]
@@ -59,7 +68,10 @@ def stream_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def stream_order_mart(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep daily sales current from raw order messages, and return the mart."""
+    """Keep daily sales current from raw order messages, and return the mart.
+
+    A message that comes late corrects its day without a rebuild.
+    """
     space = Workspace(spark, work_dir)
     live = LiveMart.open(spark, space.root)
     live.follow(stream_table(spark, data_dir, ORDER_MESSAGES), space.progress()).awaitTermination()
@@ -67,7 +79,10 @@ def stream_order_mart(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def stream_run_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the state of every run current from its events, and return the table."""
+    """Keep the state of every run current from its events, and return the table.
+
+    Readers look up one row instead of searching the ledger.
+    """
     space = Workspace(spark, work_dir)
     table = space.table(ledgers.RUN_STATES)
     events = stream_table(spark, data_dir, RUN_EVENTS)
@@ -78,7 +93,10 @@ def stream_run_state(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_check_windows(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Track each check's failure rate over sliding six-hour windows, and return the table."""
+    """Track each check's failure rate over sliding six-hour windows, and return the table.
+
+    A rate shows a check getting worse, which an all-time total hides.
+    """
     space = Workspace(spark, work_dir)
     table = space.table(ledgers.CHECK_WINDOWS)
     results = stream_table(spark, data_dir, QUALITY_RESULTS)
@@ -89,7 +107,10 @@ def stream_check_windows(
 def stream_unhealed_failures(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Match failures with actions as both arrive, and return those unanswered within a minute."""
+    """Match failures with actions as both arrive, and return those unanswered within a minute.
+
+    It tells at once when the healer itself is down or slow.
+    """
     space = Workspace(spark, work_dir)
     watch = DeadlineWatch.open(spark, space.root)
     streams = [stream_table(spark, data_dir, spec) for spec in (QUALITY_RESULTS, HEALING_ACTIONS)]

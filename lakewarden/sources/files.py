@@ -1,10 +1,11 @@
-"""Looking at folders on any Hadoop file system."""
+"""Folders on any Hadoop file system."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakewarden.session import session_default
 
+_STORE_MARKER = "_LAKEWARDEN"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -25,6 +26,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark a new or empty folder as a store of this library, and refuse any other unmarked one.
+
+    Stores that overwrite parts of themselves call this first, so a mistyped path harms nothing.
+    """
+    file_system, marker = _resolve(spark, f"{path}/{_STORE_MARKER}")
+    if file_system.exists(marker):
+        return
+    if list_names(spark, path):
+        raise ValueError(f"{path} holds files but no {_STORE_MARKER}, so it is not overwritten")
+    file_system.createNewFile(marker)
+
+
 def read_folders(
     spark: SparkSession, schema: StructType, paths: list[str], **options: str
 ) -> DataFrame:

@@ -89,7 +89,8 @@ class RunLake:
             self.replace_run(rows.where(F.col("run_id") == runs.ids[0]), runs.ids[0])
             return
 
-        is_rerun = files.exists(self.spark, self.path) and not self._scan_runs(runs).isEmpty()
+        files.claim(self.spark, self.path)
+        is_rerun = not self._scan_runs(runs).isEmpty()
         earlier_files = materialize(self._one_file_per_run(runs)) if is_rerun else None
         gathered = _gather_by_run(rows.select(*self.spec.columns), runs)
         writer = self._encode(gathered).write.partitionBy("run_id")
@@ -102,6 +103,7 @@ class RunLake:
 
     def replace_run(self, rows: DataFrame, run_id: str) -> None:
         """Make ``rows`` the content of one run, without a shuffle."""
+        files.claim(self.spark, self.path)
         encoded = self._encode(rows.withColumn("run_id", F.lit(run_id)))
         encoded.drop("run_id").write.parquet(f"{self.path}/{_folder_name(run_id)}", "overwrite")
 

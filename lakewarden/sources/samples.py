@@ -36,6 +36,7 @@ class SampleStore:
             first, last = (samples.agg(utc_date(end("ts"))).scalar() for end in (F.min, F.max))
             stored = self.read().where(F.col("sample_date").between(first, last))
             new = lookup(new, stored.select(*METRIC_SAMPLES.key), METRIC_SAMPLES.key, "left_anti")
+        files.claim(self.spark, self.path)
         new.write.partitionBy("sample_date").parquet(self.path, mode="append")
 
     def expire(self, retention: timedelta = RETENTION) -> None:
@@ -48,6 +49,7 @@ class SampleStore:
         days = [name.removeprefix(_DAY_FOLDER) for name in names if name.startswith(_DAY_FOLDER)]
         if not days:
             return
+        files.claim(self.spark, self.path)
         stored = self.read()
         last_day = stored.where(F.col("sample_date") == date.fromisoformat(days[-1]))
         newest = last_day.agg(F.unix_micros(F.max("ts"))).first()[0]

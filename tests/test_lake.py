@@ -90,3 +90,15 @@ def test_expiry_keeps_the_sample_on_the_cutoff_and_then_rests(spark, tmp_path):
     assert tuples(store.read(), "ts") == [(at(DAY + 100),), (at(3 * DAY + 100),)]
     store.expire(timedelta(days=2))
     assert sorted(store.read().inputFiles()) == files
+
+
+def test_a_folder_that_someone_else_made_is_never_overwritten(spark, tmp_path):
+    foreign = [tmp_path / name / "theirs" for name in ("run_id=a", "sample_date=2020-01-01")]
+    for file in foreign:
+        file.parent.mkdir()
+        file.touch()
+    with pytest.raises(ValueError, match="not overwritten"):
+        RunLake(spark, str(tmp_path), RAW_ORDERS).replace(orders(spark, ("a", 1)))
+    with pytest.raises(ValueError, match="not overwritten"):
+        SampleStore(spark, str(tmp_path)).expire()
+    assert all(file.exists() for file in foreign)
