@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.times import Clock, utc_now
-from lakewarden.operators.checks import diagnose_specs, evaluate_specs
+from lakewarden.operators.checks import RESULT_ORDER, diagnose_specs, evaluate_specs
 from lakewarden.sources.tables import Ledger
 
 LOGGED_SPECS = 20
@@ -30,4 +30,4 @@ def record_checks(
     for spec in unusable.take(LOGGED_SPECS):
         _log.warning("Skipping the check %r: %s", spec.check_name, spec.problem)
     results = evaluate_specs(runs, orders, specs)
-    return CheckReport(ledger.append(results, clock(), ["run_id", "check_name"]), unusable)
+    return CheckReport(ledger.append(results, clock(), RESULT_ORDER), unusable)

@@ -47,7 +47,7 @@ def sales_run(
 def sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process every requested run at once and return its status, counts and check results.
 
-    Catching up this way takes one pass over the orders instead of one job per run.
+    Catching up this way takes a few Spark jobs in all instead of a few per run.
     """
     store = Workspace(spark).warehouse()
     runs = SalesJob(store).backfill(*read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS))
