@@ -266,7 +266,7 @@ def runs_to_repeat(
 ) -> DataFrame:
     """Runs that failed, timed out, or were marked for a mart refresh since their last success."""
     now = events.agg(F.max(event_time())).scalar()
-    status, at = F.col("status"), F.col("updated_at")
+    status, at = F.col("status"), F.col("event_at")
     refreshes = (
         actions.where((F.col("action_name") == REFRESH_ACTION) & (status == SUCCESS))
         .groupBy("run_id")
@@ -278,7 +278,9 @@ def runs_to_repeat(
         .when((status == SUCCESS) & (F.col("refresh_asked_at") >= at), "refresh")
     )
     return (
-        current_states(events)
+        events.groupBy("run_id")
+        .agg(latest_event(RUN_STATUSES, "dag_id", "status").alias("latest"))
+        .select("run_id", "latest.*")
         .join(refreshes, "run_id", "left")
         .select("run_id", "dag_id", reason.alias("reason"), at.alias("last_event_at"))
         .where(F.isnotnull("reason"))
