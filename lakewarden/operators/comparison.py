@@ -97,7 +97,7 @@ def drift_between_runs(requests: DataFrame, silver: DataFrame) -> DataFrame:
         .join(members, "member")
         .select("run_id", "orders", "previous_orders", "amount", "weight", own_weight.alias("own"))
     )
-    cumulative = Ordering.of(points, ["run_id"], ["amount"]).scan(
+    cumulative = Ordering.of(points, ["run_id"], ["amount"], size=2 * histograms.count()).scan(
         points,
         up_to=RunningSum(F.col("own")),
         previous_up_to=RunningSum(F.col("weight") - F.col("own")),

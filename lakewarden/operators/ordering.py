@@ -119,9 +119,9 @@ class Ordering:
     ) -> "Ordering":
         """Choose the cuts from a sample of about ``SAMPLES_PER_SLICE`` rows per slice.
 
-        This counts ``rows``, unless their ``size`` is given, and reads their sort columns. They
-        need not be the rows to scan: any frame that is distributed like them will do, such as the
-        table before an expensive step.
+        This counts ``rows``, unless their rough ``size`` is given, and reads their sort columns.
+        They need not be the rows to scan: any frame that is distributed like them will do, such as
+        the table before an expensive step.
         """
         whole, spark = cls(by, order), rows.sparkSession
         min_rows = int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))

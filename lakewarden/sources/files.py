@@ -39,6 +39,18 @@ def claim(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(marker)
 
 
+def no_checksum_files(spark: SparkSession) -> dict[str, str]:
+    """Write options that keep Hadoop from putting a ``.crc`` file beside each file on a disk.
+
+    Those would double the files of a lake of small runs, and Parquet has checksums of its own.
+    Only ``file:`` paths are affected, and not if the session names its own class for them.
+    """
+    key = "fs.file.impl"
+    if spark.conf.get(key, None) or spark._jsc.hadoopConfiguration().get(key):
+        return {}
+    return {key: "org.apache.hadoop.fs.RawLocalFileSystem", f"{key}.disable.cache": "true"}
+
+
 def read_folders(
     spark: SparkSession, schema: StructType, paths: list[str], **options: str
 ) -> DataFrame:

@@ -94,7 +94,8 @@ class RunLake:
         earlier_files = materialize(self._one_file_per_run(runs)) if is_rerun else None
         gathered = _gather_by_run(rows.select(*self.spec.columns), runs)
         writer = self._encode(gathered).write.partitionBy("run_id")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        writer.options(partitionOverwriteMode="dynamic", **files.no_checksum_files(self.spark))
+        writer.parquet(self.path, mode="overwrite")
         if is_rerun:
             # Spark leaves a folder alone if it sees no row for it: its old files are still there.
             emptied = materialize(earlier_files.intersect(self._one_file_per_run(runs)))
