@@ -1,6 +1,7 @@
 """Tables and ledgers behave alike in Parquet and in a database, also when a write stops."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 
@@ -146,3 +147,13 @@ def test_database_ledger_is_read_in_parallel_as_of_the_call(spark, database):
     ledger.append(starts(spark, "later"), at(0))
     assert earlier.count() == 40
     assert earlier.select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_database_ledger_takes_several_writers_at_once(spark, database):
+    ledger = DatabaseLedger(database, RUN_EVENTS)
+    ledger.create()
+    batches = [[f"{writer}-{number}" for number in range(5)] for writer in "abc"]
+    with ThreadPoolExecutor() as pool:
+        stored = list(pool.map(lambda ids: ledger.append(starts(spark, *ids), at(0)), batches))
+    assert [tuples(rows, "run_id") for rows in stored] == [list(zip(ids)) for ids in batches]
+    assert ledger.read().select("id").distinct().count() == 15
