@@ -87,8 +87,13 @@ def build_parser() -> ArgumentParser:
     watch.add_argument("subject", choices=commands.WATCHES)
     add(commands.gauges, *_STORE, "--prefix", *_RESULT)
     add(commands.scrape, *_STORE, "--samples", "--instance", *_RESULT)
+    dashboard = add(commands.dashboard, "--samples", *_RESULT)
+    dashboard.add_argument("view", choices=commands.DASHBOARD_VIEWS)
     report = add(commands.report, *_STORE, *_RESULT)
     report.add_argument("subject", choices=commands.REPORTS)
+    export = add(commands.export, *_STORE, "--data-dir")
+    export.add_argument("--requests", help="also copy these run requests and their bronze")
+    export.add_argument("--samples", help="also copy this sample store")
     query = add(commands.query, "--data-dir", *_RESULT)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     subparsers.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.functions.times import utc_now
+from lakewarden.jobs.export import export_tables
 from lakewarden.jobs.healer import Healer
 from lakewarden.jobs.ingest import ingest_messages
 from lakewarden.jobs.merges import CurrentOrders, GoldHistory, MergedMart
@@ -15,8 +16,10 @@ from lakewarden.jobs.quality import record_checks
 from lakewarden.jobs.sales import SalesJob, as_one_run, one_request
 from lakewarden.jobs.scrape import scrape_gauges
 from lakewarden.jobs.workflow import run_and_heal
+from lakewarden.operators.dashboard import chart_points, stat_panels
 from lakewarden.operators.ledgers import newest_first
 from lakewarden.operators.messages import QUARANTINED_MESSAGES
+from lakewarden.operators.series import failure_alerts, judge_health
 from lakewarden.operators.synthetic import sample_orders
 from lakewarden.plans.catalog import all_queries
 from lakewarden.schemas import (
@@ -24,6 +27,7 @@ from lakewarden.schemas import (
     DAILY_MART,
     HEALING_ACTIONS,
     HEALING_RULES,
+    METRIC_SAMPLES,
     ORDER_MESSAGES,
     QUALITY_RESULTS,
     RAW_ORDERS,
@@ -54,6 +58,12 @@ MERGED_TABLES = {
     "current_orders": CurrentOrders,
     "gold_history": GoldHistory,
 }
+DASHBOARD_VIEWS = {
+    "panels": stat_panels,
+    "charts": chart_points,
+    "health": judge_health,
+    "alerts": failure_alerts,
+}
 WATCHES = ("healing", "gauges", "runs", "checks", "deadlines")
 
 
@@ -177,12 +187,28 @@ def scrape(spark: SparkSession, args: Namespace) -> DataFrame:
     return scrape_gauges(_warehouse(spark, args), SampleStore(spark, args.samples), args.instance)
 
 
+def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compute a view of the stored samples."""
+    return DASHBOARD_VIEWS[args.view](SampleStore(spark, args.samples).read())
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the mart or a ledger, newest first."""
     spec = REPORTS[args.subject]
     return newest_first(_warehouse(spark, args).tables[spec.name].read(), spec)
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy the warehouse into a folder on which the ready-made queries can run."""
+    warehouse, further = _warehouse(spark, args), {}
+    if args.requests:
+        further[RUN_REQUESTS.name] = _requests(spark, args)
+        further[RAW_ORDERS.name] = warehouse.bronze.read(RunSet.of(_requests(spark, args)))
+    if args.samples:
+        further[METRIC_SAMPLES.name] = SampleStore(spark, args.samples).read()
+    export_tables(warehouse, args.data_dir, **further)
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
     return all_queries()[args.name](spark, args.data_dir)

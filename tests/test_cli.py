@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from lakewarden.cli import main
-from lakewarden.cli.commands import WATCHES
+from lakewarden.cli.commands import DASHBOARD_VIEWS, WATCHES
 from lakewarden.operators.healing import backlog
 from lakewarden.plans.catalog import expected_sql
+from lakewarden.plans.metrics.queries import metrics_snapshot
 from lakewarden.plans.sales.queries import gold_history
 from lakewarden.plans.streams.queries import stream_order_mart
 from lakewarden.schemas import ORDER
@@ -40,6 +41,10 @@ def test_run_on_sample_orders_then_look_at_it(spark, call, warehouse, tmp_path,
     for _ in range(2):
         call("scrape", "--samples", tmp_path / "samples", "--instance", "here")
     assert SampleStore(spark, str(tmp_path / "samples")).read().count() == 20
+    for view in DASHBOARD_VIEWS:
+        words = ["dashboard", view, "--samples", tmp_path / "samples", "--output", tmp_path / view]
+        main([*map(str, words)])
+    assert tuples(spark.read.parquet(str(tmp_path / "health")), "healthy") == [(True,), (True,)]
 
 
 @pytest.mark.parametrize("file_format", ORDER_FORMATS)
@@ -98,6 +103,9 @@ def test_merge_and_watch_what_a_backfill_stored(spark, call, warehouse, awkward_
     call("merge", "gold_history", *requests, "--output", tmp_path / "history")
     history = spark.read.parquet(str(tmp_path / "history"))
     assert_matches_sql(history, expected_sql(gold_history), awkward_dir)
+    call("export", *requests, "--data-dir", tmp_path / "copy")
+    assert tuples(gold_history(spark, str(tmp_path / "copy"))) == tuples(history)
+    assert tuples(metrics_snapshot(spark, str(tmp_path / "copy"))) == tuples(warehouse.gauges())
 
     for subject in WATCHES:
         call("watch", subject, "--once", "--checkpoint", tmp_path / subject)
