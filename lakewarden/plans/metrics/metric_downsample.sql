@@ -1,4 +1,4 @@
-SELECT instance, metric, status, to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS hour_start,
+SELECT instance, metric, status, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start,
     count(*) AS samples, min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
     arg_max(value, ts) AS last_value, CASE WHEN ends_with(metric, '_total') THEN sum(
         CASE WHEN previous IS NULL THEN 0 WHEN value < previous THEN value ELSE value - previous END

@@ -1,12 +1,11 @@
 WITH covered AS (
-    SELECT DISTINCT dag_id, epoch_us(min(started_at)) // 3600000000 AS slot
+    SELECT DISTINCT dag_id, time_bucket(INTERVAL 1 HOUR, min(started_at)) AS slot
     FROM run_events
     WHERE starts_with(run_id, 'scheduled__')
     GROUP BY dag_id, run_id
 )
-SELECT dag_id, to_timestamp((slot + 1) * 3600) AS gap_start,
-    to_timestamp(lead(slot) OVER dag * 3600) AS gap_end,
-    lead(slot) OVER dag - slot - 1 AS missed_hours
+SELECT dag_id, slot + INTERVAL 1 HOUR AS gap_start,
+    lead(slot) OVER (PARTITION BY dag_id ORDER BY slot) AS gap_end,
+    date_sub('hour', gap_start, gap_end) AS missed_hours
 FROM covered
-WINDOW dag AS (PARTITION BY dag_id ORDER BY slot)
 QUALIFY missed_hours > 0

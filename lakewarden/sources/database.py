@@ -14,7 +14,7 @@ from datetime import datetime
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
@@ -92,6 +92,11 @@ class Database:
         """The Spark type in which a column travels. Derby has no NaN, so doubles go as text."""
         return TEXT if self.is_derby and column.dataType == DOUBLE else column.dataType
 
+    def stored_column(self, column: StructField) -> Column:
+        """A column with the type and the case of name that it has in the database."""
+        name = column.name.upper() if self.is_derby else column.name
+        return F.col(column.name).cast(self.stored_type(column)).alias(name)
+
     def column_definition(self, column: StructField) -> str:
         """A column as ``CREATE TABLE`` wants it."""
         spark_type = self.stored_type(column).simpleString()
@@ -189,7 +194,8 @@ class DatabaseTable:
 
     def _scan(self, **options: object) -> DataFrame:
         reader = self.database.spark.read.format("jdbc").options(**self.database.options)
-        return reader.load(dbtable=self.name, **options).selectExpr(*self.spec.casts)
+        stored = reader.load(dbtable=self.name, **options)
+        return stored.toDF(*map(str.lower, stored.columns)).selectExpr(*self.spec.casts)
 
     def _insert(self, staging: str, columns: Sequence[str]) -> str:
         names = ", ".join(columns)
@@ -216,7 +222,7 @@ class DatabaseTable:
             self.database.execute(f"DROP TABLE {staging}")
 
     def _fill(self, staging: str, rows: DataFrame) -> None:
-        cells = [F.col(f.name).cast(self.database.stored_type(f)) for f in self.spec.fields]
+        cells = map(self.database.stored_column, self.spec.fields)
         writer = rows.select(*cells).write.format("jdbc").options(**self.database.options)
         writer.save(dbtable=staging, mode="append")
 
