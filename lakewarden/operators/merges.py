@@ -133,9 +133,8 @@ def history_changes(history: DataFrame, gold: DataFrame) -> DataFrame:
     )
     # The stored version leads its group and counts for its number; every change after it adds 1.
     timeline = later.withColumn("version", F.lit(1).cast(LONG)).unionByName(current)
-    changes = ordering.scan(timeline, previous=Preceding(F.struct(*figures))).where(
-        ~F.col("previous").eqNullSafe(F.struct(*figures))
-    )
+    compared = ordering.scan(timeline, previous=Preceding(F.struct(*figures)))
+    changes = ordering.settle(compared.where(~F.col("previous").eqNullSafe(F.struct(*figures))))
     versions = ordering.scan(
         changes, version=RunningSum(F.col("version")), valid_to=Following(F.col("requested_at"))
     )

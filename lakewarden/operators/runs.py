@@ -173,9 +173,8 @@ def outcomes_by_attempt(events: DataFrame) -> DataFrame:
     Retries are told apart by how the attempt before them ended, in ``after``.
     """
     starts = events.where(F.col("status") == RUNNING)
-    followed = Ordering.of(starts, ["run_id"], ["started_at", "id"]).scan(
-        attempts(events), after=Preceding(F.col("outcome"))
-    )
+    ordering = Ordering.of(starts, ["run_id"], ["started_at", "id"])
+    followed = ordering.scan(ordering.settle(attempts(events)), after=Preceding(F.col("outcome")))
     outcome = F.col("outcome")
     return (
         followed.where(outcome != "open")
@@ -207,9 +206,8 @@ def overlapping_attempts(events: DataFrame) -> DataFrame:
     spans = attempts(events).where(F.col("ended_at") > F.col("started_at"))
     # Raw starts are spread like the spans, and can be sampled without pairing them first.
     like_spans = as_points(events.where(F.col("status") == RUNNING), "started_at")
-    counted = Ordering.of(like_spans, ["dag_id"], ["at", "is_probe", "id"]).scan(
-        as_points(spans, "ended_at"), active=RunningSum(F.col("change"))
-    )
+    ordering = Ordering.of(like_spans, ["dag_id"], ["at", "is_probe", "id"])
+    counted = ordering.scan(as_points(spans, "ended_at"), active=RunningSum(F.col("change")))
     return counted.where(F.col("is_probe") & (F.col("active") > 1)).select(
         "id",
         "run_id",

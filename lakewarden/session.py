@@ -3,10 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
+
 # These can be given only when the application starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -22,7 +24,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.files.openCostInBytes": "1m",
+    FILE_OPEN_COST: "64k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,6 +58,15 @@ def session_default(spark: SparkSession, key: str, value: object) -> Iterator[No
         spark.conf.unset(key)
 
 
+def even_file_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Deal files to tasks by their real size, for the length of a block.
+
+    Spark charges every file 4 MB by default. Beside thousands of small runs that makes tasks so
+    large that all files of a big run end up in the same one.
+    """
+    return session_default(spark, FILE_OPEN_COST, DEFAULT_SETTINGS[FILE_OPEN_COST])
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles, before any are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -87,4 +98,5 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which outlives any executor."""
     checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    with even_file_scans(rows.sparkSession):
+        return rows.checkpoint()

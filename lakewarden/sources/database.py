@@ -92,10 +92,14 @@ class Database:
         """The Spark type in which a column travels. Derby has no NaN, so doubles go as text."""
         return TEXT if self.is_derby and column.dataType == DOUBLE else column.dataType
 
+    def stored_name(self, column: str) -> str:
+        """A column's name as the database spells it, which matters in a case-sensitive session."""
+        return column.upper() if self.is_derby else column
+
     def stored_column(self, column: StructField) -> Column:
-        """A column with the type and the case of name that it has in the database."""
-        name = column.name.upper() if self.is_derby else column.name
-        return F.col(column.name).cast(self.stored_type(column)).alias(name)
+        """A column with the type and the name that it has in the database."""
+        value = F.col(column.name).cast(self.stored_type(column))
+        return value.alias(self.stored_name(column.name))
 
     def column_definition(self, column: StructField) -> str:
         """A column as ``CREATE TABLE`` wants it."""
@@ -300,5 +304,6 @@ class DatabaseLedger(DatabaseTable):
     def _read_ids(self, first_id: int | None, last_id: int | None) -> DataFrame:
         if first_id is None:
             return no_rows(self.database.spark, self.spec)
-        stored = self._scan(partitionColumn="id", lowerBound=first_id, upperBound=last_id)
+        id_column = self.database.stored_name("id")
+        stored = self._scan(partitionColumn=id_column, lowerBound=first_id, upperBound=last_id)
         return stored.where(F.col("id").between(first_id, last_id))

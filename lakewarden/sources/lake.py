@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.operators.joins import is_small, lookup
 from lakewarden.schemas import TEXT, TableSpec
-from lakewarden.session import materialize, shuffle_tasks
+from lakewarden.session import even_file_scans, materialize, shuffle_tasks
 from lakewarden.sources import files
 from lakewarden.sources.inputs import no_rows
 
@@ -95,7 +95,8 @@ class RunLake:
         gathered = _gather_by_run(rows.select(*self.spec.columns), runs)
         writer = self._encode(gathered).write.partitionBy("run_id")
         writer.options(partitionOverwriteMode="dynamic", **files.no_checksum_files(self.spark))
-        writer.parquet(self.path, mode="overwrite")
+        with even_file_scans(rows.sparkSession):
+            writer.parquet(self.path, mode="overwrite")
         if is_rerun:
             # Spark leaves a folder alone if it sees no row for it: its old files are still there.
             emptied = materialize(earlier_files.intersect(self._one_file_per_run(runs)))
@@ -105,8 +106,9 @@ class RunLake:
     def replace_run(self, rows: DataFrame, run_id: str) -> None:
         """Make ``rows`` the content of one run, without a shuffle."""
         files.claim(self.spark, self.path)
-        encoded = self._encode(rows.withColumn("run_id", F.lit(run_id)))
-        encoded.drop("run_id").write.parquet(f"{self.path}/{_folder_name(run_id)}", "overwrite")
+        encoded = self._encode(rows.withColumn("run_id", F.lit(run_id))).drop("run_id")
+        with even_file_scans(rows.sparkSession):
+            encoded.write.parquet(f"{self.path}/{_folder_name(run_id)}", "overwrite")
 
     def _existing_folders(self, run_ids: list[str]) -> list[str]:
         names = set(map(_folder_name, run_ids))

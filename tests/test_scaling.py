@@ -10,7 +10,7 @@ from lakewarden.operators.joins import lookup
 from lakewarden.plans.metrics.queries import dashboard_stats
 from lakewarden.plans.sales.queries import daily_sales_by_run
 from lakewarden.schemas import RAW_ORDERS
-from lakewarden.session import checkpoint_root
+from lakewarden.session import checkpoint_root, session_default
 from lakewarden.sources.inputs import read_table
 from lakewarden.sources.lake import RunLake
 from tests.support import plan_of, settings
@@ -80,6 +80,15 @@ def test_scans_read_only_what_is_needed(spark, data_root):
     assert "GreaterThanOrEqual(ts," in panels and "In(metric," in panels
 
 
+def test_a_scoped_setting_yields_to_the_user_and_leaves_no_trace(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with session_default(spark, key, 5):
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None
+    with settings(spark, {key: "7"}), session_default(spark, key, 5):
+        assert spark.conf.get(key) == "7"
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
