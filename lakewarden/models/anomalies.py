@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import is_valid_amount
 from lakewarden.functions.times import utc_date
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.joins import broadcast_if_small, lookup
 from lakewarden.operators.profiling import EXPECTED_DAYS, QUANTILE_ACCURACY
 from lakewarden.schemas import ORDER
 from lakewarden.session import materialize
@@ -34,7 +34,7 @@ def run_traits(requests: DataFrame, orders: DataFrame) -> DataFrame:
         "amount_spread": F.stddev_pop(log_amount),
     }
     measured = (
-        lookup(orders, requests, ["run_id"], "inner")
+        lookup(orders, broadcast_if_small(requests), ["run_id"], "inner")
         .groupBy("run_id")
         .agg(*(value.alias(name) for name, value in traits.items()))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.times import seconds_between
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.hot_keys import lookup_skewed
 from lakewarden.operators.ordering import Ordering, Preceding, RunningSum
 from lakewarden.operators.runs import final_events
 from lakewarden.schemas import FAILED
@@ -60,7 +60,7 @@ def attempt_features(events: DataFrame) -> DataFrame:
         "success_streak": F.log1p(success_streak),
         "recency": F.zeroifnull(F.exp(-since_failure / RECENCY_SECONDS)),
     }
-    return lookup(attempts, history, ["dag_id", "started_at"], "inner").select(
+    return lookup_skewed(attempts, history, ["dag_id", "started_at"], "inner").select(
         *attempts.columns, *(features[name].cast("double").alias(name) for name in FEATURES)
     )
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.times import event_time
 from lakewarden.operators.components import connected_components
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.hot_keys import lookup_skewed
+from lakewarden.operators.joins import broadcast_if_small, lookup
 from lakewarden.operators.ordering import Following, Ordering, Preceding, RunningSum, scan
 from lakewarden.operators.schedule import RUN_ORDER
 from lakewarden.schemas import ORDER_VALUES, SUCCESS
@@ -43,12 +44,13 @@ def diff_consecutive_runs(requests: DataFrame, silver: DataFrame) -> DataFrame:
         RUN_ORDER,
         previous_run_id=Preceding(F.col("run_id")),
         next_run_id=Following(F.col("run_id")),
-    )
+    ).transform(materialize)
     # With the same null filters on both sides, Spark shuffles the orders once and reads them twice.
     orders = silver.where(F.isnotnull("run_id") & F.isnotnull("order_id")).select(
         "run_id", "order_id", F.struct(*ORDER_VALUES).alias("now")
     )
-    handed_on = orders.join(runs.where(F.isnotnull("next_run_id")), "run_id").select(
+    successors = broadcast_if_small(runs.select("run_id", "next_run_id").dropna())
+    handed_on = orders.join(successors, "run_id").select(
         F.col("next_run_id").alias("run_id"), "order_id", F.col("now").alias("before")
     )
     now, before = F.col("now"), F.col("before")
@@ -94,7 +96,7 @@ def drift_between_runs(requests: DataFrame, silver: DataFrame) -> DataFrame:
     own_weight = F.when(F.col("member") == F.col("run_id"), F.col("weight")).otherwise(0)
     points = (
         histograms.withColumnRenamed("run_id", "member")
-        .join(members, "member")
+        .join(broadcast_if_small(members), "member")
         .select("run_id", "orders", "previous_orders", "amount", "weight", own_weight.alias("own"))
     )
     cumulative = Ordering.of(points, ["run_id"], ["amount"], size=2 * histograms.count()).scan(
@@ -144,7 +146,7 @@ def group_linked_runs(bronze: DataFrame) -> DataFrame:
     """
     sightings = bronze.where(F.col("order_id") != "").select("order_id", "run_id")
     homes = materialize(sightings.groupBy("order_id").agg(F.min("run_id").alias("home")))
-    edges = sightings.join(homes, "order_id").select("run_id", "home")
+    edges = lookup_skewed(sightings, homes, ["order_id"], "inner").select("run_id", "home")
     roots = connected_components(edges).withColumnRenamed("node", "run_id")
 
     # Counting each order at its home run counts it once in its group.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.numbers import floor_divide
 from lakewarden.functions.times import period_index, seconds_between, shift
 from lakewarden.operators.healing import SWEEP_INTERVAL, check_failures, with_action
+from lakewarden.operators.hot_keys import lookup_skewed
 from lakewarden.operators.joins import lookup
 from lakewarden.operators.ordering import Following, GroupSum, Ordering, RunningSum, scan
 from lakewarden.schemas import CHECK_STATUSES, FAIL, PASS, SETTLING_STATUSES, SUCCESS
@@ -18,7 +19,7 @@ def failed_results(results: DataFrame) -> DataFrame:
     """Every failed result, and whether the same run passed that check later."""
     check, rank = ["run_id", "check_name"], F.struct("created_at", "id")
     passes = results.where(F.col("status") == PASS).groupBy(*check).agg(F.max(rank).alias("last"))
-    return lookup(results.where(F.col("status") == FAIL), passes, check).select(
+    return lookup_skewed(results.where(F.col("status") == FAIL), passes, check).select(
         "id",
         *check,
         "observed_value",
@@ -148,6 +149,6 @@ def mark_answered(
         F.col("first_in_next") <= F.col("deadline")
     )
     placed = failures.withColumn("period", period_index("failed_at", grace))
-    return lookup(placed, extremes, ["run_id", "period"]).select(
+    return lookup_skewed(placed, extremes, ["run_id", "period"]).select(
         *failures.columns, answered.eqNullSafe(True).alias("answered")
     )

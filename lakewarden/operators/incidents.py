@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.numbers import floor_divide
 from lakewarden.functions.text import error_signature
 from lakewarden.functions.times import HOUR, period_index, period_start, seconds_between
+from lakewarden.operators.hot_keys import lookup_skewed
 from lakewarden.operators.joins import lookup
 from lakewarden.operators.ordering import Following, RunningSum, number_rows, scan
 from lakewarden.operators.runs import final_events
@@ -39,7 +40,7 @@ def failure_streaks(results: DataFrame, events: DataFrame) -> DataFrame:
     verdicts = results.where(F.col("status").isin(*CHECK_STATUSES)).select(
         "id", "run_id", "check_name", "status", "created_at"
     )
-    by_dag = materialize(lookup(verdicts, dags, ["run_id"], "inner"))
+    by_dag = materialize(lookup_skewed(verdicts, dags, ["run_id"], "inner"))
     return _streaks(by_dag, ["dag_id", "check_name"], "created_at", FAIL)
 
 

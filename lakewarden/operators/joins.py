@@ -34,7 +34,7 @@ def is_small(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table for broadcast if it measures small.
+    """Mark a stored or materialized table for broadcast if it measures small.
 
     Spark estimates a checkpoint by the plan behind it. For a summary of a huge table that is far
     too much, and Spark would shuffle the other side of the join before it noticed.

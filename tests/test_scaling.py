@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewarden.operators.dedup import keep_first, mark_repeats
+from lakewarden.operators.hot_keys import lookup_skewed
 from lakewarden.operators.joins import lookup
 from lakewarden.plans.metrics.queries import dashboard_stats
 from lakewarden.plans.sales.queries import daily_sales_by_run
@@ -13,7 +14,7 @@ from lakewarden.schemas import RAW_ORDERS
 from lakewarden.session import checkpoint_root, session_default
 from lakewarden.sources.inputs import read_table
 from lakewarden.sources.lake import RunLake
-from tests.support import plan_of, settings
+from tests.support import plan_of, settings, tuples
 
 # Sizes at which a few thousand rows count as too many for one task.
 SMALL_TASKS = {
@@ -47,6 +48,15 @@ def test_lookup_spreads_a_hot_key(skewed, how):
     assert largest_task(lookup(skewed, totals, ["key"], how)) < ROWS / 10
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_skewed_lookup_needs_no_help_from_adaptive_execution(spark, skewed, how):
+    rows, table = skewed.select("key"), skewed.where("key % 2 = 0").groupBy("key").count()
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_skewed(rows, table, ["key"], how)
+        assert largest_task(joined) < ROWS / 10
+        assert tuples(joined) == tuples(rows.join(table, "key", how))
+
+
 def test_marking_repeats_spreads_identical_copies(spark, skewed):
     marked = mark_repeats(skewed.select("key"), ["key"], ["key"])
     # These few copies compress to almost nothing, so Spark would merge their partitions again.
