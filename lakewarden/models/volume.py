@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.times import DAY, HOUR, period_index
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.joins import broadcast_if_small, lookup
 from lakewarden.schemas import SUCCESS
 from lakewarden.session import materialize
 
@@ -69,7 +69,7 @@ class VolumeModel:
         for term in TERMS:
             cells = cells.withColumn("level", term.level())
             table = materialize(cells.groupBy("level").agg(_mean_rest(term.prior).alias("effect")))
-            explained = lookup(cells, table, ["level"])
+            explained = lookup(cells, broadcast_if_small(table), ["level"])
             cells = explained.withColumn("rest", F.col("rest") - F.col("effect")).drop("effect")
             tables.append(table.withColumn("term", F.lit(term.name)))
         return cls(reduce(DataFrame.unionByName, tables))
@@ -79,7 +79,7 @@ class VolumeModel:
         overall = self.effects.where(F.col("term") == "all").select("effect").scalar()
         scored = _with_calendar(runs).withColumn("excess", overall)
         for term in TERMS:
-            table = self.effects.where(F.col("term") == term.name).select("level", "effect")
+            table = broadcast_if_small(self.effects.where(F.col("term") == term.name).drop("term"))
             scored = (
                 lookup(scored.withColumn("level", term.level()), table, ["level"])
                 .withColumn("excess", F.col("excess") + F.zeroifnull("effect"))
