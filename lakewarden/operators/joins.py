@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from lakewarden.schemas import TEXT
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -25,11 +24,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def is_small(table: DataFrame) -> bool:
-    """Measure whether a flat table takes at most ``MAX_BROADCAST_BYTES``."""
-    row_bytes = F.lit(16 * len(table.columns)).cast("long")
-    for field in table.schema:
-        if field.dataType == TEXT:
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
+    """Measure whether a table takes at most ``MAX_BROADCAST_BYTES``."""
+    row_bytes = sum(_bytes(table[f"`{field.name}`"], field.dataType) for field in table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
@@ -40,3 +36,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     too much, and Spark would shuffle the other side of the join before it noticed.
     """
     return F.broadcast(table) if is_small(table) else table
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """An upper estimate of the room that a value takes in a hash table."""
+    cell = F.lit(16).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return cell + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return cell + sum(_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, cell, lambda size, item: size + _bytes(item, kind.elementType))
+        return F.coalesce(total, cell)
+    return cell

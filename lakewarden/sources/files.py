@@ -1,5 +1,7 @@
 """Folders on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder is not there."""
     file_system, location = _resolve(spark, path)
@@ -26,6 +34,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; one that exists is never overwritten."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Mark a new or empty folder as a store of this library, and refuse any other unmarked one.
 
