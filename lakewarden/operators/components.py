@@ -7,7 +7,7 @@ number of edges never grows, and chains shrink geometrically, so few passes are
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.joins import is_small, salted_join
 from lakewarden.session import materialize
 
 
@@ -19,25 +19,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     high, low = F.greatest(*edges.columns), F.least(*edges.columns)
     edges = edges.where(high != low).select(high.alias("high"), low.alias("low"))
     edges = materialize(edges.distinct())
+    # There are never more parents than edges, so one measurement holds for all passes.
+    are_few = is_small(edges)
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(materialize(_large_star(edges, are_few)), are_few))
     return edges.toDF("node", "root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, are_few: bool) -> DataFrame:
     """Move each edge's lower end on to that end's own least neighbour."""
-    parents = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("parent"))
-    return lookup(edges, parents, ["low"]).select("high", F.coalesce("parent", "low").alias("low"))
+    linked = _with_parent(edges, "low", "high", are_few)
+    return linked.select("high", F.coalesce("parent", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, are_few: bool) -> DataFrame:
     """Attach each node and all its lower neighbours to the least of them."""
-    parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    linked = lookup(edges, parents, ["high"], "inner")
+    linked = _with_parent(edges, "high", "low", are_few)
     return linked.select(child.alias("high"), F.col("parent").alias("low")).distinct()
 
 
+def _with_parent(edges: DataFrame, end: str, other_end: str, are_few: bool) -> DataFrame:
+    """Add the least lower neighbour of one end. A giant star's edges are salted, not gathered."""
+    parents = edges.groupBy("high").agg(F.min("low")).toDF(end, "parent")
+    if are_few:
+        return edges.join(F.broadcast(parents), end, "left")
+    return salted_join(edges, parents, end, other_end, how="left")
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))

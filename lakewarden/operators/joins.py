@@ -1,13 +1,24 @@
 """Joins that tolerate a hot key, and broadcasts behind a check of their size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from lakewarden.session import shuffle_tasks
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# Any key outside the most frequent thousand has less than a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+ROWS_PER_SALT = 32
+
+# Keys that take no more room than this are written into the plan, where scans can skip by them.
+MAX_LISTED_KEY_BYTES = 2**13
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null keys match each other.
@@ -23,10 +34,87 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_skewed(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    sizes: DataFrame | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Broadcast a stored ``table`` if it measures small, and use ``salted_join`` otherwise."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, sizes, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    sizes: DataFrame | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """A shuffle join in which no hot key of ``rows`` meets in one task, whatever the settings.
+
+    Rows of the most frequent keys, null included, are salted by their ``spread_by`` column, and the
+    table's rows for these keys are repeated once per salt. ``sizes`` has each key once, with its
+    number of rows; they are counted if it is not given.
+    """
+    salt, salts, hot_key = (unused_name(rows, name) for name in ("_salt", "_salts", "_hot_key"))
+    sizes = (rows.groupBy(key).count() if sizes is None else sizes).toDF(hot_key, "size")
+    needed = F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(shuffle_tasks(rows.sparkSession)))
+    hottest = sizes.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size"), hot_key)
+    hot = F.broadcast(hottest.limit(MAX_HOT_KEYS).select(hot_key, needed.alias(salts)))
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(hot, F.col(key).eqNullSafe(F.col(hot_key)), "left")
+        return marked.withColumn(salt, value).drop(hot_key, salts)
+
+    count = F.coalesce(salts, F.lit(1))
+    # The input partition goes into the salt so that identical copies are spread too.
+    salted = with_salt(rows, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), count))
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    return salted.join(repeated, [key, salt], how).drop(salt)
+
+
+def key_filter(keys: DataFrame) -> RowFilter:
+    """A function that keeps the rows whose key is in the one column of a stored table.
+
+    It lets a small batch pick its rows out of a large store. A few keys become a filter that the
+    scan can skip by, more are broadcast, and only a large batch makes the store shuffle.
+    """
+    (key,), size = keys.columns, measure(keys)
+    if size <= MAX_LISTED_KEY_BYTES:
+        values = {value for (value,) in keys.collect()}
+        is_listed = F.col(key).isin(sorted(values - {None}))
+        return lambda rows: rows.where(is_listed | F.isnull(key) if None in values else is_listed)
+    table = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.distinct()
+    return lambda rows: lookup(rows, table, [key], "left_semi")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """An upper estimate of the room that a row takes in a hash table."""
+    return sum(_bytes(F.col(f"`{field.name}`"), field.dataType) for field in table.schema)
+
+
+def measure(table: DataFrame) -> int:
+    """The ``row_bytes`` of a whole table."""
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
+
+
 def is_small(table: DataFrame) -> bool:
     """Measure whether a table takes at most ``MAX_BROADCAST_BYTES``."""
-    row_bytes = sum(_bytes(table[f"`{field.name}`"], field.dataType) for field in table.schema)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return measure(table) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -39,7 +127,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
-    """An upper estimate of the room that a value takes in a hash table."""
     cell = F.lit(16).cast("long")
     if isinstance(kind, StringType | BinaryType):
         return cell + F.zeroifnull(F.octet_length(value))

@@ -1,9 +1,13 @@
 """Session settings and the shared scratch space."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +36,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_CONTEXTS_WITH_LIBRARY: WeakSet = WeakSet()
+
 
 def build_session(
     app_name: str = "lakewarden", settings: Mapping[str, str] | None = None
@@ -100,3 +106,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     checkpoint_root(rows.sparkSession)
     with even_file_scans(rows.sparkSession):
         return rows.checkpoint()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this library, also on machines where it is not installed."""
+    package = Path(__file__).parent
+    # A package that is no folder was imported from an archive, and so came through --py-files.
+    if spark.sparkContext in _CONTEXTS_WITH_LIBRARY or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_path(spark, package.name)}.zip")
+    with closing(path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)) as stream:
+        stream.write(content.getvalue())
+    spark.sparkContext.addPyFile(path.toUri().toString())
+    _CONTEXTS_WITH_LIBRARY.add(spark.sparkContext)
