@@ -15,7 +15,8 @@ from lakewarden.llm.decontamination import drop_contaminated
 from lakewarden.llm.jaccard import drop_near_duplicates
 from lakewarden.llm.line_dedup import remove_boilerplate
 from lakewarden.llm.queries import corpus_tokenizer, held_out, read
-from lakewarden.llm.tables import store, unused_name
+from lakewarden.llm.tables import store
+from lakewarden.operators.joins import unused_name
 from lakewarden.session import build_session
 
 
@@ -59,12 +60,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty. Columns of these names are replaced.
     """
-    coded = bpe.round_trip(docs, corpus_tokenizer())
+    decoded = unused_name(docs, "decoded")
+    coded = bpe.round_trip(docs, corpus_tokenizer(), decoded=decoded)
     added = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "round_trips": F.col("decoded") == F.coalesce("text", F.lit("")),
+        "round_trips": F.col(decoded) == F.coalesce("text", F.lit("")),
     }
-    return coded.withColumns(added).drop("decoded")
+    return coded.withColumns(added).drop(decoded)
 
 
 STAGES = [

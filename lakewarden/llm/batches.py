@@ -1,22 +1,15 @@
 """Running vectorised Python over Arrow columns, in pieces of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import lakewarden
-from lakewarden.session import scratch_path
-from lakewarden.sources import files
+from lakewarden.session import ship_library
 
 # Kernels use some tens of bytes per character, so this keeps a worker's arrays near its caches.
 PIECE_SIZE = 2**19
@@ -72,7 +65,7 @@ def column_function(
 
     The kernel, with the model of bounded size that it holds, reaches each worker once.
     """
-    _ship_library(spark.sparkContext)
+    ship_library(spark)
     shared = spark.sparkContext.broadcast(kernel)
 
     @F.arrow_udf(returns)
@@ -87,26 +80,10 @@ def column_function(
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    _ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(lambda batches: task(batches), schema)
 
 
 def record(**fields: object) -> pa.StructArray:
     """Columns of equal length as one struct column."""
     return pa.record_batch(fields).to_struct_array()
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Let workers import this library, also where it is not installed."""
-    package = Path(lakewarden.__file__).parent
-    if not package.is_dir():
-        return  # It was imported from an archive, and so came through --py-files.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.builder.getOrCreate()
-    path = f"{scratch_path(spark, package.name)}.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)

@@ -29,5 +29,6 @@ def upper_bound(successes: int, trials: int, error: float) -> float:
     low, high = 0.0, 1.0
     for _ in range(40):
         middle = (low + high) / 2
-        low, high = (middle, high) if binomial_cdf(successes, trials, middle) > error else (low, middle)
+        is_plausible = binomial_cdf(successes, trials, middle) > error
+        low, high = (middle, high) if is_plausible else (low, middle)
     return high

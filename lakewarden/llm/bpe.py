@@ -50,7 +50,11 @@ class BytePairTokenizer:
     """A compiled tokenizer. Its ``version`` names the file and its content."""
 
     def __init__(
-        self, version: str, automaton: TokenAutomaton, labels: Sequence[bytes], added: Mapping[str, int]
+        self,
+        version: str,
+        automaton: TokenAutomaton,
+        labels: Sequence[bytes],
+        added: Mapping[str, int],
     ) -> None:
         self.version = version
         self.automaton = automaton
@@ -65,8 +69,8 @@ class BytePairTokenizer:
         words, bounds = self._split(texts)
         encoded = words.dictionary_encode()
         known, spellings = self._known.get, encoded.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([known(word) or self._walk(word) for word in spellings], pa.large_binary())
-        content, word_bounds = flat_bytes(packed.take(encoded.indices))
+        packed = [known(word) or self._walk(word) for word in spellings]
+        content, word_bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(encoded.indices))
         tokens = np.frombuffer(content, np.int32)
         return pa.ListArray.from_arrays(word_bounds[bounds] // tokens.itemsize, tokens)
 
@@ -114,7 +118,8 @@ class BytePairTokenizer:
         content, _ = flat_bytes(texts)
         begins_char = np.append(np.frombuffer(content, np.uint8) & 0xC0 != 0x80, True)
         starts = np.flatnonzero(begins_word)
-        return cut_bytes(content, np.flatnonzero(begins_char)[starts]), np.searchsorted(starts, bounds)
+        words = cut_bytes(content, np.flatnonzero(begins_char)[starts])
+        return words, np.searchsorted(starts, bounds)
 
 
 def _word_starts(points: np.ndarray, is_edge: np.ndarray) -> np.ndarray:
@@ -153,7 +158,7 @@ def load_tokenizer(path: str | Path) -> BytePairTokenizer:
     for spelling, token in vocabulary.items():
         labels[token] = _label(spelling)
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
-    triples = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
+    triples = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
     automaton = compile_merges(tuple(labels), triples)
     for spelling, token in added.items():
         labels[token] = _label(spelling)
@@ -180,11 +185,13 @@ def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids: str = "token_ids"
     return rows.withColumn("decoded", to_text(F.col(ids)))
 
 
-def round_trip(docs: DataFrame, tokenizer: BytePairTokenizer, text: str = "text") -> DataFrame:
-    """``encode`` and then ``decode``, with one transfer to Python instead of two."""
+def round_trip(
+    docs: DataFrame, tokenizer: BytePairTokenizer, text: str = "text", decoded: str = "decoded"
+) -> DataFrame:
+    """``encode`` and then ``decode`` into column ``decoded``, in one transfer to Python."""
     returns = "token_ids array<int>, decoded string"
     both = column_function(docs.sparkSession, tokenizer.encode_and_decode, returns)
-    return with_fields(docs, both(valid_text(text)))
+    return with_fields(docs, both(valid_text(text)), decoded=decoded)
 
 
 def _check_supported(config: dict) -> None:
@@ -194,7 +201,8 @@ def _check_supported(config: dict) -> None:
     unsupported = {
         "a model other than BPE": model.get("type", "BPE") != "BPE",
         "a normalizer": config["normalizer"],
-        "another pre-tokenizer": splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True),
+        "another pre-tokenizer": splitter.get("type") != "ByteLevel",
+        "unsplit texts": not splitter.get("use_regex", True),
         "add_prefix_space": splitter.get("add_prefix_space"),
         **{option: model.get(option) for option in options},
         **{flag: any(token[flag] for token in config["added_tokens"]) for flag in flags},

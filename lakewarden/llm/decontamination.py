@@ -15,14 +15,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.llm.tables import attach, join_skewed, row_key, store
+from lakewarden.llm.tables import attach, probably_in, row_key, store
+from lakewarden.operators.joins import join_skewed
 
 # Long documents are scanned in overlapping segments, so that no row grows with its document.
 SEGMENT_WORDS = 512
 
-# The seed filter has at most this many rows of two numbers, whatever the size of the benchmark.
-FILTER_CELLS = 2**21
-
 
 @dataclass(frozen=True)
 class SeedPlan:
@@ -64,7 +62,9 @@ def _read_positions(mask: str) -> list[int]:
 DEFAULT_PLAN = SeedPlan()
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, plan: SeedPlan = DEFAULT_PLAN) -> DataFrame:
+def find_overlaps(
+    docs: DataFrame, benchmark: DataFrame, plan: SeedPlan = DEFAULT_PLAN
+) -> DataFrame:
     """List the windows of ``docs`` (doc_id, text) that match ``benchmark`` (item_id, text).
 
     Returns ``doc_id``, ``item_id``, the span ``first_word`` to ``last_word`` counted from 0, and
@@ -150,20 +150,14 @@ def _benchmark_seeds(benchmark: DataFrame, plan: SeedPlan) -> DataFrame:
 def _document_seeds(docs: DataFrame, index: DataFrame, plan: SeedPlan) -> DataFrame:
     """The seeds that may be in the index, each with the words around it.
 
-    A blocked Bloom filter of the index discards nearly all seeds in the task that made them.
+    A Bloom filter of the index discards nearly all seeds in the task that made them.
     """
     words = docs.select(row_key("doc_id", "text").alias("doc"), _word_hashes("text").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(SEGMENT_WORDS))
-    cut = F.transform(starts, lambda start: F.slice("words", start, SEGMENT_WORDS + plan.window - 1))
+    length = SEGMENT_WORDS + plan.window - 1
+    cut = F.transform(starts, lambda start: F.slice("words", start, length))
     segments = words.select("doc", F.posexplode(cut).alias("segment_number", "segment"))
-
-    seed = F.col("seed")
-    cell = F.pmod(F.shiftright(seed, 18), F.lit(FILTER_CELLS)).alias("cell")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in (0, 6, 12)))
-    known = index.groupBy(cell).agg(F.bit_or(bits).alias("known_bits"))
-    seeds = _with_seeds(segments, "segment", plan).select("*", cell)
-    passed = seeds.join(F.broadcast(known), "cell").where(bits.bitwiseAND(F.col("known_bits")) == bits)
-
+    passed = probably_in(_with_seeds(segments, "segment", plan), index, F.col("seed"))
     lead = F.least("shift", F.lit(plan.window - min(map(len, plan.masks))))
     return passed.select(
         "doc",

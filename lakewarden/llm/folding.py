@@ -4,6 +4,7 @@ Accents stay, because they tell words apart in most languages that use them.
 """
 
 import unicodedata
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,28 @@ from lakewarden.llm.text import CharMap, bounds_of, code_points, segment_sums
 # Cyrillic, Greek and rare Latin letters that look like a plain Latin one. "l" folds to "i" since
 # "1" and "I" can stand for either.
 HOMOGLYPHS = {
-    "a": "АаΑαɑ", "b": "ВвЬьΒβ", "c": "Ссς", "d": "Ԁԁ", "e": "ЕеΕε", "g": "ɡ", "h": "НнҺһΗ",
-    "i": "lLıІіӀӏΙι", "j": "Јј", "k": "КкΚκ", "m": "МмΜ", "n": "Νη", "o": "ОоΟο", "p": "РрΡρ",
-    "q": "Ԛԛ", "s": "Ѕѕ", "t": "ТтΤτ", "u": "υ", "v": "ν", "w": "Ԝԝω", "x": "ХхΧχ", "y": "УуΥ",
+    "a": "АаΑαɑ",
+    "b": "ВвЬьΒβ",
+    "c": "Ссς",
+    "d": "Ԁԁ",
+    "e": "ЕеΕε",
+    "g": "ɡ",
+    "h": "НнҺһΗ",
+    "i": "lLıІіӀӏΙι",
+    "j": "Јј",
+    "k": "КкΚκ",
+    "m": "МмΜ",
+    "n": "Νη",
+    "o": "ОоΟο",
+    "p": "РрΡρ",
+    "q": "Ԛԛ",
+    "s": "Ѕѕ",
+    "t": "ТтΤτ",
+    "u": "υ",
+    "v": "ν",
+    "w": "Ԝԝω",
+    "x": "ХхΧχ",
+    "y": "УуΥ",
     "z": "Ζ",
 }
 
@@ -33,7 +53,8 @@ def _fold_char(char: str) -> int:
     if category in ("Cf", "Mn", "Me"):
         return _INVISIBLE
     if char.isalnum() or category == "Mc" or char in SIGNS:
-        return ord(_LATIN.get(char) or char.lower()[0])
+        lower = char.lower()[0]
+        return ord(_LATIN.get(char) or _LATIN.get(lower, lower))
     return _SPACE
 
 
@@ -51,12 +72,14 @@ def fold(texts: list[str]) -> tuple[str, np.ndarray]:
     chars = _FOLDED(points)
     chars, bounds = _keep(chars, bounds, chars != _INVISIBLE)
 
+    exclamations = np.flatnonzero(chars == ord("!"))
+    chars[exclamations[chars[_around_runs(exclamations)[1]] == _SPACE]] = _SPACE
     places = np.flatnonzero((chars > _SPACE) & (chars < _FIRST_LETTER))
     is_sign = np.isin(chars[places], [ord(sign) for sign in SIGNS])
     signs, digits = places[is_sign], places[~is_sign]
     before, after = _around_runs(signs)
-    can_end_word = (chars[before] != _SPACE) & (chars[signs] != ord("!"))
-    in_word = (can_end_word | (chars[after] != _SPACE)) & (after - before - 1 <= MAX_SIGNS_IN_A_ROW)
+    in_word = np.maximum(chars[before], chars[after]) != _SPACE
+    in_word &= after - before - 1 <= MAX_SIGNS_IN_A_ROW
     chars[signs] = np.where(in_word, _AS_LETTER(chars[signs]), _SPACE)
     before, after = _around_runs(digits)
     digits = digits[np.maximum(chars[before], chars[after]) >= _FIRST_LETTER]
@@ -71,7 +94,8 @@ def fold(texts: list[str]) -> tuple[str, np.ndarray]:
 def fold_each(texts: pa.Array) -> pa.Array:
     """The folded words of each text, with single spaces between them."""
     folded, bounds = fold(texts.to_pylist())
-    return pa.array([folded[start:end].strip() for start, end in zip(bounds, bounds[1:])], pa.string())
+    parts = [folded[start:end].strip() for start, end in pairwise(bounds)]
+    return pa.array(parts, pa.string())
 
 
 def _keep(chars: np.ndarray, bounds: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

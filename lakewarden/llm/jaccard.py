@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from lakewarden.llm import batches, minhash
 from lakewarden.llm.minhash import Similarity
-from lakewarden.llm.tables import attach, join_skewed, row_key, store, unused_name
+from lakewarden.llm.tables import attach, probably_in, row_key, store
 from lakewarden.llm.text import bounds_of, flat_bytes, owners, segment_sums
 from lakewarden.operators.components import connected_components
-from lakewarden.operators.joins import broadcast_if_small, is_small
+from lakewarden.operators.joins import join_skewed, unused_name
 
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 400_000
@@ -31,7 +31,7 @@ PAIRS_PER_STEP = 2**17
 
 NEAR_DUPLICATE = Similarity()
 
-_MEMBER = "tile long, side int, band int, id long, content long"
+_MEMBER = "tile long, side int, band int, doc struct<id: long, content: long>"
 _TALLY = "doc_id long, fingerprint binary, root long, n_partners long"
 _PAIR = "doc_id long, partner_id long, jaccard double"
 
@@ -48,7 +48,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE)
     one id get a row each, and share a class.
     """
     members = _classify(docs, similarity)
-    return members.select(F.col("doc.id").alias("doc_id"), "class_id", "n_links", "representative_id")
+    return members.select(
+        F.col("doc.id").alias("doc_id"), "class_id", "n_links", "representative_id"
+    )
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> DataFrame:
@@ -76,18 +78,20 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
     if not affected.where(~F.col("loses")).isEmpty():
         # Of the rows that share a winning id, their content decides which one stays.
         name, whole = unused_name(marked, "row"), F.struct("*")
-        repeated = marked.where(~F.col(loses)).groupBy("doc_id")
-        kept = kept.union(repeated.agg(F.min_by(whole, F.to_json(whole)).alias(name)).select(f"{name}.*"))
+        first = F.min_by(whole, F.to_json(whole)).alias(name)
+        winners = marked.where(~F.col(loses)).groupBy("doc_id").agg(first)
+        kept = kept.union(winners.select(f"{name}.*"))
     return kept.drop(loses)
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    return rows.select(row_key("doc_id", "text").alias("doc"), batches.valid_text("text").alias("text"))
+    return rows.select(row_key("doc_id", "text"), batches.valid_text("text")).toDF("doc", "text")
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    sketch = batches.column_function(docs.sparkSession, partial(minhash.sketch, similarity), minhash.SKETCH)
+    kernel = partial(minhash.sketch, similarity)
+    sketch = batches.column_function(docs.sparkSession, kernel, minhash.SKETCH)
     sketched = _keyed_texts(docs).select("doc", sketch("text").alias("sketch"))
     return store(sketched.select("doc", "sketch.*"), "sketches")
 
@@ -124,12 +128,10 @@ def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _tiles_to_verify(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of tiles that keep a partner after pruning, with their texts, sorted by tile."""
-    candidates = _by_tile(_tiles(texts, similarity).join(texts.drop("fingerprint", "copies"), "doc"))
-    pruned = batches.map_batches(candidates, partial(_prune_tiles, similarity), _MEMBER)
-    survivors = store(pruned.select("tile", "side", "band", F.struct("id", "content").alias("doc")), "survivors")
-    contents, wanted = _keyed_texts(docs), survivors.select("doc").distinct()
-    if is_small(wanted):
-        contents = contents.join(F.broadcast(wanted), "doc", "left_semi")
+    members = _tiles(texts, similarity).join(texts.drop("fingerprint", "copies"), "doc")
+    pruned = batches.map_batches(_by_tile(members), partial(_prune_tiles, similarity), _MEMBER)
+    survivors = store(pruned, "survivors")
+    contents = probably_in(_keyed_texts(docs), survivors, F.xxhash64("doc.id"))
     return _by_tile(survivors.join(texts, "doc").join(contents.dropDuplicates(["doc"]), "doc"))
 
 
@@ -168,14 +170,18 @@ def _plausible_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of the pairs that pass the Bayesian test, a bounded number at a time."""
     values = np.frombuffer(flat_bytes(rows["signature"])[0], minhash.VALUE).reshape(len(rows), -1)
-    pruner = minhash.PairFilter(similarity, values, rows["n_shingles"].to_numpy(), rows["band"].to_numpy())
+    sizes, band = rows["n_shingles"].to_numpy(), rows["band"].to_numpy()
+    pruner = minhash.PairFilter(similarity, values, sizes, band)
     side, tile, row = rows["side"].to_numpy(), owners(tiles), np.arange(len(rows))
     end = tiles[1:][tile]
-    first = np.select([side < 0, side == 0], [row + 1, end - segment_sums(side == 1, tiles)[tile]], end)
+    second_side = end - segment_sums(side == 1, tiles)[tile]
+    # Each row is paired with the rows from its ``first`` partner to the ``end`` of its tile.
+    first = np.select([side < 0, side == 0], [row + 1, second_side], end)
     for start, stop in batches.ranges(end - first, PAIRS_PER_STEP):
         bounds = bounds_of((end - first)[start:stop])
         left = owners(bounds)
-        yield pruner.survivors(start + left, first[start + left] + np.arange(len(left)) - bounds[left])
+        right = first[start + left] + np.arange(len(left)) - bounds[left]
+        yield pruner.survivors(start + left, right)
 
 
 def _prune_tiles(similarity: Similarity, members: batches.Batches) -> Iterator[pa.RecordBatch]:
@@ -183,8 +189,7 @@ def _prune_tiles(similarity: Similarity, members: batches.Batches) -> Iterator[p
         has_partner = np.zeros(len(rows), bool)
         for left, right in _plausible_pairs(similarity, rows, tiles):
             has_partner[left] = has_partner[right] = True
-        kept = pa.table(rows.select(["tile", "side", "band", "doc"]).filter(has_partner))
-        yield from kept.flatten().rename_columns({"doc.id": "id", "doc.content": "content"}).to_batches()
+        yield rows.select(["tile", "side", "band", "doc"]).filter(has_partner)
 
 
 def _verified_links(
@@ -197,24 +202,29 @@ def _verified_links(
             tiles = all_tiles[first : last + 1] - all_tiles[first]
             rows = batch.slice(all_tiles[first], tiles[-1])
             left, right = map(np.concatenate, zip(*_plausible_pairs(similarity, rows, tiles)))
-            sets = [
-                shingles
-                for piece in batches.pieces([rows], "text")
-                for shingles in minhash.shingle_sets(piece["text"], similarity.shingle_words)
-            ]
-            jaccard = np.empty(len(left))
-            for (start, end), span in zip(pairwise(tiles), pairwise(np.searchsorted(left, tiles))):
-                own = slice(*span)
-                jaccard[own] = minhash.exact_jaccard(sets[start:end], left[own] - start, right[own] - start)
+            jaccard = _exact_similarity(rows, tiles, left, right, similarity.shingle_words)
             is_link = jaccard >= similarity.threshold
             yield rows, left[is_link], right[is_link], jaccard[is_link]
 
 
+def _exact_similarity(
+    rows: pa.RecordBatch, tiles: np.ndarray, left: np.ndarray, right: np.ndarray, width: int
+) -> np.ndarray:
+    pieces = batches.pieces([rows], "text")
+    sets = [shingles for piece in pieces for shingles in minhash.shingle_sets(piece["text"], width)]
+    cuts = np.searchsorted(left, tiles[1:-1])
+    by_tile = zip(pairwise(tiles), np.split(left, cuts), np.split(right, cuts), strict=True)
+    return np.concatenate(
+        [minhash.exact_jaccard(sets[at:end], a - at, b - at) for (at, end), a, b in by_tile]
+    )
+
+
 def _list_links(similarity: Similarity, members: batches.Batches) -> Iterator[pa.RecordBatch]:
     for rows, left, right, jaccard in _verified_links(similarity, members):
         ids = rows["doc"].field("id").to_numpy()
         ends = ids[left], ids[right]
-        yield pa.record_batch({"doc_id": np.minimum(*ends), "partner_id": np.maximum(*ends), "jaccard": jaccard})
+        lower, higher = np.minimum(*ends), np.maximum(*ends)
+        yield pa.record_batch({"doc_id": lower, "partner_id": higher, "jaccard": jaccard})
 
 
 def _tally_links(similarity: Similarity, members: batches.Batches) -> Iterator[pa.RecordBatch]:
@@ -227,5 +237,5 @@ def _tally_links(similarity: Similarity, members: batches.Batches) -> Iterator[p
         while (root[left] != root[right]).any():
             np.minimum.at(root, ends, root[partners])
             root = root[root]
-        tally = {"doc_id": ids, "fingerprint": rows["fingerprint"], "root": ids[root], "n_partners": n_partners}
-        yield pa.record_batch(tally).filter(n_partners > 0)
+        tally = {"doc_id": ids, "fingerprint": rows["fingerprint"], "root": ids[root]}
+        yield pa.record_batch(tally | {"n_partners": n_partners}).filter(n_partners > 0)

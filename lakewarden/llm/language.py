@@ -7,18 +7,19 @@ many languages the document needs. One more component, which finds all n-grams e
 absorbs text in languages that were never learned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.llm import batches
-from lakewarden.llm.tables import unused_name, with_fields
+from lakewarden.llm.tables import with_fields
 from lakewarden.llm.text import CharMap, bounds_of, code_points, owners, segment_sums
+from lakewarden.operators.joins import unused_name
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -107,10 +108,11 @@ def keep_identified(
     name = unused_name(docs, "mixture")
     judged = docs.withColumn(name, _inference(docs, model, penalty)(batches.valid_text(text)))
     found = F.col(name)
-    return judged.where((found.lang_pred != UNDETERMINED) & (found.lang_share >= min_share)).drop(name)
+    is_identified = (found.lang_pred != UNDETERMINED) & (found.lang_share >= min_share)
+    return judged.where(is_identified).drop(name)
 
 
-def _inference(docs: DataFrame, model: LanguageModel, penalty: float):
+def _inference(docs: DataFrame, model: LanguageModel, penalty: float) -> Callable[[Column], Column]:
     # The likelihoods of a piece take one row per language.
     limit = min(batches.PIECE_SIZE, 8 * batches.PIECE_SIZE // len(model.probabilities))
     kernel = partial(infer_mixtures, model, penalty)

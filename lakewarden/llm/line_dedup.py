@@ -7,7 +7,8 @@ built-in functions are used, and lines travel as 64-bit hashes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.llm.tables import attach, join_skewed, row_key, store
+from lakewarden.llm.tables import attach, row_key, store
+from lakewarden.operators.joins import join_skewed
 
 MAX_RATIO = 0.01
 MIN_PAGES = 3
@@ -29,9 +30,11 @@ def boilerplate_lines(
     one site. Lines are compared without surrounding blanks, and blank lines never count.
     """
     site_key = F.xxhash64(site).alias("site_key")
-    totals = pages.groupBy(site_key, F.col(site).alias("site")).agg(F.count("*").alias("site_pages"))
+    sites = pages.groupBy(site_key, F.col(site).alias("site"))
+    totals = sites.agg(F.count("*").alias("site_pages"))
     totals = store(totals.where(F.col("site_pages") >= min_pages), "site-totals")
-    lines = pages.select(site_key, F.explode(F.array_distinct(_line_keys(site, text))).alias("line_key"))
+    distinct_keys = F.array_distinct(_line_keys(site, text))
+    lines = pages.select(site_key, F.explode(distinct_keys).alias("line_key"))
     counts = lines.groupBy("site_key", "line_key").agg(F.count("line_key").alias("pages"))
     repeated = counts.where(F.col("pages") >= min_pages)
     sizes = totals.select("site_key", "site_pages")
@@ -56,8 +59,9 @@ def remove_boilerplate(
     """
     boilerplate = store(boilerplate_lines(pages, site, text, max_ratio, min_pages), "boilerplate")
     page = row_key(page_id, site, text)
-    numbered = F.posexplode(_line_keys(site, text)).alias("position", "line_key")
-    lines = pages.select(page.alias("page"), numbered)
+    numbered = F.posexplode(_line_keys("site", "text")).alias("position", "line_key")
+    # The key is made before the lines, or the whole text would be hashed once for each of them.
+    lines = pages.select(page, site, text).toDF("page", "site", "text").select("page", numbered)
     sizes = boilerplate.select("line_key", "pages")
     found = join_skewed(lines, boilerplate.select("line_key"), "line_key", "page", sizes)
     removals = found.groupBy("page").agg(F.collect_set("position").alias("positions"))

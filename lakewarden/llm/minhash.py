@@ -101,12 +101,15 @@ def sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
 class PairFilter:
     """Prunes pairs among rows that each have a signature, a set size and the band of a bucket."""
 
-    def __init__(self, similarity: Similarity, values: np.ndarray, sizes: np.ndarray, band: np.ndarray):
+    def __init__(
+        self, similarity: Similarity, values: np.ndarray, sizes: np.ndarray, band: np.ndarray
+    ) -> None:
         self._similarity, self._sizes, self._band = similarity, sizes, band
         self._steps = [(values[:, span].copy(), fewest) for span, fewest in similarity.checkpoints]
         self._band_keys = np.zeros((similarity.bands, len(values)), np.uint64)
         for row in range(similarity.band_rows):
-            self._band_keys = self._band_keys * MULTIPLIER + values[:, row :: similarity.band_rows].T
+            self._band_keys *= MULTIPLIER
+            self._band_keys += values[:, row :: similarity.band_rows].T
 
     def survivors(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that are worth an exact comparison in this bucket."""

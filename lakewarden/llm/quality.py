@@ -9,7 +9,7 @@ tested in order with exact binomial bounds, and the error is shared among the st
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from lakewarden.llm.batches import column_function, valid_text
 from lakewarden.llm.binomial import binomial_cdf, upper_bound
-from lakewarden.llm.tables import join_skewed, store, with_fields
+from lakewarden.llm.tables import store, with_fields
 from lakewarden.llm.text_counts import COUNTS, count_features
+from lakewarden.operators.joins import join_skewed
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -72,7 +73,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     A null or empty text has all counts 0, and fails.
     """
     returns = ", ".join(f"{name} long" for name in COUNTS)
-    counted = with_fields(docs, column_function(docs.sparkSession, count_features, returns)(valid_text(text)))
+    count = column_function(docs.sparkSession, count_features, returns)
+    counted = with_fields(docs, count(valid_text(text)))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
@@ -85,20 +87,23 @@ def calibrate(
     A document counts once; if its labels disagree, it counts as good. A null stratum is a stratum.
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
-    passed = measured.where(~F.col("base_failed")).select("doc_id", F.col(stratum).alias("stratum"), *COUNTS)
+    columns = "doc_id", F.col(stratum).alias("stratum"), *COUNTS
+    passed = measured.where(~F.col("base_failed")).select(*columns)
     labelled = passed.join(verdicts.agg((F.max("quality") == 1).alias("good")), "doc_id").distinct()
     labelled = store(labelled, "quality-labelled")
     is_holdout = F.pmod(F.xxhash64("doc_id"), F.lit(3)) != 0
     cutoffs = _propose_cutoffs(labelled.where(~is_holdout))
 
-    rejected = [F.count_if(_is_rejected(cutoffs, F.lit(step))) for step in range(1, LADDER_STEPS + 1)]
+    steps = map(F.lit, range(1, LADDER_STEPS + 1))
+    rejected = [F.count_if(_is_rejected(cutoffs, step)) for step in steps]
     holdout = labelled.where(is_holdout & F.col("good")).groupBy("stratum")
     trials = store(holdout.agg(F.array(F.count("*"), *rejected).alias("counts")), "quality-trials")
     shared_risk = Risk(risk.false_rejection, risk.error / max(trials.count(), 1))
     certify = column_function(measured.sparkSession, partial(_certify, shared_risk), _CERTIFICATE)
     certified = with_fields(trials, certify("counts")).drop("counts")
     limits = [_cutoff_at(cutoffs.get(rule, 1.0), F.col("step")).alias(rule) for rule in RULES]
-    return Thresholds(cutoffs, store(certified.withColumn("cutoffs", F.struct(*limits)), "quality-strata"))
+    strata = certified.withColumn("cutoffs", F.struct(*limits))
+    return Thresholds(cutoffs, store(strata, "quality-strata"))
 
 
 def judge(measured: DataFrame, thresholds: Thresholds, stratum: str = "lang") -> DataFrame:
@@ -160,12 +165,14 @@ def _propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
     """
     cells = F.posexplode(F.array(*(F.ceil(_share(rule) * CUTOFF_GRID) for rule in RULES)))
     worth = F.sum(F.when(F.col("good"), -2).otherwise(1))
-    histogram = labelled.select("good", cells.alias("rule", "cell")).groupBy("rule", "cell").agg(worth)
+    placed = labelled.select("good", cells.alias("rule", "cell"))
+    histogram = placed.groupBy("rule", "cell").agg(worth)
     worths = np.zeros((len(RULES), CUTOFF_GRID + 1))
     for rule, cell, value in histogram.collect():
         worths[rule, cell] = value
     gains = (worths.sum(axis=1, keepdims=True) - worths.cumsum(axis=1))[:, 1:]
-    best = {rule: np.flatnonzero(gain == gain.max()) for rule, gain in zip(RULES, gains) if gain.max() > 0}
+    useful = {rule: gain for rule, gain in zip(RULES, gains) if gain.max() > 0}
+    best = {rule: np.flatnonzero(gain == gain.max()) for rule, gain in useful.items()}
     return {rule: float(tied[len(tied) // 2] + 1) / CUTOFF_GRID for rule, tied in best.items()}
 
 
@@ -173,8 +180,8 @@ def _certify(risk: Risk, strata: pa.ListArray) -> pa.StructArray:
     """Climb the ladder until a step fails its test. Each list is: trials, rejections by step."""
     certificates = []
     for trials, *rejections in strata.to_pylist():
-        passes = (binomial_cdf(count, trials, risk.false_rejection) <= risk.error for count in rejections)
-        step = sum(accumulate(passes, min))
+        p_values = (binomial_cdf(count, trials, risk.false_rejection) for count in rejections)
+        step = len(list(takewhile(lambda p_value: p_value <= risk.error, p_values)))
         rejected = rejections[step - 1] if step else 0
         bound = upper_bound(rejected, trials, risk.error) if step else 0.0
         certificates.append((step, trials, rejected, bound))

@@ -7,16 +7,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.llm import bpe, language, token_counts, url_filter, warc
+from lakewarden.llm import bpe, language, url_filter, warc
 from lakewarden.llm.decontamination import flag_contaminated
 from lakewarden.llm.jaccard import similarity_classes
 from lakewarden.llm.line_dedup import remove_boilerplate
 from lakewarden.llm.quality import apply_quality_rules
-from lakewarden.llm.tables import join_skewed
+from lakewarden.llm.token_counts import GROUP, TOTALS, TokenRollup, count_deltas, inserts, revisions
 from lakewarden.llm.toxicity import score_toxicity
 from lakewarden.llm.toxicity_training import learn_lexicon
 from lakewarden.llm.url_filter import ALLOW, BLOCK, CuratedRule
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.joins import join_skewed, lookup
 from lakewarden.session import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -98,16 +98,16 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL: by a curated rule, or else by the mined ones.
 
-    The examples to mine from are the URLs that a curated rule decides, and those whose path ends
-    in the id of a labelled document. These count as blocked if it is toxic or of low quality.
+    The examples to mine from are the URLs whose path ends in the id of a labelled document. One is
+    to be blocked if a curated rule says so or, failing that, if it is toxic or of low quality.
     """
     pages = read(spark, data_dir, "pages").select("page_id", "url")
-    doc_id = F.regexp_extract("path", r"/([0-9]+)[^0-9/]*/?$", 1).try_cast("long")
+    doc_id = F.regexp_extract("path", r"/([0-9]++)[^0-9/]*+/?$", 1).try_cast("long")
     decided = url_filter.apply_curated_rules(pages, CURATED_RULES).withColumn("doc_id", doc_id)
     is_unwanted = (F.col("toxic") == 1) | (F.col("quality") == 0)
     labels = read(spark, data_dir, "labels").select("doc_id", is_unwanted.alias("unwanted"))
-    labelled = join_skewed(decided, labels, "doc_id", "page_id", how="left")
-    examples = labelled.select("url", F.coalesce(F.col("verdict") == BLOCK, "unwanted").alias("blocked"))
+    blocked = F.coalesce(F.col("verdict") == BLOCK, "unwanted").alias("blocked")
+    examples = join_skewed(decided, labels, "doc_id", "page_id").select("url", blocked)
     return url_filter.judge_urls(pages, CURATED_RULES, url_filter.mine_rules(examples)).drop("url")
 
 
@@ -118,19 +118,20 @@ def token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     deletes those that have nothing else.
     """
     docs = read(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
-    tokenizers, rollup = [corpus_tokenizer()], token_counts.TokenRollup(spark, scratch_path(spark, "tokens"))
-    rollup.commit(token_counts.count_deltas(token_counts.inserts(docs), tokenizers), "ingest")
-    ingested = rollup.totals().toDF(*token_counts.GROUP, "ingested_documents", "ingested_tokens", "ingested_bytes")
+    rollup, tokenizers = TokenRollup(spark, scratch_path(spark, "tokens")), [corpus_tokenizer()]
+    rollup.commit(count_deltas(inserts(docs), tokenizers), "ingest")
+    ingested = rollup.totals().toDF(*GROUP, *(f"{name}_ingested" for name in TOTALS))
 
     version = F.struct("source", "lang", "text")
     cleaned = remove_boilerplate(docs.withColumn("before", version)).where("n_lines_removed > 0")
     edits = cleaned.withColumn("after", F.when(F.col("text").rlike(r"\S"), version))
-    rollup.commit(token_counts.count_deltas(token_counts.revisions(edits), tokenizers), "boilerplate")
-    return lookup(ingested, rollup.totals(), token_counts.GROUP).fillna(0, token_counts.TOTALS)
+    rollup.commit(count_deltas(revisions(edits), tokenizers), "boilerplate")
+    return lookup(ingested, rollup.totals(), GROUP).fillna(0, TOTALS)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject junk by rules that are certified to lose at most 5% of each language's good texts."""
-    judged = apply_quality_rules(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules", "risk_bound")
+    verdict = "base_failed", "kept", "failed_rules", "risk_bound"
+    return apply_quality_rules(docs, labels).select("doc_id", *counts, *verdict)

@@ -1,14 +1,15 @@
-"""Intermediate tables, and joins that hold up when one key has a third of the rows."""
+"""Intermediate tables, and the way from what they say about a row back to that row."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.operators.joins import broadcast_if_small, is_small
-from lakewarden.session import scratch_path, shuffle_tasks
+from lakewarden.operators.joins import broadcast_if_small, unused_name
+from lakewarden.session import scratch_path
 
-# Any key outside the largest thousand has less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-ROWS_PER_SALT = 32
+# A Bloom filter has at most this many rows of two numbers, however many keys it stands for.
+FILTER_CELLS = 2**21
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -18,20 +19,12 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
+def with_fields(rows: DataFrame, record: Column, **renamed: str) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same name."""
     name = unused_name(rows, "record")
     rows = rows.withColumn(name, record)
     fields = rows.schema[name].dataType.fieldNames()
-    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    return rows.withColumns({renamed.get(f, f): F.col(name)[f] for f in fields}).drop(name)
 
 
 def row_key(row_id: str, *content: str) -> Column:
@@ -50,29 +43,16 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame
     return rows.join(findings, key == F.col(key_name), "left").drop(key_name), name
 
 
-def join_skewed(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    spread_by: str,
-    sizes: DataFrame | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """Join ``rows`` to a stored ``table`` without letting a hot key meet in one task.
+def probably_in(rows: DataFrame, table: DataFrame, key_hash: Column) -> DataFrame:
+    """Keep the rows whose 64-bit ``key_hash`` occurs in ``table``, and a few of the others.
 
-    A table that measures small is broadcast. Otherwise the rows of the most frequent keys are
-    salted by their ``spread_by`` column, and the table's rows for these keys are repeated once per
-    salt. ``sizes`` has the key and its number of rows; they are counted if it is not given.
+    It thins ``rows`` before a join without shuffling them. The table is broadcast as a blocked
+    Bloom filter, in which each key sets three bits of one cell.
     """
-    if is_small(table):
-        return rows.join(F.broadcast(table), key, how)
-    sizes = (rows.groupBy(key).count() if sizes is None else sizes).toDF(key, "_size")
-    salt, salts = unused_name(rows, "_salt"), unused_name(rows, "_salts")
-    needed = F.least(F.ceil(F.col("_size") / ROWS_PER_SALT), F.lit(shuffle_tasks(rows.sparkSession)))
-    hottest = sizes.where(F.col("_size") > ROWS_PER_SALT).orderBy(F.desc("_size"), key)
-    hot = F.broadcast(hottest.limit(MAX_HOT_KEYS).select(key, needed.alias(salts)))
-    count = F.coalesce(salts, F.lit(1))
-    salted = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), count))
-    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-    repeated = table.join(hot, key, "left").withColumn(salt, every_salt)
-    return salted.drop(salts).join(repeated.drop(salts), [key, salt], how).drop(salt)
+    cell = F.pmod(F.shiftright(key_hash, 18), F.lit(FILTER_CELLS))
+    places = [F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    one = F.lit(1).cast("long")
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, at) for at in places])
+    known = table.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    is_known = (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(known), is_known, "left_semi")

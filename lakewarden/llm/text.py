@@ -85,7 +85,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[index[is_word]], bounds_of(counts)
 
 
-def window_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def window_hashes(
+    words: np.ndarray, bounds: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Hash the ``width`` words that begin at each word, or those left in its text if fewer.
 
     Also returns which of the windows have their full width.

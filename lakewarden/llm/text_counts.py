@@ -11,7 +11,14 @@ import numpy as np
 import pyarrow as pa
 
 from lakewarden.llm.batches import record
-from lakewarden.llm.text import CharMap, code_points, owners, segment_sums, window_hashes, word_hashes
+from lakewarden.llm.text import (
+    CharMap,
+    code_points,
+    owners,
+    segment_sums,
+    window_hashes,
+    word_hashes,
+)
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"

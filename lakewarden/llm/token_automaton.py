@@ -35,7 +35,8 @@ class TokenAutomaton:
     def has_arc(self, state: int, token: int) -> bool:
         """Whether an arc with this label leaves the state."""
         column = self.column[token]
-        return column != _NONE and self.arcs[state * self.row_bytes + (column >> 3)] >> (column & 7) & 1 == 1
+        cell = state * self.row_bytes + (column >> 3)
+        return column != _NONE and self.arcs[cell] >> (column & 7) & 1 == 1
 
     def accepts(self, tokens: Iterable[int]) -> bool:
         """Whether these tokens are the encoding of the word that they spell."""
@@ -79,7 +80,9 @@ class TokenAutomaton:
         return longest
 
 
-def compile_merges(labels: Sequence[bytes], merges: Iterable[tuple[int, int, int]]) -> TokenAutomaton:
+def compile_merges(
+    labels: Sequence[bytes], merges: Iterable[tuple[int, int, int]]
+) -> TokenAutomaton:
     """Build the automaton of ``merges``, given by priority as (left, right, merged) token ids.
 
     ``labels`` holds the bytes of each id and must include all single bytes. Each merge must join

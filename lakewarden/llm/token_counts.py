@@ -47,9 +47,12 @@ def revisions(edits: DataFrame, before: str = "before", after: str = "after") ->
     A null ``before`` is an insert and a null ``after`` a delete. Otherwise the old version is taken
     back and the new one added, so a document can also move between groups. Equal ones give nothing.
     """
-    sides = [F.struct(F.col(name).alias("doc"), F.lit(sign).alias("sign")) for name, sign in ((before, -1), (after, 1))]
+    sides = [
+        F.struct(F.col(name).alias("doc"), F.lit(sign).alias("sign"))
+        for name, sign in ((before, -1), (after, 1))
+    ]
     changed = edits.where(~F.col(before).eqNullSafe(F.col(after))).select(F.inline(F.array(*sides)))
-    return changed.where(F.col("doc").isNotNull()).select("doc.source", "doc.lang", "doc.text", "sign")
+    return changed.where(F.isnotnull("doc")).select("doc.source", "doc.lang", "doc.text", "sign")
 
 
 def count_deltas(changes: DataFrame, tokenizers: Sequence[BytePairTokenizer]) -> DataFrame:
@@ -60,7 +63,8 @@ def count_deltas(changes: DataFrame, tokenizers: Sequence[BytePairTokenizer]) ->
     """
     count = column_function(changes.sparkSession, partial(_count_tokens, tokenizers), "array<long>")
     text, sign = valid_text("text"), F.col("sign").cast("long")
-    counted = changes.select("source", "lang", "sign", F.octet_length(text).alias("bytes"), count(text).alias("counts"))
+    sizes = F.octet_length(text).alias("bytes"), count(text).alias("counts")
+    counted = changes.select("source", "lang", "sign", *sizes)
     versions = F.lit([tokenizer.version for tokenizer in tokenizers])
     by_version = F.explode(F.map_from_arrays(versions, "counts")).alias("tokenizer", "tokens")
     amounts = sign, sign * F.col("tokens"), sign * F.col("bytes")

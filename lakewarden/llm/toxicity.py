@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -49,18 +50,19 @@ class Lexicon:
         A match inside a longer term or inside an exception is no hit.
         """
         matches = self._automaton.iter(folded) if len(self._automaton) else ()
-        spans = [(last + 1 - size, last + 1 - size + words, term) for last, (size, words, term) in matches]
+        spans = [(last + 1 - size, length, term) for last, (size, length, term) in matches]
+        spans.sort(key=lambda span: (span[0], -span[1], span[2] or ""))
         hits, covered = [], -1
-        for start, end, term in sorted(spans, key=lambda span: (span[0], -span[1], span[2] or "")):
-            if end > covered and term is not None:
-                hits.append((start, end, term))
-            covered = max(covered, end)
+        for start, length, term in spans:
+            if start + length > covered and term is not None:
+                hits.append((start, start + length, term))
+            covered = max(covered, start + length)
         return hits
 
     def measure(self, texts: pa.Array) -> pa.StructArray:
         """Per text: its words, its hits, their weight per word, and the distinct terms found."""
         folded, bounds = fold(texts.to_pylist())
-        parts = [folded[start:end] for start, end in zip(bounds, bounds[1:])]
+        parts = [folded[start:end] for start, end in pairwise(bounds)]
         found = [[term for _, _, term in self.hits(part)] for part in parts]
         n_words = np.array([part.count(" ") - 1 for part in parts], np.int64)
         weights = np.array([sum(self.weights[term] for term in terms) for terms in found])
@@ -77,7 +79,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
 
     Adds ``n_words``, ``n_hits``, the distinct ``terms`` found, their weighted ``density``, a
     ``score`` from 0 to 1 that is 0.5 at the lexicon's toxic density, and ``predicted``, which is 1
-    from there on and otherwise 0. A null or empty text scores 0, as does any under an empty lexicon.
+    from there on and otherwise 0. A null or empty text scores 0, as does every text under an empty
+    lexicon.
     """
     measure = column_function(docs.sparkSession, lexicon.measure, _RESULT)
     score = F.col("density") / (F.col("density") + lexicon.toxic_density)

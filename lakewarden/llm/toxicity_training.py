@@ -63,7 +63,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         .limit(limit)
         for label in (0, 1)
     ]
-    chosen = docs.select("doc_id", "text").join(F.broadcast(by_label[0].union(by_label[1])), "doc_id")
+    sample = F.broadcast(by_label[0].union(by_label[1]))
+    chosen = docs.select("doc_id", "text").join(sample, "doc_id")
     folded = column_function(docs.sparkSession, fold_each, "string")(valid_text("text"))
     distinct = chosen.select(folded.alias("text"), "toxic").distinct()
     return store(distinct.withColumn("example", F.xxhash64("text")), "toxicity-examples")
@@ -71,7 +72,10 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 def _terms_of(word: str) -> Column:
     """The word itself and its stems, one per row."""
-    stems = [F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
+    stems = [
+        F.when(F.length(word) >= length, F.concat(F.substring(word, 1, length), F.lit("*")))
+        for length in STEM_LENGTHS
+    ]
     return F.stack(F.lit(len(stems) + 1), word, *stems).alias("term")
 
 
@@ -87,7 +91,8 @@ def _weigh_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     base_odds = totals.toxic / totals.clean
     terms = words.select(_terms_of("word"), "toxic", "clean").dropna().groupBy("term").agg(*sums)
     share = _wilson_lower_bound(F.col("toxic"), F.col("clean"))
-    lifted = terms.withColumn("lift", share / (1 - share) / base_odds).where(F.col("lift") >= MIN_LIFT)
+    lift = share / (1 - share) / base_odds
+    lifted = terms.withColumn("lift", lift).where(F.col("lift") >= MIN_LIFT)
     strongest_first = F.desc("lift"), F.col("term").endswith("*"), F.desc(F.length("term")), "term"
     candidates = store(lifted.orderBy(*strongest_first).limit(max_terms), "toxicity-candidates")
     toxic_uses = uses.where("toxic").select("example", _terms_of("word"))
@@ -143,7 +148,8 @@ def _contexts(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
         for start, end, _ in lexicon.hits(text):
             end = text.find(" ", end)
             earlier, later = max(text.rfind(" ", 0, start), 0), max(text.find(" ", end + 1), end)
-            found.update(text[a:b].strip() for a, b in ((start, end), (earlier, end), (start, later)))
+            spans = (start, end), (earlier, end), (start, later)
+            found.update(text[slice(*span)].strip() for span in spans)
         phrases.append(sorted(found))
     return pa.array(phrases, pa.list_(pa.string()))
 

@@ -13,7 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.llm.tables import attach, join_skewed, row_key, store
+from lakewarden.llm.tables import attach, probably_in, row_key, store
+from lakewarden.operators.joins import join_skewed
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -29,7 +30,9 @@ class CuratedRule(NamedTuple):
     path: str
 
 
-def apply_curated_rules(pages: DataFrame, rules: Sequence[CuratedRule], url: str = "url") -> DataFrame:
+def apply_curated_rules(
+    pages: DataFrame, rules: Sequence[CuratedRule], url: str = "url"
+) -> DataFrame:
     """Add ``host``, ``path``, the longest ``rule`` that fits and its ``verdict``, or two nulls.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and
@@ -38,9 +41,10 @@ def apply_curated_rules(pages: DataFrame, rules: Sequence[CuratedRule], url: str
     """
     host, path, _ = _parts(url)
     located = pages.withColumns({"host": host, "path": path})
+    dotted_host = F.concat(F.lit("."), "host")
     matches = [
         F.when(
-            F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
+            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
             F.lit([rule.host + rule.path, rule.verdict]),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
@@ -50,7 +54,7 @@ def apply_curated_rules(pages: DataFrame, rules: Sequence[CuratedRule], url: str
 
 
 def url_tokens(url: str) -> Column:
-    """The distinct words of a URL in lower case, each marked as ``host:``, ``path:`` or ``query:``."""
+    """A URL's distinct words in lower case, each marked ``host:``, ``path:`` or ``query:``."""
 
     def marked(place: str, part: Column) -> Column:
         words = F.regexp_extract_all(F.lower(part), F.lit(r"\p{L}+"), 0)
@@ -62,8 +66,8 @@ def url_tokens(url: str) -> Column:
 def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.002,
-    min_confidence: float = 0.9,
-    min_examples: int = 10,
+    min_confidence: float = 0.95,
+    min_examples: int = 20,
     max_tokens: int = 10,
 ) -> DataFrame:
     """Mine blocking rules from all of ``labelled`` (url, boolean blocked); null labels are ignored.
@@ -76,28 +80,21 @@ def mine_rules(
     A URL takes part with its ``max_tokens`` most telling tokens, because FP-growth lists every
     subset of a frequent set. Matching always looks at all tokens.
     """
-    known = labelled.where(F.col("blocked").isNotNull())
-    numbered = known.select(F.monotonically_increasing_id().alias("example"), "blocked", url_tokens("url").alias("tokens"))
-    examples = store(numbered, "url-examples")
+    known = labelled.dropna(subset="blocked").select("blocked", url_tokens("url").alias("tokens"))
+    examples = store(known.withColumn("example", F.monotonically_increasing_id()), "url-examples")
     total = max(examples.count(), 1)
     fewest = max(min_examples, math.ceil(min_support * total), 1)
 
     uses = examples.select("example", "blocked", F.explode_outer("tokens").alias("token"))
-    counts = uses.groupBy("token").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocks"))
-    frequent = store(counts.where(F.col("blocks") >= fewest), "url-tokens")
-    ranked = F.when(F.col("urls") > 0, F.struct((-F.col("blocks") / F.col("urls")).alias("rank"), "token"))
-    telling = F.slice(F.sort_array(F.collect_list(ranked)), 1, max_tokens).token
-    label = F.when(F.col("blocked"), F.lit([_BLOCKED])).otherwise(F.array())
-    rated = join_skewed(uses, frequent, "token", "example", counts.drop("blocks"), "left")
-    baskets = rated.groupBy("example", "blocked").agg(F.concat(telling, label).alias("items"))
+    counts = F.count("*").alias("urls"), F.count_if("blocked").alias("blocks")
+    vocabulary = uses.groupBy("token").agg(*counts)
+    frequent = store(vocabulary.where(F.col("blocks") >= fewest), "url-tokens")
+    rated = join_skewed(uses, frequent, "token", "example", vocabulary.drop("blocks"), "left")
     # Half an example less keeps rounding from raising the least count by one.
     growth = FPGrowth(minSupport=min((fewest - 0.5) / total, 1.0))
-    itemsets = growth.fit(store(baskets.select("items"), "url-baskets")).freqItemsets
+    scored = _score_itemsets(growth.fit(_baskets(rated, max_tokens)).freqItemsets)
 
-    tokens = F.sort_array(F.array_remove("items", _BLOCKED)).alias("tokens")
-    blocks = F.max(F.when(F.array_contains("items", _BLOCKED), F.col("freq")))
-    scored = itemsets.groupBy(tokens).agg(blocks.alias("blocks"), (blocks / F.max("freq")).alias("confidence"))
-    is_sound = (F.size("tokens") > 0) & (F.col("blocks") >= fewest) & (F.col("confidence") >= min_confidence)
+    is_sound = (F.col("blocks") >= fewest) & (F.col("confidence") >= min_confidence)
     rules = _without_extensions(store(scored.where(is_sound), "url-rules"))
     members = rules.withColumn("token", F.explode("tokens")).join(frequent.drop("blocks"), "token")
     anchored = members.groupBy("tokens", (F.col("blocks") / total).alias("support"), "confidence")
@@ -121,9 +118,10 @@ def judge_urls(
     page = row_key(page_id, url)
     tokenized = pages.select(page.alias("page"), url_tokens(url).alias("present"))
     postings = tokenized.withColumn("anchor", F.explode_outer("present"))
+    postings = probably_in(postings, mined, F.xxhash64("anchor"))
     candidates = join_skewed(postings, mined, "anchor", "page")
     matches = candidates.where(F.forall("tokens", lambda token: F.array_contains("present", token)))
-    rank = F.struct((-F.col("confidence")).alias("doubt"), (-F.col("support")).alias("rarity"), "tokens")
+    rank = F.struct((-F.col("confidence")).alias("doubt"), -F.col("support"), "tokens")
     best = store(matches.groupBy("page").agg(F.min(rank).alias("best")), "url-matches")
     marked, name = attach(pages, page, best)
     match = F.col(name)
@@ -141,8 +139,25 @@ def _parts(url: str) -> tuple[Column, Column, Column]:
     return F.translate(host, ascii_uppercase, ascii_lowercase), path, query
 
 
+def _baskets(uses: DataFrame, max_tokens: int) -> DataFrame:
+    """Per example, its frequent tokens with the highest share of blocks, and its label."""
+    rank = F.struct(-F.col("blocks") / F.col("urls"), "token")
+    telling = F.slice(F.sort_array(F.collect_list(F.when(F.col("urls") > 0, rank))), 1, max_tokens)
+    label = F.when(F.col("blocked"), F.lit([_BLOCKED])).otherwise(F.array())
+    baskets = uses.groupBy("example", "blocked").agg(F.concat(telling.token, label).alias("items"))
+    return store(baskets.select("items"), "url-baskets")
+
+
+def _score_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Set each token set's frequency with the label against its frequency without."""
+    tokens = F.sort_array(F.array_remove("items", _BLOCKED)).alias("tokens")
+    blocks = F.max(F.when(F.array_contains("items", _BLOCKED), F.col("freq")))
+    measures = blocks.alias("blocks"), (blocks / F.max("freq")).alias("confidence")
+    return itemsets.groupBy(tokens).agg(*measures).where(F.size("tokens") > 0)
+
+
 def _without_extensions(rules: DataFrame) -> DataFrame:
     shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
     parents = rules.select(F.col("tokens").alias("extension"), F.explode(shorter).alias("tokens"))
-    extensions = parents.join(rules, "tokens", "left_semi").select(F.col("extension").alias("tokens"))
+    extensions = parents.join(rules, "tokens", "left_semi").select("extension").toDF("tokens")
     return rules.join(extensions, "tokens", "left_anti")

@@ -11,6 +11,7 @@ Tasks open archives through Arrow's file systems: local or mounted, HDFS, S3, GC
 import gzip
 import io
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -26,9 +27,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakewarden.llm.batches import Batches, map_batches, pieces
-from lakewarden.llm.tables import join_skewed, store
+from lakewarden.llm.tables import store
 from lakewarden.llm.warc_format import HEADER_FIELDS, RecordWriter, read_records
-from lakewarden.operators.joins import broadcast_if_small
+from lakewarden.operators.joins import broadcast_if_small, join_skewed
 from lakewarden.session import shuffle_tasks
 from lakewarden.sources import files
 
@@ -37,6 +38,10 @@ MAX_ARCHIVE_BYTES = 2**30
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _MANIFEST = "manifest"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
+_BASE32_ALPHABET = string.ascii_uppercase + "234567"
 _BATCH_BYTES, _BATCH_ROWS = 2**22, 4096
 _CHUNK = ", ".join(f"{column} string" for column in ("path", *HEADER_FIELDS)) + (
     ", payload_bytes long, chunk_number long, is_last boolean, http_header binary, payload binary"
@@ -45,23 +50,26 @@ _CHUNK = ", ".join(f"{column} string" for column in ("path", *HEADER_FIELDS)) +
 
 
 def pages_to_chunks(
-    pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES
+    pages: DataFrame,
+    captured_at: datetime,
+    min_revisit_bytes: int = 0,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn each row of ``pages`` (page_id, url, html) into the chunks of one record, in order.
 
     The payload is the html in UTF-8, or nothing for null. Of pages with equal payloads of at least
-    ``min_revisit_bytes``, the least id is a ``response`` and the others are a ``revisit`` of it that
-    stores no payload. A page without an id is always a response. A repeated row is written again
-    under the same record id, and a null URL is written as ``about:blank``.
+    ``min_revisit_bytes``, the least id is a ``response``, and each other is a ``revisit`` of it
+    that stores no payload. A page without an id is always a response. A repeated row is written
+    again under the same record id, and a null URL is written as ``about:blank``.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     name = F.concat_ws(" ", "page_id", "url", F.xxhash64(payload))
-    rows = pages.select("page_id", "url", payload.alias("payload"), _record_id(name).alias("record_id"))
+    record_id = _record_id(name).alias("record_id")
+    rows = pages.select("page_id", "url", payload.alias("payload"), record_id)
     revisits = store(_find_revisits(rows, min_revisit_bytes), "revisits")
     rows = rows.join(broadcast_if_small(revisits), "record_id", "left")
 
     is_revisit, size = F.col("refers_to_id").isNotNull(), F.octet_length("payload")
-    http_header = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
     records = rows.select(
         "record_id",
         "refers_to_id",
@@ -72,19 +80,23 @@ def pages_to_chunks(
         F.concat(F.lit("sha1:"), _base32(F.sha1("payload"))).alias("declared_digest"),
         F.when(is_revisit, REVISIT_PROFILE).alias("profile"),
         F.lit("application/http;msgtype=response").alias("content_type"),
-        F.format_string(http_header, size).cast("binary").alias("http_header"),
+        F.format_string(_HTTP_HEADER, size).cast("binary").alias("http_header"),
         F.when(is_revisit, 0).otherwise(size).cast("long").alias("payload_bytes"),
         F.col("payload").alias("whole"),
     )
     stored = F.col("payload_bytes").cast("int")
     starts = F.sequence(F.lit(1), F.greatest(stored, F.lit(1)), F.lit(chunk_bytes))
-    parts = F.transform(starts, lambda start: F.substring("whole", start, F.least(stored, F.lit(chunk_bytes))))
+    length = F.least(stored, F.lit(chunk_bytes))
+    parts = F.transform(starts, lambda start: F.substring("whole", start, length))
     chunks = records.select("*", F.posexplode(parts).alias("chunk_number", "payload")).drop("whole")
     return chunks.withColumn("is_last", (F.col("chunk_number") + 1.0) * chunk_bytes >= stored)
 
 
 def write_archives(
-    chunks: DataFrame, folder: str, in_order: bool = False, max_archive_bytes: int = MAX_ARCHIVE_BYTES
+    chunks: DataFrame,
+    folder: str,
+    in_order: bool = False,
+    max_archive_bytes: int = MAX_ARCHIVE_BYTES,
 ) -> DataFrame:
     """Write a chunk table as ``.warc.gz`` files into a new folder, and return their manifest.
 
@@ -95,9 +107,11 @@ def write_archives(
     spark = chunks.sparkSession
     if not in_order:
         chunks = chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_number")
-    needed = chunks.select(*HEADER_FIELDS, "payload_bytes", "chunk_number", "is_last", "http_header", "payload")
+    content = "payload_bytes", "chunk_number", "is_last", "http_header", "payload"
+    needed = chunks.select(*HEADER_FIELDS, *content)
     write = partial(_write_files, quote(files.qualified(spark, folder), "/:@"), max_archive_bytes)
-    map_batches(needed, write, "path string, records long, bytes long").write.parquet(f"{folder}/{_MANIFEST}")
+    manifest = map_batches(needed, write, "path string, records long, bytes long")
+    manifest.write.parquet(f"{folder}/{_MANIFEST}")
     return list_archives(spark, folder)
 
 
@@ -127,20 +141,22 @@ def resolve_records(chunks: DataFrame) -> DataFrame:
     ``intact``: whether the digest is the declared one. A revisit whose response is missing has
     nulls for all that only the response could tell.
     """
+    page_id = F.col("page_id").try_cast("long").alias("page_id")
     records = chunks.where("is_last").select(
         "record_id",
         "record_type",
         "refers_to_id",
         "declared_digest",
-        F.struct(F.col("page_id").try_cast("long").alias("page_id"), "payload_bytes", "running_digest").alias("own"),
+        F.struct(page_id, "payload_bytes", "running_digest").alias("own"),
     )
     records = store(records, "warc-records")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits, others = records.where(is_revisit), records.where(~is_revisit)
     wanted = store(revisits.groupBy("refers_to_id").count(), "warc-revisited")
-    responses = others.select(F.col("record_id").alias("refers_to_id"), F.col("own").alias("source"))
+    responses = others.select("record_id", "own").toDF("refers_to_id", "source")
     responses = responses.join(broadcast_if_small(wanted), "refers_to_id", "left_semi")
-    sources = store(responses.groupBy("refers_to_id").agg(F.min("source").alias("source")), "warc-sources")
+    sources = responses.groupBy("refers_to_id").agg(F.min("source").alias("source"))
+    sources = store(sources, "warc-sources")
     resolved = join_skewed(revisits, sources, "refers_to_id", "record_id", wanted, "left")
     digest = F.col("source.running_digest")
     return resolved.unionByName(others.withColumn("source", F.col("own"))).select(
@@ -160,7 +176,8 @@ def _find_revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     # SHA-1 collisions can be crafted, so equality is judged by SHA-256.
     content = F.unhex(F.sha2("payload", 256)).alias("content")
     digests = store(eligible.select("page_id", "record_id", content), "payload-digests")
-    groups = digests.groupBy("content").agg(F.count("*").alias("size"), F.min(F.struct("page_id", "record_id")).alias("first"))
+    first = F.min(F.struct("page_id", "record_id")).alias("first")
+    groups = digests.groupBy("content").agg(F.count("*").alias("size"), first)
     repeated = store(groups.where(F.col("size") > 1), "repeated-payloads")
     members = join_skewed(digests, repeated, "content", "page_id", repeated.drop("first"))
     later = members.where(F.col("page_id") > F.col("first.page_id"))
@@ -177,7 +194,7 @@ def _base32(sha1_hex: Column) -> Column:
     """Ten hexadecimal digits are eight digits of base 32."""
     parts = F.regexp_extract_all(sha1_hex, F.lit(".{10}"), 0)
     digits = F.array_join(F.transform(parts, lambda part: F.lpad(F.conv(part, 16, 32), 8, "0")), "")
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, (string.digits + string.ascii_uppercase)[:32], _BASE32_ALPHABET)
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
@@ -209,7 +226,7 @@ def _read_files(schema: pa.Schema, chunk_bytes: int, batches: Batches) -> Iterat
             stream = gzip.GzipFile(fileobj=raw) if raw.peek(2)[:2] == b"\x1f\x8b" else raw
             for chunk in read_records(stream, chunk_bytes):
                 rows.append(chunk | {"path": path})
-                size += len(chunk["payload"]) + len(chunk["url"] or "") + len(chunk["http_header"] or "")
+                size += sum(len(chunk[name] or "") for name in ("payload", "url", "http_header"))
                 if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0

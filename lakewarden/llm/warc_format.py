@@ -56,7 +56,8 @@ class RecordWriter:
 
 def _header(chunk: Mapping) -> bytes:
     http_header = chunk["http_header"] or b""
-    fields = {name: chunk[column] for column, name in HEADER_FIELDS.items() if chunk[column] is not None}
+    cells = {name: chunk[column] for column, name in HEADER_FIELDS.items()}
+    fields = {name: value for name, value in cells.items() if value is not None}
     fields["Content-Length"] = len(http_header) + chunk["payload_bytes"]
     lines = [f"{name}: {quote(str(value), _PRINTABLE)}\r\n" for name, value in fields.items()]
     return f"WARC/1.1\r\n{''.join(lines)}\r\n".encode() + http_header
