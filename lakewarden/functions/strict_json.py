@@ -11,6 +11,9 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, Stri
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 
+# No shorter text can reach any of the parser's limits on depth, numbers, names or strings.
+_LENGTH_OF_FIRST_LIMIT = 1000
+
 
 def parse_enclosed(payload: Column) -> Column:
     """Parse ``[payload, end mark]`` into a variant; null if that is invalid or repeats a name.
@@ -28,6 +31,18 @@ def is_one_object(payload: Column, enclosed: Column) -> Column:
     return F.coalesce(ends_after_one_value & payload.rlike(_OPENS_OBJECT), F.lit(False))
 
 
+def may_be_refused_wrongly(payload: Column, enclosed: Column) -> Column:
+    """True if the parser refused what could still be one object with distinct top-level names."""
+    body = F.btrim(payload, F.lit(" \t\r\n"))
+    is_unusual = (F.length(body) >= _LENGTH_OF_FIRST_LIMIT) | (F.locate("{", body, 2) > 0)
+    return enclosed.isNull() & body.startswith("{") & body.endswith("}") & is_unusual
+
+
+def may_be_rounded(value: Column) -> Column:
+    """True for a number that the parser did not keep exactly."""
+    return F.schema_of_variant(value) == "DOUBLE"
+
+
 def member(enclosed: Column, name: str) -> Column:
     """A top-level field of the payload as a variant; null if it is absent."""
     return F.try_variant_get(enclosed, f"$[0].{name}", "variant")

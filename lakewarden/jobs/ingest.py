@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from lakewarden.operators.messages import split_messages, validate_messages
-from lakewarden.session import materialize
 from lakewarden.sources.lake import RunLake
 from lakewarden.sources.parquet import ParquetTable
 
@@ -13,9 +12,9 @@ def ingest_messages(
 ) -> DataFrame:
     """Land the accepted messages as one run, and return each distinct message with its outcome.
 
-    Every payload is parsed once. Running this again leaves both stores as they are.
+    Only rejected payloads are shuffled. Running this again leaves both stores as they are.
     """
-    validated = materialize(validate_messages(messages.distinct()))
+    validated = validate_messages(messages)
     orders, rejected = split_messages(validated)
     bronze.replace_run(orders, run_id)
     quarantine.upsert(rejected)

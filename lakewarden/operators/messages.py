@@ -5,11 +5,13 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
-from lakewarden.functions import strict_json
-from lakewarden.schemas import ORDER, ORDER_MESSAGES, TEXT, TableSpec, required
+from lakewarden.functions import strict_json, unlimited_json
+from lakewarden.schemas import ORDER, ORDER_MESSAGES, TEXT, TableSpec, optional, required
+from lakewarden.session import materialize, ship_library
 
-ACCEPTED = "accepted"
+ACCEPTED, MALFORMED, MISSING, MISTYPED = "accepted", "malformed", "missing", "mistyped"
 
 QUARANTINED_MESSAGES = TableSpec(
     "quarantined_messages", (*ORDER_MESSAGES.fields, required("outcome", TEXT)), key=("message_id",)
@@ -17,19 +19,44 @@ QUARANTINED_MESSAGES = TableSpec(
 
 
 def validate_messages(messages: DataFrame, spec: TableSpec = ORDER) -> DataFrame:
-    """Add ``outcome`` and the decoded columns of ``spec`` to rows with a JSON ``payload``.
+    """Each distinct message with its ``outcome`` and the decoded columns of ``spec``, materialized.
 
-    The outcome is the first that applies: ``malformed`` (not exactly one object, or a repeated
-    name), ``missing`` (a field is absent or null), ``mistyped`` or ``accepted``. The decoded
-    columns are null unless the message is accepted.
+    The outcome is the first that applies: ``malformed`` (the JSON ``payload`` is not exactly one
+    object, or repeats a top-level name), ``missing`` (a field is absent or null), ``mistyped`` or
+    ``accepted``. Extra fields may hold anything, at any size. An accepted message has the decoded
+    columns in place of its payload; for any other they are null.
     """
+    payload = F.when(~F.col("outcome").eqNullSafe(ACCEPTED), F.col("payload"))
+    judged = materialize(_judge(messages, spec).withColumn("payload", payload).distinct())
+    undecided = judged.where(F.isnull("outcome")).select(*messages.columns)
+    if undecided.isEmpty():
+        return judged
+    rejudged = materialize(_judge_without_limits(undecided, spec).withColumn("payload", payload))
+    return judged.where(F.isnotnull("outcome")).unionByName(rejudged)
+
+
+def split_messages(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split validated messages into accepted orders and the messages for the quarantine.
+
+    The orders take their message's id as ``seq``, so the lowest id is an order's first copy.
+    """
+    is_accepted = F.col("outcome") == ACCEPTED
+    orders = validated.where(is_accepted).select(F.col("message_id").alias("seq"), *ORDER.columns)
+    return orders, validated.where(~is_accepted).select(*QUARANTINED_MESSAGES.columns)
+
+
+def _judge(messages: DataFrame, spec: TableSpec) -> DataFrame:
+    """Judge with built-in functions. The outcome is null where they could be wrong."""
     payload, parsed = F.col("payload"), F.col("_parsed")
     members = {f"_{name}": strict_json.member(parsed, name) for name in spec.columns}
     decoded = {f.name: strict_json.decode(F.col(f"_{f.name}"), f.dataType) for f in spec.fields}
+    whole = [F.col(f"_{f.name}") for f in spec.fields if isinstance(f.dataType, IntegralType)]
     outcome = (
-        F.when(~strict_json.is_one_object(payload, parsed), "malformed")
-        .when(reduce(or_, (strict_json.is_missing(F.col(name)) for name in members)), "missing")
-        .when(reduce(or_, map(F.isnull, decoded)), "mistyped")
+        F.when(strict_json.may_be_refused_wrongly(payload, parsed), F.lit(None))
+        .when(~strict_json.is_one_object(payload, parsed), MALFORMED)
+        .when(reduce(or_, (strict_json.is_missing(F.col(name)) for name in members)), MISSING)
+        .when(reduce(or_, map(strict_json.may_be_rounded, whole), F.lit(False)), F.lit(None))
+        .when(reduce(or_, map(F.isnull, decoded)), MISTYPED)
         .otherwise(ACCEPTED)
     )
     is_accepted = F.col("outcome") == ACCEPTED
@@ -46,11 +73,20 @@ def validate_messages(messages: DataFrame, spec: TableSpec = ORDER) -> DataFrame
     )
 
 
-def split_messages(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split validated messages into accepted orders and the messages for the quarantine.
+def _judge_without_limits(messages: DataFrame, spec: TableSpec) -> DataFrame:
+    fields = [optional("outcome", TEXT), *(optional(f.name, f.dataType) for f in spec.fields)]
+    nothing = (None,) * len(spec.fields)
 
-    The orders take their message's id as ``seq``, so the lowest id is an order's first copy.
-    """
-    is_accepted = F.col("outcome") == ACCEPTED
-    orders = validated.where(is_accepted).select(F.col("message_id").alias("seq"), *ORDER.columns)
-    return orders, validated.where(~is_accepted).select(*QUARANTINED_MESSAGES.columns)
+    @F.udf(StructType(fields), useArrow=True)
+    def judge(payload: str) -> tuple:
+        members = unlimited_json.top_level_members(payload)
+        if members is None:
+            return MALFORMED, *nothing
+        if any(members.get(name, "null") == "null" for name in spec.columns):
+            return MISSING, *nothing
+        values = [unlimited_json.decode(members[f.name], f.dataType) for f in spec.fields]
+        return (MISTYPED, *nothing) if None in values else (ACCEPTED, *values)
+
+    ship_library(messages.sparkSession)
+    verdict = judge(F.make_valid_utf8("payload"))
+    return messages.withColumn("_verdict", verdict).select(*messages.columns, "_verdict.*")
