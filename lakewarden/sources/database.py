@@ -21,6 +21,7 @@ from pyspark.sql.types import DataType, StructField
 from lakewarden.operators.conform import RejectedBatch, number_batch
 from lakewarden.schemas import DOUBLE, TEXT, TableSpec
 from lakewarden.sources.inputs import no_rows
+from lakewarden.sources.tables import WriteConflict
 
 ROWS_PER_TRIP = 10_000
 STAGING_ATTEMPTS = 3
@@ -101,11 +102,11 @@ class Database:
         value = F.col(column.name).cast(self.stored_type(column))
         return value.alias(self.stored_name(column.name))
 
-    def column_definition(self, column: StructField) -> str:
-        """A column as ``CREATE TABLE`` wants it."""
+    def column_definition(self, column: StructField, default: str | None = None) -> str:
+        """A column as ``CREATE TABLE`` wants it; ``default`` is SQL."""
         spark_type = self.stored_type(column).simpleString()
         types = _DERBY_COLUMN_TYPES if self.is_derby else _COLUMN_TYPES
-        rule = "" if column.nullable else " NOT NULL"
+        rule = (f" DEFAULT {default}" if default else "") + ("" if column.nullable else " NOT NULL")
         return f"{column.name} {types.get(spark_type, spark_type.upper())}{rule}"
 
     def execute(self, statement: str) -> None:
@@ -176,7 +177,7 @@ class DatabaseTable:
         self.name = name or spec.name
 
     def create(self) -> None:
-        """Create the table with its key, types and NOT NULL rules, unless it exists."""
+        """Create the table with its key, types, defaults and NOT NULL rules, unless it exists."""
         with self.database.transaction() as sql:
             if not sql.has_table(self.name):
                 key = f"PRIMARY KEY ({', '.join(self.spec.key)})"
@@ -185,7 +186,7 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """The stored rows, with the declared types."""
         self.create()
-        return self._scan()
+        return self._scan(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. If this fails, the earlier rows stay."""
@@ -194,11 +195,13 @@ class DatabaseTable:
             sql.execute(self._insert(staging, self.spec.columns))
 
     def _definitions(self) -> list[str]:
-        return [self.database.column_definition(column) for column in self.spec.fields]
+        defaults = {name: _literal(value) for name, value in self.spec.defaults.items()}
+        defaults[self.spec.clock_column] = "CURRENT_TIMESTAMP"
+        return [self.database.column_definition(c, defaults.get(c.name)) for c in self.spec.fields]
 
-    def _scan(self, **options: object) -> DataFrame:
+    def _scan(self, table: str, **options: object) -> DataFrame:
         reader = self.database.spark.read.format("jdbc").options(**self.database.options)
-        stored = reader.load(dbtable=self.name, **options)
+        stored = reader.load(dbtable=table, **options)
         return stored.toDF(*map(str.lower, stored.columns)).selectExpr(*self.spec.casts)
 
     def _insert(self, staging: str, columns: Sequence[str]) -> str:
@@ -247,21 +250,32 @@ class DatabaseLedger(DatabaseTable):
             if not sql.has_table(f"{self.name}_labels"):
                 sql.execute(f"CREATE TABLE {self.name}_labels (label VARCHAR(200) PRIMARY KEY)")
 
-    def read(self) -> DataFrame:
-        """The rows stored so far, read in parallel by ranges of ids.
+    def read(self, after_id: int | None = None) -> DataFrame:
+        """The rows stored so far, or those after an id, read in parallel by ranges of ids.
 
         Rows appended later stay out, so a task that runs again reads the same rows again.
         """
         self.create()
         with self.database.transaction() as sql:
-            return self._read_ids(*self._id_range(sql))
+            # The lock waits for open inserts, whose lower ids would otherwise be passed over.
+            sql.execute(f"LOCK TABLE {self.name} IN SHARE MODE")
+            first_id, last_id = self._id_range(sql)
+        return self._read_ids(first_id if after_id is None else after_id + 1, last_id)
+
+    def version(self) -> int:
+        """The last id, or 0."""
+        self.create()
+        with self.database.transaction() as sql:
+            return self._id_range(sql)[1] or 0
 
     def load(self, rows: DataFrame) -> None:
-        """Fill an empty ledger with complete rows that keep their ids."""
+        """Add complete rows that keep their ids. See ``Ledger.load``."""
         with self._staged(rows) as staging, self.database.transaction() as sql:
             sql.execute(f"LOCK TABLE {self.name} IN EXCLUSIVE MODE")
-            if self._id_range(sql) != (None, None):
-                raise ValueError(f"{self.name} is not empty; append to it instead")
+            least_id = sql.first(f"SELECT MIN(id) FROM {staging}")[0]
+            last_id = self._id_range(sql)[1]
+            if None not in (least_id, last_id) and least_id <= last_id:
+                raise ValueError(f"{self.name} is not empty, and has ids up to {last_id}")
             sql.execute(self._insert(staging, self.spec.columns))
             next_id = max(self._id_range(sql)[1] or 0, 0) + 1
             sql.execute(f"ALTER TABLE {self.name} ALTER COLUMN id RESTART WITH {next_id}")
@@ -272,6 +286,7 @@ class DatabaseLedger(DatabaseTable):
         now: datetime,
         order: Sequence[str] = (),
         label: str | None = None,
+        if_version: int | None = None,
     ) -> DataFrame:
         """Append all of ``rows`` or none, and return them as stored. See ``Ledger.append``."""
         batch = None if self.has(label) else number_batch(rows, self.spec, now, order)
@@ -280,6 +295,8 @@ class DatabaseLedger(DatabaseTable):
         with self._staged(batch) as staging, self.database.transaction() as sql:
             sql.execute(f"LOCK TABLE {self.name} IN EXCLUSIVE MODE")
             _, previous_id = self._id_range(sql)
+            if if_version not in (None, previous_id or 0):
+                raise WriteConflict(f"{self.name} has grown since it was read")
             sql.execute(f"{self._insert(staging, self.spec.columns[1:])} ORDER BY id")
             if label is not None:
                 sql.execute(f"INSERT INTO {self.name}_labels VALUES (?)", label)
@@ -299,11 +316,17 @@ class DatabaseLedger(DatabaseTable):
         return ["id BIGINT GENERATED BY DEFAULT AS IDENTITY", *super()._definitions()[1:]]
 
     def _id_range(self, sql: Transaction) -> tuple[int | None, int | None]:
-        return sql.first(f"SELECT MIN(id), MAX(id) FROM {self.name}")
+        # Asked one at a time, either end comes from the key's index without a scan.
+        ends = (sql.first(f"SELECT {end}(id) FROM {self.name}")[0] for end in ("MIN", "MAX"))
+        return tuple(ends)
 
     def _read_ids(self, first_id: int | None, last_id: int | None) -> DataFrame:
-        if first_id is None:
+        if last_id is None or first_id > last_id:
             return no_rows(self.database.spark, self.spec)
         id_column = self.database.stored_name("id")
-        stored = self._scan(partitionColumn=id_column, lowerBound=first_id, upperBound=last_id)
-        return stored.where(F.col("id").between(first_id, last_id))
+        part = f"(SELECT * FROM {self.name} WHERE id BETWEEN {first_id:d} AND {last_id:d}) part"
+        return self._scan(part, partitionColumn=id_column, lowerBound=first_id, upperBound=last_id)
+
+
+def _literal(value: object) -> str:
+    return "'{}'".format(value.replace("'", "''")) if isinstance(value, str) else str(value)

@@ -1,7 +1,8 @@
 """Folders on any Hadoop file system."""
 
-from contextlib import closing
+import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,11 +35,36 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file; one that exists is never overwritten."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder."""
     file_system, location = _resolve(spark, path)
-    with closing(file_system.create(location, False)) as stream:
-        stream.write(content)
+    return file_system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def rename_if_free(spark: SparkSession, folder: str, target: str) -> bool:
+    """Give a folder its final name in one step, and tell whether that name was still free."""
+    file_system, source = _resolve(spark, folder)
+    _, destination = _resolve(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    try:
+        if file_system.getUri().getScheme() == "file":
+            # Hadoop would fall back to copying into the target; the system call refuses instead.
+            os.rename(*(file_system.pathToFile(path).getPath() for path in (source, destination)))
+        else:
+            context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+            no_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+            context.rename(source, destination, no_options)
+    except (OSError, Py4JJavaError):
+        if file_system.exists(destination):
+            return False
+        raise
+    return True
 
 
 def claim(spark: SparkSession, path: str) -> None:

@@ -1,16 +1,18 @@
-"""Parquet tables whose writes happen wholly or not at all.
+"""Parquet tables whose writes happen wholly or not at all, also with several writers.
 
 Overwriting a Parquet folder loses it if the job stops halfway, and appending to one doubles rows
-if a batch is replayed. Here every write goes to a new numbered folder, and counts once Spark has
-put its ``_SUCCESS`` marker there. A DataFrame keeps seeing the folders it was read from, so a
-table can be updated from its own content. Each table takes one writer at a time, and no folder is
-ever deleted here.
+if a batch is replayed. Here a write fills a hidden folder and commits by renaming it to the next
+number. Of two writers that want one number only one gets it, and no reader or stream sees a folder
+before it is complete. That takes a file system with atomic renames, such as HDFS or a mounted disk.
+
+A DataFrame keeps seeing the folders it was read from, so a table can be updated from its own
+content. No committed folder is ever deleted here.
 """
 
 import re
 import uuid
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import datetime
 from typing import NamedTuple
 
@@ -20,27 +22,37 @@ from pyspark.sql.types import BooleanType
 
 from lakewarden.operators.conform import number_batch
 from lakewarden.operators.dedup import keep_last
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.joins import RowFilter, lookup
 from lakewarden.schemas import TableSpec
 from lakewarden.sources import files
 from lakewarden.sources.inputs import no_rows, stream_path
+from lakewarden.sources.tables import WriteConflict, retry_conflicts
 
-# After this many upserts, a table is written in full again so that reading it stays cheap.
-MAX_CHANGE_FOLDERS = 24
+# Once a read would open more folders than this, the newest ones are merged.
+MAX_LIVE_FOLDERS = 24
 
-_EMPTY, _FULL, _CHANGES = "empty", "full", "changes"
-_FOLDER_NAME = re.compile(rf"(\d+)\.({_EMPTY}|{_FULL}|{_CHANGES})\.([\w-]+)", re.ASCII)
+_EMPTY, _WRITTEN, _MERGED = "empty", "written", "merged"
 _REMOVED = "_removed"
 
 
 class _Folder(NamedTuple):
+    """A commit. It stands for itself and all commits back to number ``first``."""
+
     number: int
     kind: str
+    first: int
     label: str
 
     @property
-    def name(self) -> str:
-        return f"{self.number:012d}.{self.kind}.{self.label}"
+    def leaf(self) -> str:
+        return f"{self.kind}.{self.first}.{self.label}".rstrip(".")
+
+
+_NO_FOLDER = _Folder(0, _EMPTY, 1, "")
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class _NumberedFolders:
@@ -51,73 +63,122 @@ class _NumberedFolders:
 
     def create(self) -> None:
         """Store the declared schema without rows, unless the table exists."""
-        if self._newest() is None:
-            self._write(no_rows(self.spark, self.spec), _EMPTY, None)
+        if not self.version():
+            with suppress(WriteConflict):
+                self._commit(no_rows(self.spark, self.spec), _Folder(1, _EMPTY, 1, ""), _NO_FOLDER)
+
+    def version(self) -> int:
+        """The number of the last commit, or 0."""
+        names = files.list_names(self.spark, self.path)
+        return max((int(name) for name in names if name.isdecimal()), default=0)
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has completed."""
-        return label is not None and any(folder.label == label for folder in self._newest_first())
+        return bool(label) and self._has(label, self._folder(self.version()))
 
     def last_label(self) -> str | None:
         """The label of the last completed write."""
-        newest = self._newest()
-        return newest and newest.label
+        return self._folder(self.version()).label or None
 
-    def _newest_first(self) -> Iterator[_Folder]:
-        """The completed folders.
+    def compact(self) -> None:
+        """Merge all folders into one. The rows stay the same, and streams do not see them again."""
+        if len(live := self._live_folders()) > 1:
+            with suppress(WriteConflict):
+                self._merge(live)
 
-        A number is taken only after the one before it was completed. So the marker needs a look
-        only for the highest number, and for one that a stopped write shares with its successor.
-        """
-        matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
-        folders = [_Folder(int(match[1]), match[2], match[3]) for match in matches if match]
-        uses = Counter(folder.number for folder in folders)
-        for folder in reversed(folders):
-            is_certain = uses[folder.number] == 1 and folder.number + 1 in uses
-            if is_certain or files.exists(self.spark, f"{self.path}/{folder.name}/_SUCCESS"):
-                yield folder
-
-    def _newest(self) -> _Folder | None:
-        return next(self._newest_first(), None)
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> _Folder:
-        newest = self._newest()
-        folder = _Folder(newest.number + 1 if newest else 1, kind, label or uuid.uuid4().hex)
-        if not _FOLDER_NAME.fullmatch(folder.name):
+    def superseded(self) -> list[str]:
+        """The folders that no later read needs. A stream that has not passed them still does."""
+        live = {folder.number for folder in self._live_folders()}
+        numbers = [name for name in files.list_names(self.spark, self.path) if name.isdecimal()]
+        old = [name for name in numbers if int(name) < max(live, default=0)]
+        return [f"{self.path}/{name}" for name in old if int(name) not in live]
+
+    def _folder(self, number: int) -> _Folder:
+        if number == 0:
+            return _NO_FOLDER
+        (leaf,) = files.list_names(self.spark, f"{self.path}/{number:012d}")
+        kind, first, *label = leaf.split(".")
+        return _Folder(number, kind, int(first), "".join(label))
+
+    def _live_folders(self) -> list[_Folder]:
+        """The fewest folders that cover all commits, newest first."""
+        live = [self._folder(self.version())]
+        while live[-1].first > 1:
+            live.append(self._folder(live[-1].first - 1))
+        return live
+
+    def _has(self, label: str, newest: _Folder) -> bool:
+        return newest.label == label or files.exists(self.spark, f"{self.path}/_labels/{label}")
+
+    def _write(
+        self, rows_after: Callable[[_Folder], DataFrame], label: str | None, replaces: bool = False
+    ) -> _Folder:
+        """Commit rows that are made to follow the newest folder, unless their label is there."""
+        if label and not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"a label may hold letters, digits, '_' and '-' only, got {label!r}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder.name}", mode="overwrite")
+        newest = self._folder(self.version())
+        if label and self._has(label, newest):
+            return _NO_FOLDER
+        number = newest.number + 1
+        first = 1 if replaces or newest.kind == _EMPTY else number
+        folder = _Folder(number, _WRITTEN, first, label or "")
+        self._commit(rows_after(newest), folder, newest)
+        if first > MAX_LIVE_FOLDERS and len(live := self._live_folders()) > MAX_LIVE_FOLDERS:
+            with suppress(WriteConflict):
+                self._merge(self._of_like_size(live))
         return folder
 
-    def _paths(self, folders: Sequence[_Folder]) -> list[str]:
-        return [f"{self.path}/{folder.name}" for folder in folders if folder.kind != _EMPTY]
+    def _commit(self, rows: DataFrame, folder: _Folder, previous: _Folder) -> None:
+        staging = f"{self.path}/_{uuid.uuid4().hex}"
+        rows.write.parquet(f"{staging}/{folder.leaf}")
+        if previous.label:
+            # Only the newest folder is asked for its label; earlier ones are looked up by name.
+            files.make_folder(self.spark, f"{self.path}/_labels/{previous.label}")
+        if not files.rename_if_free(self.spark, staging, f"{self.path}/{folder.number:012d}"):
+            raise WriteConflict(f"another writer was first to extend {self.spec.name}")
+
+    def _of_like_size(self, live: list[_Folder]) -> list[_Folder]:
+        """The newest folders, up to one that is much larger than all of them together.
+
+        A row is thus rewritten a logarithmic number of times, and never for a small batch's sake.
+        """
+        sizes = [files.total_bytes(self.spark, self._location(folder)) for folder in live]
+        ends = (end for end in range(2, len(live)) if sizes[end] > 2 * sum(sizes[:end]))
+        return live[: next(ends, None)]
+
+    def _merge(self, folders: list[_Folder]) -> None:
+        newest = folders[0]
+        merged = _Folder(newest.number + 1, _MERGED, folders[-1].first, newest.label)
+        self._commit(self._merged_rows(folders), merged, newest)
+
+    def _merged_rows(self, folders: list[_Folder]) -> DataFrame:
+        return self._read(folders).hint("rebalance")
+
+    def _location(self, folder: _Folder) -> str:
+        return f"{self.path}/{folder.number:012d}/{folder.leaf}"
 
     def _read(self, folders: Sequence[_Folder]) -> DataFrame:
-        paths = self._paths(folders)
+        paths = [self._location(folder) for folder in folders if folder.kind != _EMPTY]
         if not paths:
             return no_rows(self.spark, self.spec)
         return files.read_folders(self.spark, self.spec.schema, paths)
 
 
 class ParquetTable(_NumberedFolders):
-    """A table that is replaced as a whole or upserted by its key."""
+    """A table that is replaced as a whole or upserted by its key.
 
-    def read(self) -> DataFrame:
-        """The last full version with the later changes applied."""
-        base, changes = self._live_folders()
-        if not changes:
-            return self._read(base)
-        schema = self.spec.schema.add(_REMOVED, BooleanType())
-        changed = files.read_folders(self.spark, schema, self._paths(changes))
-        written_in = F.col("_metadata.file_path")
-        latest = keep_last(changed.withColumn("_file", written_in), self.spec.key, ["_file"])
-        untouched = lookup(self._read(base), changed, self.spec.key, "left_anti")
-        return untouched.unionByName(latest.where(~F.col(_REMOVED)).select(*self.spec.columns))
+    Files are sorted by key, so that a read of a few keys skips nearly all of their pages.
+    """
+
+    def read(self, only: RowFilter = _all_rows) -> DataFrame:
+        """The current rows. ``only`` picks rows by their key, before anything is shuffled."""
+        *changes, base = self._live_folders()
+        return self._apply(changes, base, only)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace all rows, unless a write with this ``label`` has completed."""
-        if not self.has(label):
-            self._write(rows.selectExpr(*self.spec.casts), _FULL, label)
+        content = rows.selectExpr(*self.spec.casts)
+        retry_conflicts(lambda: self._write(lambda _: content, label, replaces=True))
 
     def upsert(
         self, rows: DataFrame, remove_if: Column | None = None, label: str | None = None
@@ -126,31 +187,35 @@ class ParquetTable(_NumberedFolders):
 
         Only the given rows are written, so the cost follows the change and not the table.
         """
-        if self.has(label):
-            return
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        base, changes = self._live_folders()
-        if not self._paths(base + changes):
-            self.replace(rows.where(~removed), label)
-            return
         marked = rows.withColumn(_REMOVED, removed).selectExpr(*self.spec.casts, _REMOVED)
-        self._write(marked, _CHANGES, label)
-        if len(changes) >= MAX_CHANGE_FOLDERS:
-            self._write(self.read(), _FULL, label)
 
-    def superseded(self) -> list[str]:
-        """The folders before the last full version. No later read needs them."""
-        base, changes = self._live_folders()
-        live = {*base, *changes}
-        return [f"{self.path}/{old.name}" for old in self._newest_first() if old not in live]
+        def rows_after(newest: _Folder) -> DataFrame:
+            needed = marked.where(~F.col(_REMOVED)) if newest.kind == _EMPTY else marked
+            return needed.sortWithinPartitions(*self.spec.key)
+
+        retry_conflicts(lambda: self._write(rows_after, label))
+
+    def _latest(self, changes: list[_Folder], only: RowFilter = _all_rows) -> DataFrame:
+        schema = self.spec.schema.add(_REMOVED, BooleanType())
+        changed = files.read_folders(self.spark, schema, [self._location(f) for f in changes])
+        placed = changed.withColumn("_file", F.col("_metadata.file_path"))
+        return keep_last(only(placed), self.spec.key, ["_file"]).drop("_file")
+
+    def _apply(self, changes: list[_Folder], base: _Folder, only: RowFilter) -> DataFrame:
+        rows = only(self._read([base]))
+        if not changes:
+            return rows
+        latest = self._latest(changes, only)
+        untouched = lookup(rows, latest, self.spec.key, "left_anti")
+        return untouched.unionByName(latest.where(~F.col(_REMOVED)).drop(_REMOVED))
 
-    def _live_folders(self) -> tuple[list[_Folder], list[_Folder]]:
-        changes = []
-        for folder in self._newest_first():
-            if folder.kind != _CHANGES:
-                return [folder], changes
-            changes.append(folder)
-        return [], changes
+    def _merged_rows(self, folders: list[_Folder]) -> DataFrame:
+        if folders[-1].first == 1:
+            rows = self._apply(folders[:-1], folders[-1], _all_rows)
+        else:
+            rows = self._latest(folders)
+        return rows.orderBy(*self.spec.key)
 
 
 class ParquetLog(_NumberedFolders):
@@ -158,28 +223,32 @@ class ParquetLog(_NumberedFolders):
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self._read(list(self._newest_first()))
+        return self._read(self._live_folders())
 
     def stream(self) -> DataFrame:
-        """The rows as a stream, which picks up each batch as Spark commits its files."""
+        """The rows as a stream, which picks up each batch once it is committed."""
         self.create()
-        return stream_path(self.spark, f"{self.path}/*", self.spec)
+        return stream_path(self.spark, f"{self.path}/[0-9]*/{{{_EMPTY},{_WRITTEN}}}.*", self.spec)
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a batch, unless one with this ``label`` has completed."""
-        if not self.has(label):
-            self._write(rows.selectExpr(*self.spec.casts), _CHANGES, label)
+        content = rows.selectExpr(*self.spec.casts)
+        retry_conflicts(lambda: self._write(lambda _: content, label))
 
 
 class ParquetLedger(ParquetLog):
     """A log that gives its rows defaults and consecutive ids."""
 
     def load(self, rows: DataFrame) -> None:
-        """Fill an empty ledger with complete rows that keep their ids."""
-        newest = self._newest()
-        if newest and newest.kind != _EMPTY:
-            raise ValueError(f"{self.spec.name} is not empty; append to it instead")
-        self.add(rows)
+        """Add complete rows that keep their ids. See ``Ledger.load``."""
+
+        def rows_after(newest: _Folder) -> DataFrame:
+            last_id = self._last_id(newest)
+            if last_id is not None and not rows.where(F.col("id") <= last_id).isEmpty():
+                raise ValueError(f"{self.spec.name} is not empty, and has ids up to {last_id}")
+            return rows.selectExpr(*self.spec.casts)
+
+        retry_conflicts(lambda: self._write(rows_after, None))
 
     def append(
         self,
@@ -187,17 +256,31 @@ class ParquetLedger(ParquetLog):
         now: datetime,
         order: Sequence[str] = (),
         label: str | None = None,
+        if_version: int | None = None,
     ) -> DataFrame:
         """Append all of ``rows`` or none, and return them as stored. See ``Ledger.append``."""
         batch = None if self.has(label) else number_batch(rows, self.spec, now, order)
         if batch is None:
             return no_rows(self.spark, self.spec)
-        numbered = batch.withColumn("id", F.col("id") + self._last_id())
-        return self._read([self._write(numbered, _CHANGES, label)])
-
-    def _last_id(self) -> int:
-        # Ids ascend and empty batches are never written, so the newest folder holds the last id.
-        newest = self._newest()
-        if newest is None or newest.kind == _EMPTY:
-            return 0
-        return self._read([newest]).agg(F.max("id")).first()[0] or 0
+
+        def rows_after(newest: _Folder) -> DataFrame:
+            if if_version not in (None, newest.number):
+                raise WriteConflict(f"{self.spec.name} has grown since it was read")
+            return batch.withColumn("id", F.col("id") + (self._last_id(newest) or 0))
+
+        def write() -> DataFrame:
+            return self._read([self._write(rows_after, label)])
+
+        return retry_conflicts(write) if if_version is None else write()
+
+    def last_id(self) -> int | None:
+        """The greatest stored id."""
+        return self._last_id(self._folder(self.version()))
+
+    def _last_id(self, folder: _Folder) -> int | None:
+        """Ids ascend, so the last one is in the newest folder that has rows."""
+        while folder.kind != _EMPTY:
+            if (last_id := self._read([folder]).agg(F.max("id")).first()[0]) is not None:
+                return last_id
+            folder = self._folder(folder.first - 1)
+        return None

@@ -1,11 +1,29 @@
 """What the jobs expect of a stored table, whether it is kept in Parquet or in a database."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import datetime
-from typing import Protocol
+from typing import Protocol, TypeVar
 
 from pyspark.sql import DataFrame
 
+# Each conflict means that another writer got through, so few attempts are ever needed.
+WRITE_ATTEMPTS = 50
+
+_Result = TypeVar("_Result")
+
+
+class WriteConflict(RuntimeError):
+    """Another writer changed a table between a read and the write that relied on it."""
+
+
+def retry_conflicts(read_and_write: Callable[[], _Result]) -> _Result:
+    """Repeat a step until no other writer comes between its read and its write."""
+    for _ in range(WRITE_ATTEMPTS - 1):
+        with suppress(WriteConflict):
+            return read_and_write()
+    return read_and_write()
+
 
 class Table(Protocol):
     """A table whose content is replaced as a whole."""
@@ -29,8 +47,14 @@ class Ledger(Protocol):
     def read(self) -> DataFrame:
         """The stored rows, with the declared columns."""
 
+    def version(self) -> int:
+        """A number that changes whenever the ledger grows."""
+
+    def has(self, label: str | None) -> bool:
+        """Whether a batch with this label was stored."""
+
     def load(self, rows: DataFrame) -> None:
-        """Fill an empty ledger with complete rows that keep their ids."""
+        """Add complete rows that keep their ids, which must exceed all stored ones."""
 
     def append(
         self,
@@ -38,10 +62,11 @@ class Ledger(Protocol):
         now: datetime,
         order: Sequence[str] = (),
         label: str | None = None,
+        if_version: int | None = None,
     ) -> DataFrame:
         """Append all of ``rows`` or none, and return them as stored.
 
         Omitted columns take the table's defaults, its clock column ``now``. New ids ascend with
         the ``order`` columns. A batch whose ``label`` was stored before is skipped, which makes a
-        replay harmless.
+        replay harmless. A ledger that has grown since ``if_version`` raises ``WriteConflict``.
         """

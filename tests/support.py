@@ -4,6 +4,7 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -26,7 +27,7 @@ def at(seconds: float) -> datetime:
 
 def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
     """Rows as a declared table; omitted columns are null."""
-    schema = pa.schema([(field.name, to_arrow_type(field.dataType)) for field in spec.fields])
+    schema = pa.schema([(column.name, to_arrow_type(column.dataType)) for column in spec.fields])
     return pa.Table.from_pylist(list(rows), schema)
 
 
@@ -48,6 +49,41 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@dataclass
+class Activity:
+    """What Spark did during a block: the plan of each action, and totals over all of them."""
+
+    plans: list[str] = field(default_factory=list)
+    jobs: int = 0
+    rows_read: int = 0
+    rows_shuffled: int = 0
+    rows_written: int = 0
+
+
+@contextmanager
+def watching(spark: SparkSession) -> Iterator[Activity]:
+    """Fill an ``Activity`` from the session's own records when the block ends."""
+    context, actions = spark._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
+
+    def marks() -> tuple[int, int, int]:
+        context.listenerBus().waitUntilEmpty()
+        newest = actions.executionsList(max(actions.executionsCount() - 1, 0), 1)
+        next_action = 0 if newest.isEmpty() else newest.head().executionId() + 1
+        scheduler = context.dagScheduler()
+        return next_action, scheduler.numTotalJobs(), scheduler.nextStageId()
+
+    activity, before = Activity(), marks()
+    yield activity
+    action_ids, job_ids, stage_ids = map(range, before, marks())
+    recorded = (action.get() for action in map(actions.execution, action_ids) if action.isDefined())
+    activity.plans = [action.physicalPlanDescription() for action in recorded]
+    activity.jobs = len(job_ids)
+    for stage in map(context.statusStore().lastStageAttempt, stage_ids):
+        activity.rows_read += stage.inputRecords()
+        activity.rows_shuffled += stage.shuffleWriteRecords()
+        activity.rows_written += stage.outputRecords()
+
+
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     """Run a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as connection:

@@ -2,19 +2,22 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from lakewarden.functions.times import utc_now
+from lakewarden.jobs.mirror import LedgerMirror
 from lakewarden.operators.conform import RejectedBatch
 from lakewarden.schemas import DAILY_MART, HEALING_RULES, QUALITY_RESULTS, RUN_EVENTS
-from lakewarden.sources import parquet
+from lakewarden.sources import files, parquet
 from lakewarden.sources.database import Database, DatabaseLedger, DatabaseTable
 from lakewarden.sources.parquet import ParquetLedger, ParquetTable
-from tests.support import at, frame, tuples
+from tests.support import Stopped, at, failing, frame, tuples
 
 
 def mart(spark, *days):
@@ -92,26 +95,50 @@ def test_bad_batch_is_refused_whole(spark, warehouse, spoil, complaint):
     assert warehouse.run_events.read().collect() == []
 
 
-def test_folder_without_its_marker_never_counts(spark, tmp_path):
-    ledger = ParquetLedger(spark, str(tmp_path), RUN_EVENTS)
-    ledger.append(starts(spark, "stopped"), at(0), label="stopped")
-    next(tmp_path.glob("*/_SUCCESS")).unlink()
+def streamed(ledger, checkpoint):
+    """The ids and runs that a stream of the whole ledger delivers."""
+    seen = []
+    writer = ledger.stream().writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: seen.extend(tuples(batch, "id", "run_id")))
+    writer.start(checkpointLocation=str(checkpoint)).awaitTermination()
+    return sorted(seen)
+
+
+def test_a_stopped_write_counts_for_no_reader_and_no_stream(spark, tmp_path):
+    ledger = ParquetLedger(spark, str(tmp_path / "ledger"), RUN_EVENTS)
+    with failing(files, "rename_if_free", Stopped()):
+        ledger.append(starts(spark, "stopped"), at(0), label="stopped")
     assert ledger.read().collect() == []
     for run_id in ("a", "b"):
         ledger.append(starts(spark, run_id), at(0))
     assert not ledger.has("stopped")
     assert tuples(ledger.read(), "id", "run_id") == [(1, "a"), (2, "b")]
+    assert streamed(ledger, tmp_path / "progress") == [(1, "a"), (2, "b")]
+
+
+def test_compaction_keeps_rows_labels_ids_and_streams(spark, tmp_path):
+    ledger = ParquetLedger(spark, str(tmp_path / "ledger"), RUN_EVENTS)
+    for run_id in "ab":
+        ledger.append(starts(spark, run_id), at(0), label=run_id)
+    ledger.compact()
+    assert len(ledger.read().inputFiles()) == 1 and len(ledger.superseded()) == 2
+    for run_id in "abc":
+        ledger.append(starts(spark, run_id), at(0), label=run_id)
+    assert tuples(ledger.read(), "id", "run_id") == [(1, "a"), (2, "b"), (3, "c")]
+    assert streamed(ledger, tmp_path / "progress") == [(1, "a"), (2, "b"), (3, "c")]
 
 
-def test_upserts_and_removals_survive_being_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(parquet, "MAX_CHANGE_FOLDERS", 2)
+@pytest.mark.parametrize("untouched", [0, 5000])
+def test_upserts_and_removals_survive_being_merged(spark, tmp_path, monkeypatch, untouched):
+    monkeypatch.setattr(parquet, "MAX_LIVE_FOLDERS", 3)
     table, wanted = ParquetTable(spark, str(tmp_path), HEALING_RULES), {}
-    steps = [{"a": "1", "b": "1"}, {"a": "2", None: "2"}, {"a": None}, {None: "4"}, {"a": "5"}]
-    for step in steps:
+    first = {"a": "1", "b": "1"} | {f"k{number}": "0" for number in range(untouched)}
+    for step in [first, {"a": "2", None: "2"}, {"a": None, "b": None}, {None: "4"}, {"a": "5"}]:
         table.upsert(rules(spark, *step.items()), remove_if=F.isnull("action_name"))
         wanted = {key: value for key, value in (wanted | step).items() if value}
         assert tuples(table.read()) == tuples(rules(spark, *wanted.items()))
-    assert len(table.superseded()) == 4
+    # A large first folder is not rewritten for the sake of small changes.
+    assert len(table.superseded()) == (3 if untouched else 4)
     assert not any(old in file for old in table.superseded() for file in table.read().inputFiles())
 
 
@@ -149,11 +176,35 @@ def test_database_ledger_is_read_in_parallel_as_of_the_call(spark, database):
     assert earlier.select(F.spark_partition_id()).distinct().count() == 4
 
 
-def test_database_ledger_takes_several_writers_at_once(spark, database):
-    ledger = DatabaseLedger(database, RUN_EVENTS)
+def test_ledger_takes_several_writers_at_once(spark, any_warehouse):
+    ledger = any_warehouse.run_events
     ledger.create()
     batches = [[f"{writer}-{number}" for number in range(5)] for writer in "abc"]
     with ThreadPoolExecutor() as pool:
         stored = list(pool.map(lambda ids: ledger.append(starts(spark, *ids), at(0)), batches))
     assert [tuples(rows, "run_id") for rows in stored] == [list(zip(ids)) for ids in batches]
     assert ledger.read().select("id").distinct().count() == 15
+
+
+def test_other_clients_get_the_defaults_and_only_new_rows_are_read(spark, database):
+    ledger = DatabaseLedger(database, RUN_EVENTS)
+    ledger.append(starts(spark, "a", "b"), at(0))
+    database.execute("INSERT INTO run_events (run_id, dag_id, status) VALUES ('c', 'd', 'running')")
+    new = ledger.read(after_id=2)
+    ((*row, started_at),) = tuples(new, "id", "run_id", "records_in", "records_out", "started_at")
+    assert row == [3, "c", 0, 0] and abs(utc_now() - started_at) < timedelta(minutes=10)
+    assert ledger.read(after_id=3).collect() == []
+
+
+def test_mirror_equals_the_database_after_stopped_and_repeated_syncs(spark, database, tmp_path):
+    ledger = DatabaseLedger(database, RUN_EVENTS)
+    mirror = partial(LedgerMirror, spark, str(tmp_path), [ledger])
+    ledger.append(starts(spark, "a"), at(0))
+    with failing(ParquetTable, "replace", Stopped()):
+        mirror().sync()
+    assert mirror().sync() == 1
+    ledger.append(starts(spark, "b"), at(0))
+    assert [mirror().sync(), mirror().sync()] == [2, 3]
+    copy = mirror().copies[RUN_EVENTS.name].read()
+    assert tuples(copy.drop("sync")) == tuples(ledger.read())
+    assert tuples(copy, "run_id", "sync") == [("a", 1), ("b", 2)]
