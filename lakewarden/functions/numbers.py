@@ -29,13 +29,18 @@ def to_money(value: Column) -> Column:
     return F.coalesce(value.try_cast(MONEY), F.when(value.isNotNull(), overflow))
 
 
-def sum_in_cents(amount: Column) -> Column:
-    """Aggregate positive amounts, each half up to cents, into a decimal that is wider than money.
+def in_cents(amount: Column) -> Column:
+    """A positive amount, half up to cents, as a decimal that is wider than money.
 
-    Decimals make the total independent of the order of rows. This never fails: an amount too large
-    for money just makes the sum too large, so ``to_money`` fails if the sum is ever used.
+    Decimals make sums independent of the order of rows. This never fails: an amount too large for
+    money just makes its sum too large, so ``to_money`` fails if that sum is ever used.
     """
-    return F.sum(F.least(amount, F.lit(_BEYOND_MONEY)).cast("decimal(19, 2)"))
+    return F.least(amount, F.lit(_BEYOND_MONEY)).cast("decimal(19, 2)")
+
+
+def exceeds_money(total: Column) -> Column:
+    """True for a sum on which ``to_money`` would fail."""
+    return total.isNotNull() & total.try_cast(MONEY).isNull()
 
 
 def money_average(total: Column, count: Column) -> Column:

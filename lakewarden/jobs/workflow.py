@@ -16,12 +16,14 @@ def run_and_heal(
 ) -> DataFrame:
     """Process the requested runs, heal them from the stored checks, and return the new actions.
 
-    If the sales job raises, the runs are healed all the same and the error is then passed on.
+    If the sales job raises, the runs are healed all the same and the error is then passed on. A
+    call whose ``label`` has finished before, well or badly, only makes up for missing actions.
     """
     store = job.warehouse
     healer = Healer(store.healing_actions, rules, job.clock)
     try:
-        job.backfill(requests, orders, publish, label)
+        if not job.has_finished(label):
+            job.backfill(requests, orders, publish, label)
     except Exception:
         healer.heal_runs(requests, store.quality_results.read())
         raise

@@ -1,18 +1,20 @@
 """From bronze to silver to gold, and an account of what cleaning removes."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import (
+    in_cents,
     is_finite,
     is_valid_amount,
     money_average,
-    sum_in_cents,
     to_money,
 )
 from lakewarden.operators.dedup import drop_singles, keep_first, mark_repeats
+from lakewarden.operators.ordering import Ordering
 from lakewarden.schemas import ORDER_VALUES
 
 ORDER_IN_RUN = ["run_id", "order_id"]
@@ -27,6 +29,24 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
     return keep_first(bronze, ORDER_IN_RUN, ["seq"]).where(is_valid_amount(F.col("amount")))
 
 
+def is_clean(within: Sequence[str]) -> Column:
+    """The rule of ``clean_orders``, for rows that are partitioned ``within`` their runs."""
+    copies = Window.partitionBy(*within, "order_id").orderBy(F.asc_nulls_last("seq"))
+    return (F.row_number().over(copies) == 1) & is_valid_amount(F.col("amount"))
+
+
+def thin_hot_orders(bronze: DataFrame, suspects: DataFrame, size: int) -> DataFrame:
+    """Cut each order whose copies would overload a task down to its first; the rest pass as is.
+
+    ``bronze`` has ``size`` rows. Hot orders are found in a sample of ``suspects``, its large runs.
+    """
+    ordering = Ordering.of(suspects, ORDER_IN_RUN, ORDER_IN_RUN, size)
+    if not ordering.cuts:
+        return bronze
+    is_hot = ordering.in_cut_group()
+    return bronze.where(~is_hot).union(keep_first(bronze.where(is_hot), ORDER_IN_RUN, ["seq"]))
+
+
 def clean_sales(bronze: DataFrame) -> DataFrame:
     """Silver with only the date and amount of each order, which is cheaper to deduplicate."""
     return clean_orders(bronze.select(*ORDER_IN_RUN, "seq", "sale_date", "amount"))
@@ -40,7 +60,7 @@ def stamp(rows: DataFrame, column: str, now: datetime) -> DataFrame:
 def daily_sums(silver: DataFrame) -> DataFrame:
     """Orders and revenue per run and sale date, the revenue not yet checked to fit money."""
     return silver.groupBy("run_id", "sale_date").agg(
-        F.count("*").alias("total_orders"), sum_in_cents(F.col("amount")).alias("total_amount")
+        F.count("*").alias("total_orders"), F.sum(in_cents(F.col("amount"))).alias("total_amount")
     )
 
 
@@ -63,8 +83,12 @@ def with_money(sums: DataFrame) -> DataFrame:
 
 def mart_rows(silver: DataFrame, now: datetime) -> DataFrame:
     """One run's silver as the content of the mart, which has no row for undated orders."""
-    gold = daily_totals(silver.where(F.isnotnull("sale_date")))
-    return stamp(gold.drop("run_id"), "updated_at", now)
+    return sums_as_mart(daily_sums(silver), now)
+
+
+def sums_as_mart(sums: DataFrame, now: datetime) -> DataFrame:
+    """One run's ``daily_sums`` as the content of the mart."""
+    return stamp(with_money(sums.where(F.isnotnull("sale_date"))).drop("run_id"), "updated_at", now)
 
 
 def rejected_orders(bronze: DataFrame) -> DataFrame:
@@ -108,14 +132,15 @@ def lookalike_orders(silver: DataFrame) -> DataFrame:
     spellings after the first add to the run's revenue.
     """
     plain_id = F.lower(F.btrim("order_id", F.lit(" \t\r\n")))
-    amount = to_money(F.col("amount"))
+    amount = in_cents(F.col("amount"))
     return (
         silver.where(F.isnotnull("order_id"))
         .groupBy("run_id", plain_id.alias("plain_id"))
         .agg(
             F.count("*").alias("spellings"),
             F.min("seq").alias("first_seq"),
-            to_money(F.sum(amount) - F.min_by(amount, "seq")).alias("surplus_amount"),
+            (F.sum(amount) - F.min_by(amount, "seq")).alias("surplus_amount"),
         )
         .where(F.col("spellings") > 1)
+        .withColumn("surplus_amount", to_money(F.col("surplus_amount")))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.times import utc_now
 from lakewarden.jobs.ingest import ingest_messages
 from lakewarden.jobs.merges import CurrentOrders, GoldHistory, MergedMart
-from lakewarden.jobs.sales import SalesJob
+from lakewarden.jobs.sales import RunsFailed, SalesJob
 from lakewarden.jobs.workflow import run_and_heal
 from lakewarden.operators import refine
 from lakewarden.operators.checks import BUILT_IN_CHECKS
@@ -50,14 +50,17 @@ def sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     Catching up this way takes a few Spark jobs in all instead of a few per run.
     """
     store = Workspace(spark).warehouse()
-    runs = SalesJob(store).backfill(*read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS))
+    try:
+        runs = SalesJob(store).backfill(*read_tables(spark, data_dir, RUN_REQUESTS, RAW_ORDERS))
+    except RunsFailed as failure:
+        runs = failure.runs
     checks = [check.name for check in BUILT_IN_CHECKS]
     verdicts = store.quality_results.read().groupBy("run_id").pivot("check_name", checks)
     return (
         store.run_events.read()
         .where(F.col("status").isin(*FINAL_STATUSES))
         .join(runs.select("run_id", "silver_rows"), "run_id")
-        .join(verdicts.agg(F.max("status")), "run_id")
+        .join(verdicts.agg(F.max("status")), "run_id", "left")
         .select("run_id", "dag_id", "status", "records_in", "silver_rows", "records_out", *checks)
     )
 
@@ -117,10 +120,7 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     Everything downstream can then count on one valid row per order.
     """
     orders = read_table(spark, data_dir, RAW_ORDERS)
-    silver = Workspace(spark).warehouse().silver
-    cleaned = refine.stamp(refine.clean_orders(orders), "ingested_at", utc_now())
-    silver.replace(cleaned, RunSet.found_in(orders))
-    return silver.read()
+    return SalesJob(Workspace(spark).warehouse()).refine(orders, RunSet.found_in(orders))
 
 
 def daily_sales_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

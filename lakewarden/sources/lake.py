@@ -2,13 +2,17 @@
 
 import hashlib
 import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewarden.operators.joins import is_small, lookup
+from lakewarden.operators import joins
 from lakewarden.schemas import TEXT, TableSpec
 from lakewarden.session import even_file_scans, materialize, shuffle_tasks
 from lakewarden.sources import files
@@ -16,12 +20,13 @@ from lakewarden.sources.inputs import no_rows
 
 # A run is never split into files of fewer rows than this.
 MIN_FILE_ROWS = 5_000
-# For more runs than this, one listing of the lake is cheaper than asking for each folder.
-MAX_SINGLE_LOOKUPS = 32
+# Folders are named to Spark this many at a time, however many runs are read.
+RUNS_PER_SCAN = 50_000
 
 # Ids that every file system accepts as a folder name and that Spark reads back unchanged.
 _PLAIN_ID = "[A-Za-z0-9][A-Za-z0-9_.:+/=%~@ -]{0,79}"
 _FULL_ID = "full_run_id"
+_PART = ["run_id", "_part"]
 
 
 @dataclass(frozen=True)
@@ -29,29 +34,50 @@ class RunSet:
     """The runs that a read or write is about.
 
     ``sizes`` has each ``run_id`` with its number of rows, ``size``. That only decides how many
-    tasks write the run, so the sizes of an earlier layer will do. If the table is small enough to
-    broadcast, ``ids`` lists the runs and only their folders are opened. Beyond that, a join picks
-    them from the whole lake.
+    tasks write the run, so the sizes of an earlier layer will do. ``only_id`` is set if there is
+    exactly one run.
     """
 
     sizes: DataFrame
     total_size: int
-    ids: list[str] | None
+    only_id: str | None
+    is_small: bool
 
     @classmethod
     def of(cls, runs: DataFrame, size: str | None = None) -> "RunSet":
         """From a stored or materialized table with one row per run, and perhaps a size column."""
         sizes = runs.select("run_id", (F.col(size) if size else F.lit(0)).alias("size"))
-        if not is_small(sizes):
-            return cls(sizes, sizes.agg(F.sum("size")).first()[0], None)
-        listed = dict(sizes.collect())
-        return cls(F.broadcast(sizes), sum(listed.values()), sorted(listed))
+        only_id = F.when(F.count("*") == 1, F.max("run_id"))
+        total, only, room = sizes.agg(F.sum("size"), only_id, F.sum(joins.row_bytes(sizes))).first()
+        return cls(sizes, total or 0, only, (room or 0) <= joins.MAX_BROADCAST_BYTES)
 
     @classmethod
     def found_in(cls, rows: DataFrame) -> "RunSet":
         """The runs that occur in ``rows``."""
         return cls.of(count_by_run(rows), "count")
 
+    @property
+    def part_rows(self) -> int:
+        """From this size on, a run is split over several tasks."""
+        half_a_task = self.total_size // (2 * shuffle_tasks(self.sizes.sparkSession))
+        return max(half_a_task, 2 * MIN_FILE_ROWS)
+
+    def split_ids(self) -> list[str]:
+        """The runs that are split; there are at most two for each task."""
+        return [run.run_id for run in self.sizes.where(F.col("size") >= self.part_rows).collect()]
+
+
+@dataclass(frozen=True)
+class Selection:
+    """Which rows to store, decided within the shuffle that gathers the runs.
+
+    Rows of a run that are equal in column ``key`` meet in one task. ``keep`` is given the columns
+    by which the tasks are formed, so that its windows can partition by them and shuffle nothing.
+    """
+
+    key: str
+    keep: Callable[[Sequence[str]], Column]
+
 
 def count_by_run(rows: DataFrame) -> DataFrame:
     """Each ``run_id`` with its ``count`` of rows, materialized."""
@@ -62,8 +88,9 @@ class RunLake:
     """Rows under ``<path>/run_id=<id>``. Landing a run again replaces that run and no other.
 
     An id that cannot be a folder name (empty, very long, outside ASCII) is filed under its hash
-    and kept in full inside the files. Every id reads back exactly as it was written. Rows must not
-    be written to the layer from which they are read.
+    and kept in full inside the files. Every id reads back exactly as it was written, and a filter
+    on ``run_id`` prunes folders. A run that was landed empty may hold a marker row without a
+    ``seq``, which is never returned. Rows must not be written to the layer that they are read from.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
@@ -72,97 +99,102 @@ class RunLake:
         self.spec = spec
 
     def read(self, runs: RunSet | None = None) -> DataFrame:
-        """The rows of some runs, or of all."""
-        return self._scan_runs(runs)
+        """The rows of all runs, or of some. Other runs are then neither listed nor opened."""
+        if runs is None:
+            return self._scan([self.path])
+        if runs.only_id is not None:
+            return self.read_run(runs.only_id)
+        folders = (self._folder(run.run_id) for run in runs.sizes.toLocalIterator())
+        scans = [self._scan(some) for some in iter(lambda: [*islice(folders, RUNS_PER_SCAN)], [])]
+        return reduce(DataFrame.union, scans or [no_rows(self.spark, self.spec)])
 
     def read_run(self, run_id: str) -> DataFrame:
         """The rows of one run, from its folder alone; none for an unknown run."""
-        return self._scan(self._existing_folders([run_id]))
+        return self._scan([self._folder(run_id)])
 
-    def replace(self, rows: DataFrame, runs: RunSet | None = None) -> None:
-        """Replace the given ``runs``, by default those that occur in ``rows``.
+    def replace(
+        self, rows: DataFrame, runs: RunSet | None = None, selection: Selection | None = None
+    ) -> None:
+        """Replace the given ``runs``, by default those that occur in ``rows``, in one write.
 
         Rows of other runs are ignored, and a run that brings no rows loses the ones it had.
         """
         runs = runs or RunSet.found_in(rows)
-        if runs.ids and len(runs.ids) == 1:
-            self.replace_run(rows.where(F.col("run_id") == runs.ids[0]), runs.ids[0])
+        if runs.only_id is not None:
+            own = rows.where(F.col("run_id") == runs.only_id)
+            if selection:
+                own = own.withColumn("_kept", selection.keep([])).where("_kept")
+            self.replace_run(own, runs.only_id)
             return
 
+        # Without a key, the input partition goes into the salt so that identical copies spread too.
+        salt = F.xxhash64(selection.key) if selection else F.xxhash64("seq", F.spark_partition_id())
+        parted = _with_part(rows.select(*self.spec.columns), runs, salt)
+        # Spark replaces only the folders for which it sees a row, so each run brings a marker.
+        markers = runs.sizes.select("run_id", F.lit(0).alias("_part"))
+        marked = parted.unionByName(markers, allowMissingColumns=True)
+        gathered = self._encode(marked, "_part").repartition(*_PART)
+        is_kept = F.isnotnull("seq") & (selection.keep(_PART) if selection else F.lit(True))
+        has_rows = F.bool_or("_kept").over(Window.partitionBy(*_PART))
+        stored = (
+            gathered.withColumn("_kept", is_kept)
+            .withColumn("_kept", F.col("_kept") | (F.isnull("seq") & ~has_rows))
+            .where("_kept")
+            .drop("_part", "_kept")
+        )
         files.claim(self.spark, self.path)
-        is_rerun = not self._scan_runs(runs).isEmpty()
-        earlier_files = materialize(self._one_file_per_run(runs)) if is_rerun else None
-        gathered = _gather_by_run(rows.select(*self.spec.columns), runs)
-        writer = self._encode(gathered).write.partitionBy("run_id")
+        writer = stored.write.partitionBy("run_id")
         writer.options(partitionOverwriteMode="dynamic", **files.no_checksum_files(self.spark))
         with even_file_scans(rows.sparkSession):
             writer.parquet(self.path, mode="overwrite")
-        if is_rerun:
-            # Spark leaves a folder alone if it sees no row for it: its old files are still there.
-            emptied = materialize(earlier_files.intersect(self._one_file_per_run(runs)))
-            for run in emptied.toLocalIterator():
-                self.replace_run(no_rows(self.spark, self.spec), run.run_id)
 
     def replace_run(self, rows: DataFrame, run_id: str) -> None:
         """Make ``rows`` the content of one run, without a shuffle."""
         files.claim(self.spark, self.path)
         encoded = self._encode(rows.withColumn("run_id", F.lit(run_id))).drop("run_id")
         with even_file_scans(rows.sparkSession):
-            encoded.write.parquet(f"{self.path}/{_folder_name(run_id)}", "overwrite")
-
-    def _existing_folders(self, run_ids: list[str]) -> list[str]:
-        names = set(map(_folder_name, run_ids))
-        if len(names) > MAX_SINGLE_LOOKUPS:
-            present = names.intersection(files.list_names(self.spark, self.path))
-        else:
-            present = {name for name in names if files.exists(self.spark, f"{self.path}/{name}")}
-        return [f"{self.path}/{name}" for name in sorted(present)]
-
-    def _scan(self, paths: list[str], *extra: Column) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, self.spec)
-        schema = self.spec.schema.add(_FULL_ID, TEXT)
-        stored = files.read_folders(self.spark, schema, paths, basePath=self.path)
-        decoded = stored.withColumn("run_id", F.coalesce(_FULL_ID, "run_id"))
-        return decoded.select(*self.spec.columns, *extra)
-
-    def _scan_runs(self, runs: RunSet | None, *extra: Column) -> DataFrame:
-        if runs and runs.ids is not None:
-            return self._scan(self._existing_folders(runs.ids), *extra)
-        whole = self._scan([self.path] if files.exists(self.spark, self.path) else [], *extra)
-        return lookup(whole, runs.sizes, ["run_id"], "left_semi") if runs else whole
-
-    def _one_file_per_run(self, runs: RunSet) -> DataFrame:
-        stored = self._scan_runs(runs, F.xxhash64("_metadata.file_name").alias("file"))
-        return stored.groupBy("run_id").agg(F.min("file"))
-
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.spec.casts).withColumns(
-            {"run_id": _folder_value(), _FULL_ID: F.when(~_has_plain_id(), F.col("run_id"))}
-        )
-
-
-def _gather_by_run(rows: DataFrame, runs: RunSet) -> DataFrame:
-    """The rows of ``runs``: a small run in one task, a large one salted over many."""
-    half_a_task = runs.total_size // (2 * shuffle_tasks(rows.sparkSession))
-    parts = F.floor(F.col("size") / max(half_a_task, 2 * MIN_FILE_ROWS)) + 1
-    # The input partition goes into the salt so that identical copies are spread too.
-    salt = F.pmod(F.xxhash64("seq", F.spark_partition_id()), parts)
-    salted = rows.join(runs.sizes, "run_id").withColumn("_salt", salt)
-    return salted.hint("rebalance", "run_id", "_salt")
-
+            encoded.write.parquet(self._folder(run_id), "overwrite")
 
-def _has_plain_id() -> Column:
-    return F.col("run_id").rlike(rf"\A{_PLAIN_ID}\z")
+    def _folder(self, run_id: str) -> str:
+        """The folder that Spark makes for an encoded id."""
+        if re.fullmatch(_PLAIN_ID, run_id):
+            return f"{self.path}/run_id={quote(run_id, safe='+@ ')}"
+        return f"{self.path}/run_id=_{hashlib.sha256(run_id.encode()).hexdigest()}"
 
-
-def _folder_value() -> Column:
-    hashed = F.concat(F.lit("_"), F.sha2("run_id", 256))
-    return F.when(_has_plain_id(), F.col("run_id")).otherwise(hashed)
-
-
-def _folder_name(run_id: str) -> str:
-    """The name of the folder that Spark makes for ``_folder_value``."""
-    if re.fullmatch(_PLAIN_ID, run_id):
-        return f"run_id={quote(run_id, safe='+@ ')}"
-    return f"run_id=_{hashlib.sha256(run_id.encode()).hexdigest()}"
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders or not files.exists(self.spark, self.path):
+            return no_rows(self.spark, self.spec)
+        schema = self.spec.schema.add(_FULL_ID, TEXT)
+        try:
+            stored = files.read_folders(self.spark, schema, folders, basePath=self.path)
+        except AnalysisException:
+            present = [folder for folder in folders if files.exists(self.spark, folder)]
+            if present == folders:
+                raise
+            return self._scan(present)
+        # Each branch ties the id to the folder name, so that a filter on the one prunes the other.
+        folder, is_hashed = F.col("run_id"), F.col("run_id").startswith("_")
+        hashed = stored.where(is_hashed & (folder == _hashed(_FULL_ID)))
+        decoded = stored.where(~is_hashed).union(hashed.withColumn("run_id", F.col(_FULL_ID)))
+        return decoded.where(F.isnotnull("seq")).select(*self.spec.columns)
+
+    def _encode(self, rows: DataFrame, *extra: str) -> DataFrame:
+        is_plain = F.col("run_id").rlike(rf"\A{_PLAIN_ID}\z")
+        folder = F.when(is_plain, F.col("run_id")).otherwise(_hashed("run_id"))
+        cast = rows.selectExpr(*self.spec.casts, *extra)
+        return cast.withColumns({"run_id": folder, _FULL_ID: F.when(~is_plain, F.col("run_id"))})
+
+
+def _with_part(rows: DataFrame, runs: RunSet, salt: Column) -> DataFrame:
+    """The rows of ``runs`` with their ``_part``: a small run has one, a large run many."""
+    rows = rows.withColumn("_part", salt)
+    if runs.is_small:
+        sized = rows.join(F.broadcast(runs.sizes), "run_id")
+    else:
+        sized = joins.salted_join(rows, runs.sizes, "run_id", "_part", runs.sizes)
+    parts = F.floor(F.col("size") / runs.part_rows) + 1
+    return sized.withColumn("_part", F.pmod("_part", parts)).drop("size")
+
+
+def _hashed(run_id: str) -> Column:
+    return F.concat(F.lit("_"), F.sha2(run_id, 256))

@@ -28,8 +28,8 @@ def serve_requests(
 
     The last request seen is saved beside the checkpoint, so one that arrives late is processed
     but does not push newer totals out of the mart. If the sales job raises, its runs are recorded
-    as failed and healed. The stream then stops, and starting it again retries the batch; without
-    ``stop_on_error`` it goes on, and leaves those runs to ``SalesJob.resume``.
+    as failed and healed. That finishes the batch: it is never run again, and its runs are left to
+    ``SalesJob.resume``. With ``stop_on_error`` the stream then stops until it is started again.
     """
     spark = requests.sparkSession
     newest = ParquetTable(spark, f"{progress.checkpoint}/last_request", RUN_REQUESTS)

@@ -3,13 +3,14 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewarden.operators import joins
 from lakewarden.schemas import METRIC_SAMPLES, RAW_ORDERS
 from lakewarden.sources.lake import RunLake, RunSet
 from lakewarden.sources.samples import SampleStore
 from tests.awkward_tables import RUN_IDS
-from tests.support import at, frame, tuples
+from tests.support import at, frame, tuples, watching
 
 DAY = 86_400
 
@@ -57,15 +58,45 @@ def test_rerun_replaces_its_own_runs_even_with_nothing(spark, lake, monkeypatch,
     assert lake.read_run("kept").inputFiles() == kept_files
 
 
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, 0])
 @pytest.mark.parametrize("further_runs", [0, 1000])
-def test_other_runs_are_not_opened(spark, lake, tmp_path, further_runs):
+def test_other_runs_are_not_opened(spark, lake, tmp_path, monkeypatch, further_runs, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr("lakewarden.sources.lake.RUNS_PER_SCAN", 400)
     lake.replace(orders(spark, ("a", 1), ("b", 2), ("c", 3)))
     # A made-up damaged file, which would fail any read that touched it.
     (tmp_path / "lake" / "run_id=c" / "damaged.parquet").write_text("not Parquet")
-    wanted = runs(spark, "a", "b", *map(str, range(further_runs)))
+    wanted = runs(spark, "a", *map(str, range(further_runs)), "b")
     assert tuples(lake.read(wanted), "seq") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("run_id", ["a", "é"])
+def test_a_filter_on_the_run_prunes_all_other_folders(spark, lake, tmp_path, run_id):
+    lake.replace(orders(spark, ("b", 2), ("ü", 3)))
+    for folder in (tmp_path / "lake").glob("run_id=*"):
+        # A made-up damaged file, which would fail any read that touched it.
+        (folder / "damaged.parquet").write_text("not Parquet")
+    lake.replace(orders(spark, (run_id, 1)))
+    assert tuples(lake.read().where(F.col("run_id") == run_id), "seq") == [(1,)]
+
+
+def test_emptying_many_runs_takes_as_many_jobs_as_emptying_two(spark, lake):
+    jobs = []
+    for count in (2, 100):
+        run_ids = [f"r{number}" for number in range(count)]
+        lake.replace(orders(spark, *((run_id, 1) for run_id in run_ids)))
+        with watching(spark) as activity:
+            lake.replace(orders(spark), runs(spark, *run_ids))
+        jobs.append(activity.jobs)
+        assert lake.read().collect() == []
+    assert jobs[0] == jobs[1]
+
+
+def test_only_an_empty_run_holds_a_marker(spark, lake):
+    lake.replace(orders(spark, ("a", 1)), runs(spark, "a", "b"))
+    assert tuples(spark.read.parquet(lake.path), "run_id", "seq") == [("a", 1), ("b", None)]
+
+
 def test_rows_are_stored_with_the_declared_types(spark, lake):
     lake.replace(orders(spark, ("a", 1)).drop("quantity").selectExpr("*", "3L AS quantity"))
     assert tuples(lake.read(), "quantity") == [(3,)]
