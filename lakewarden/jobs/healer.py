@@ -1,30 +1,44 @@
 """Recording actions for failed checks, for chosen runs or for the backlog."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.times import Clock, utc_now
 from lakewarden.operators import healing
+from lakewarden.operators.joins import RowFilter, key_filter
 from lakewarden.operators.refine import stamp
 from lakewarden.schemas import FAIL, RUN_REQUESTS, SKIPPED, SUCCESS
 from lakewarden.session import materialize
 from lakewarden.sources.inputs import single_row
-from lakewarden.sources.tables import Ledger
+from lakewarden.sources.tables import Ledger, retry_conflicts
+
+
+class _Reading(NamedTuple):
+    version: int
+    rows: DataFrame
 
 
 @dataclass(frozen=True)
 class Healer:
     """Appends actions to a ledger. Each call is one append, so a run gets all of them or none.
 
-    ``rules`` maps checks to actions in place of the built-in rules. Unless it says otherwise, a
-    method returns the actions that it appended.
+    Several healers may share a ledger. An append counts only if the ledger is still as it was read;
+    otherwise the healer reads and plans again. ``rules`` maps checks to actions in place of the
+    built-in rules. Unless it says otherwise, a method returns the actions that it appended.
     """
 
     actions: Ledger
     rules: DataFrame | None = None
     clock: Clock = utc_now
+    first_reading: _Reading | None = None
+
+    def as_of_now(self) -> "Healer":
+        """A healer that reads the ledger now, and first plans from that whenever it is called."""
+        return replace(self, first_reading=self._read())
 
     def heal_run(self, run_id: str, results: DataFrame) -> str:
         """Heal one run. Return ``success`` if it has failed checks, else ``skipped``."""
@@ -35,36 +49,57 @@ class Healer:
 
     def heal_runs(self, runs: DataFrame, results: DataFrame) -> DataFrame:
         """Heal every run in ``runs.run_id``, recording also that a run needed nothing."""
-        return self._record_new(healing.plan_healing(runs, results, self.rules))
+        runs = materialize(runs.select("run_id").distinct())
+        of_runs = key_filter(runs)
+        return self._record_new(healing.plan_healing(runs, of_runs(results), self.rules), of_runs)
+
+    def heal_failures(self, failures: DataFrame, of_runs: RowFilter) -> DataFrame:
+        """Record the remedies that the ledger lacks for distinct runs and failed checks.
 
-    def heal_failures(self, failures: DataFrame) -> DataFrame:
-        """Record the remedies that the ledger lacks for distinct runs and failed checks."""
-        return self._record_new(healing.plan_remedies(failures, self.rules))
+        ``of_runs`` is a ``key_filter`` that keeps the rows of at least these runs.
+        """
+        return self._record_new(healing.plan_remedies(failures, self.rules), of_runs)
 
     def sweep(self, results: DataFrame, size: int | None = healing.SWEEP_SIZE) -> DataFrame:
         """Heal the ``size`` pending runs with the greatest ids, or with None the whole backlog."""
-        if size is None:
-            failures = healing.pending_failures(results, self.actions.read())
-        else:
-            failures = healing.next_sweep(results, self.actions.read(), size)
-        return self._record(healing.plan_remedies(failures, self.rules))
+
+        def plan(stored: DataFrame) -> DataFrame:
+            if size is None:
+                return healing.plan_remedies(healing.pending_failures(results, stored), self.rules)
+            return healing.plan_remedies(healing.next_sweep(results, stored, size), self.rules)
+
+        return self._record(plan)
 
     def drain(self, results: DataFrame, size: int = healing.SWEEP_SIZE) -> DataFrame:
         """Record what repeated sweeps would, in their order, and return each run's sweep."""
-        failures = materialize(healing.pending_failures(results, self.actions.read()))
-        schedule = materialize(healing.sweep_schedule(failures, size))
-        plan = healing.plan_remedies(failures, self.rules).join(schedule, "run_id")
-        self._record(plan, "sweep")
-        return schedule
 
-    def _record_new(self, plan: DataFrame) -> DataFrame:
+        def plan(stored: DataFrame) -> DataFrame:
+            failures = materialize(healing.pending_failures(results, stored))
+            schedule = materialize(healing.sweep_schedule(failures, size))
+            return healing.plan_remedies(failures, self.rules).join(schedule, "run_id")
+
+        recorded = self._record(plan, "sweep")
+        return recorded.select("run_id", "sweep", "wait_seconds", "actions").distinct()
+
+    def _read(self) -> _Reading:
+        return _Reading(self.actions.version(), self.actions.read())
+
+    def _record_new(self, wanted: DataFrame, of_runs: RowFilter) -> DataFrame:
         """Record only what the ledger lacks, so that healing twice records nothing twice."""
-        marked = healing.mark_recorded(plan, self.actions.read())
-        return self._record(marked.where(~F.col("recorded")).drop("recorded"))
-
-    def _record(self, plan: DataFrame, *first_by: str) -> DataFrame:
-        now = self.clock()
-        plan = materialize(plan)
-        order = [*first_by, *healing.ACTION_KEY]
-        self.actions.append(plan.select(*order, "details"), now, order)
-        return stamp(plan, "created_at", now)
+
+        def plan(stored: DataFrame) -> DataFrame:
+            marked = healing.mark_recorded(wanted, of_runs(stored))
+            return marked.where(~F.col("recorded")).drop("recorded")
+
+        return self._record(plan)
+
+    def _record(self, plan_from: Callable[[DataFrame], DataFrame], *first_by: str) -> DataFrame:
+        order, readings = [*first_by, *healing.ACTION_KEY], iter([self.first_reading])
+
+        def attempt() -> DataFrame:
+            (version, stored), now = next(readings, None) or self._read(), self.clock()
+            plan = materialize(plan_from(stored))
+            self.actions.append(plan.select(*order, "details"), now, order, if_version=version)
+            return stamp(plan, "created_at", now)
+
+        return retry_conflicts(attempt)

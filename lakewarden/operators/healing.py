@@ -33,10 +33,14 @@ def check_failures(results: DataFrame) -> DataFrame:
     )
 
 
+def settled_runs(actions: DataFrame) -> DataFrame:
+    """The runs that have a successful or a skipped action."""
+    return actions.where(F.col("status").isin(*SETTLING_STATUSES)).select("run_id").distinct()
+
+
 def pending_failures(results: DataFrame, actions: DataFrame) -> DataFrame:
     """The failures of runs that no action has settled. A failed action settles nothing."""
-    settled = actions.where(F.col("status").isin(*SETTLING_STATUSES)).select("run_id").distinct()
-    return lookup(check_failures(results), settled, ["run_id"], "left_anti")
+    return lookup(check_failures(results), settled_runs(actions), ["run_id"], "left_anti")
 
 
 def backlog(results: DataFrame, actions: DataFrame) -> DataFrame:
@@ -120,17 +124,14 @@ def plan_remedies(failures: DataFrame, rules: DataFrame | None = None) -> DataFr
 
 def plan_healing(runs: DataFrame, results: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """The actions for every run in ``runs``: its remedies, or a record that it needed none."""
-    runs = runs.select("run_id").distinct()
-    failures = check_failures(results)
-    remedies = plan_remedies(lookup(failures, runs, ["run_id"], "left_semi"), rules)
-    healthy = runs.join(failures.select("run_id").distinct(), "run_id", "left_anti").select(
-        "run_id",
-        F.lit(NOTHING_TO_HEAL).alias("action_name"),
-        F.lit(SKIPPED).alias("status"),
-        F.lit("None of the run's checks failed.").alias("details"),
-        F.lit(0).alias("checks"),
-    )
-    return remedies.unionByName(healthy)
+    remedies = plan_remedies(check_failures(results), rules)
+    nothing_needed = {
+        "action_name": NOTHING_TO_HEAL,
+        "status": SKIPPED,
+        "details": "None of the run's checks failed.",
+        "checks": 0,
+    }
+    return runs.select("run_id").distinct().join(remedies, "run_id", "left").fillna(nothing_needed)
 
 
 def mark_recorded(plan: DataFrame, actions: DataFrame) -> DataFrame:

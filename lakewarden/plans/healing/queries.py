@@ -1,12 +1,22 @@
 """Queries that heal failed checks or review the healer's work."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewarden.jobs.healer import Healer
 from lakewarden.operators import healing, healing_review
 from lakewarden.operators.healing import ACTION_KEY
 from lakewarden.plans.workspace import Workspace
-from lakewarden.schemas import HEALING_ACTIONS, HEALING_RULES, LEDGERS, QUALITY_RESULTS, RUN_EVENTS
+from lakewarden.schemas import (
+    FINAL_STATUSES,
+    HEALING_ACTIONS,
+    HEALING_RULES,
+    LEDGERS,
+    QUALITY_RESULTS,
+    RUN_EVENTS,
+)
 from lakewarden.sources.inputs import read_table, read_tables
 
 
@@ -39,6 +49,26 @@ def heal_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.select(*ACTION_KEY, "details", "created_at")
 
 
+def heal_concurrent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heal finished runs and the backlog at the same time, and return the appended actions.
+
+    The workflow's healer and the background healer share a ledger, and double no action or id.
+    """
+    events, results, earlier = read_tables(spark, data_dir, *LEDGERS)
+    space = Workspace(spark)
+    ledger = space.ledger(HEALING_ACTIONS)
+    ledger.load(earlier)
+    last_id = ledger.last_id()
+    finished = events.where(F.col("status").isin(*FINAL_STATUSES))
+    after_runs, background = (Healer(space.ledger(HEALING_ACTIONS)).as_of_now() for _ in range(2))
+    with ThreadPoolExecutor() as pool:
+        sweeping = pool.submit(background.sweep, results, size=None)
+        after_runs.heal_runs(finished, results)
+        sweeping.result()
+    appended = ledger.read() if last_id is None else ledger.read().where(F.col("id") > last_id)
+    return appended.drop("created_at")
+
+
 def heal_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heal all pending runs by the users' table of rules and return the actions.
 

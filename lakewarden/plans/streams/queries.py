@@ -75,7 +75,7 @@ def stream_order_mart(spark: SparkSession, data_dir: str, work_dir: str | None =
     space = Workspace(spark, work_dir)
     live = LiveMart.open(spark, space.root)
     live.follow(stream_table(spark, data_dir, ORDER_MESSAGES), space.progress()).awaitTermination()
-    return live.mart.read().drop("updated_at")
+    return live.read().drop("updated_at")
 
 
 def stream_run_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

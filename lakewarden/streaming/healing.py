@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.jobs.healer import Healer
-from lakewarden.operators.healing import SWEEP_INTERVAL, check_failures, pending_failures
+from lakewarden.operators.healing import SWEEP_INTERVAL, check_failures, settled_runs
 from lakewarden.operators.healing_review import failures_with_deadline, mark_answered
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.joins import key_filter, lookup
 from lakewarden.schemas import FAIL, LONG, SUCCESS, TEXT, TIMESTAMP, TableSpec, required
+from lakewarden.session import materialize
 from lakewarden.sources.parquet import ParquetLog, ParquetTable
 from lakewarden.streaming.batches import Progress, start_batches
 
+ADOPTED_RUNS = TableSpec("adopted_runs", (required("run_id", TEXT),), key=("run_id",))
+
 ANSWERS = TableSpec("answers", (required("run_id", TEXT), required("created_at", TIMESTAMP)))
 
 UNANSWERED_FAILURES = TableSpec(
@@ -26,24 +29,32 @@ UNANSWERED_FAILURES = TableSpec(
         required("failed_at", TIMESTAMP),
         required("deadline", TIMESTAMP),
     ),
-    key=("id",),
+    key=("run_id", "id"),
 )
 
 
 def heal_continuously(
     results: DataFrame, healer: Healer, progress: Progress, earlier_actions: DataFrame | None = None
 ) -> StreamingQuery:
-    """Record each remedy once, for all runs that ``earlier_actions`` have not settled.
+    """Record each remedy once, for all runs that nobody else has settled.
 
-    The job's own actions settle no run, so a failure that arrives after its run's first one is
-    healed too. Remedies that the healer's ledger holds are left out, so replays double nothing.
+    A run is settled by ``earlier_actions`` or, without these, by what others have written to the
+    healer's ledger. The job's own actions settle no run, so a failure that arrives after its run's
+    first one is healed too. Remedies that the ledger holds are left out, so replays double nothing.
+    Each batch looks only at the ledger rows of its own runs.
     """
+    adopted_path = f"{progress.checkpoint}/{ADOPTED_RUNS.name}"
+    adopted = ParquetTable(results.sparkSession, adopted_path, ADOPTED_RUNS)
 
-    def handle(batch: DataFrame, _label: str) -> None:
+    def handle(batch: DataFrame, label: str) -> None:
+        failures = materialize(check_failures(batch))
+        of_runs = key_filter(failures.select("run_id"))
         if earlier_actions is None:
-            healer.heal_failures(check_failures(batch))
+            settled = settled_runs(of_runs(healer.actions.read())).subtract(adopted.read(of_runs))
+            adopted.upsert(failures.select("run_id").subtract(settled), label=label)
         else:
-            healer.heal_failures(pending_failures(batch, earlier_actions))
+            settled = settled_runs(of_runs(earlier_actions))
+        healer.heal_failures(lookup(failures, settled, ["run_id"], "left_anti"), of_runs)
 
     failed = results.where(F.col("status") == FAIL)
     return start_batches(
@@ -76,15 +87,23 @@ class DeadlineWatch:
         answers = actions.where(F.col("status") == SUCCESS).select(*ANSWERS.columns)
         failures = failures_with_deadline(results, self.grace)
         both = failures.unionByName(answers, allowMissingColumns=True)
-        return start_batches(both, progress, self._apply)
+        return start_batches(both, progress, self.apply)
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Apply one batch of failures and, without an ``id``, answers.
 
-    def _apply(self, batch: DataFrame, label: str) -> None:
+        Of both stored tables, only the rows of the batch's runs are used, and of the answers only
+        those within the span of its failures.
+        """
+        batch = materialize(batch)
         new_answers = batch.where(F.isnull("id")).select(*ANSWERS.columns)
         new_failures = batch.where(F.isnotnull("id")).select(*UNANSWERED_FAILURES.columns)
-        self.answers.add(new_answers.distinct(), label)
-
-        failing_runs = new_failures.select("run_id").distinct()
-        their_answers = lookup(self.answers.read(), failing_runs, ["run_id"], "left_semi")
-        listed = mark_answered(new_failures, their_answers, self.grace).where(~F.col("answered"))
-        settled = mark_answered(self.unanswered.read(), new_answers, self.grace).where("answered")
-        self.unanswered.upsert(listed.unionByName(settled), F.col("answered"), label)
+        self.answers.add(new_answers.distinct().sortWithinPartitions("created_at"), label)
+
+        of_runs = key_filter(batch.select("run_id"))
+        span = [new_failures.agg(end).scalar() for end in (F.min("failed_at"), F.max("deadline"))]
+        stored_answers = of_runs(self.answers.read().where(F.col("created_at").between(*span)))
+        # After a replay a failure is both new and stored, so the two are merged.
+        failures = materialize(new_failures.union(self.unanswered.read(of_runs)).distinct())
+        marked = mark_answered(failures, stored_answers.union(new_answers), self.grace)
+        self.unanswered.upsert(marked, F.col("answered"), label)

@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType
 
-from lakewarden.functions.numbers import is_valid_amount, to_money
+from lakewarden.functions.numbers import in_cents, is_valid_amount
 from lakewarden.functions.times import Clock, utc_now
 from lakewarden.operators.dedup import keep_first
-from lakewarden.operators.joins import broadcast_if_small
+from lakewarden.operators.joins import key_filter
 from lakewarden.operators.messages import QUARANTINED_MESSAGES, split_messages, validate_messages
 from lakewarden.operators.refine import stamp, with_money
-from lakewarden.schemas import DAILY_MART, DATE, DOUBLE, LONG, TEXT, TableSpec, required
+from lakewarden.schemas import DAILY_MART, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, TableSpec, required
 from lakewarden.session import materialize
 from lakewarden.sources.parquet import ParquetTable
 from lakewarden.streaming.batches import Progress, start_batches
@@ -28,16 +29,29 @@ FIRST_COPIES = TableSpec(
     key=("order_id",),
 )
 
+DAY_TOTALS = TableSpec(
+    "day_totals",
+    (
+        required("sale_date", DATE),
+        required("total_orders", LONG),
+        required("total_amount", DecimalType(32, 2)),
+        required("updated_at", TIMESTAMP),
+    ),
+    key=("sale_date",),
+)
+
 
 @dataclass(frozen=True)
 class LiveMart:
     """A mart over the first accepted message of each order, however late that message comes.
 
     When an earlier message of a known order turns up, the amount counted so far is taken back
-    from its day and the new one is added to its own. No day is ever summed from scratch.
+    from its day and the new one is added to its own. No day is ever summed from scratch. Days are
+    stored wider than money, so an amount that is too large blocks nothing while it awaits its
+    correction.
     """
 
-    mart: ParquetTable
+    days: ParquetTable
     first_copies: ParquetTable
     quarantine: ParquetTable
     clock: Clock = utc_now
@@ -45,9 +59,13 @@ class LiveMart:
     @classmethod
     def open(cls, spark: SparkSession, root: str, clock: Clock = utc_now) -> "LiveMart":
         """Open the three tables under ``root``."""
-        specs = (DAILY_MART, FIRST_COPIES, QUARANTINED_MESSAGES)
+        specs = (DAY_TOTALS, FIRST_COPIES, QUARANTINED_MESSAGES)
         return cls(*(ParquetTable(spark, f"{root}/{spec.name}", spec) for spec in specs), clock)
 
+    def read(self) -> DataFrame:
+        """The mart. Reading fails as long as a day's total does not fit money."""
+        return with_money(self.days.read()).select(*DAILY_MART.columns)
+
     def follow(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
         """Apply every batch of a stream of messages."""
         return start_batches(messages, progress, self.apply)
@@ -56,22 +74,20 @@ class LiveMart:
         """Apply one batch.
 
         The first copies are written last. Until then a replay derives the same changes again, and
-        the label keeps it from applying them to the mart twice.
+        the label keeps it from applying them to the days twice.
         """
         if self.first_copies.has(label):
             return
-        orders, rejected = split_messages(materialize(validate_messages(messages.distinct())))
+        orders, rejected = split_messages(validate_messages(messages))
         self.quarantine.upsert(rejected, label=label)
         changes = materialize(self._new_first_copies(orders.select(*FIRST_COPIES.columns)))
-        self.mart.upsert(self._changed_days(changes), F.col("total_orders") == 0, label)
+        self.days.upsert(self._changed_days(changes), F.col("total_orders") == 0, label)
         self.first_copies.upsert(changes, label=label)
 
     def _new_first_copies(self, orders: DataFrame) -> DataFrame:
         """The orders of a batch that are new or come before the ``stored`` copy."""
         arriving = materialize(keep_first(orders, ["order_id"], ["seq"]))
-        # A small batch picks its orders out of the stored ones without shuffling those.
-        ids = broadcast_if_small(arriving.select("order_id"))
-        known = self.first_copies.read().join(ids, "order_id", "left_semi")
+        known = self.first_copies.read(key_filter(arriving.select("order_id")))
         stored = known.select("order_id", F.struct("seq", "sale_date", "amount").alias("stored"))
         comes_first = F.isnull("stored") | (F.col("seq") < F.col("stored.seq"))
         return arriving.join(stored, "order_id", "left").where(comes_first)
@@ -81,14 +97,14 @@ class LiveMart:
             return copies.where(is_valid_amount(F.col("amount"))).select(
                 "sale_date",
                 F.lit(sign).alias("total_orders"),
-                to_money(F.col("amount") * sign).alias("total_amount"),
+                (in_cents(F.col("amount")) * sign).alias("total_amount"),
             )
 
         moves = bookings(changes, 1).unionByName(bookings(changes.select("stored.*"), -1))
-        before = self.mart.read().join(moves.select("sale_date").distinct(), "sale_date", "semi")
+        before = self.days.read().join(moves.select("sale_date").distinct(), "sale_date", "semi")
         totals = (
             moves.unionByName(before.select(*moves.columns))
             .groupBy("sale_date")
             .agg(*(F.sum(name).alias(name) for name in ("total_orders", "total_amount")))
         )
-        return stamp(with_money(totals), "updated_at", self.clock())
+        return stamp(totals, "updated_at", self.clock())

@@ -46,6 +46,21 @@ def test_sweeps_go_by_text_order_until_nothing_is_pending(spark, healer):
     assert [healer.sweep(checked).count() for _ in range(2)] == [2, 0]
 
 
+@pytest.mark.parametrize("sweep_is_first", [True, False])
+def test_healers_that_read_the_same_ledger_double_nothing(spark, any_warehouse, sweep_is_first):
+    ledger = any_warehouse.healing_actions
+    checked = results(spark, ("both", "x", "fail"), ("swept", "x", "fail"), ("fine", "x", "pass"))
+    background, after_runs = Healer(ledger).as_of_now(), Healer(ledger).as_of_now()
+    steps = [
+        lambda: background.sweep(checked),
+        lambda: after_runs.heal_runs(checked.where("run_id <> 'swept'"), checked),
+    ]
+    for step in steps if sweep_is_first else reversed(steps):
+        step()
+    assert tuples(ledger.read(), "run_id") == [("both",), ("fine",), ("swept",)]
+    assert tuples(ledger.read(), "id") == [(1,), (2,), (3,)]
+
+
 def test_drain_records_what_repeated_sweeps_would(spark, healer):
     checked = results(spark, *((run_id, "x", "fail") for run_id in "abcde"))
     schedule = tuples(healer.drain(checked, size=2), "run_id", "wait_seconds")

@@ -1,7 +1,9 @@
 """Each stream gives the batch result, whatever the arrival order, batches, restarts and replays."""
 
+import json
 import os
 from datetime import timedelta
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -109,7 +111,7 @@ def test_late_requests_leave_the_newest_totals_in_the_database(spark, feed, data
     feed.expect(warehouse.mart.read(), mart_database_publish)
 
 
-def test_failed_batch_is_healed_and_then_retried(feed, warehouse):
+def test_failed_batch_is_healed_and_left_to_resume(feed, warehouse):
     requests, orders = feed.stream(RUN_REQUESTS), feed.reader(RAW_ORDERS)
     start = partial(serve_requests, requests, orders, SalesJob(warehouse), feed.progress)
     feed.deliver(0)
@@ -120,8 +122,10 @@ def test_failed_batch_is_healed_and_then_retried(feed, warehouse):
     assert set(tuples(summary, "heal_status", "events")) == {("skipped", 2)}
 
     start().awaitTermination()
-    per_status = dict(tuples(warehouse.run_events.read().groupBy("status").count()))
-    assert per_status == dict.fromkeys(["running", "failed", "success"], summary.count())
+    assert tuples(workflow_summary(*warehouse.ledger_rows())) == tuples(summary)
+    assert set(tuples(summary, "actions")) == {(1,)}
+    delivered = read_table(feed.spark, feed.folder, RUN_REQUESTS)
+    assert SalesJob(warehouse).resume(delivered, orders).count() == summary.count()
 
 
 def test_stream_can_go_on_after_a_failed_batch(feed, warehouse):
@@ -134,19 +138,37 @@ def test_stream_can_go_on_after_a_failed_batch(feed, warehouse):
     assert set(tuples(warehouse.run_events.read(), "status")) == {("running",), ("failed",)}
 
 
-def test_healer_follows_a_live_ledger(spark, feed, warehouse):
+def test_healer_follows_a_live_ledger_and_spares_handled_runs(spark, feed, warehouse):
     ledger, healer = warehouse.quality_results, Healer(warehouse.healing_actions)
     progress = Progress(feed.progress.checkpoint, timedelta(milliseconds=100))
+    healer.heal_run("handled", ledger.read())
     query = heal_continuously(ledger.stream(), healer, progress)
     try:
         for name in ("x", "y"):
-            result = frame(spark, QUALITY_RESULTS, "run_id check_name status", ("r", name, "fail"))
+            failures = [(run_id, name, "fail") for run_id in ("r", "handled")]
+            result = frame(spark, QUALITY_RESULTS, "run_id check_name status", *failures)
             ledger.append(result.drop("id", "created_at"), at(0))
             query.processAllAvailable()
     finally:
         query.stop()
-    actions = tuples(healer.actions.read(), "action_name")
-    assert actions == [("manual_review_x",), ("manual_review_y",)]
+    assert tuples(healer.actions.read(), "run_id", "action_name") == [
+        ("handled", "quality_gate"),
+        ("r", "manual_review_x"),
+        ("r", "manual_review_y"),
+    ]
+
+
+@pytest.mark.parametrize("arrival", [(1, 2), (2, 1)])
+def test_an_overflowing_amount_can_be_corrected_by_a_late_message(spark, tmp_path, arrival):
+    order = {"order_id": "o", "customer_id": "c", "sale_date": "2026-05-01", "country": "BR"}
+    live, amounts = LiveMart.open(spark, str(tmp_path)), {1: 5, 2: 1e17}
+    for number in arrival:
+        text = json.dumps({**order, "quantity": 1, "amount": amounts[number], "extra": 10**1001})
+        live.apply(frame(spark, ORDER_MESSAGES, "message_id payload", (number, text)), str(number))
+        if number == arrival[0] == 2:
+            with pytest.raises(Exception, match="money overflow"):
+                live.read().collect()
+    assert tuples(live.read(), "total_orders", "total_amount") == [(1, Decimal("5.00"))]
 
 
 def test_order_mart_survives_a_stop_between_its_writes(spark, feed, tmp_path):
@@ -155,6 +177,6 @@ def test_order_mart_survives_a_stop_between_its_writes(spark, feed, tmp_path):
     with failing(live.first_copies, "upsert", Stopped()):
         live.apply(messages.where("message_id < 400"), "earlier")
     live.apply(messages.where("message_id < 400"), "earlier")
-    feed.expect(live.mart.read(), queries.stream_order_mart)
+    feed.expect(live.read(), queries.stream_order_mart)
     rejected = f"FROM ({expected_sql(order_ingest)}) WHERE outcome <> 'accepted'"
     assert_matches_sql(live.quarantine.read(), f"SELECT message_id {rejected}", feed.source)
