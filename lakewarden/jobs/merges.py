@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.times import Clock, utc_now
 from lakewarden.operators import merges
 from lakewarden.operators.conform import conform
-from lakewarden.operators.joins import broadcast_if_small
+from lakewarden.operators.joins import join_skewed, key_filter
 from lakewarden.operators.refine import requested_totals
 from lakewarden.schemas import TEXT, TableSpec, required
 from lakewarden.session import materialize
@@ -35,15 +35,25 @@ class MergedMart:
 
 
 class GoldHistory:
-    """Every version of each dag's daily totals, with the time in which it was in force."""
+    """Every version of each dag's daily totals, with the time in which it was in force.
+
+    The totals of all runs are kept beside the versions, also those that changed nothing. A run
+    that comes late can then be put in its place, by rebuilding just the days that it covers.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = ParquetTable(spark, path, merges.GOLD_HISTORY)
+        self.table = ParquetTable(spark, f"{path}/versions", merges.GOLD_HISTORY)
+        self._totals = ParquetTable(spark, f"{path}/run_totals", merges.RUN_TOTALS)
 
     def merge(self, requests: DataFrame, silver: DataFrame) -> None:
-        """Open and close versions for requested runs that are later than the stored ones."""
-        gold = requested_totals(requests, silver)
-        self.table.upsert(merges.history_changes(self.table.read(), gold))
+        """Take in requested runs, in any order. Merging a run again changes nothing."""
+        gold = materialize(requested_totals(requests, silver))
+        self._totals.upsert(gold)
+        days = materialize(gold.select("dag_id", "sale_date").distinct())
+        of_dates = key_filter(days.select("sale_date"))
+        totals = materialize(self._totals.read(of_dates).join(days, days.columns, "left_semi"))
+        changes = merges.history_changes(self.table.read(of_dates), totals)
+        self.table.upsert(changes, remove_if=F.isnull("run_id"))
 
 
 class CurrentOrders:
@@ -67,5 +77,5 @@ class CurrentOrders:
             return
         label = uuid.uuid4().hex
         self._log.replace(merged.union(new_runs.select("run_id", F.lit(label))), label)
-        arriving = silver.join(broadcast_if_small(new_runs), "run_id")
+        arriving = join_skewed(silver, new_runs, "run_id", "order_id")
         self.table.upsert(merges.order_changes(self.table.read(), arriving), label=label)

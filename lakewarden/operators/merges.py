@@ -25,7 +25,6 @@ from lakewarden.schemas import (
     optional,
     required,
 )
-from lakewarden.session import materialize
 
 MERGED_MART = TableSpec(
     "merged_mart",
@@ -52,6 +51,19 @@ CURRENT_ORDERS = TableSpec(
     key=("order_id",),
 )
 
+RUN_TOTALS = TableSpec(
+    "run_totals",
+    (
+        required("dag_id", TEXT),
+        required("sale_date", DATE),
+        required("requested_at", TIMESTAMP),
+        required("run_id", TEXT),
+        required("total_orders", LONG),
+        required("total_amount", MONEY),
+    ),
+    key=("sale_date", "dag_id", "run_id"),
+)
+
 GOLD_HISTORY = TableSpec(
     "gold_history",
     (
@@ -64,7 +76,7 @@ GOLD_HISTORY = TableSpec(
         required("valid_from", TIMESTAMP),
         optional("valid_to", TIMESTAMP),
     ),
-    key=("dag_id", "sale_date", "version"),
+    key=("sale_date", "dag_id", "version"),
 )
 
 
@@ -110,35 +122,22 @@ def order_changes(orders: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def history_changes(history: DataFrame, gold: DataFrame) -> DataFrame:
-    """The versions that runs open or close; ``gold`` holds their requests and dated totals.
+def history_changes(history: DataFrame, totals: DataFrame) -> DataFrame:
+    """The versions of some days, and with a null ``run_id`` their stored ones that are now surplus.
 
-    A run opens a version when its figures differ from those in force. Runs that are not later
-    than the opener of the current version are passed over, so applying runs again adds nothing.
+    ``totals`` is a stored table with the ``RUN_TOTALS`` of every run that ever covered these days.
+    A run opens a version when its figures differ from those of the run before it.
     """
-    day, figures = ["dag_id", "sale_date"], ["total_orders", "total_amount"]
-    gold = materialize(gold.select(*day, *RUN_ORDER, *figures))
-    ordering = Ordering.of(gold, day, RUN_ORDER)
-
-    current = (
-        history.where(F.isnull("valid_to"))
-        .join(gold.select(*day).distinct(), day, "left_semi")
-        .select(*day, F.col("valid_from").alias("requested_at"), "run_id", *figures, "version")
-    )
-    rank = F.struct(*RUN_ORDER)
-    later = (
-        lookup(gold, current.select(*day, rank.alias("opened_by")), day)
-        .where(F.isnull("opened_by") | (rank > F.col("opened_by")))
-        .drop("opened_by")
-    )
-    # The stored version leads its group and counts for its number; every change after it adds 1.
-    timeline = later.withColumn("version", F.lit(1).cast(LONG)).unionByName(current)
-    compared = ordering.scan(timeline, previous=Preceding(F.struct(*figures)))
-    changes = ordering.settle(compared.where(~F.col("previous").eqNullSafe(F.struct(*figures))))
+    day, figures = ["dag_id", "sale_date"], F.struct("total_orders", "total_amount")
+    ordering = Ordering.of(totals, day, RUN_ORDER)
+    compared = ordering.scan(totals, previous=Preceding(figures))
+    changes = ordering.settle(compared.where(~F.col("previous").eqNullSafe(figures)))
     versions = ordering.scan(
-        changes, version=RunningSum(F.col("version")), valid_to=Following(F.col("requested_at"))
+        changes, version=RunningSum(F.lit(1)), valid_to=Following(F.col("requested_at"))
     )
-    return versions.withColumnRenamed("requested_at", "valid_from").select(*GOLD_HISTORY.columns)
+    stored = history.join(totals.select(*day).distinct(), day, "left_semi")
+    merged = versions.join(stored.select(*GOLD_HISTORY.key), list(GOLD_HISTORY.key), "full")
+    return merged.withColumnRenamed("requested_at", "valid_from").select(*GOLD_HISTORY.columns)
 
 
 def _run_rank(prefix: str) -> Column:

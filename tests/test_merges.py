@@ -12,7 +12,7 @@ from lakewarden.plans.sales import queries
 from lakewarden.schemas import DAILY_MART, ORDER_MESSAGES, RAW_ORDERS, RUN_REQUESTS
 from lakewarden.sources.inputs import read_table
 from lakewarden.sources.parquet import ParquetTable
-from tests.support import Stopped, assert_matches_sql, at, failing, tuples
+from tests.support import Stopped, assert_matches_sql, at, failing, frame, tuples
 
 
 @pytest.fixture
@@ -40,14 +40,31 @@ def test_mart_takes_runs_in_any_order_and_again(spark, tmp_path, awkward_dir, si
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_history_is_extended_by_later_runs_only(spark, tmp_path, awkward_dir, silver, thirds):
+def test_history_takes_runs_in_any_order_and_again(spark, tmp_path, awkward_dir, silver, thirds):
     early, middle, late = thirds
     history = GoldHistory(spark, str(tmp_path))
-    for part in (early, middle, middle.union(late), early):
+    for part in (early, late, middle.union(late), early):
         history.merge(part, silver)
     assert_matches_sql(history.table.read(), expected_sql(queries.gold_history), awkward_dir)
 
 
+def test_a_late_run_takes_its_place_in_the_history(spark, tmp_path):
+    history = GoldHistory(spark, str(tmp_path))
+
+    def merge(*runs):
+        due = [(run_id, "dag", at(ord(run_id))) for run_id, _ in runs]
+        sales = [(run_id, at(0).date(), amount) for run_id, amount in runs]
+        history.merge(
+            frame(spark, RUN_REQUESTS, "run_id dag_id requested_at", *due),
+            frame(spark, RAW_ORDERS, "run_id sale_date amount", *sales),
+        )
+        return tuples(history.table.read(), "version", "run_id", "valid_to")
+
+    assert merge(("A", 5.0), ("C", 5.0)) == [(1, "A", None)]
+    assert merge(("B", 9.0)) == [(1, "A", at(66)), (2, "B", at(67)), (3, "C", None)]
+    assert merge(("B", 5.0)) == [(1, "A", None)]
+
+
 def test_orders_count_each_run_once_despite_a_stop(spark, tmp_path, awkward_dir, silver, thirds):
     early, middle, late = thirds
     current = CurrentOrders(spark, str(tmp_path))
