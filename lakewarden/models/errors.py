@@ -1,10 +1,9 @@
 """Groups of failure messages that share a cause despite different wording.
 
-Messages shrink to templates, and templates to TF-IDF vectors of their word stems. Each stem has a
-leader, the most frequent template that uses it. A template joins those leaders of its stems to
-which it is similar, and whatever hangs together that way is one cluster. The work grows with the
-words and not with pairs of templates, the number of causes need not be known, and a message that
-is like no other stays alone instead of blurring a real cause.
+Messages shrink to templates, and templates to their sets of word stems. Equal sets are merged, an
+exact similarity join links all sets whose TF-IDF vectors are close, and whatever hangs together
+that way is one cluster. The number of causes need not be known, and a message that is like no
+other stays alone instead of blurring a real cause.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.text import error_template
 from lakewarden.operators.components import connected_components
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.cosine_join import similar_sets
+from lakewarden.operators.joins import join_skewed
 from lakewarden.operators.ordering import number_rows
 from lakewarden.schemas import FAILED
 from lakewarden.session import materialize
@@ -29,18 +29,27 @@ _WORD_ENDING = r"(?<=\p{L}{3})(?:ions?|ing|e[ds]?|s)$"
 
 
 def cluster_errors(events: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """One row per distinct template of the failure messages, with its cluster.
+    """``cluster_messages`` for the failed events of the run ledger."""
+    failures = events.where(F.col("status") == FAILED)
+    return cluster_messages(failures, "error_message", "started_at", min_cosine)
+
+
+def cluster_messages(
+    rows: DataFrame, message: str, time: str, min_cosine: float = MIN_COSINE
+) -> DataFrame:
+    """One row per distinct template of a column of messages, with its cluster.
 
     Clusters are numbered from the one with the most events. A cluster's ``cause`` is its most
-    frequent template.
+    frequent template. Messages without a telling word form one cluster.
     """
     templates = materialize(
-        events.where(F.col("status") == FAILED)
-        .groupBy(error_template(F.col("error_message")).alias("template"))
-        .agg(F.count("*").alias("events"), F.max("started_at").alias("last_seen_at"))
-        .withColumn("node", F.md5("template"))
+        rows.groupBy(error_template(F.col(message)).alias("template"))
+        .agg(F.count("*").alias("events"), F.max(time).alias("last_seen_at"))
+        .withColumn("words", F.sort_array(_stems(F.col("template"))))
+        .withColumn("node", F.md5(F.array_join("words", " ")))
     )
-    roots = connected_components(_links_to_leaders(templates, min_cosine))
+    stem_sets = materialize(templates.select("node", "words").distinct())
+    roots = connected_components(similar_sets(stem_sets, min_cosine))
     members = templates.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     clusters = members.groupBy("root").agg(
         F.max_by("template", F.struct("events", "template")).alias("cause"),
@@ -49,37 +58,11 @@ def cluster_errors(events: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     numbered = number_rows(
         materialize(clusters), ["cluster_events", "root"], "cluster_id", descending=True
     )
-    return lookup(members, numbered, ["root"], "inner").select(
+    return join_skewed(members, materialize(numbered), "root", "template").select(
         "cluster_id", "cause", "cluster_events", "template", "events", "last_seen_at"
     )
 
 
-def _links_to_leaders(templates: DataFrame, min_cosine: float) -> DataFrame:
-    uses = templates.select("node", "events", F.explode(_stems(F.col("template"))).alias("stem"))
-    vocabulary = uses.groupBy("stem").agg(
-        (1 + F.log((1 + templates.count()) / (1 + F.count("*")))).alias("weight"),
-        F.max_by("node", F.struct("events", "node")).alias("leader"),
-    )
-    # These lists hold one entry per word of a single message.
-    vectors = materialize(
-        lookup(uses, vocabulary, ["stem"], "inner")
-        .groupBy("node")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("stem", "weight"))).alias("weights"),
-            F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
-            F.collect_set("leader").alias("leaders"),
-        )
-    )
-    leaders = vectors.drop("leaders").toDF("leader", "its_weights", "its_norm")
-    products = F.map_zip_with("weights", "its_weights", lambda _, a, b: F.zeroifnull(a * b))
-    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
-    return (
-        lookup(vectors.withColumn("leader", F.explode("leaders")), leaders, ["leader"], "inner")
-        .where(dot >= min_cosine * F.col("norm") * F.col("its_norm"))
-        .select("node", "leader")
-    )
-
-
 def _stems(template: Column) -> Column:
     """The distinct stems of a template's words. A host or class name is one word and kept whole."""
 

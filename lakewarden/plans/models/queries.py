@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.models.anomalies import score_runs
-from lakewarden.models.errors import cluster_errors
+from lakewarden.models.errors import cluster_errors, cluster_messages
 from lakewarden.models.failure import FailureModel, attempt_features
 from lakewarden.models.holdout import is_held_out
 from lakewarden.models.volume import VolumeModel
-from lakewarden.schemas import RAW_ORDERS, RUN_EVENTS, RUN_REQUESTS, SUCCESS
+from lakewarden.schemas import RAW_ORDERS, RUN_EVENTS, RUN_REQUESTS, SUCCESS, TASK_ERRORS
 from lakewarden.session import materialize, scratch_path
 from lakewarden.sources.inputs import read_table, read_tables
 
@@ -50,6 +50,14 @@ def error_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_errors(read_table(spark, data_dir, RUN_EVENTS))
 
 
+def task_error_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct message that workers logged, in a learned group with the same cause.
+
+    Workers word one fault in many ways, and they log rare faults that never reach the ledger.
+    """
+    return cluster_messages(read_table(spark, data_dir, TASK_ERRORS), "message", "logged_at")
+
+
 def run_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual the orders of each requested run are, and in which respect most.
 

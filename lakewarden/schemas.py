@@ -197,6 +197,17 @@ HEALING_RULES = TableSpec(
     key=("check_name",),
 )
 
+TASK_ERRORS = TableSpec(
+    "task_errors",
+    (
+        required("id", LONG),
+        required("run_id", TEXT),
+        required("logged_at", TIMESTAMP),
+        optional("message", TEXT),
+    ),
+    key=("id",),
+)
+
 LEDGERS = (RUN_EVENTS, QUALITY_RESULTS, HEALING_ACTIONS)
 
 INPUT_TABLES = (
@@ -208,4 +219,5 @@ INPUT_TABLES = (
     DAILY_MART,
     CHECK_SPECS,
     HEALING_RULES,
+    TASK_ERRORS,
 )

@@ -78,6 +78,7 @@ def build(seed: int) -> Tables:
             {"check_name": "preço", "action_name": "shared"},
             {"check_name": "gold_has_rows", "action_name": "manual_review_"},
         ],
+        "task_errors": _ledger(random, [_task_error(random) for _ in range(60)]),
     }
 
 
@@ -112,6 +113,10 @@ def _time(random: Random) -> datetime:
     return at(3600 * random.choice([0, 1, 2, 3, 7, 8, 22, 23, 24, 30]) + random.choice(OFFSETS))
 
 
+def _task_error(random: Random) -> dict:
+    return {"run_id": _run_id(random), "logged_at": _time(random), "message": random.choice(ERRORS)}
+
+
 def _order(random: Random, seq: int) -> dict:
     run_id = _run_id(random)
     shared = f"o{len(run_id) + random.randrange(2)}-{random.randrange(12)}"

@@ -1,7 +1,9 @@
 """The models: accuracy on held-out events, no leaks from them, and planted patterns."""
 
 import math
+from collections import Counter
 from datetime import date
+from itertools import combinations
 from random import Random
 
 import pandas as pd
@@ -13,6 +15,7 @@ from lakewarden.models.errors import cluster_errors
 from lakewarden.models.failure import FEATURES, FailureModel, attempt_features
 from lakewarden.models.holdout import HOLDOUT
 from lakewarden.models.volume import VolumeModel
+from lakewarden.operators.cosine_join import similar_sets
 from lakewarden.plans.models import queries
 from lakewarden.schemas import RAW_ORDERS, RUN_EVENTS, RUN_REQUESTS
 from lakewarden.sources.inputs import read_table
@@ -113,6 +116,36 @@ def test_rewordings_of_a_cause_share_a_cluster(spark):
     assert sorted(map(sorted, [*found, {cluster_of[""]}])) == [[1], [2], [3], [4]]
 
 
+def test_frequent_unrelated_messages_do_not_split_a_cause(spark):
+    # Made up for the test.
+    same = ["disk quota exceeded", "exceeded the disk quota", "disk quota exceeded again"]
+    others = ["disk controller firmware crashed", "api quota token expired today"]
+    others += ["deadline exceeded waiting upon upstream"]
+    rows = [("failed", text) for text in same + others * 5]
+    clustered = cluster_errors(frame(spark, RUN_EVENTS, "status error_message", *rows))
+    cluster_of = dict(tuples(clustered, "template", "cluster_id"))
+    assert len({cluster_of[text] for text in same}) == 1 and len(set(cluster_of.values())) == 4
+
+
+@pytest.mark.parametrize(("seed", "min_cosine"), [(1, 0.3), (2, 0.5), (3, 0.8)])
+def test_the_cosine_join_equals_comparing_all_pairs(spark, seed, min_cosine):
+    random, frequencies = Random(seed), [1 / rank for rank in range(1, 41)]
+    sets = [set(random.choices(range(40), frequencies, k=random.randrange(8))) for _ in range(250)]
+    uses = Counter(word for words in sets for word in words)
+
+    def weight(words):
+        return sum((1 + math.log((1 + len(sets)) / (1 + uses[word]))) ** 2 for word in words)
+
+    expected = {
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if a & b and weight(a & b) + 1e-9 >= min_cosine * math.sqrt(weight(a) * weight(b))
+    }
+    rows = [(node, [str(word) for word in words]) for node, words in enumerate(sets)]
+    found = similar_sets(spark.createDataFrame(rows, "node long, words array<string>"), min_cosine)
+    assert {tuple(sorted(pair)) for pair in tuples(found)} == expected
+
+
 def test_a_long_tail_of_rare_messages_does_not_blur_the_causes(spark, data_root):
     # Made-up words, combined into a thousand unrelated messages.
     random = Random(1)
