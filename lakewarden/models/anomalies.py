@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import is_valid_amount
 from lakewarden.functions.times import utc_date
-from lakewarden.operators.joins import broadcast_if_small, lookup
+from lakewarden.operators.joins import join_skewed, lookup
 from lakewarden.operators.profiling import EXPECTED_DAYS, QUANTILE_ACCURACY
 from lakewarden.schemas import ORDER
 from lakewarden.session import materialize
@@ -34,7 +34,7 @@ def run_traits(requests: DataFrame, orders: DataFrame) -> DataFrame:
         "amount_spread": F.stddev_pop(log_amount),
     }
     measured = (
-        lookup(orders, broadcast_if_small(requests), ["run_id"], "inner")
+        join_skewed(orders, requests, "run_id", "order_id")
         .groupBy("run_id")
         .agg(*(value.alias(name) for name, value in traits.items()))
     )
@@ -57,7 +57,8 @@ def score_runs(requests: DataFrame, orders: DataFrame, limit: float = ANOMALY_SC
     of_dag = traits.groupBy("dag_id", "trait").agg(
         F.when(F.count("*") >= MIN_RUNS_PER_DAG, _median(F.col("value"))).alias("of_dag")
     )
-    of_all = traits.groupBy("trait").agg(_median(F.col("value")).alias("of_all"))
+    # There are twelve traits, so tables with one row for each are broadcast.
+    of_all = F.broadcast(traits.groupBy("trait").agg(_median(F.col("value")).alias("of_all")))
     centred = materialize(
         lookup(lookup(traits, of_dag, ["dag_id", "trait"]), of_all, ["trait"]).withColumn(
             "usual_value", F.coalesce("of_dag", "of_all")
@@ -69,7 +70,7 @@ def score_runs(requests: DataFrame, orders: DataFrame, limit: float = ANOMALY_SC
     )
     deviation = F.col("deviation")
     return (
-        lookup(centred, spreads, ["trait"])
+        lookup(centred, F.broadcast(spreads), ["trait"])
         .withColumn("deviation", distance / F.col("spread"))
         .groupBy("run_id", "dag_id")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.times import event_time
 from lakewarden.operators.components import connected_components
 from lakewarden.operators.hot_keys import lookup_skewed
-from lakewarden.operators.joins import broadcast_if_small, lookup
+from lakewarden.operators.joins import join_skewed, lookup
 from lakewarden.operators.ordering import Following, Ordering, Preceding, RunningSum, scan
 from lakewarden.operators.schedule import RUN_ORDER
 from lakewarden.schemas import ORDER_VALUES, SUCCESS
@@ -49,8 +49,8 @@ def diff_consecutive_runs(requests: DataFrame, silver: DataFrame) -> DataFrame:
     orders = silver.where(F.isnotnull("run_id") & F.isnotnull("order_id")).select(
         "run_id", "order_id", F.struct(*ORDER_VALUES).alias("now")
     )
-    successors = broadcast_if_small(runs.select("run_id", "next_run_id").dropna())
-    handed_on = orders.join(successors, "run_id").select(
+    successors = runs.select("run_id", "next_run_id").dropna()
+    handed_on = join_skewed(orders, successors, "run_id", "order_id").select(
         F.col("next_run_id").alias("run_id"), "order_id", F.col("now").alias("before")
     )
     now, before = F.col("now"), F.col("before")
@@ -94,10 +94,9 @@ def drift_between_runs(requests: DataFrame, silver: DataFrame) -> DataFrame:
     )
     members = pairs.withColumn("member", F.explode(F.array("run_id", "previous_run_id")))
     own_weight = F.when(F.col("member") == F.col("run_id"), F.col("weight")).otherwise(0)
-    points = (
-        histograms.withColumnRenamed("run_id", "member")
-        .join(broadcast_if_small(members), "member")
-        .select("run_id", "orders", "previous_orders", "amount", "weight", own_weight.alias("own"))
+    by_member = histograms.withColumnRenamed("run_id", "member")
+    points = join_skewed(by_member, members, "member", "amount").select(
+        "run_id", "orders", "previous_orders", "amount", "weight", own_weight.alias("own")
     )
     cumulative = Ordering.of(points, ["run_id"], ["amount"], size=2 * histograms.count()).scan(
         points,
@@ -161,4 +160,6 @@ def group_linked_runs(bronze: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("group_runs"), F.sum(F.zeroifnull("orders")).alias("group_orders")
     )
-    return lookup(members.drop("orders"), sizes, ["group_id"], "inner")
+    return join_skewed(members.drop("orders"), materialize(sizes), "group_id", "run_id").select(
+        "run_id", *sizes.columns
+    )
