@@ -1,18 +1,18 @@
 """The numbers behind the dashboard: single-value panels and charts of the recent past.
 
-"Now" is the newest sample of the table. It reaches the scan as a filter on ``ts``, so that old
-row groups are skipped.
+A range ends at a chosen time, or else at the newest sample. It reaches the scan as filters on
+``ts`` and, in a sample store, on the date of the folders, so that other days are never read.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import is_finite
 from lakewarden.functions.thresholds import Bands
-from lakewarden.functions.times import micros, shift, steps_to_reach
+from lakewarden.functions.times import micros, shift, steps_to_reach, utc_date
 from lakewarden.operators import gauges
 
 SERIES = ["instance", "metric", "status"]
@@ -37,12 +37,34 @@ def newest_sample_time(samples: DataFrame) -> Column:
 
 
 def recent_samples(
-    samples: DataFrame, metrics: Sequence[str], span: timedelta = TIME_RANGE
+    samples: DataFrame,
+    metrics: Sequence[str],
+    span: timedelta = TIME_RANGE,
+    end: datetime | None = None,
 ) -> DataFrame:
-    """The finite samples of some metrics from ``span`` before now to now, both included."""
-    since = samples.agg(shift(F.max("ts"), -span)).scalar()
+    """The finite samples of some metrics from ``span`` before the end to the end, both included."""
+
+    def from_end(bound: Callable[[Column], Column]) -> Column:
+        # Only a constant or a whole subquery can be pushed to the scan.
+        return samples.agg(bound(F.max("ts"))).scalar() if end is None else bound(F.lit(end))
+
     wanted = F.col("metric").isin(*metrics) & is_finite(F.col("value"))
-    return samples.where(wanted & (F.col("ts") >= since))
+    wanted &= F.col("ts") >= from_end(lambda last: shift(last, -span))
+    if end is not None:
+        wanted &= F.col("ts") <= F.lit(end)
+    if "sample_date" in samples.columns:
+        first_day = from_end(lambda last: utc_date(shift(last, -span)))
+        wanted &= F.col("sample_date").between(first_day, from_end(utc_date))
+    return samples.where(wanted)
+
+
+def all_panels(
+    samples: DataFrame, span: timedelta = TIME_RANGE, end: datetime | None = None
+) -> DataFrame:
+    """The whole dashboard as it stood at ``end``; ``panel`` is ``stat`` or ``chart``."""
+    stats = stat_panels(samples, span=span, end=end).select(F.lit("stat").alias("panel"), "*")
+    charts = chart_points(samples, span=span, end=end).withColumn("panel", F.lit("chart"))
+    return stats.unionByName(charts, allowMissingColumns=True)
 
 
 def stat_panels(
@@ -50,13 +72,14 @@ def stat_panels(
     metrics: Sequence[str] = STAT_METRICS,
     span: timedelta = TIME_RANGE,
     bands: Mapping[str, Bands] = PANEL_BANDS,
+    end: datetime | None = None,
 ) -> DataFrame:
     """The last finite sample of each series in the range, with its band if the metric has any."""
     band = F.lit(None).cast("string")
     for metric, own_bands in bands.items():
         band = F.when(F.col("metric") == metric, own_bands.of(F.col("value"))).otherwise(band)
     return (
-        recent_samples(samples, metrics, span)
+        recent_samples(samples, metrics, span, end)
         .groupBy(*SERIES)
         .agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
         .withColumn("band", band)
@@ -69,16 +92,17 @@ def chart_points(
     span: timedelta = TIME_RANGE,
     step: timedelta = gauges.SCRAPE_INTERVAL,
     lookback: timedelta = LOOKBACK,
+    end: datetime | None = None,
 ) -> DataFrame:
     """At every step of the range, each series' latest sample if it is younger than ``lookback``.
 
     No grid is joined. Samples shrink to the latest one per step, and each of those fills the
     steps until it goes stale or the next takes over. The range thus bounds the window's groups.
     """
-    start = shift(newest_sample_time(samples), -span)
+    start = shift(newest_sample_time(samples) if end is None else F.lit(end), -span)
     first_step = F.greatest(steps_to_reach("ts", start, step), F.lit(0))
     latest = (
-        recent_samples(samples, metrics, span + lookback)
+        recent_samples(samples, metrics, span + lookback, end)
         .withColumn("first_step", first_step)
         .groupBy(*SERIES, "first_step")
         .agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.times import event_time, period_start, steps_to_reach
 from lakewarden.schemas import ACTION_STATUSES, FAIL, FINAL_STATUSES, RUN_STATUSES
-from lakewarden.session import materialize
 
 # The six metric names, how often they are sampled and how long samples are kept.
 RUNS_TOTAL = "pipeline_runs_total"
@@ -61,57 +60,72 @@ def rebuild_history(
 ) -> DataFrame:
     """The nine ledger gauges at every step of the ``span`` that ends with the newest row.
 
-    The ledgers shrink to one row per step before anything is ordered, and rows older than the span
-    fold into its first step, so the span bounds the window. Each change then fills the steps up to
-    the next one. The mart keeps no history, so its gauge cannot be rebuilt.
+    The ledgers shrink to one row per step and series before anything is ordered, and rows older
+    than the span fold into its first step, so the span bounds the window. Each change then fills
+    the steps up to the next one. The mart keeps no history, so its gauge cannot be rebuilt.
     """
-    entries = _entries(events, results, actions).withColumn(
-        "step", steps_to_reach("at", F.timestamp_micros(F.lit(0)), step)
+    own_step = steps_to_reach("at", F.timestamp_micros(F.lit(0)), step)
+    created = results.select("created_at").union(actions.select("created_at"))
+    times = events.select(event_time().alias("at")).union(created)
+    last_step = times.agg(F.max(own_step)).first()[0]
+    first_step = (last_step or 0) - (span // step - 1)
+
+    # One entry of no weight per series makes each of them begin at the first step.
+    blanks = events.sparkSession.range(0 if last_step is None else len(COUNTERS), numPartitions=1)
+    placed = F.greatest(own_step, F.lit(first_step)).alias("step")
+    by_series = Window.partitionBy("series").orderBy("step")
+    counters = (
+        _entries(events, results, actions)
+        .unionByName(blanks.toDF("counter"), allowMissingColumns=True)
+        .groupBy(placed, F.col("counter").alias("series"))
+        .agg(F.count("at").alias("value"))
     )
-    ends = materialize(entries.agg(F.max("step").alias("last")).dropna())
-    start = ends.select((F.col("last") - (span // step - 1)).alias("step"))
-
-    value, is_counter = F.col("value"), F.col("metric").endswith(COUNTER_SUFFIX)
-    changes_series = F.when(is_counter, value > 0).otherwise(value.isNotNull())
-    changes = (
-        entries.unionByName(start, allowMissingColumns=True)
-        .withColumn("step", F.greatest("step", start.scalar()))
-        .groupBy("step")
-        .agg(*_totals())
-        .select("step", _one_row_per_series(_ledger_values()))
-        .where(changes_series | (F.col("step") == start.scalar()))
+    last_counts = (
+        events.where(F.col("status").isin(*FINAL_STATUSES))
+        .select(event_time().alias("at"), _outcome().alias("outcome"))
+        .unionByName(blanks, allowMissingColumns=True)
+        .groupBy(placed)
+        .agg(F.max("outcome").alias("latest"))
+        .select("step", F.posexplode(F.array("latest.records_in", "latest.records_out")))
+        .select("step", F.col("pos") + len(COUNTERS), F.zeroifnull("col"))
     )
-    series = Window.partitionBy("metric", "status").orderBy("step")
-    level = F.when(is_counter, F.sum(value).over(series)).otherwise(F.zeroifnull(value))
-    until = F.coalesce(F.lead("step").over(series) - 1, ends.scalar())
+    index, value = F.col("series").cast("int"), F.col("value")
+    level = F.when(index < len(COUNTERS), F.sum(value).over(by_series)).otherwise(value)
+    until = F.coalesce(F.lead("step").over(by_series) - 1, F.lit(last_step))
+    metrics, statuses = map(list, zip(*_ledger_values()))
     return (
-        changes.withColumns({"value": level, "until": until})
+        counters.union(last_counts)
+        .withColumns({"value": level.cast("double"), "until": until})
         .withColumn("step", F.explode(F.sequence("step", "until")))
-        .select(period_start(F.col("step"), step).alias("ts"), "metric", "status", "value")
+        .select(
+            period_start(F.col("step"), step).alias("ts"),
+            F.lit(metrics)[index].alias("metric"),
+            F.lit(statuses)[index].alias("status"),
+            "value",
+        )
     )
 
 
+def _outcome() -> Column:
+    """A final event's counts, led by what makes it the latest."""
+    return F.struct(event_time().alias("at"), "id", "records_in", "records_out")
+
+
 def _entries(events: DataFrame, results: DataFrame, actions: DataFrame) -> DataFrame:
-    """The three ledgers in one shape: each row's time and the index of the counter it raises."""
+    """The ledger rows that count, in one shape: the time and the index of the counter it raises."""
 
-    def counter(metric: str, counted: Mapping[str, str | None]) -> Column:
+    def counted(rows: DataFrame, metric: str, labels: Mapping[str, str | None], *more: Column):
         index = F.lit(None).cast("int")
-        for status, label in counted.items():
+        for status, label in labels.items():
             position = COUNTERS.index((metric, label))
             index = F.when(F.col("status") == status, position).otherwise(index)
-        return index.alias("counter")
-
-    outcome = F.struct(event_time().alias("at"), "id", "records_in", "records_out")
-    created_at = F.col("created_at").alias("at")
-    of_events = events.select(
-        event_time().alias("at"),
-        counter(RUNS_TOTAL, {status: status for status in RUN_STATUSES}),
-        F.when(F.col("status").isin(*FINAL_STATUSES), outcome).alias("outcome"),
-    )
-    of_results = results.select(created_at, counter(QUALITY_FAILURES_TOTAL, {FAIL: None}))
-    of_actions = actions.select(
-        created_at, counter(ACTIONS_TOTAL, {status: status for status in ACTION_STATUSES})
-    )
+        return rows.where(F.col("status").isin(*labels)).select(index.alias("counter"), *more)
+
+    outcome = F.when(F.col("status").isin(*FINAL_STATUSES), _outcome()).alias("outcome")
+    happened_at, created_at = event_time().alias("at"), F.col("created_at").alias("at")
+    of_events = counted(events, RUNS_TOTAL, {s: s for s in RUN_STATUSES}, happened_at, outcome)
+    of_results = counted(results, QUALITY_FAILURES_TOTAL, {FAIL: None}, created_at)
+    of_actions = counted(actions, ACTIONS_TOTAL, {s: s for s in ACTION_STATUSES}, created_at)
     return of_events.unionByName(of_results.unionByName(of_actions), allowMissingColumns=True)
 
 
@@ -124,19 +138,15 @@ def _totals() -> list[Column]:
 
 
 def _ledger_values() -> dict[Series, Column]:
-    """Each ledger series as a column of ``_totals``; a last count is null without a final event."""
-
-    def last(count: str) -> Column:
-        return F.when(F.isnotnull("latest"), F.zeroifnull(f"latest.{count}"))
-
+    """Each ledger series as a column of ``_totals``."""
     return {
         **dict(zip(COUNTERS, map(F.col, _COUNTER_COLUMNS), strict=True)),
-        (LAST_RECORDS_IN, None): last("records_in"),
-        (LAST_RECORDS_OUT, None): last("records_out"),
+        (LAST_RECORDS_IN, None): F.col("latest.records_in"),
+        (LAST_RECORDS_OUT, None): F.col("latest.records_out"),
     }
 
 
-def _one_row_per_series(values: Mapping[Series, Column], prefix: str = "") -> Column:
+def _one_row_per_series(values: Mapping[Series, Column], prefix: str) -> Column:
     cells = [
         cell
         for (metric, status), value in values.items()

@@ -1,5 +1,7 @@
 """Queries that compute, keep and read the health gauges."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,23 @@ def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.chart_points(read_table(spark, data_dir, METRIC_SAMPLES))
 
 
+def dashboard_replay(
+    spark: SparkSession,
+    data_dir: str,
+    end: datetime | None = None,
+    span: timedelta = dashboard.TIME_RANGE,
+) -> DataFrame:
+    """All six panels as they stood at ``end``, by default six hours before the newest sample.
+
+    After an incident, it shows what the operators saw, and reads only the days in question.
+    """
+    store = SampleStore(spark, Workspace(spark).path("samples"))
+    store.add(read_table(spark, data_dir, METRIC_SAMPLES))
+    if end is None and (newest := store.newest_time()):
+        end = newest - dashboard.TIME_RANGE
+    return dashboard.all_panels(store.read(), span, end)
+
+
 def metric_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples behind the two charts, at the times at which they were really taken.
 

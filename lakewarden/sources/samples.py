@@ -1,11 +1,11 @@
 """A store of gauge samples with one folder per UTC date."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.functions.times import micros, utc_date
+from lakewarden.functions.times import utc_date
 from lakewarden.operators.gauges import RETENTION
 from lakewarden.operators.joins import lookup
 from lakewarden.schemas import DATE, METRIC_SAMPLES
@@ -29,6 +29,16 @@ class SampleStore:
         schema = METRIC_SAMPLES.schema.add("sample_date", DATE)
         return files.read_folders(self.spark, schema, [self.path])
 
+    def newest_time(self) -> datetime | None:
+        """The time of the newest sample, from the folder of the last day alone."""
+        names = files.list_names(self.spark, self.path)
+        days = [name.removeprefix(_DAY_FOLDER) for name in names if name.startswith(_DAY_FOLDER)]
+        if not days:
+            return None
+        last_day = self.read().where(F.col("sample_date") == date.fromisoformat(days[-1]))
+        newest = last_day.agg(F.unix_micros(F.max("ts"))).first()[0]
+        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest)
+
     def add(self, samples: DataFrame) -> None:
         """Append the samples that the store lacks; only the days they span are looked at."""
         new = _dated(samples.select(*METRIC_SAMPLES.columns).distinct())
@@ -45,15 +55,12 @@ class SampleStore:
         Only the day in which the cutoff falls is rewritten. Older days are overwritten with
         nothing, and newer ones are not touched.
         """
-        names = files.list_names(self.spark, self.path)
-        days = [name.removeprefix(_DAY_FOLDER) for name in names if name.startswith(_DAY_FOLDER)]
-        if not days:
+        if not files.exists(self.spark, self.path):
             return
         files.claim(self.spark, self.path)
-        stored = self.read()
-        last_day = stored.where(F.col("sample_date") == date.fromisoformat(days[-1]))
-        newest = last_day.agg(F.unix_micros(F.max("ts"))).first()[0]
-        cutoff = F.timestamp_micros(F.lit(newest - micros(retention)))
+        if (newest := self.newest_time()) is None:
+            return
+        stored, cutoff = self.read(), F.lit(newest - retention)
         stays = F.col("ts") >= cutoff
         expiring_days = (
             stored.where(F.col("sample_date") <= utc_date(cutoff))

@@ -1,20 +1,25 @@
 """The properties of plans on which running at scale depends."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakewarden.jobs.sales import SalesJob
+from lakewarden.operators.dashboard import all_panels
 from lakewarden.operators.dedup import keep_first, mark_repeats
+from lakewarden.operators.gauges import rebuild_history
 from lakewarden.operators.hot_keys import lookup_skewed
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.joins import lookup, salted_join
 from lakewarden.plans.metrics.queries import dashboard_stats
 from lakewarden.plans.sales.queries import daily_sales_by_run
-from lakewarden.schemas import RAW_ORDERS
+from lakewarden.schemas import LEDGERS, METRIC_SAMPLES, RAW_ORDERS, RUN_REQUESTS
 from lakewarden.session import checkpoint_root, session_default
-from lakewarden.sources.inputs import read_table
-from lakewarden.sources.lake import RunLake
-from tests.support import plan_of, settings, tuples
+from lakewarden.sources.inputs import read_table, read_tables
+from lakewarden.sources.lake import RunLake, RunSet
+from lakewarden.sources.samples import SampleStore
+from tests.support import at, frame, plan_of, settings, tuples, watching
 
 # Sizes at which a few thousand rows count as too many for one task.
 SMALL_TASKS = {
@@ -37,6 +42,13 @@ def skewed(spark):
         )
 
 
+def made_up_orders(spark, order_id):
+    """Valid orders of three runs."""
+    cells = "id AS seq", "string(id % 3) AS run_id", f"{order_id} AS order_id", "1D AS amount"
+    rows = spark.range(ROWS).selectExpr(*cells)
+    return frame(spark, RAW_ORDERS, "").unionByName(rows, allowMissingColumns=True)
+
+
 def largest_task(rows):
     placed = rows.withColumn("task", F.spark_partition_id()).toPandas()
     return placed.task.value_counts().max()
@@ -57,6 +69,15 @@ def test_skewed_lookup_needs_no_help_from_adaptive_execution(spark, skewed, how)
         assert tuples(joined) == tuples(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salted_join_needs_no_help_from_adaptive_execution(spark, skewed, how):
+    rows, table = skewed.select("key", "id"), skewed.where("key % 2 = 0").groupBy("key").count()
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, table, "key", "id", how=how)
+        assert largest_task(joined) < ROWS / 10
+        assert tuples(joined) == tuples(rows.join(table, "key", how))
+
+
 def test_marking_repeats_spreads_identical_copies(spark, skewed):
     marked = mark_repeats(skewed.select("key"), ["key"], ["key"])
     # These few copies compress to almost nothing, so Spark would merge their partitions again.
@@ -90,6 +111,38 @@ def test_scans_read_only_what_is_needed(spark, data_root):
     assert "GreaterThanOrEqual(ts," in panels and "In(metric," in panels
 
 
+def test_backfill_shuffles_the_orders_twice(spark, warehouse):
+    due = [(run_id, "dag", at(0)) for run_id in "012"]
+    requests = frame(spark, RUN_REQUESTS, "run_id dag_id requested_at", *due)
+    with watching(spark) as activity:
+        SalesJob(warehouse).backfill(requests, made_up_orders(spark, "string(id)"))
+    assert 2 * ROWS <= activity.rows_shuffled < 2.1 * ROWS
+
+
+def test_copies_of_a_hot_order_never_enter_the_shuffle_for_silver(spark, warehouse):
+    bronze = made_up_orders(spark, "if(id % 3 = 0, 'hot', string(id))")
+    with watching(spark) as activity:
+        silver = SalesJob(warehouse).refine(bronze, RunSet.found_in(bronze))
+    assert activity.rows_shuffled < 0.7 * ROWS and silver.count() == 2 * ROWS // 3 + 1
+
+
+def test_history_filters_at_the_scan_and_hashes_its_counters(spark, data_root):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(rebuild_history(*read_tables(spark, data_root / "sf0.001", *LEDGERS)))
+    assert "EqualTo(status,fail)" in plan and "PushedFilters: []" not in plan
+    assert re.search("HashAggregate.*count", plan) and not re.search("SortAggregate.*count", plan)
+
+
+def test_a_replayed_dashboard_opens_only_the_days_of_its_range(spark, tmp_path):
+    store, hour = SampleStore(spark, str(tmp_path)), 3600
+    samples = [(at(hours * hour), "i", "last_records_in", hours) for hours in (-1, 6, 12, 13, 24)]
+    store.add(frame(spark, METRIC_SAMPLES, "ts instance metric value", *samples))
+    for day in ("2026-04-30", "2026-05-02"):
+        # A made-up damaged file, which would fail any read that touched it.
+        (tmp_path / f"sample_date={day}" / "damaged.parquet").write_text("not Parquet")
+    assert tuples(all_panels(store.read(), end=at(12 * hour)), "value") == [(12.0,)]
+
+
 def test_a_scoped_setting_yields_to_the_user_and_leaves_no_trace(spark):
     key = "spark.sql.files.maxRecordsPerFile"
     with session_default(spark, key, 5):
