@@ -2,10 +2,13 @@
 
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable
+from datetime import UTC, datetime
 from pathlib import Path
 
 import lakewarden
 from lakewarden.cli import commands
+from lakewarden.functions.times import HOUR
+from lakewarden.operators.dashboard import TIME_RANGE
 from lakewarden.operators.gauges import SCRAPE_INTERVAL
 from lakewarden.operators.healing import SWEEP_SIZE
 from lakewarden.plans.catalog import all_queries
@@ -18,6 +21,11 @@ def _not_blank(text: str) -> str:
     return text
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _needed(purpose: str) -> dict:
     return {"required": True, "type": _not_blank, "help": purpose}
 
@@ -39,12 +47,15 @@ _OPTIONS = {
     "--resume": _flag("skip the runs that have succeeded"),
     "--size": {"type": int, "default": SWEEP_SIZE, "help": "how many runs to heal"},
     "--all": _flag("heal the whole backlog"),
+    "--dry-run": _flag("only report, and write nothing"),
     "--checkpoint": _needed("where the stream saves its progress"),
     "--every": {"type": float, "default": SCRAPE_INTERVAL.seconds, "help": "seconds per batch"},
     "--once": _flag("stop when no input is left"),
     "--keep-going": _flag("go on after a failed batch"),
     "--prefix": {"default": "", "help": "put before each metric name"},
     "--samples": _needed("folder of the sample store"),
+    "--end": {"type": _instant, "help": "ISO time, UTC unless it says; default: newest sample"},
+    "--hours": {"type": float, "default": TIME_RANGE / HOUR, "help": "length of the range"},
     "--instance": _needed("name of this installation"),
     "--data-dir": _needed("folder with one <table>.parquet per input table"),
     "--output": {"help": "write the result to this new Parquet folder"},
@@ -76,6 +87,7 @@ def build_parser() -> ArgumentParser:
     add(commands.backfill, *_STORE, "--requests", "--orders", "--resume", *_RESULT)
     add(commands.follow, *_STORE, "--requests", "--orders", "--rules", *_STREAM, "--keep-going")
     add(commands.publish, *_STORE, "--run-id", *_RESULT)
+    add(commands.repair, *_STORE, "--requests", "--dry-run", *_RESULT)
     merge = add(commands.merge, *_STORE, "--requests", *_RESULT)
     merge.add_argument("table", choices=commands.MERGED_TABLES)
     add(commands.ingest, *_STORE, "--run-id", "--messages", *_RESULT)
@@ -85,10 +97,13 @@ def build_parser() -> ArgumentParser:
     add(commands.sweep, *_STORE, "--rules", "--size", "--all", *_RESULT)
     watch = add(commands.watch, *_STORE, "--rules", *_STREAM)
     watch.add_argument("subject", choices=commands.WATCHES)
+    add(commands.sync, *_STORE)
+    add(commands.compact, "--root")
     add(commands.gauges, *_STORE, "--prefix", *_RESULT)
     add(commands.scrape, *_STORE, "--samples", "--instance", *_RESULT)
     dashboard = add(commands.dashboard, "--samples", *_RESULT)
     dashboard.add_argument("view", choices=commands.DASHBOARD_VIEWS)
+    add(commands.replay, "--samples", "--end", "--hours", *_RESULT)
     report = add(commands.report, *_STORE, *_RESULT)
     report.add_argument("subject", choices=commands.REPORTS)
     export = add(commands.export, *_STORE, "--data-dir")

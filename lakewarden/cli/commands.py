@@ -12,11 +12,13 @@ from lakewarden.jobs.export import export_tables
 from lakewarden.jobs.healer import Healer
 from lakewarden.jobs.ingest import ingest_messages
 from lakewarden.jobs.merges import CurrentOrders, GoldHistory, MergedMart
+from lakewarden.jobs.mirror import LedgerMirror
 from lakewarden.jobs.quality import record_checks
+from lakewarden.jobs.repair import audit_silver, repair_lake
 from lakewarden.jobs.sales import SalesJob, as_one_run, one_request
 from lakewarden.jobs.scrape import scrape_gauges
 from lakewarden.jobs.workflow import run_and_heal
-from lakewarden.operators.dashboard import chart_points, stat_panels
+from lakewarden.operators.dashboard import all_panels, chart_points, stat_panels
 from lakewarden.operators.ledgers import newest_first
 from lakewarden.operators.messages import QUARANTINED_MESSAGES
 from lakewarden.operators.series import failure_alerts, judge_health
@@ -27,6 +29,7 @@ from lakewarden.schemas import (
     DAILY_MART,
     HEALING_ACTIONS,
     HEALING_RULES,
+    LEDGERS,
     METRIC_SAMPLES,
     ORDER_MESSAGES,
     QUALITY_RESULTS,
@@ -113,6 +116,14 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse.mart.read()
 
 
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Audit the silver of requested runs against their bronze, and rebuild what is damaged."""
+    warehouse, requests = _warehouse(spark, args), _requests(spark, args)
+    if args.dry_run:
+        return audit_silver(warehouse, requests)
+    return repair_lake(SalesJob(warehouse), requests)
+
+
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold the stored silver of requested runs into a table that spans runs."""
     requests, target = _requests(spark, args), f"{args.root}/{args.table}"
@@ -158,7 +169,7 @@ def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Follow the Parquet ledgers: heal continuously, or keep a live table current."""
     if args.database:
-        raise SystemExit("a database cannot be streamed; schedule sweep or scrape instead")
+        raise SystemExit("a database cannot be streamed; watch the copy that sync keeps instead")
     warehouse, progress = _warehouse(spark, args), _progress(args)
     events, results = warehouse.run_events.stream(), warehouse.quality_results.stream()
     actions, table = warehouse.healing_actions.stream(), partial(_table, spark, args)
@@ -177,6 +188,22 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     stream.awaitTermination()
 
 
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Copy the new rows of a database's ledgers into the Parquet ledgers under the root."""
+    if not args.database:
+        raise SystemExit("sync needs --database")
+    tables = _warehouse(spark, args).tables
+    LedgerMirror(spark, args.root, [tables[spec.name] for spec in LEDGERS]).sync()
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the folders of the Parquet ledgers, and print those that no read needs any more."""
+    for table in Warehouse.open(spark, args.root).tables.values():
+        table.compact()
+        for folder in table.superseded():
+            print(folder)
+
+
 def gauges(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute the ten health gauges."""
     return _warehouse(spark, args).gauges(args.prefix)
@@ -192,6 +219,12 @@ def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     return DASHBOARD_VIEWS[args.view](SampleStore(spark, args.samples).read())
 
 
+def replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show all dashboard panels as they stood at a chosen time."""
+    store = SampleStore(spark, args.samples)
+    return all_panels(store.read(), timedelta(hours=args.hours), args.end or store.newest_time())
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the mart or a ledger, newest first."""
     spec = REPORTS[args.subject]

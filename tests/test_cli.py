@@ -45,6 +45,10 @@ def test_run_on_sample_orders_then_look_at_it(spark, call, warehouse, tmp_path,
         words = ["dashboard", view, "--samples", tmp_path / "samples", "--output", tmp_path / view]
         main([*map(str, words)])
     assert tuples(spark.read.parquet(str(tmp_path / "health")), "healthy") == [(True,), (True,)]
+    for end, shows_samples in (([], True), (["--end", "2020-01-01T00:00"], False)):
+        capsys.readouterr()
+        main(["replay", "--samples", str(tmp_path / "samples"), *end])
+        assert ("last_records_in" in capsys.readouterr().out) == shows_samples
 
 
 @pytest.mark.parametrize("file_format", ORDER_FORMATS)
@@ -77,6 +81,11 @@ def test_backfill_check_sweep_and_publish(call, warehouse, data_root, capsys):
     call("heal", "--run-id", "unknown")
     assert capsys.readouterr().out == "skipped\n"
 
+    call("repair", *requests, "--dry-run")
+    assert "sound" in capsys.readouterr().out
+    call("compact")
+    assert "run_events" in capsys.readouterr().out
+
     dated = warehouse.silver.read().where("sale_date IS NOT NULL")
     run_id, orders = tuples(dated.groupBy("run_id").count())[0]
     call("publish", "--run-id", run_id)
@@ -85,7 +94,7 @@ def test_backfill_check_sweep_and_publish(call, warehouse, data_root, capsys):
     assert tuples(warehouse.mart.read().groupBy().sum("total_orders")) == [(orders,)]
 
 
-def test_follow_with_tables_in_a_database(spark, call, database, data_root, tmp_path):
+def test_follow_with_tables_in_a_database(spark, call, database, warehouse, data_root, tmp_path):
     config, tables = tmp_path / "database.toml", data_root / "sf0.001"
     config.write_text(f'url = "{database.url}"\n[tables]\nrun_events = "audit.runs"\n')
     call(
@@ -95,6 +104,8 @@ def test_follow_with_tables_in_a_database(spark, call, database, data_root, tmp_
     stored = Warehouse.open(spark, str(tmp_path), database, {"run_events": "audit.runs"})
     requests = spark.read.parquet(str(tables / "run_requests.parquet"))
     assert stored.run_events.read().count() == 2 * requests.count()
+    call("sync", "--database", config)
+    assert tuples(warehouse.run_events.read()) == tuples(stored.run_events.read())
 
 
 def test_merge_and_watch_what_a_backfill_stored(spark, call, warehouse, awkward_dir, tmp_path):
@@ -124,7 +135,7 @@ def test_messages_in_a_batch_and_as_a_stream(spark, call, warehouse, awkward_dir
     assert ("last_records_in", None, outcomes["accepted"]) in tuples(warehouse.gauges())
 
     call("live-mart", *messages, "--once", "--checkpoint", tmp_path / "progress")
-    mart = LiveMart.open(spark, str(tmp_path / "warehouse" / "live_mart")).mart
+    mart = LiveMart.open(spark, str(tmp_path / "warehouse" / "live_mart"))
     assert_matches_sql(mart.read(), expected_sql(stream_order_mart), awkward_dir)
 
 
