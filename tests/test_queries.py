@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lakewarden.plans.catalog import all_queries, expected_sql
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import assert_matches_sql, settings, watching
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if expected_sql(query)]
@@ -18,9 +18,10 @@ UNUSUAL_SETTINGS = {"spark.sql.session.timeZone": "Asia/Kathmandu"}
 
 def check(spark, name, data_dir):
     query = QUERIES[name]
-    result = query(spark, str(data_dir))
-    assert not UNWANTED_STEPS.search(plan_of(result))
-    assert_matches_sql(result, expected_sql(query), data_dir)
+    with watching(spark) as activity:
+        assert_matches_sql(query(spark, str(data_dir)), expected_sql(query), data_dir)
+    # These are the plans of every write and checkpoint too, not only that of the result.
+    assert activity.plans and not UNWANTED_STEPS.search("".join(activity.plans))
 
 
 @pytest.mark.parametrize("name", STATED)
