@@ -11,8 +11,7 @@ import pyarrow as pa
 
 from lakewarden.llm.text import CharMap, bounds_of, code_points, segment_sums
 
-# Cyrillic, Greek and rare Latin letters that look like a plain Latin one. "l" folds to "i" since
-# "1" and "I" can stand for either.
+# Cyrillic, Greek and rare Latin letters that look like a plain Latin one.
 HOMOGLYPHS = {
     "a": "АаΑαɑ",
     "b": "ВвЬьΒβ",
@@ -21,7 +20,7 @@ HOMOGLYPHS = {
     "e": "ЕеΕε",
     "g": "ɡ",
     "h": "НнҺһΗ",
-    "i": "lLıІіӀӏΙι",
+    "i": "ıІіӀӏΙι",
     "j": "Јј",
     "k": "КкΚκ",
     "m": "МмΜ",
@@ -91,6 +90,11 @@ def fold(texts: list[str]) -> tuple[str, np.ndarray]:
     return chars.astype("<u4").tobytes().decode("utf-32-le"), bounds
 
 
+def skeleton(folded: str) -> str:
+    """The form in which folded words are compared: "1" and "I" can stand for "l" as for "i"."""
+    return folded.replace("l", "i")
+
+
 def fold_each(texts: pa.Array) -> pa.Array:
     """The folded words of each text, with single spaces between them."""
     folded, bounds = fold(texts.to_pylist())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.llm.batches import column_function, record, valid_text
-from lakewarden.llm.folding import fold
+from lakewarden.llm.folding import fold, skeleton
 from lakewarden.llm.tables import with_fields
 
 # A text counts as this many words longer, so that one hit does not condemn a short one outright.
@@ -37,7 +37,7 @@ class Lexicon:
         automaton = ahocorasick.Automaton()
         entries = [(term, term) for term in self.weights] + [(p, None) for p in self.exceptions]
         for phrase, term in entries:
-            words = fold([phrase])[0].rstrip()
+            words = skeleton(fold([phrase])[0]).rstrip()
             if words:
                 ending = "" if phrase.endswith("*") else " "
                 automaton.add_word(words + ending, (len(words + ending), len(words), term))
@@ -49,7 +49,7 @@ class Lexicon:
 
         A match inside a longer term or inside an exception is no hit.
         """
-        matches = self._automaton.iter(folded) if len(self._automaton) else ()
+        matches = self._automaton.iter(skeleton(folded)) if len(self._automaton) else ()
         spans = [(last + 1 - size, length, term) for last, (size, length, term) in matches]
         spans.sort(key=lambda span: (span[0], -span[1], span[2] or ""))
         hits, covered = [], -1

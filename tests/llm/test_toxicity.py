@@ -56,7 +56,7 @@ def test_hits_equal_those_of_a_regular_expression(text):
 
 def test_longest_terms_count_and_exceptions_cancel(spark):
     weights = {
-        "You 1D10T, you l0sers!": 1.5,
+        "You 1D10T, you 10sers!": 1.5,
         "idiot idiot": 2.0,
         "idiotic anti-idiots in Loserville": 0.0,
         "trash cans hold trash": 0.25,
