@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,18 +93,23 @@ class DeadlineWatch:
     def apply(self, batch: DataFrame, label: str) -> None:
         """Apply one batch of failures and, without an ``id``, answers.
 
-        Of both stored tables, only the rows of the batch's runs are used, and of the answers only
-        those within the span of its failures.
+        Of both stored tables, only the rows of the batch's runs and span of time are used.
         """
         batch = materialize(batch)
         new_answers = batch.where(F.isnull("id")).select(*ANSWERS.columns)
         new_failures = batch.where(F.isnotnull("id")).select(*UNANSWERED_FAILURES.columns)
         self.answers.add(new_answers.distinct().sortWithinPartitions("created_at"), label)
 
-        of_runs = key_filter(batch.select("run_id"))
-        span = [new_failures.agg(end).scalar() for end in (F.min("failed_at"), F.max("deadline"))]
-        stored_answers = of_runs(self.answers.read().where(F.col("created_at").between(*span)))
-        # After a replay a failure is both new and stored, so the two are merged.
-        failures = materialize(new_failures.union(self.unanswered.read(of_runs)).distinct())
-        marked = mark_answered(failures, stored_answers.union(new_answers), self.grace)
-        self.unanswered.upsert(marked, F.col("answered"), label)
+        of_runs, time = key_filter(batch.select("run_id")), F.coalesce("failed_at", "created_at")
+        ends = shift(F.min(time), -self.grace), shift(F.max(time), self.grace)
+        span = batch.agg(*map(F.unix_micros, ends)).first()
+        first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
+
+        def near_batch(column: str, rows: DataFrame) -> DataFrame:
+            return of_runs(rows.where(F.col(column).between(first, last)))
+
+        answers = near_batch("created_at", self.answers.read())
+        waiting = self.unanswered.read(partial(near_batch, "failed_at"))
+        listed = mark_answered(new_failures, answers, self.grace).where(~F.col("answered"))
+        settled = mark_answered(materialize(waiting), new_answers, self.grace).where("answered")
+        self.unanswered.upsert(listed.unionByName(settled), F.col("answered"), label)

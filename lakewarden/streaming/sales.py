@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewarden.jobs.sales import SalesJob
+from lakewarden.jobs.sales import RunsFailed, SalesJob
 from lakewarden.jobs.workflow import run_and_heal
 from lakewarden.operators.schedule import includes_last_request, last_request
 from lakewarden.schemas import RUN_REQUESTS
@@ -29,7 +29,8 @@ def serve_requests(
     The last request seen is saved beside the checkpoint, so one that arrives late is processed
     but does not push newer totals out of the mart. If the sales job raises, its runs are recorded
     as failed and healed. That finishes the batch: it is never run again, and its runs are left to
-    ``SalesJob.resume``. With ``stop_on_error`` the stream then stops until it is started again.
+    ``SalesJob.resume``. With ``stop_on_error`` an error of the stores or the source then stops the
+    stream until it is started again. Runs that fail on their own data never stop it.
     """
     spark = requests.sparkSession
     newest = ParquetTable(spark, f"{progress.checkpoint}/last_request", RUN_REQUESTS)
@@ -39,8 +40,8 @@ def serve_requests(
         publish = includes_last_request(batch, newest.read())
         try:
             run_and_heal(job, batch, read_orders, rules, publish, label)
-        except Exception:
-            if stop_on_error:
+        except Exception as error:
+            if stop_on_error and not isinstance(error, RunsFailed):
                 raise
             _log.exception("The batch %s failed; going on with the next one", label)
 
