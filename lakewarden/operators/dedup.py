@@ -34,17 +34,20 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return keep_first(rows, keys, order, descending=True)
 
 
-def mark_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def mark_repeats(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], ordering: Ordering | None = None
+) -> DataFrame:
     """Add ``is_repeat``: false for exactly one row per key, one with the least ``order``.
 
     A key that a sample shows to be hot cannot be cut by order, since its rows may all be copies.
-    They first compete within their input partition, and only those winners meet in one task.
+    They first compete within their input partition, and only those winners meet in one task. An
+    ``ordering`` of the rows by some of the keys saves taking another sample.
     """
 
     def is_beaten(*within: str) -> Column:
         return F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order)) > 1
 
-    ordering = Ordering.of(rows, keys, order)
+    ordering = ordering or Ordering.of(rows, keys, order)
     ordinary = rows.where(~ordering.in_cut_group()).withColumn("is_repeat", is_beaten())
     if not ordering.cuts:
         return ordinary

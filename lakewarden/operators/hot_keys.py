@@ -10,16 +10,20 @@ from lakewarden.operators.ordering import Ordering
 
 
 def lookup_skewed(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    ordering: Ordering | None = None,
 ) -> DataFrame:
     """Like ``lookup``, but the rows of hot keys never enter the shuffle.
 
     Spark finds skew by compressed bytes, and so overlooks a key whose rows are nearly all alike.
     Here a sample of ``rows``, which should be cheap to read, finds the keys that exceed a task's
     share. There can hardly be more of those than tasks, and ``table`` has one row for each, so
-    that part of it is broadcast.
+    that part of it is broadcast. An ``ordering`` of the rows by the keys saves taking the sample.
     """
-    ordering = Ordering.of(rows, keys, keys)
+    ordering = ordering or Ordering.of(rows, keys, keys)
     if not ordering.cuts:
         return lookup(rows, table, keys, how)
     is_hot = ordering.in_cut_group()

@@ -132,17 +132,17 @@ def latest_per_dag(events: DataFrame) -> DataFrame:
     )
 
 
-def attempts(events: DataFrame, timeout: timedelta = RUN_TIMEOUT) -> DataFrame:
+def attempts(
+    events: DataFrame, timeout: timedelta = RUN_TIMEOUT, by_run: Ordering | None = None
+) -> DataFrame:
     """One row per ``running`` event, with its ``id``, closed by the run's next event if final.
 
     An attempt without an end is ``lost`` once another starts or the timeout has passed at the
-    ledger's newest start; until then it is ``open``.
+    ledger's newest start; until then it is ``open``. ``by_run`` saves sampling the events again.
     """
     starts = F.col("status") == RUNNING
-    scanned = scan(
+    scanned = (by_run or _by_run(events)).scan(
         events.where(F.col("status").isin(*RUN_STATUSES)),
-        ["run_id"],
-        ["started_at", "id"],
         attempt=RunningSum(starts.cast("int")),
         next_status=Following(F.col("status")),
         next_at=Following(event_time()),
@@ -167,14 +167,18 @@ def attempts(events: DataFrame, timeout: timedelta = RUN_TIMEOUT) -> DataFrame:
     )
 
 
+def _by_run(events: DataFrame, size: int | None = None) -> Ordering:
+    return Ordering.of(events, ["run_id"], ["started_at", "id"], size)
+
+
 def outcomes_by_attempt(events: DataFrame) -> DataFrame:
     """Per dag, how first attempts and retries end and how much time they take.
 
     Retries are told apart by how the attempt before them ended, in ``after``.
     """
-    starts = events.where(F.col("status") == RUNNING)
-    ordering = Ordering.of(starts, ["run_id"], ["started_at", "id"])
-    followed = ordering.scan(ordering.settle(attempts(events)), after=Preceding(F.col("outcome")))
+    by_run = _by_run(events)
+    paired = by_run.settle(attempts(events, by_run=by_run))
+    followed = by_run.scan(paired, after=Preceding(F.col("outcome")))
     outcome = F.col("outcome")
     return (
         followed.where(outcome != "open")
@@ -203,11 +207,15 @@ def overlapping_attempts(events: DataFrame) -> DataFrame:
         points = F.array(point("started_at", 1), point(end, -1), point("started_at", 0))
         return spans.select("id", "run_id", "dag_id", F.inline(points))
 
-    spans = attempts(events).where(F.col("ended_at") > F.col("started_at"))
-    # Raw starts are spread like the spans, and can be sampled without pairing them first.
+    size = events.count()
+    paired = attempts(events, by_run=_by_run(events, size))
+    spans = paired.where(F.col("ended_at") > F.col("started_at"))
+    # Raw starts are spread like the spans, and can be sampled without pairing them first. About
+    # half of all events are starts, and each gives three points.
     like_spans = as_points(events.where(F.col("status") == RUNNING), "started_at")
-    ordering = Ordering.of(like_spans, ["dag_id"], ["at", "is_probe", "id"])
-    counted = ordering.scan(as_points(spans, "ended_at"), active=RunningSum(F.col("change")))
+    ordering = Ordering.of(like_spans, ["dag_id"], ["at", "is_probe", "id"], 3 * size // 2)
+    points = as_points(ordering.settle(spans), "ended_at")
+    counted = ordering.scan(points, active=RunningSum(F.col("change")))
     return counted.where(F.col("is_probe") & (F.col("active") > 1)).select(
         "id",
         "run_id",
