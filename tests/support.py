@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
-from lakewarden.schemas import INPUT_TABLES, TableSpec
+from lakewarden.schemas import TableSpec
 
 START = datetime(2026, 5, 1, tzinfo=UTC)
 
@@ -85,11 +85,11 @@ def watching(spark: SparkSession) -> Iterator[Activity]:
 
 
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
-    """Run a DuckDB statement over the input tables of a folder."""
+    """Run a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for spec in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {spec.name} AS FROM '{data_dir}/{spec.name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 
