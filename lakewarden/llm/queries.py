@@ -135,3 +135,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdict = "base_failed", "kept", "failed_rules", "risk_bound"
     return apply_quality_rules(docs, labels).select("doc_id", *counts, *verdict)
+
+
+CORPUS_QUERIES = (
+    archived_pages,
+    url_verdicts,
+    document_languages,
+    documents_without_boilerplate,
+    quality_verdicts,
+    toxicity_scores,
+    near_duplicate_classes,
+    benchmark_overlaps,
+    token_digests,
+    token_budget,
+)

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from lakewarden.llm import queries
+from lakewarden.llm.__main__ import main
 from lakewarden.llm.tables import store
 from tests.llm.corpora import assert_clashes_survive, table, with_clashes, words
 from tests.support import tuples
@@ -71,21 +72,12 @@ def test_later_stages_pass_null_and_empty_texts(spark, sample_dir, stage):
     assert tuples(stage(spark, docs, sample_dir), *docs.columns) == rows
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        corpus_pipeline.run,
-        queries.archived_pages,
-        queries.benchmark_overlaps,
-        queries.document_languages,
-        queries.documents_without_boilerplate,
-        queries.near_duplicate_classes,
-        queries.quality_verdicts,
-        queries.token_budget,
-        queries.token_digests,
-        queries.toxicity_scores,
-        queries.url_verdicts,
-    ],
-)
+@pytest.mark.parametrize("query", [corpus_pipeline.run, *queries.CORPUS_QUERIES])
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_a_query_can_be_run_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["documents_without_boilerplate", sample_dir, str(tmp_path / "result")])
+    written = spark.read.parquet(str(tmp_path / "result"))
+    assert written.count() == queries.read(spark, sample_dir, "documents").count()
