@@ -27,7 +27,8 @@ STEM_LENGTHS = range(4, 11)
 MIN_LIFT = 3.0
 CONFIDENCE_Z = 3.0
 
-# Each accepted term halves what a text can add as evidence, and a new term needs this much.
+# Each word that is already known halves what a toxic text can add as evidence, and a new term
+# needs this much.
 MIN_NEW_EVIDENCE = 0.5
 MIN_EXCEPTION_TEXTS = 3
 
@@ -96,8 +97,9 @@ def _weigh_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     strongest_first = F.desc("lift"), F.col("term").endswith("*"), F.desc(F.length("term")), "term"
     candidates = store(lifted.orderBy(*strongest_first).limit(max_terms), "toxicity-candidates")
     toxic_uses = uses.where("toxic").select("example", _terms_of("word"))
-    evidence = toxic_uses.join(F.broadcast(candidates), "term").groupBy(*candidates.columns)
-    ranked = evidence.agg(F.collect_set("example").alias("examples")).orderBy(*strongest_first)
+    hits = toxic_uses.join(F.broadcast(candidates), "term").groupBy(*candidates.columns, "example")
+    by_example = F.map_from_entries(F.collect_list(F.struct("example", "count"))).alias("examples")
+    ranked = hits.count().groupBy(*candidates.columns).agg(by_example).orderBy(*strongest_first)
     return _explain_away(ranked.limit(max_terms).toArrow(), base_odds)
 
 
@@ -111,7 +113,7 @@ def _explain_away(candidates: pa.Table, base_odds: float) -> dict[str, float]:
     """Accept terms from the strongest down, skipping those that only ride along with others."""
     accepted, weights, explained = {}, {}, Counter()
     for candidate, examples in zip(candidates.drop("examples").to_pylist(), candidates["examples"]):
-        term, examples = candidate["term"], examples.as_py()
+        term, examples = candidate["term"], dict(examples.as_py())
         if any(_covers(other, term) for other in accepted):
             continue
         # A stem is judged on the words that it adds to the terms already accepted.
