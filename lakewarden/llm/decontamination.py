@@ -117,7 +117,8 @@ def _with_summary(docs: DataFrame, benchmark: DataFrame, plan: SeedPlan) -> tupl
 def _verified_hits(docs: DataFrame, benchmark: DataFrame, plan: SeedPlan) -> DataFrame:
     """Join the seeds of both sides, and compare the two windows around each hit word by word."""
     index = store(_benchmark_seeds(benchmark, plan), "benchmark-seeds")
-    hits = join_skewed(_document_seeds(docs, index, plan), index, "seed", "doc")
+    seeds = store(_document_seeds(docs, index, plan), "document-seeds")
+    hits = join_skewed(seeds, index, "seed", "doc")
     length, start = F.size("window"), F.col("lead") - F.col("shift")
     fits = (start >= 0) & (start + length <= F.size("context"))
     substitutions = F.size(F.filter("window", lambda word, k: word != F.get("context", start + k)))

@@ -17,7 +17,7 @@ from tests.llm.corpora import (
     with_clashes,
     words,
 )
-from tests.support import plan_of, tuples
+from tests.support import tuples, watching
 
 
 def benchmark(spark, texts):
@@ -95,9 +95,9 @@ def test_empty_tables(spark):
 
 
 def test_runs_no_python_and_never_shuffles_texts(spark, sample_dir):
-    tables = (queries.read(spark, sample_dir, name) for name in ("documents", "benchmark"))
-    plan = plan_of(find_overlaps(*tables))
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SortMergeJoin", plan)
+    with watching(spark) as activity:
+        queries.benchmark_overlaps(spark, sample_dir).collect()
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SortMerge", "".join(activity.plans))
 
 
 def test_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
