@@ -7,7 +7,6 @@ their texts into words, walk the automaton once per distinct word, and shuffle n
 import hashlib
 import json
 import re
-from array import array
 from collections.abc import Mapping, Sequence
 from functools import cache
 from pathlib import Path
@@ -24,9 +23,8 @@ from lakewarden.llm.tables import with_fields
 from lakewarden.llm.text import CharMap, bounds_of, code_points, cut_bytes, flat_bytes
 from lakewarden.llm.token_automaton import TokenAutomaton, compile_merges
 
-# Each worker remembers the tokens of this many short words, and then starts afresh.
-CACHED_WORDS = 400_000
-CACHED_WORD_BYTES = 32
+# A word is walked once per piece of text, so these pieces are larger than usual.
+PIECE_SIZE = 2**21
 
 # English endings that form a word of their own after an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -59,20 +57,22 @@ class BytePairTokenizer:
         self.version = version
         self.automaton = automaton
         self._labels = pa.array([*labels, b""], pa.large_binary())
-        self._added = {content.encode(): [token] for content, token in added.items()}
+        self._added = dict(added)
         longest_first = sorted(added, key=len, reverse=True)
         self._added_pattern = re.compile("|".join(map(re.escape, longest_first))) if added else None
-        self._known: dict[bytes, bytes] = {}
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         words, bounds = self._split(texts)
         encoded = words.dictionary_encode()
-        known, spellings = self._known.get, encoded.dictionary.to_numpy(zero_copy_only=False)
-        packed = [known(word) or self._walk(word) for word in spellings]
-        content, word_bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(encoded.indices))
-        tokens = np.frombuffer(content, np.int32)
-        return pa.ListArray.from_arrays(word_bounds[bounds] // tokens.itemsize, tokens)
+        distinct, index = encoded.dictionary, encoded.indices.to_numpy()
+        content, byte_bounds = flat_bytes(distinct)
+        tokens, token_bounds = self.automaton.encode(np.frombuffer(content, np.uint8), byte_bounds)
+        walked = pa.ListArray.from_arrays(token_bounds, tokens)
+        added = pa.array([[token] for token in self._added.values()], walked.type)
+        which = pc.index_in(distinct, pa.array(list(self._added), distinct.type))
+        by_word = pc.coalesce(added.take(which), walked).take(index)
+        return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
     def decode_ids(self, ids: pa.ListArray) -> pa.Array:
         """The text that each list of ids spells: the labels of its arcs, one after another."""
@@ -93,14 +93,6 @@ class BytePairTokenizer:
         ids = self.encode_texts(texts)
         return record(token_ids=ids, decoded=self.decode_ids(ids))
 
-    def _walk(self, word: bytes) -> bytes:
-        tokens = array("i", self._added.get(word) or self.automaton.encode(word)).tobytes()
-        if len(word) <= CACHED_WORD_BYTES:
-            if len(self._known) >= CACHED_WORDS:
-                self._known.clear()
-            self._known[word] = tokens
-        return tokens
-
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and their bounds. An added token is one word."""
         strings = texts.to_pylist()
@@ -171,7 +163,7 @@ def encode(docs: DataFrame, tokenizer: BytePairTokenizer, text: str = "text") ->
 
     No special token is added, and one that is spelled out in a text becomes its id.
     """
-    to_ids = column_function(docs.sparkSession, tokenizer.encode_texts, "array<int>")
+    to_ids = column_function(docs.sparkSession, tokenizer.encode_texts, "array<int>", PIECE_SIZE)
     return docs.withColumn("token_ids", to_ids(valid_text(text)))
 
 
@@ -190,7 +182,7 @@ def round_trip(
 ) -> DataFrame:
     """``encode`` and then ``decode`` into column ``decoded``, in one transfer to Python."""
     returns = "token_ids array<int>, decoded string"
-    both = column_function(docs.sparkSession, tokenizer.encode_and_decode, returns)
+    both = column_function(docs.sparkSession, tokenizer.encode_and_decode, returns, PIECE_SIZE)
     return with_fields(docs, both(valid_text(text)), decoded=decoded)
 
 

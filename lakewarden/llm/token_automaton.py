@@ -6,78 +6,126 @@ per merge. Every byte string is spelled by exactly one path, and that path is it
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+
+from lakewarden.llm.text import bounds_of, segment_sums
 
 START = 0
 _NONE = -1
 
+# Once no more words than this are unfinished, stepping them one by one is faster than together.
+STRAGGLERS = 24
+
+
+@dataclass(frozen=True)
+class LabelTrie:
+    """Finds the labels that begin at a position.
+
+    Node ``k`` is reached by ``edges[k]``, which is 256 times its parent plus a byte; the root is
+    -1. ``longest`` has the longest label on the way to each node, and ``shorter`` maps a token to
+    the longest label that is a proper prefix of its own.
+    """
+
+    edges: pd.Index
+    longest: np.ndarray
+    shorter: np.ndarray
+
+    @classmethod
+    def of(cls, labels: Sequence[bytes], usable: Iterable[int]) -> "LabelTrie":
+        """Index the labels of the ``usable`` tokens."""
+        token_of = {labels[token]: token for token in usable}
+        prefixes = sorted({label[: end + 1] for label in token_of for end in range(len(label))})
+        node_of, longest = {b"": -1}, {b"": _NONE}
+        for node, prefix in enumerate(prefixes):
+            node_of[prefix], longest[prefix] = node, token_of.get(prefix, longest[prefix[:-1]])
+        return cls(
+            pd.Index([256 * node_of[prefix[:-1]] + prefix[-1] for prefix in prefixes]),
+            np.array([longest[prefix] for prefix in prefixes], np.int32),
+            np.array([longest.get(label[:-1], _NONE) for label in labels], np.int32),
+        )
+
+    def longest_at(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each byte, the longest label that begins there and stays within its word."""
+        ends_word = np.zeros(len(content), bool)
+        ends_word[bounds[1:] - 1] = True
+        found = np.empty(len(content), np.int32)
+        starts, nodes, depth = np.arange(len(content)), np.full(len(content), -1), 0
+        while len(starts):
+            nodes = self.edges.get_indexer(256 * nodes + content[starts + depth])
+            starts, nodes = starts[nodes >= 0], nodes[nodes >= 0]
+            found[starts] = self.longest[nodes]
+            goes_on = ~ends_word[starts + depth]
+            starts, nodes, depth = starts[goes_on], nodes[goes_on], depth + 1
+        return found
+
 
 @dataclass(frozen=True)
 class TokenAutomaton:
-    """The transition table, and the labels of its arcs.
+    """The transition table, whose arcs are labelled with tokens of the given ``lengths``.
 
     All arcs with one label lead to the same state, ``target[token]``. Tokens that leave the same
-    states share a ``column``, and ``arcs`` has one bit per state and column. ``prefixes`` maps each
-    prefix of a label to the longest label within it, and ``shorter`` a token to the next one down.
+    states share a ``column``, and ``arcs`` has one bit per state and column.
     """
 
-    labels: Sequence[bytes]
-    target: Sequence[int]
-    column: Sequence[int]
-    arcs: bytes
-    row_bytes: int
-    prefixes: Mapping[bytes, int]
-    shorter: Sequence[int]
+    target: np.ndarray
+    column: np.ndarray
+    arcs: np.ndarray
+    lengths: np.ndarray
+    trie: LabelTrie
 
-    def has_arc(self, state: int, token: int) -> bool:
-        """Whether an arc with this label leaves the state."""
-        column = self.column[token]
-        cell = state * self.row_bytes + (column >> 3)
-        return column != _NONE and self.arcs[cell] >> (column & 7) & 1 == 1
+    def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Whether an arc with each label leaves each state."""
+        columns = self.column[tokens]
+        return self.arcs[states, columns >> 3] >> (columns & 7) & 1 == 1
 
-    def accepts(self, tokens: Iterable[int]) -> bool:
+    def accepts(self, tokens: Sequence[int]) -> bool:
         """Whether these tokens are the encoding of the word that they spell."""
-        state = START
-        for token in tokens:
-            if not self.has_arc(state, token):
-                return False
-            state = self.target[token]
-        return True
-
-    def encode(self, word: bytes) -> list[int]:
-        """Follow the one path that spells ``word``, trying longer labels first.
-
-        A position can be reached in one state only, so one that led nowhere is never tried again
-        and the time is linear in the length of the word.
+        path = np.array(tokens)
+        return bool(self.has_arc(np.append(START, self.target[path[:-1]]), path).all())
+
+    def encode(self, content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Follow, for all words at once, the one path that spells each; gives tokens and bounds.
+
+        No word may be empty. Longer labels are tried first, and a walk steps back when it has none
+        left. Only one path reaches any position, so the time is linear in the length of a word.
         """
-        labels, shorter, target, has_arc = self.labels, self.shorter, self.target, self.has_arc
-        path, dead_ends, position, state = [], set(), 0, START
-        token = self._longest_label(word, 0)
-        while position < len(word):
+        untried = self.trie.longest_at(content, bounds)
+        taken = np.full(len(content), _NONE, np.int32)
+        state, previous = np.full(len(content), START, np.int32), np.zeros(len(content), np.int64)
+        here, end = bounds[:-1], bounds[1:]
+        while len(here) > STRAGGLERS:
+            token = untried[here]
+            untried[here] = self.trie.shorter[token]
+            moves = (token != _NONE) & self.has_arc(state[here], token)
+            taken[here] = np.where(moves, token, _NONE)
+            there = np.where(token == _NONE, previous[here], here + moves * self.lengths[token])
+            goes_on = there < end
+            moves &= goes_on
+            state[there[moves]], previous[there[moves]] = self.target[token[moves]], here[moves]
+            here, end = there[goes_on], end[goes_on]
+        for position, last in zip(here.tolist(), end.tolist()):
+            self._finish(position, last, *map(memoryview, (untried, taken, state, previous)))
+        return taken[taken != _NONE], bounds_of(segment_sums(taken != _NONE, bounds))
+
+    def _finish(self, here: int, end: int, *walk: memoryview) -> None:
+        """The remaining steps of ``encode`` for one word."""
+        untried, taken, state, previous = walk
+        tables = self.trie.shorter, self.lengths, self.target, self.column, self.arcs
+        shorter, lengths, target, column, arcs = map(memoryview, tables)
+        while here < end:
+            token = taken[here] = untried[here]
             if token == _NONE:
-                dead_ends.add(position)
-                position -= len(labels[path[-1]])
-                token = shorter[path.pop()]
-                state = target[path[-1]] if path else START
-            elif has_arc(state, token) and (end := position + len(labels[token])) not in dead_ends:
-                path.append(token)
-                position, state = end, target[token]
-                token = self._longest_label(word, position)
-            else:
-                token = shorter[token]
-        return path
-
-    def _longest_label(self, word: bytes, start: int) -> int:
-        longest, find = _NONE, self.prefixes.get
-        for end in range(start + 1, len(word) + 1):
-            token = find(word[start:end])
-            if token is None:
-                break
-            longest = token
-        return longest
+                here = previous[here]
+                continue
+            untried[here] = shorter[token]
+            if arcs[state[here], column[token] >> 3] >> (column[token] & 7) & 1:
+                here, origin = here + lengths[token], here
+                if here < end:
+                    state[here], previous[here] = target[token], origin
 
 
 def compile_merges(
@@ -94,17 +142,13 @@ def compile_merges(
     builder = _Builder(len(labels), alphabet)
     for merge in merges:
         builder.add_gadget(*merge)
-    table = builder.arcs[: builder.states, : (builder.columns + 7) // 8]
-
-    token_of = {labels[token]: token for token, at in enumerate(builder.column) if at != _NONE}
-    prefixes = {}
-    for label in token_of:
-        longest = _NONE
-        for end in range(1, len(label) + 1):
-            longest = prefixes[label[:end]] = token_of.get(label[:end], longest)
-    shorter = [prefixes.get(label[:-1], _NONE) for label in labels]
+    column = np.array(builder.column, np.int32)
     return TokenAutomaton(
-        labels, builder.target, builder.column, table.tobytes(), table.shape[1], prefixes, shorter
+        np.array(builder.target, np.int32),
+        column,
+        builder.arcs[: builder.states, : (builder.columns + 7) // 8].copy(),
+        np.array([len(label) for label in labels], np.int32),
+        LabelTrie.of(labels, np.flatnonzero(column != _NONE)),
     )
 
 

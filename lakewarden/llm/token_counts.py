@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.llm.batches import column_function, valid_text
-from lakewarden.llm.bpe import BytePairTokenizer
+from lakewarden.llm.bpe import PIECE_SIZE, BytePairTokenizer
 from lakewarden.schemas import LONG, TEXT, TableSpec, optional, required
 from lakewarden.sources.parquet import ParquetLog
 
@@ -61,7 +61,8 @@ def count_deltas(changes: DataFrame, tokenizers: Sequence[BytePairTokenizer]) ->
     A null or empty text is a document of no tokens. A null source or language is a group of its
     own, and repeated rows count each time.
     """
-    count = column_function(changes.sparkSession, partial(_count_tokens, tokenizers), "array<long>")
+    kernel = partial(_count_tokens, tokenizers)
+    count = column_function(changes.sparkSession, kernel, "array<long>", PIECE_SIZE)
     text, sign = valid_text("text"), F.col("sign").cast("long")
     sizes = F.octet_length(text).alias("bytes"), count(text).alias("counts")
     counted = changes.select("source", "lang", "sign", *sizes)

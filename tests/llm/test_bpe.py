@@ -6,6 +6,7 @@ from itertools import product
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -43,8 +44,10 @@ def merge_by_hand(word, merges):
 def test_the_automaton_accepts_exactly_the_encodings(seed):
     labels, merges = random_merges(seed)
     automaton = compile_merges(labels, merges)
-    for word in map(bytes, product(b"ab", repeat=8)):
-        assert automaton.encode(word) == merge_by_hand(word, merges)
+    words = list(product(b"ab", repeat=8))
+    encoded, bounds = automaton.encode(np.array(words, np.uint8).ravel(), 8 * np.arange(257))
+    for word, path in zip(words, np.split(encoded, bounds[1:-1]), strict=True):
+        assert path.tolist() == merge_by_hand(word, merges)
     for tokens in product([*b"ab", *range(256, len(labels))], repeat=3):
         word = b"".join(labels[token] for token in tokens)
         assert automaton.accepts(tokens) == (list(tokens) == merge_by_hand(word, merges))
