@@ -25,7 +25,7 @@ from lakewarden.llm.text import bounds_of, flat_bytes, owners, segment_sums
 from lakewarden.operators.components import connected_components
 from lakewarden.operators.joins import join_skewed, unused_name
 
-BLOCK_TEXTS = 512
+BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 400_000
 PAIRS_PER_STEP = 2**17
 
