@@ -1,8 +1,9 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. One pass sketches every text. Texts with equal shingle sets go on as one representative.
-2. MinHash bands put the representatives into buckets. A large bucket is cut into blocks, and each
-   pair of blocks is a tile, so that any task holds a bounded part of it.
+2. MinHash bands put the representatives into buckets. Texts that provably match nothing leave the
+   crowded ones. A large bucket is cut into blocks, and each pair of blocks is a tile, so that any
+   task holds a bounded part of it.
 3. Within tiles, the Bayesian test drops pairs by their signatures alone.
 4. Only texts with a surviving partner are fetched, and their pairs are compared exactly.
 
@@ -27,6 +28,7 @@ from lakewarden.operators.joins import join_skewed, unused_name
 
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 400_000
+CROWDED_BLOCKS = 4
 PAIRS_PER_STEP = 2**17
 
 NEAR_DUPLICATE = Similarity()
@@ -103,12 +105,8 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     return store(texts.agg(F.min("doc").alias("doc"), F.count("*").alias("copies")), "texts")
 
 
-def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal the texts that share a bucket to its tiles: ``tile``, ``side``, ``band`` and ``doc``.
-
-    A tile of two blocks has the lower one on side 0 and the other on side 1. A block paired with
-    itself has side -1.
-    """
+def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc`` in each ``bucket`` that it shares, with the bucket's ``band`` and ``blocks``."""
     width = similarity.band_rows * minhash.VALUE.itemsize
     banded = texts.select("*", F.explode(F.lit(list(range(similarity.bands)))).alias("band"))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
@@ -118,20 +116,56 @@ def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), blocks)
     shared = store(buckets.where(F.col("size") > 1), "buckets")
     members = join_skewed(banded, shared.drop("size"), "bucket", "doc", shared.drop("blocks"))
+    return store(members.drop("n_shingles"), "bucket-members")
+
+
+def _without_loners(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Thin the crowded buckets, such as those of a passage that many documents quote.
 
+    Two texts can be linked only if each shares the threshold's part of its shingles. Counting the
+    shingles that no other text in any crowd has takes linear work, and loses no link.
+    """
+    is_crowded, owner = F.col("blocks") >= CROWDED_BLOCKS, F.xxhash64("doc")
+    crowd = members.where(is_crowded)
+    if crowd.isEmpty():
+        return members
+    kernel = partial(minhash.shingle_lists, similarity.shingle_words)
+    shingle = batches.column_function(docs.sparkSession, kernel, "array<long>")
+    sets = _texts_of(docs, crowd).select(owner.alias("owner"), shingle("text").alias("set"))
+    uses = sets.withColumn("size", F.size("set")).withColumn("shingle", F.explode("set"))
+    holders = uses.groupBy("shingle").agg(F.min("owner"), F.min("size"), F.count("*"))
+    unshared = holders.toDF("shingle", "owner", "size", "holders").where(F.col("holders") == 1)
+    shared_part = (F.col("size") - F.col("count")) / F.col("size")
+    loners = unshared.groupBy("owner", "size").count().where(shared_part < similarity.threshold)
+    rest = crowd.join(loners, owner == F.col("owner"), "left_anti")
+    return members.where(~is_crowded).union(rest)
+
+
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the documents in ``wanted.doc``, and of a few others."""
+    return probably_in(_keyed_texts(docs), wanted, F.xxhash64("doc.id"))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Repeat each member of a bucket for each ``tile`` of its block, with its ``side`` there.
+
+    A tile of two blocks has the lower one on side 0 and the other on side 1. A block paired with
+    itself has side -1.
+    """
     own, other = F.pmod(F.xxhash64("doc"), F.col("blocks")), F.col("other")
     paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     side = F.when(own == other, -1).otherwise((own > other).cast("int"))
-    return paired.select(tile.alias("tile"), side.alias("side"), "band", "doc")
+    return paired.withColumns({"tile": tile, "side": side}).drop("bucket", "blocks", "other")
 
 
 def _tiles_to_verify(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of tiles that keep a partner after pruning, with their texts, sorted by tile."""
-    members = _tiles(texts, similarity).join(texts.drop("fingerprint", "copies"), "doc")
-    pruned = batches.map_batches(_by_tile(members), partial(_prune_tiles, similarity), _MEMBER)
+    members = _without_loners(_bucket_members(texts, similarity), docs, similarity)
+    tiles = _tiles(members.join(texts.drop("fingerprint", "copies"), "doc"))
+    pruned = batches.map_batches(_by_tile(tiles), partial(_prune_tiles, similarity), _MEMBER)
     survivors = store(pruned, "survivors")
-    contents = probably_in(_keyed_texts(docs), survivors, F.xxhash64("doc.id"))
+    contents = _texts_of(docs, survivors)
     return _by_tile(survivors.join(texts, "doc").join(contents.dropDuplicates(["doc"]), "doc"))
 
 

@@ -78,6 +78,13 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def shingle_lists(width: int, texts: pa.Array) -> pa.ListArray:
+    """The ``shingle_sets`` as a column."""
+    sets = shingle_sets(texts, width)
+    bounds = bounds_of([len(shingles) for shingles in sets])
+    return pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))
+
+
 def sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
     """Per text, a 128-bit fingerprint of its shingle set, the set's size and its signature."""
     sets = shingle_sets(texts, similarity.shingle_words)

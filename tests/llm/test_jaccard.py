@@ -20,7 +20,7 @@ from tests.llm.corpora import (
     with_clashes,
     words,
 )
-from tests.support import settings, tuples
+from tests.support import settings, tuples, watching
 
 
 def shingles(text):
@@ -85,6 +85,18 @@ def test_each_link_is_listed_once_with_its_exact_similarity(spark):
     assert found == sorted((*pair, value) for pair, value in expected.items())
 
 
+def test_a_widely_quoted_passage_costs_linear_work_and_hides_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 2)
+    random = Random(5)
+    passage = prose(random, 70)
+    texts = [f"{passage} {prose(random, 20)}" for _ in range(400)]
+    texts += [f"{texts[0]} more", passage, f"{passage} {prose(random, 16)}"]
+    with watching(spark) as activity:
+        assert tuples(similarity_classes(documents(spark, texts))) == all_classes(texts)
+    # Tiling the passage's buckets would shuffle over a thousand rows for each text.
+    assert activity.rows_shuffled < 150 * len(texts)
+
+
 def test_posterior_is_the_tail_of_a_beta_distribution():
     grid = np.linspace(0, 1, 200_001)
     for agreeing in (10, 24, 30):
