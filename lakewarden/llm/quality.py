@@ -20,7 +20,7 @@ from lakewarden.llm.batches import column_function, valid_text
 from lakewarden.llm.binomial import binomial_cdf, upper_bound
 from lakewarden.llm.tables import store, with_fields
 from lakewarden.llm.text_counts import COUNTS, count_features
-from lakewarden.operators.joins import join_skewed
+from lakewarden.operators.joins import join_skewed, unused_name
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -107,25 +107,25 @@ def calibrate(
 
 
 def judge(measured: DataFrame, thresholds: Thresholds, stratum: str = "lang") -> DataFrame:
-    """Give each measured row its verdict: ``doc_id``, the counts, ``base_failed``, then these.
+    """Add a verdict to measured rows, which need not be those that were calibrated on.
 
     ``kept`` is true if neither a base rule nor any of the ``failed_rules`` rejects the row, and
     ``risk_bound`` is that of its stratum. Where too few labels certify no step, only the base rules
     apply and the bound is 0.
     """
-    rows = measured.select("doc_id", *COUNTS, "base_failed", F.array(stratum).alias("group"))
-    steps = thresholds.strata.select(F.array("stratum").alias("group"), "step", "risk_bound")
-    rows = join_skewed(rows, steps, "group", "doc_id", how="left")
-    breaches = _breaches(thresholds.cutoffs, F.zeroifnull("step"))
+    key, name = unused_name(measured, "stratum_key"), unused_name(measured, "certificate")
+    # Inside an array, a null stratum matches itself.
+    certificates = thresholds.strata.select(F.array("stratum"), F.struct("step", "risk_bound"))
+    keyed = measured.withColumn(key, F.array(stratum))
+    rows = join_skewed(keyed, certificates.toDF(key, name), key, "doc_id", how="left")
+    breaches = _breaches(thresholds.cutoffs, F.zeroifnull(F.col(name).step))
     failed = F.array_compact(F.array(*(F.when(breach, rule) for rule, breach in breaches.items())))
-    return rows.select(
-        "doc_id",
-        *COUNTS,
-        "base_failed",
-        (~F.col("base_failed") & (F.size(failed) == 0)).alias("kept"),
-        failed.cast("array<string>").alias("failed_rules"),
-        F.zeroifnull("risk_bound").alias("risk_bound"),
-    )
+    verdict = {
+        "kept": ~F.col("base_failed") & (F.size(failed) == 0),
+        "failed_rules": failed.cast("array<string>"),
+        "risk_bound": F.zeroifnull(F.col(name).risk_bound),
+    }
+    return rows.withColumns(verdict).drop(key, name)
 
 
 def apply_quality_rules(
@@ -133,8 +133,8 @@ def apply_quality_rules(
 ) -> DataFrame:
     """``measure``, ``calibrate`` and ``judge``, reading each text once.
 
-    Returns one row per row of ``docs``, without its other columns. With no labels, or none that are
-    bad, only the base rules reject.
+    Returns one row per row of ``docs``, repeated or not, with only ``doc_id`` and ``stratum`` of
+    its columns. With no labels, or none that are bad, only the base rules reject.
     """
     needed = docs.select("doc_id", "text", F.col(stratum).alias("stratum"))
     measured = store(measure(needed).drop("text"), "quality-measures")
