@@ -14,6 +14,9 @@ from lakewarden.session import ship_library
 # Kernels use some tens of bytes per character, so this keeps a worker's arrays near its caches.
 PIECE_SIZE = 2**19
 
+# Spark's default of 64 MB is held several times over, outside the heap, by each running task.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -65,7 +68,7 @@ def column_function(
 
     The kernel, with the model of bounded size that it holds, reaches each worker once.
     """
-    ship_library(spark)
+    _prepare_workers(spark)
     shared = spark.sparkContext.broadcast(kernel)
 
     @F.arrow_udf(returns)
@@ -73,6 +76,8 @@ def column_function(
         for values in columns:
             for start, stop in ranges(sizes_of(values), limit):
                 yield shared.value(values.slice(start, stop - start))
+        # Workers are reused, and should not keep what an earlier task needed.
+        pa.default_memory_pool().release_unused()
 
     # Kernels are pure. The mark only keeps Catalyst from copying the call into later filters.
     return apply_kernel.asNondeterministic()
@@ -80,10 +85,17 @@ def column_function(
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: task(batches), schema)
 
 
 def record(**fields: object) -> pa.StructArray:
     """Columns of equal length as one struct column."""
     return pa.record_batch(fields).to_struct_array()
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the user has chosen their size."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
