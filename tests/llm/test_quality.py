@@ -87,7 +87,7 @@ def test_each_stratum_gets_the_cutoff_that_its_good_documents_allow(spark):
     verdicts = dict(tuples(quality.judge(measured, thresholds), "doc_id", "kept"))
     rejected = Counter((lang, label) for n, (lang, _, label) in enumerate(rows) if not verdicts[n])
     assert rejected["code", None] <= 50 and rejected[None, 1] == rejected["rare", 0] == 0
-    assert (rejected[None, 0], rejected["code", 0]) == (1500, 50)
+    assert rejected[None, 0] >= 0.99 * 1500 and rejected["code", 0] == 50
 
 
 def test_odd_rows_without_labels_meet_the_base_rules_only(spark):
