@@ -15,6 +15,8 @@ FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 # These can be given only when the application starts.
 STARTUP_SETTINGS = {
+    # Every sort and aggregation of every task clears a first page, of up to 64 MB by default.
+    "spark.buffer.pageSize": "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
