@@ -14,13 +14,20 @@ from lakewarden.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.support import settings
 
+TEST_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    # Thousands of tiny jobs end before the JVM's optimizing compiler could pay off.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
-    session = build_session(
-        "lakewarden-tests", {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"}
-    )
+    session = build_session("lakewarden-tests", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -3,7 +3,7 @@
 import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -12,6 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -78,10 +79,13 @@ def watching(spark: SparkSession) -> Iterator[Activity]:
     recorded = (action.get() for action in map(actions.execution, action_ids) if action.isDefined())
     activity.plans = [action.physicalPlanDescription() for action in recorded]
     activity.jobs = len(job_ids)
-    for stage in map(context.statusStore().lastStageAttempt, stage_ids):
-        activity.rows_read += stage.inputRecords()
-        activity.rows_shuffled += stage.shuffleWriteRecords()
-        activity.rows_written += stage.outputRecords()
+    for stage_id in stage_ids:
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            activity.rows_read += stage.inputRecords()
+            activity.rows_shuffled += stage.shuffleWriteRecords()
+            activity.rows_written += stage.outputRecords()
 
 
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
