@@ -24,7 +24,7 @@ from lakewarden.llm.text import CharMap, bounds_of, code_points, cut_bytes, flat
 from lakewarden.llm.token_automaton import TokenAutomaton, compile_merges
 
 # A word is walked once per piece of text, so these pieces are larger than usual.
-PIECE_SIZE = 2**21
+PIECE_SIZE = 2**20
 
 # English endings that form a word of their own after an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
