@@ -119,8 +119,10 @@ def test_backfill_shuffles_the_orders_twice(spark, warehouse):
     assert 2 * ROWS <= activity.rows_shuffled < 2.1 * ROWS
 
 
-def test_copies_of_a_hot_order_never_enter_the_shuffle_for_silver(spark, warehouse):
+@pytest.mark.parametrize("run_id", ["run_id", "'only'"])
+def test_copies_of_a_hot_order_never_enter_the_shuffle_for_silver(spark, warehouse, run_id):
     bronze = made_up_orders(spark, "if(id % 3 = 0, 'hot', string(id))")
+    bronze = bronze.withColumn("run_id", F.expr(run_id))
     with watching(spark) as activity:
         silver = SalesJob(warehouse).refine(bronze, RunSet.found_in(bronze))
     assert activity.rows_shuffled < 0.7 * ROWS and silver.count() == 2 * ROWS // 3 + 1
