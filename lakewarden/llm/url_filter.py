@@ -4,22 +4,19 @@ FP-growth finds the combinations of URL tokens that go with blocking. The rules
 an inverted index on their rarest token. Only built-in functions and Spark ML are used.
 """
 
-import math
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.llm.tables import attach, probably_in, row_key, store
-from lakewarden.operators.joins import join_skewed
+from lakewarden.llm.association_rules import match_rules, minimal_rules
+from lakewarden.llm.tables import attach, row_key, store
 
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-_BLOCKED = "label:block"
 
 
 class CuratedRule(NamedTuple):
@@ -68,37 +65,17 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.95,
     min_examples: int = 20,
-    max_tokens: int = 10,
 ) -> DataFrame:
     """Mine blocking rules from all of ``labelled`` (url, boolean blocked); null labels are ignored.
 
     A rule's tokens occur together in at least ``min_examples`` blocked URLs, and in ``min_support``
-    of all, and at least ``min_confidence`` of the URLs that have them are blocked. A rule that only
-    extends another by a token is dropped. Returns ``tokens``, ``support``, ``confidence`` and
-    ``anchor``, the rarest token. Each row is one example, repeated or not; no rows give no rules.
-
-    A URL takes part with its ``max_tokens`` most telling tokens, because FP-growth lists every
-    subset of a frequent set. Matching always looks at all tokens.
+    of all, and at least ``min_confidence`` of the URLs that have them are blocked. A rule that
+    contains another is dropped. Returns ``tokens``, ``support``, ``confidence`` and ``anchor``, the
+    rarest token. Each row is one example, repeated or not, with all its tokens however long the
+    URL is; a null URL has none. No rows give no rules.
     """
     known = labelled.dropna(subset="blocked").select("blocked", url_tokens("url").alias("tokens"))
-    examples = store(known.withColumn("example", F.monotonically_increasing_id()), "url-examples")
-    total = max(examples.count(), 1)
-    fewest = max(min_examples, math.ceil(min_support * total), 1)
-
-    uses = examples.select("example", "blocked", F.explode_outer("tokens").alias("token"))
-    counts = F.count("*").alias("urls"), F.count_if("blocked").alias("blocks")
-    vocabulary = uses.groupBy("token").agg(*counts)
-    frequent = store(vocabulary.where(F.col("blocks") >= fewest), "url-tokens")
-    rated = join_skewed(uses, frequent, "token", "example", vocabulary.drop("blocks"), "left")
-    # Half an example less keeps rounding from raising the least count by one.
-    growth = FPGrowth(minSupport=min((fewest - 0.5) / total, 1.0))
-    scored = _score_itemsets(growth.fit(_baskets(rated, max_tokens)).freqItemsets)
-
-    is_sound = (F.col("blocks") >= fewest) & (F.col("confidence") >= min_confidence)
-    rules = _without_extensions(store(scored.where(is_sound), "url-rules"))
-    members = rules.withColumn("token", F.explode("tokens")).join(frequent.drop("blocks"), "token")
-    anchored = members.groupBy("tokens", (F.col("blocks") / total).alias("support"), "confidence")
-    return store(anchored.agg(F.min(F.struct("urls", "token")).token.alias("anchor")), "url-index")
+    return minimal_rules(known, min_support, min_confidence, min_examples)
 
 
 def judge_urls(
@@ -117,10 +94,7 @@ def judge_urls(
     """
     page = row_key(page_id, url)
     tokenized = pages.select(page.alias("page"), url_tokens(url).alias("present"))
-    postings = tokenized.withColumn("anchor", F.explode_outer("present"))
-    postings = probably_in(postings, mined, F.xxhash64("anchor"))
-    candidates = join_skewed(postings, mined, "anchor", "page")
-    matches = candidates.where(F.forall("tokens", lambda token: F.array_contains("present", token)))
+    matches = match_rules(tokenized, mined, "page")
     rank = F.struct((-F.col("confidence")).alias("doubt"), -F.col("support"), "tokens")
     best = store(matches.groupBy("page").agg(F.min(rank).alias("best")), "url-matches")
     marked, name = attach(pages, page, best)
@@ -137,27 +111,3 @@ def _parts(url: str) -> tuple[Column, Column, Column]:
     """The host, path and query of a URL."""
     host, path, query = (F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, k) for k in (1, 2, 3))
     return F.translate(host, ascii_uppercase, ascii_lowercase), path, query
-
-
-def _baskets(uses: DataFrame, max_tokens: int) -> DataFrame:
-    """Per example, its frequent tokens with the highest share of blocks, and its label."""
-    rank = F.struct(-F.col("blocks") / F.col("urls"), "token")
-    telling = F.slice(F.sort_array(F.collect_list(F.when(F.col("urls") > 0, rank))), 1, max_tokens)
-    label = F.when(F.col("blocked"), F.lit([_BLOCKED])).otherwise(F.array())
-    baskets = uses.groupBy("example", "blocked").agg(F.concat(telling.token, label).alias("items"))
-    return store(baskets.select("items"), "url-baskets")
-
-
-def _score_itemsets(itemsets: DataFrame) -> DataFrame:
-    """Set each token set's frequency with the label against its frequency without."""
-    tokens = F.sort_array(F.array_remove("items", _BLOCKED)).alias("tokens")
-    blocks = F.max(F.when(F.array_contains("items", _BLOCKED), F.col("freq")))
-    measures = blocks.alias("blocks"), (blocks / F.max("freq")).alias("confidence")
-    return itemsets.groupBy(tokens).agg(*measures).where(F.size("tokens") > 0)
-
-
-def _without_extensions(rules: DataFrame) -> DataFrame:
-    shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    parents = rules.select(F.col("tokens").alias("extension"), F.explode(shorter).alias("tokens"))
-    extensions = parents.join(rules, "tokens", "left_semi").select("extension").toDF("tokens")
-    return rules.join(extensions, "tokens", "left_anti")

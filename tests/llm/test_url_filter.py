@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from lakewarden.llm import queries
+from lakewarden.llm import association_rules, queries
 from lakewarden.llm.queries import CURATED_RULES
 from lakewarden.llm.url_filter import apply_curated_rules, judge_urls, mine_rules
 from tests.llm.corpora import (
@@ -42,13 +42,17 @@ def labelled_urls():
 def all_rules(rows):
     seen, blocks = Counter(), Counter()
     for url, blocked in rows:
-        _, site, end, topic = re.findall("[a-z]+", url)
-        tokens = sorted([f"host:{site}", f"host:{end}", f"path:{topic}"])
-        for subset in (subset for size in (1, 2, 3) for subset in combinations(tokens, size)):
+        _, site, end, *topics = re.findall("[a-z]+", url)
+        tokens = sorted({f"host:{site}", f"host:{end}", *(f"path:{topic}" for topic in topics)})
+        sizes = range(1, len(tokens) + 1)
+        for subset in (subset for size in sizes for subset in combinations(tokens, size)):
             seen[subset] += 1
             blocks[subset] += blocked
     sound = {rule for rule in seen if blocks[rule] >= 20 and blocks[rule] / seen[rule] >= 0.95}
-    shortest = [rule for rule in sound if sound.isdisjoint(combinations(rule, len(rule) - 1))]
+    shortest = []
+    for rule in sorted(sound, key=len):
+        if not any(set(other) <= set(rule) for other in shortest):
+            shortest.append(rule)
     return sorted((list(r), blocks[r] / len(rows), blocks[r] / seen[r]) for r in shortest)
 
 
@@ -95,7 +99,23 @@ def test_mined_rules_equal_counting_all_subsets_and_decide_the_rest(spark):
 def test_many_copies_of_a_long_url_do_not_blow_up_the_mining(spark):
     url = f"http://spam.test/{'/'.join(words(Random(3), 60))}"
     mined = mine_rules(examples(spark, [(url, True)] * 50 + [(None, False)] * 50))
-    assert [len(tokens) for (tokens,) in tuples(mined, "tokens")] == [1] * 10
+    assert [len(tokens) for (tokens,) in tuples(mined, "tokens")] == [1] * 62
+    assert mine_rules(examples(spark, [(url, True), (url, False)] * 50)).isEmpty()
+
+
+@pytest.mark.parametrize("short_basket", [10, 20])
+def test_long_urls_lose_no_rule(spark, monkeypatch, short_basket):
+    monkeypatch.setattr(association_rules, "SHORT_BASKET", short_basket)
+    random, rows, padding = Random(4), [], "/a/b/c/d/e/f/g/h/i"
+    for url, blocked in labelled_urls()[:600]:
+        # The padding makes a URL long, and is a better sign of blocking than "cheap" or "pills".
+        padded = random.random() < (0.6 if blocked else 0.1)
+        rows.append((url + padding * padded, blocked))
+    # Among short URLs alone, "games" would look like a sound rule.
+    rows += [("http://games.test/", True)] * 30 + [(f"http://games.test{padding}", False)] * 5
+    expected = all_rules(rows)
+    assert ["host:cheap", "path:pills"] in [tokens for tokens, _, _ in expected]
+    assert tuples(mine_rules(examples(spark, rows)), "tokens", "support", "confidence") == expected
 
 
 def test_query_follows_the_curated_rules(spark, sample_dir):
