@@ -20,7 +20,15 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from lakewarden.llm.batches import column_function, record, valid_text
 from lakewarden.llm.tables import with_fields
-from lakewarden.llm.text import CharMap, bounds_of, code_points, cut_bytes, flat_bytes
+from lakewarden.llm.text import (
+    SEPARATORS,
+    CharMap,
+    bounds_of,
+    by_passage,
+    code_points,
+    cut_bytes,
+    flat_bytes,
+)
 from lakewarden.llm.token_automaton import TokenAutomaton, compile_merges
 
 # A word is walked once per piece of text, so these pieces are larger than usual.
@@ -60,9 +68,15 @@ class BytePairTokenizer:
         self._added = dict(added)
         longest_first = sorted(added, key=len, reverse=True)
         self._added_pattern = re.compile("|".join(map(re.escape, longest_first))) if added else None
+        # A long text must not be cut inside an added token.
+        self._separators = "".join(char for char in SEPARATORS if char not in "".join(added))
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
+        parts, bounds = by_passage(self._encode_whole, texts.to_pylist(), self._separators)
+        return pa.ListArray.from_arrays(bounds, pa.concat_arrays(parts))
+
+    def _encode_whole(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         words, bounds = self._split(texts)
         encoded = words.dictionary_encode()
         distinct, index = encoded.dictionary, encoded.indices.to_numpy()
@@ -72,7 +86,7 @@ class BytePairTokenizer:
         added = pa.array([[token] for token in self._added.values()], walked.type)
         which = pc.index_in(distinct, pa.array(list(self._added), distinct.type))
         by_word = pc.coalesce(added.take(which), walked).take(index)
-        return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
+        return by_word.values, by_word.offsets.to_numpy()[bounds]
 
     def decode_ids(self, ids: pa.ListArray) -> pa.Array:
         """The text that each list of ids spells: the labels of its arcs, one after another."""
@@ -93,13 +107,12 @@ class BytePairTokenizer:
         ids = self.encode_texts(texts)
         return record(token_ids=ids, decoded=self.decode_ids(ids))
 
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def _split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and their bounds. An added token is one word."""
-        strings = texts.to_pylist()
-        points, bounds = code_points(strings)
+        points, bounds = code_points(texts)
         added_spans = [
             (start + match.start(), start + match.end())
-            for string, start in zip(strings if self._added_pattern else (), bounds)
+            for string, start in zip(texts if self._added_pattern else (), bounds)
             for match in self._added_pattern.finditer(string)
         ]
         is_edge = np.zeros(len(points) + 1, bool)
@@ -107,7 +120,7 @@ class BytePairTokenizer:
         begins_word = _word_starts(points, is_edge)
         for start, end in added_spans:
             begins_word[start + 1 : end] = False
-        content, _ = flat_bytes(texts)
+        content = pa.py_buffer("".join(texts).encode())
         begins_char = np.append(np.frombuffer(content, np.uint8) & 0xC0 != 0x80, True)
         starts = np.flatnonzero(begins_word)
         words = cut_bytes(content, np.flatnonzero(begins_char)[starts])

@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from lakewarden.llm.text import CharMap, bounds_of, code_points, segment_sums
+from lakewarden.llm.text import CharMap, bounds_of, code_points, passages, segment_sums
 
 # Cyrillic, Greek and rare Latin letters that look like a plain Latin one.
 HOMOGLYPHS = {
@@ -67,6 +67,16 @@ def fold(texts: list[str]) -> tuple[str, np.ndarray]:
     Each text becomes its words in lower case, with one space before each word and after the last.
     Digits and signs count as letters only where they touch one, so numbers stay numbers.
     """
+    parts, sizes = [], np.ones(len(texts), np.int64)
+    for span, group in passages(texts):
+        folded, bounds = _fold_whole(group)
+        # The space that ends one passage of a text also begins the next.
+        parts.append(folded[1:] if parts else folded)
+        sizes[span] += np.diff(bounds) - 1
+    return "".join(parts), bounds_of(sizes)
+
+
+def _fold_whole(texts: list[str]) -> tuple[str, np.ndarray]:
     points, bounds = code_points([f" {unicodedata.normalize('NFKC', text)} " for text in texts])
     chars = _FOLDED(points)
     chars, bounds = _keep(chars, bounds, chars != _INVISIBLE)

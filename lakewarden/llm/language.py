@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.llm import batches
 from lakewarden.llm.tables import with_fields
-from lakewarden.llm.text import CharMap, bounds_of, code_points, owners, segment_sums
+from lakewarden.llm.text import CharMap, bounds_of, code_points, owners, passages, segment_sums
 from lakewarden.operators.joins import unused_name
 
 UNDETERMINED = "und"
@@ -119,9 +119,9 @@ def _inference(docs: DataFrame, model: LanguageModel, penalty: float) -> Callabl
     return batches.column_function(docs.sparkSession, kernel, _RESULT, limit)
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each letter, the bucket of the n-gram that ends just after it within its word."""
-    points, bounds = code_points([text + " " for text in texts.to_pylist()])
+    points, bounds = code_points([text + " " for text in texts])
     letters = _LETTERS(points).view(np.uint32)
     in_word = is_letter = letters > 0
     hashes = (np.roll(letters, -1) * _MULTIPLIER + letters) * _MULTIPLIER
@@ -136,13 +136,27 @@ def _count_ngrams(languages: list[str], rows: batches.Batches) -> Iterator[pa.Re
     number = {name: index for index, name in enumerate(languages)}
     counts = np.zeros(len(languages) * BUCKETS, np.int64)
     for piece in batches.pieces(rows, "text"):
-        buckets, bounds = _ngrams(piece["text"])
         first_cells = np.array([number[name] * BUCKETS for name in piece["lang"].to_pylist()])
-        np.add.at(counts, np.repeat(first_cells, np.diff(bounds)) + buckets, 1)
+        for span, group in passages(piece["text"].to_pylist()):
+            buckets, bounds = _ngrams(group)
+            np.add.at(counts, np.repeat(first_cells[span], np.diff(bounds)) + buckets, 1)
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
 
+def _distinct_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted cells, each ``BUCKETS`` times a text's number plus a bucket, and their counts."""
+    cells = counts = np.empty(0, np.int64)
+    for span, group in passages(texts.to_pylist()):
+        buckets, bounds = _ngrams(group)
+        found = np.unique((span.start + owners(bounds)) * BUCKETS + buckets, return_counts=True)
+        if len(cells):
+            merged, place = np.unique(np.append(cells, found[0]), return_inverse=True)
+            found = merged, np.bincount(place, np.append(counts, found[1]))
+        cells, counts = found
+    return cells, counts
+
+
 @dataclass(frozen=True)
 class _Evidence:
     """The distinct n-grams of several texts: how often each occurs, and how likely it is."""
@@ -206,14 +220,13 @@ def _select_mixture(evidence: _Evidence, alone: np.ndarray, cost: np.ndarray) ->
 
 def infer_mixtures(model: LanguageModel, penalty: float, texts: pa.Array) -> pa.StructArray:
     """The columns of ``identify`` for some texts."""
-    buckets, bounds = _ngrams(texts)
-    cells, counts = np.unique(owners(bounds) * BUCKETS + buckets, return_counts=True)
+    cells, counts = _distinct_ngrams(texts)
     evidence = _Evidence(
         model.probabilities.take(cells & (BUCKETS - 1), axis=1),
         counts.astype(np.float32),
         np.searchsorted(cells, np.arange(len(texts) + 1) * BUCKETS),
     )
-    letters = np.diff(bounds)
+    letters = segment_sums(counts, evidence.bounds)
     is_judged = (letters > 0) & bool(model.languages)
     alone = evidence.total(np.log(evidence.likelihoods))
     proportions = _select_mixture(evidence, alone, penalty * np.log1p(letters)) * is_judged

@@ -4,8 +4,10 @@ A flat array comes with ``bounds``: text ``i`` owns the items from ``bounds[i]``
 ``bounds[i + 1]``. All functions take valid UTF-8 without nulls.
 """
 
+import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,12 @@ import xxhash
 # 2^64 divided by the golden ratio: the usual odd multiplier for hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Working arrays take some tens of bytes per character, so longer texts are read in passages.
+PASSAGE_CHARS = 2**18
+SEPARATORS = " \t\n"
+
+Items = TypeVar("Items")
+
 
 class CharMap:
     """A function from character to number, tabulated as the characters turn up."""
@@ -53,6 +61,40 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def passages(texts: list[str], separators: str = SEPARATORS) -> Iterator[tuple[slice, list[str]]]:
+    """Go through whole texts a bounded part at a time: a range of them, and a passage of each.
+
+    A long text is cut between the end of a word and one of the ``separators``, so no word is ever
+    split, and its passages come in order.
+    """
+    word_end = re.compile(rf"(?<=\S)[{separators}]") if separators else None
+    first, group = 0, []
+    for number, text in enumerate(texts):
+        start = 0
+        while word_end and (cut := word_end.search(text, start + PASSAGE_CHARS)):
+            yield slice(first, number + 1), [*group, text[start : cut.start()]]
+            first, group, start = number, [], cut.start()
+        group.append(text[start:])
+    yield slice(first, len(texts)), group
+
+
+def by_passage(
+    kernel: Callable[[list[str]], tuple[Items, np.ndarray]],
+    texts: list[str],
+    separators: str = SEPARATORS,
+) -> tuple[list[Items], np.ndarray]:
+    """Run a kernel that gives a flat array and its bounds over the ``passages`` of the texts.
+
+    Returns the consecutive parts of the flat array, and the bounds of the whole texts in it.
+    """
+    parts, sizes = [], np.zeros(len(texts), np.int64)
+    for span, group in passages(texts, separators):
+        items, bounds = kernel(group)
+        parts.append(items)
+        sizes[span] += np.diff(bounds)
+    return parts, bounds_of(sizes)
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts, and their bounds."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
@@ -75,7 +117,12 @@ def cut_bytes(content: pa.Buffer, bounds: np.ndarray) -> pa.Array:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each run of characters other than ASCII white space, and the bounds."""
-    parts = pc.ascii_split_whitespace(texts)
+    parts, bounds = by_passage(_hash_words, texts.to_pylist())
+    return np.concatenate(parts), bounds
+
+
+def _hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    parts = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
     encoded = parts.flatten().cast(pa.large_binary()).dictionary_encode()
     distinct, index = encoded.dictionary, encoded.indices.to_numpy()
     spellings = distinct.to_numpy(zero_copy_only=False)

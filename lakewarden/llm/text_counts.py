@@ -15,6 +15,7 @@ from lakewarden.llm.text import (
     CharMap,
     code_points,
     owners,
+    passages,
     segment_sums,
     window_hashes,
     word_hashes,
@@ -51,8 +52,7 @@ _KINDS = CharMap(_kind)
 def count_features(texts: pa.Array) -> pa.StructArray:
     """All ``COUNTS`` of each text."""
     strings = texts.to_pylist()
-    points, char_bounds = code_points(strings)
-    kinds = _KINDS(points)
+    word_chars, n_symbols, n_non_letters, n_capitals = _count_characters(strings)
     words, bounds = word_hashes(texts)
     # With its text's number added, a hash matches within that text only.
     words = words + owners(bounds).astype(np.uint64)
@@ -61,17 +61,28 @@ def count_features(texts: pa.Array) -> pa.StructArray:
     is_doubled[1:] = words[1:] == words[:-1]
     return record(
         n_words=np.diff(bounds),
-        word_chars=segment_sums(kinds != _BLANK, char_bounds),
-        n_symbols=segment_sums(kinds == _SYMBOL, char_bounds),
+        word_chars=word_chars,
+        n_symbols=n_symbols,
         n_dup_lines=[len(own) - len(set(own)) for own in lines],
         n_repeat_words=segment_sums(_in_repeated_window(words, bounds), bounds),
         n_lines=[len(own) for own in lines],
-        n_non_letters=segment_sums(kinds >= _OTHER, char_bounds),
-        n_capitals=segment_sums(kinds == _CAPITAL, char_bounds),
+        n_non_letters=n_non_letters,
+        n_capitals=n_capitals,
         n_doubled_words=segment_sums(is_doubled, bounds),
     )
 
 
+def _count_characters(texts: list[str]) -> np.ndarray:
+    """Per text, its characters in words, and the symbols, non-letters and capitals among them."""
+    totals = np.zeros((4, len(texts)), np.int64)
+    for span, group in passages(texts):
+        points, bounds = code_points(group)
+        kinds = _KINDS(points)
+        masks = kinds != _BLANK, kinds == _SYMBOL, kinds >= _OTHER, kinds == _CAPITAL
+        totals[:, span] += [segment_sums(mask, bounds) for mask in masks]
+    return totals
+
+
 def _in_repeated_window(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     hashes, is_whole = window_hashes(words, bounds, REPEAT_WINDOW)
     starts = np.flatnonzero(is_whole)
