@@ -87,7 +87,12 @@ def pages_to_chunks(
     stored = F.col("payload_bytes").cast("int")
     starts = F.sequence(F.lit(1), F.greatest(stored, F.lit(1)), F.lit(chunk_bytes))
     length = F.least(stored, F.lit(chunk_bytes))
-    parts = F.transform(starts, lambda start: F.substring("whole", start, length))
+
+    def cut(whole: Column) -> Column:
+        return F.transform(starts, lambda start: F.substring(whole, start, length))
+
+    # The array of one element binds the payload to a variable, or it would be copied per chunk.
+    parts = F.transform(F.array("whole"), cut)[0]
     chunks = records.select("*", F.posexplode(parts).alias("chunk_number", "payload")).drop("whole")
     return chunks.withColumn("is_last", (F.col("chunk_number") + 1.0) * chunk_bytes >= stored)
 
