@@ -6,21 +6,24 @@ up in clean texts become exceptions, and last the density that best separates th
 """
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakewarden.llm.batches import column_function, valid_text
 from lakewarden.llm.folding import fold_each
+from lakewarden.llm.jaccard import similarity_classes
 from lakewarden.llm.tables import store
 from lakewarden.llm.toxicity import Lexicon, score_toxicity
+from lakewarden.operators.joins import broadcast_if_small
 
 MAX_EXAMPLES_PER_LABEL = 10_000
-MAX_TERMS = 2_000
 STEM_LENGTHS = range(4, 11)
 
 # A term must be this many times as common in toxic texts, by this many standard deviations.
@@ -28,7 +31,7 @@ MIN_LIFT = 3.0
 CONFIDENCE_Z = 3.0
 
 # Each word that is already known halves what a toxic text can add as evidence, and a new term
-# needs this much.
+# needs this much. It uses up half of that, so there are at most four terms per toxic example.
 MIN_NEW_EVIDENCE = 0.5
 MIN_EXCEPTION_TEXTS = 3
 
@@ -37,13 +40,16 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     max_examples_per_label: int = MAX_EXAMPLES_PER_LABEL,
-    max_terms: int = MAX_TERMS,
+    max_terms: int | None = None,
 ) -> Lexicon:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic as 0 or 1).
 
     The fit uses at most ``max_examples_per_label`` documents of each label, chosen by a hash of
-    their ids, and gives at most ``max_terms`` terms and as many exceptions. Copies of a text count
-    once, and null labels not at all. Without examples of both labels the lexicon is empty.
+    their ids. A group of exact or near copies counts once per label, and null labels not at all.
+    Without examples of both labels the lexicon is empty.
+
+    Every candidate term is judged. For a smaller lexicon, ``max_terms`` keeps only that many of the
+    accepted terms, strongest first, and as many exceptions.
     """
     examples = _examples(docs, labels, max_examples_per_label)
     lexicon = Lexicon(_weigh_terms(examples, max_terms))
@@ -68,7 +74,16 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     chosen = docs.select("doc_id", "text").join(sample, "doc_id")
     folded = column_function(docs.sparkSession, fold_each, "string")(valid_text("text"))
     distinct = chosen.select(folded.alias("text"), "toxic").distinct()
-    return store(distinct.withColumn("example", F.xxhash64("text")), "toxicity-examples")
+    texts = store(distinct.withColumn("example", F.xxhash64("text")), "toxicity-texts")
+    return store(_one_per_group(texts), "toxicity-examples")
+
+
+def _one_per_group(texts: DataFrame) -> DataFrame:
+    """One text of each group of near copies, or one per label if the group has both."""
+    classes = similarity_classes(texts.select(F.col("example").alias("doc_id"), "text"))
+    members = texts.select("example", "toxic").join(classes, F.col("example") == F.col("doc_id"))
+    firsts = members.groupBy("class_id", "toxic").agg(F.min("example").alias("example"))
+    return texts.join(F.broadcast(firsts), ["example", "toxic"], "left_semi")
 
 
 def _terms_of(word: str) -> Column:
@@ -80,7 +95,7 @@ def _terms_of(word: str) -> Column:
     return F.stack(F.lit(len(stems) + 1), word, *stems).alias("term")
 
 
-def _weigh_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+def _weigh_terms(examples: DataFrame, max_terms: int | None) -> dict[str, float]:
     distinct_words = F.explode(F.array_distinct(F.split("text", " "))).alias("word")
     uses = examples.select("example", "toxic", distinct_words).where(F.col("word") != "")
     by_label = F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
@@ -95,12 +110,13 @@ def _weigh_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     lift = share / (1 - share) / base_odds
     lifted = terms.withColumn("lift", lift).where(F.col("lift") >= MIN_LIFT)
     strongest_first = F.desc("lift"), F.col("term").endswith("*"), F.desc(F.length("term")), "term"
-    candidates = store(lifted.orderBy(*strongest_first).limit(max_terms), "toxicity-candidates")
+    candidates = broadcast_if_small(store(lifted, "toxicity-candidates"))
     toxic_uses = uses.where("toxic").select("example", _terms_of("word"))
-    hits = toxic_uses.join(F.broadcast(candidates), "term").groupBy(*candidates.columns, "example")
+    hits = toxic_uses.join(candidates, "term").groupBy(*candidates.columns, "example")
     by_example = F.map_from_entries(F.collect_list(F.struct("example", "count"))).alias("examples")
     ranked = hits.count().groupBy(*candidates.columns).agg(by_example).orderBy(*strongest_first)
-    return _explain_away(ranked.limit(max_terms).toArrow(), base_odds)
+    # The ranking is fetched one partition at a time, so it need not fit into memory at once.
+    return dict(islice(_explain_away(ranked.toLocalIterator(), base_odds), max_terms))
 
 
 def _wilson_lower_bound(yes: Column, no: Column) -> Column:
@@ -109,29 +125,31 @@ def _wilson_lower_bound(yes: Column, no: Column) -> Column:
     return (yes + square / 2 - margin) / (yes + no + square)
 
 
-def _explain_away(candidates: pa.Table, base_odds: float) -> dict[str, float]:
-    """Accept terms from the strongest down, skipping those that only ride along with others."""
-    accepted, weights, explained = {}, {}, Counter()
-    for candidate, examples in zip(candidates.drop("examples").to_pylist(), candidates["examples"]):
-        term, examples = candidate["term"], dict(examples.as_py())
-        if any(_covers(other, term) for other in accepted):
+def _explain_away(candidates: Iterable[Row], base_odds: float) -> Iterator[tuple[str, float]]:
+    """Weigh terms from the strongest down, skipping those that only ride along with others."""
+    accepted, narrower, explained = set(), Counter(), Counter()
+    for candidate in candidates:
+        term, examples, stems = candidate.term, candidate.examples, _covering_stems(candidate.term)
+        if not accepted.isdisjoint(stems):
             continue
         # A stem is judged on the words that it adds to the terms already accepted.
-        narrower = [counts for other, counts in accepted.items() if _covers(term, other)]
-        toxic, clean = np.array([candidate["toxic"], candidate["clean"]]) - sum(narrower)
+        toxic, clean = added = np.array([candidate.toxic, candidate.clean]) - narrower[term]
         lift = toxic / (clean + 1) / base_odds
         if lift >= MIN_LIFT and sum(0.5 ** explained[e] for e in examples) >= MIN_NEW_EVIDENCE:
-            accepted[term] = np.array([toxic, clean])
-            weights[term] = float(lift / (lift + MIN_LIFT**2))
+            accepted.add(term)
+            for stem in stems:
+                narrower[stem] = narrower[stem] + added
             explained.update(examples)
-    return weights
+            yield term, float(lift / (lift + MIN_LIFT**2))
 
 
-def _covers(stem: str, term: str) -> bool:
-    return stem.endswith("*") and term.startswith(stem[:-1])
+def _covering_stems(term: str) -> list[str]:
+    """The stems that match every word that ``term`` matches."""
+    letters = term.removesuffix("*")
+    return [f"{letters[:length]}*" for length in STEM_LENGTHS if length <= len(letters)]
 
 
-def _harmless_contexts(examples: DataFrame, lexicon: Lexicon, limit: int) -> tuple[str, ...]:
+def _harmless_contexts(examples: DataFrame, lexicon: Lexicon, limit: int | None) -> tuple[str, ...]:
     """The words and word pairs around hits that are far more common in clean texts."""
     contexts = column_function(examples.sparkSession, partial(_contexts, lexicon), "array<string>")
     found = examples.select("toxic", contexts("text").alias("phrases"))
@@ -139,7 +157,8 @@ def _harmless_contexts(examples: DataFrame, lexicon: Lexicon, limit: int) -> tup
         F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
     )
     harmless = counts.where(F.col("clean") >= MIN_EXCEPTION_TEXTS + MIN_LIFT * F.col("toxic"))
-    return tuple(row.phrase for row in harmless.orderBy(F.desc("clean"), "phrase").take(limit))
+    ranked = harmless.orderBy(F.desc("clean"), "phrase")
+    return tuple(row.phrase for row in islice(ranked.toLocalIterator(), limit))
 
 
 def _contexts(lexicon: Lexicon, texts: pa.Array) -> pa.Array:

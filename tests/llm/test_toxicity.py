@@ -101,6 +101,45 @@ def test_words_stems_and_exceptions_are_learned(spark):
     }
 
 
+def learn(spark, toxic, clean, **options):
+    verdicts = labels(spark, [1] * len(toxic) + [0] * len(clean))
+    return learn_lexicon(documents(spark, [*toxic, *clean]), verdicts, **options)
+
+
+def fillers(random, vocabulary, count, *inserted):
+    return [" ".join([*random.choices(vocabulary, k=100), *inserted]) for _ in range(count)]
+
+
+def test_near_copies_of_a_long_toxic_text_count_once(spark):
+    # The texts are made up: 200 variants of one rant, each with one word replaced.
+    random = Random(2)
+    vocabulary, rant = words(random, 200), [*words(random, 800), "zonk"]
+    edits = enumerate(words(random, 200))
+    variants = [" ".join([*rant[:at], word, *rant[at + 1 :]]) for at, word in edits]
+    toxic = fillers(random, vocabulary, 60, "zonk") + fillers(random, vocabulary, 60, "wuzza")
+    lexicon = learn(spark, toxic + variants, fillers(random, vocabulary, 1500))
+    assert set(lexicon.weights) == {"zonk", "wuzza"}
+    unseen = documents(spark, [*fillers(random, vocabulary, 1, "wuzza"), " ".join(rant[:-1])])
+    assert tuples(score_toxicity(unseen, lexicon), "doc_id", "predicted") == [(0, 1), (1, 0)]
+
+
+@pytest.mark.parametrize("options", [{}, {"max_terms": 4}])
+def test_redundant_candidates_do_not_crowd_out_a_weaker_term(spark, options):
+    # Made-up texts that share their words but no passage, so they are not near copies.
+    random = Random(3)
+    vocabulary, shared = words(random, 200), words(random, 800)
+    toxic = [" ".join(random.sample(shared, len(shared))) for _ in range(20)]
+    toxic += fillers(random, vocabulary, 10, "wuzza")
+    lexicon = learn(spark, toxic, fillers(random, vocabulary, 1500), **options)
+    assert "wuzza" in lexicon.weights and len(lexicon.weights) == 4
+
+
+def test_near_copies_with_different_labels_both_count(spark):
+    random = Random(4)
+    clean = fillers(random, words(random, 200), 30)
+    assert set(learn(spark, [f"{text} zonk" for text in clean], clean).weights) == {"zonk"}
+
+
 def test_one_label_alone_teaches_nothing(spark):
     docs = documents(spark, ["zonk"] * 20)
     lexicon = learn_lexicon(docs, labels(spark, [1] * 20))
