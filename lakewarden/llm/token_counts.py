@@ -5,6 +5,7 @@ is stored as one summed row per group. A batch counts wholly or not at all, and
 """
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from lakewarden.llm.batches import column_function, valid_text
 from lakewarden.llm.bpe import PIECE_SIZE, BytePairTokenizer
 from lakewarden.schemas import LONG, TEXT, TableSpec, optional, required
-from lakewarden.sources.parquet import ParquetLog
+from lakewarden.sources import files
+from lakewarden.sources.inputs import no_rows
 
 GROUP = ("source", "lang", "tokenizer")
 TOTALS = ("n_documents", "n_tokens", "n_bytes")
 
+_PARTITION = "batch="
 _DELTAS = TableSpec(
     "token_deltas",
     (
@@ -79,10 +82,17 @@ def _count_tokens(tokenizers: Sequence[BytePairTokenizer], texts: pa.Array) -> p
 
 
 class TokenRollup:
-    """The stored deltas of one corpus, in a folder that all executors share."""
+    """The stored deltas of one corpus, in a folder that all executors share.
+
+    Each batch is one plain Parquet partition. It is written under a hidden name and renamed when
+    complete. A folder that holds other data is refused, because the totals would leave that out.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._log = ParquetLog(spark, path, _DELTAS)
+        self._spark, self._path = spark, path
+        for name in files.list_names(spark, path):
+            if not name.startswith((_PARTITION, "_", ".")):
+                raise ValueError(f"{path} holds {name}, which is not a batch partition")
 
     def commit(self, deltas: DataFrame, batch_id: str | int) -> bool:
         """Add a batch of ``count_deltas``, and tell whether it was new. Fits ``foreachBatch``.
@@ -90,14 +100,22 @@ class TokenRollup:
         A batch whose id was committed before is not even computed. An empty batch uses up its id.
         """
         label = hashlib.sha256(str(batch_id).encode()).hexdigest()[:32]
-        if self._log.has(label):
+        partition, staging = f"{self._path}/{_PARTITION}{label}", f"{self._path}/_{uuid.uuid4()}"
+        if files.exists(self._spark, partition):
             return False
-        self._log.add(deltas.withColumn("batch_id", F.lit(str(batch_id))), label)
-        return True
+        rows = deltas.withColumn("batch_id", F.lit(str(batch_id))).selectExpr(*_DELTAS.casts)
+        rows.write.parquet(staging)
+        return files.rename_if_free(self._spark, staging, partition)
 
     def history(self) -> DataFrame:
         """What each ``batch_id`` changed in each group."""
-        return self._log.read()
+        # Partitions are named one by one: Spark would take two reads of the root for the same rows,
+        # even if a batch was committed between them.
+        names = files.list_names(self._spark, self._path)
+        paths = [f"{self._path}/{name}" for name in names if name.startswith(_PARTITION)]
+        if not paths:
+            return no_rows(self._spark, _DELTAS)
+        return files.read_folders(self._spark, _DELTAS.schema, paths)
 
     def totals(self) -> DataFrame:
         """The current totals of each group that has any.

@@ -71,6 +71,26 @@ def test_a_failed_batch_leaves_no_trace_and_can_be_tried_again(spark, rollup):
     assert by_group(rollup.totals()) == {("a", "en"): (1, 3, 3)}
 
 
+def test_each_batch_is_one_plain_parquet_partition(spark, tmp_path):
+    folder = tmp_path / "new"
+    rollup = TokenRollup(spark, str(folder))
+    assert rollup.totals().collect() == []
+    deltas = count_deltas(inserts(table(spark, DOC, [("a", "en", "abc")])), [BYTEWISE])
+    assert [rollup.commit(deltas, tried) for tried in ("07", "day=1/2", "07")] == [1, 1, 0]
+    assert len(list(folder.iterdir())) == 2
+    # What a writer leaves behind if it stops just before its rename.
+    rollup.history().write.parquet(str(folder / "_stopped"))
+    stored = spark.read.parquet(str(folder))
+    assert tuples(stored, "batch_id", "n_tokens") == [("07", 3), ("day=1/2", 3)]
+    assert by_group(TokenRollup(spark, str(folder)).totals()) == {("a", "en"): (2, 6, 6)}
+
+
+def test_a_folder_with_other_data_is_refused(spark, tmp_path):
+    (tmp_path / "000000000001").mkdir()
+    with pytest.raises(ValueError, match="not a batch partition"):
+        TokenRollup(spark, str(tmp_path))
+
+
 def test_odd_rows_and_a_delete_that_overtakes_its_insert(spark, rollup):
     rows = [(None, None, None), ("a", "en", "x " * 400_000), ("a", "en", "y"), ("a", "en", "y")]
     docs = with_clashes(table(spark, DOC, rows), "sign", "tokenizer")
