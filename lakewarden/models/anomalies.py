@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import is_valid_amount
 from lakewarden.functions.times import utc_date
+from lakewarden.operators.distinct import with_distinct_counts
 from lakewarden.operators.joins import join_skewed, lookup
 from lakewarden.operators.profiling import EXPECTED_DAYS, QUANTILE_ACCURACY
 from lakewarden.schemas import ORDER
@@ -27,7 +28,7 @@ def run_traits(requests: DataFrame, orders: DataFrame) -> DataFrame:
     traits = {
         "volume": F.log1p(rows),
         **{f"null_{name}": 1 - F.count(name) / rows for name in ORDER.columns},
-        "duplicates": (F.count("order_id") - F.count_distinct("order_id")) / rows,
+        "duplicates": F.count("order_id"),
         "dates_out_of_range": F.count_if(~age.between(0, EXPECTED_DAYS - 1)) / rows,
         "invalid_amounts": F.count_if(~is_valid_amount(amount)) / rows,
         "amount_level": F.avg(log_amount),
@@ -36,7 +37,11 @@ def run_traits(requests: DataFrame, orders: DataFrame) -> DataFrame:
     measured = (
         join_skewed(orders, requests, "run_id", "order_id")
         .groupBy("run_id")
-        .agg(*(value.alias(name) for name, value in traits.items()))
+        .agg(rows.alias("rows"), *(value.alias(name) for name, value in traits.items()))
+    )
+    # Of the rows with an order id, one for each id is no duplicate.
+    measured = with_distinct_counts(measured, orders, "run_id", {"ids": ["order_id"]}).withColumn(
+        "duplicates", (F.col("duplicates") - F.col("ids")) / F.col("rows")
     )
     return (
         requests.join(measured, "run_id", "left")
