@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewarden.models.anomalies import run_traits
-from lakewarden.operators import distinct
-from lakewarden.schemas import RAW_ORDERS, RUN_REQUESTS
+from lakewarden.operators import checks, distinct
+from lakewarden.schemas import CHECK_SPECS, RAW_ORDERS, RUN_REQUESTS
 from tests.support import at, frame, plan_of, tuples, watching
 
 
@@ -56,3 +56,11 @@ def test_traits_count_duplicates_in_bounded_tasks(orders, requests):
     traits = run_traits(requests, orders)
     assert_ids_are_dealt_before_they_are_held(traits)
     assert tuples(traits.where("trait = 'duplicates'"), "run_id", "value") == [("a", 0.6)]
+
+
+def test_specs_count_distinct_values_in_bounded_tasks(spark, orders, requests):
+    spec = "ids", "distinct_count", "order_id", ">=", 1.0
+    specs = frame(spark, CHECK_SPECS, "check_name measure column_name comparator threshold", spec)
+    results = checks.evaluate_specs(requests, orders, specs)
+    assert_ids_are_dealt_before_they_are_held(results)
+    assert tuples(results, "run_id", "observed_value") == [("a", 400), ("b", 0)]
