@@ -64,3 +64,9 @@ def test_specs_count_distinct_values_in_bounded_tasks(spark, orders, requests):
     results = checks.evaluate_specs(requests, orders, specs)
     assert_ids_are_dealt_before_they_are_held(results)
     assert tuples(results, "run_id", "observed_value") == [("a", 400), ("b", 0)]
+
+
+def test_violations_count_surplus_ids_in_bounded_tasks(orders):
+    violations = checks.order_violations(orders)
+    assert_ids_are_dealt_before_they_are_held(violations)
+    assert tuples(violations.where("rule = 'order_id_unique'"), "violations") == [(600,)]
