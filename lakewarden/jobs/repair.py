@@ -50,14 +50,15 @@ def repair_lake(job: SalesJob, requests: DataFrame) -> DataFrame:
     """Rebuild the silver of damaged runs, then the mart from the last request's silver.
 
     Bronze and sound runs are not written. Returns the audit from before the repair, with the
-    ``silver_rows`` that are stored after it.
+    ``silver_rows`` that are stored after it. Where many runs on a mounted disk are damaged, their
+    earlier folders are kept in a hidden ``.replaced-<id>`` folder of the silver layer.
     """
     store = job.warehouse
     audit = materialize(audit_silver(store, requests))
     is_sound = F.col("verdict") == SOUND
     right_rows = F.col("silver_rows") + F.col("missing_rows") - F.col("surplus_rows")
     damaged = RunSet.of(audit.where(~is_sound).withColumn("right_rows", right_rows), "right_rows")
-    rebuilt = job.refine(store.bronze.read(damaged), damaged, store.bronze)
+    rebuilt = job.refine(store.bronze.read(damaged), damaged, store.bronze, set_aside=True)
     if last := last_request(requests).select("run_id").first():
         job.publish(last.run_id)
     recounted = audit.join(rebuilt.groupBy("run_id").count(), "run_id", "left")

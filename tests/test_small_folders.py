@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from lakewarden.schemas import SILVER_ORDERS
+from lakewarden.jobs.repair import audit_silver, repair_lake
+from lakewarden.jobs.sales import SalesJob
+from lakewarden.schemas import RAW_ORDERS, RUN_REQUESTS, SILVER_ORDERS
 from lakewarden.sources import files
 from lakewarden.sources.lake import RunLake, RunSet
 from tests.awkward_tables import RUN_IDS
@@ -31,6 +33,24 @@ def orders(spark):
     return frame(spark, SILVER_ORDERS, "run_id seq order_id sale_date amount ingested_at", *rows)
 
 
+@pytest.fixture
+def requests(spark):
+    rows = [(run_id, "dag", at(0)) for run_id in MANY_IDS]
+    return frame(spark, RUN_REQUESTS, "run_id dag_id requested_at", *rows)
+
+
+@pytest.fixture
+def sales(spark):
+    rows = [(run_id, 1, "o", date(2026, 5, 1), 2.0) for run_id in MANY_IDS]
+    return frame(spark, RAW_ORDERS, "run_id seq order_id sale_date amount", *rows)
+
+
+def written_by_tasks(layer):
+    """How many of a layer's visible files Arrow wrote."""
+    found = Path(layer.path).glob("run_id=*/*.parquet")
+    return sum("arrow" in pq.read_metadata(file).created_by for file in found)
+
+
 def test_new_runs_are_written_by_tasks_and_read_back_unchanged(spark, lake, orders):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         with watching(spark) as activity:
@@ -89,3 +109,17 @@ def test_other_file_systems_are_left_to_spark(lake, orders, monkeypatch):
     lake.replace(orders)
     assert tuples(lake.read(RunSet.found_in(orders))) == tuples(orders)
     assert "parquet-mr" in pq.read_metadata(next(Path(lake.path).rglob("*.parquet"))).created_by
+
+
+def test_repair_writes_in_tasks_and_keeps_the_damaged_files(warehouse, requests, sales):
+    warehouse.bronze.replace(sales)
+    # Damaged on purpose for this test: every run holds a made-up wrong amount.
+    warehouse.silver.replace(sales.withColumns({"amount": F.lit(9.0), "ingested_at": F.lit(at(0))}))
+    audit = repair_lake(SalesJob(warehouse), requests)
+    assert tuples(audit) == [(run_id, "wrong", 1, 1, 1) for run_id in MANY_IDS]
+    assert written_by_tasks(warehouse.silver) == len(MANY_IDS)
+    assert tuples(warehouse.silver.read().drop("ingested_at")) == tuples(sales)
+    assert set(tuples(audit_silver(warehouse, requests), "verdict")) == {("sound",)}
+    kept = Path(warehouse.silver.path).glob(".replaced-*/*/*.parquet")
+    amounts = [pq.ParquetFile(file).read()["amount"].to_pylist() for file in kept]
+    assert amounts == [[9.0]] * len(MANY_IDS)
