@@ -58,7 +58,8 @@ def repair_lake(job: SalesJob, requests: DataFrame) -> DataFrame:
     is_sound = F.col("verdict") == SOUND
     right_rows = F.col("silver_rows") + F.col("missing_rows") - F.col("surplus_rows")
     damaged = RunSet.of(audit.where(~is_sound).withColumn("right_rows", right_rows), "right_rows")
-    rebuilt = job.refine(store.bronze.read(damaged), damaged, store.bronze, set_aside=True)
+    job.refine(store.bronze.read(damaged), damaged, store.bronze, set_aside=True)
+    rebuilt = store.silver.read_columns(damaged, "run_id")
     if last := last_request(requests).select("run_id").first():
         job.publish(last.run_id)
     recounted = audit.join(rebuilt.groupBy("run_id").count(), "run_id", "left")

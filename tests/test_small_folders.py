@@ -123,3 +123,16 @@ def test_repair_writes_in_tasks_and_keeps_the_damaged_files(warehouse, requests,
     kept = Path(warehouse.silver.path).glob(".replaced-*/*/*.parquet")
     amounts = [pq.ParquetFile(file).read()["amount"].to_pylist() for file in kept]
     assert amounts == [[9.0]] * len(MANY_IDS)
+
+
+def test_columns_that_are_not_asked_for_are_not_decoded(lake, orders):
+    runs, some = RunSet.found_in(orders), orders.where(F.col("run_id") != "2")
+    lake.replace(some, runs)
+    # Corrupted on purpose for this test: one run's order ids are overwritten with made-up bytes.
+    (file,) = Path(lake.path, "run_id=1").iterdir()
+    footer = pq.read_metadata(file)
+    ids = footer.row_group(0).column(footer.schema.names.index("order_id"))
+    with file.open("r+b") as content:
+        content.seek(ids.data_page_offset)
+        content.write(b"\xff" * 8)
+    assert tuples(lake.read_columns(runs, "amount", "run_id")) == tuples(some, "amount", "run_id")
