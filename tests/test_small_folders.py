@@ -136,3 +136,19 @@ def test_columns_that_are_not_asked_for_are_not_decoded(lake, orders):
         content.seek(ids.data_page_offset)
         content.write(b"\xff" * 8)
     assert tuples(lake.read_columns(runs, "amount", "run_id")) == tuples(some, "amount", "run_id")
+
+
+def write_plan(write):
+    """The physical plan of the one Parquet write that a call makes."""
+    parquet = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=parquet) as seen:
+        write()
+    return seen.call_args.args[0]._df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ids_are_matched_per_run_not_per_row(spark, lake, orders):
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+        plan = write_plan(lambda: lake.replace(orders))
+    of_rows, of_runs = plan.split("BroadcastExchange")
+    assert "RLIKE" in of_runs and "RLIKE" not in of_rows
+    assert tuples(lake.read()) == tuples(orders)
