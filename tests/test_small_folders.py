@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.jobs.repair import audit_silver, repair_lake
 from lakewarden.jobs.sales import SalesJob
+from lakewarden.jobs.workflow import run_and_heal
 from lakewarden.schemas import RAW_ORDERS, RUN_REQUESTS, SILVER_ORDERS
 from lakewarden.sources import files
 from lakewarden.sources.lake import RunLake, RunSet
@@ -152,3 +153,10 @@ def test_ids_are_matched_per_run_not_per_row(spark, lake, orders):
     of_rows, of_runs = plan.split("BroadcastExchange")
     assert "RLIKE" in of_runs and "RLIKE" not in of_rows
     assert tuples(lake.read()) == tuples(orders)
+
+
+def test_the_workflow_writes_both_layers_in_tasks(warehouse, requests, sales):
+    actions = run_and_heal(SalesJob(warehouse), requests, sales)
+    alerts = [(run_id, "source_volume_alert") for run_id in MANY_IDS]
+    assert tuples(actions, "run_id", "action_name") == alerts
+    assert written_by_tasks(warehouse.bronze) == written_by_tasks(warehouse.silver) == len(MANY_IDS)
