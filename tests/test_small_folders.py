@@ -15,7 +15,10 @@ from lakewarden.jobs.sales import SalesJob
 from lakewarden.jobs.workflow import run_and_heal
 from lakewarden.schemas import RAW_ORDERS, RUN_REQUESTS, SILVER_ORDERS
 from lakewarden.sources import files
+from lakewarden.sources.inputs import stream_path
 from lakewarden.sources.lake import RunLake, RunSet
+from lakewarden.streaming.batches import Progress
+from lakewarden.streaming.sales import serve_requests
 from tests.awkward_tables import RUN_IDS
 from tests.support import at, frame, settings, tuples, watching
 
@@ -160,3 +163,12 @@ def test_the_workflow_writes_both_layers_in_tasks(warehouse, requests, sales):
     alerts = [(run_id, "source_volume_alert") for run_id in MANY_IDS]
     assert tuples(actions, "run_id", "action_name") == alerts
     assert written_by_tasks(warehouse.bronze) == written_by_tasks(warehouse.silver) == len(MANY_IDS)
+
+
+def test_streamed_requests_are_written_in_tasks(spark, warehouse, requests, sales, tmp_path):
+    requests.write.parquet(str(tmp_path / "requests"))
+    stream = stream_path(spark, str(tmp_path / "requests"), RUN_REQUESTS)
+    progress = Progress(str(tmp_path / "progress"))
+    serve_requests(stream, lambda: sales, SalesJob(warehouse), progress).awaitTermination()
+    assert written_by_tasks(warehouse.bronze) == written_by_tasks(warehouse.silver) == len(MANY_IDS)
+    assert warehouse.run_events.read().count() == 2 * len(MANY_IDS)
