@@ -172,3 +172,11 @@ def test_streamed_requests_are_written_in_tasks(spark, warehouse, requests, sale
     serve_requests(stream, lambda: sales, SalesJob(warehouse), progress).awaitTermination()
     assert written_by_tasks(warehouse.bronze) == written_by_tasks(warehouse.silver) == len(MANY_IDS)
     assert warehouse.run_events.read().count() == 2 * len(MANY_IDS)
+
+
+def test_resumed_runs_are_written_in_tasks_beside_a_finished_one(warehouse, requests, sales):
+    job = SalesJob(warehouse)
+    job.backfill(requests.where(F.col("run_id") == "1"), sales)
+    resumed = job.resume(requests, sales)
+    assert resumed.count() == written_by_tasks(warehouse.silver) == len(MANY_IDS) - 1
+    assert tuples(warehouse.bronze.read()) == tuples(sales)
