@@ -180,3 +180,11 @@ def test_resumed_runs_are_written_in_tasks_beside_a_finished_one(warehouse, requ
     resumed = job.resume(requests, sales)
     assert resumed.count() == written_by_tasks(warehouse.silver) == len(MANY_IDS) - 1
     assert tuples(warehouse.bronze.read()) == tuples(sales)
+
+
+def test_refining_names_no_small_run_to_the_file_index(warehouse, sales):
+    repeated = sales.union(sales.withColumn("seq", F.lit(2)))
+    silver = SalesJob(warehouse).refine(repeated, RunSet.found_in(repeated))
+    assert silver.inputFiles() == []
+    assert written_by_tasks(warehouse.silver) == len(MANY_IDS)
+    assert tuples(silver.drop("ingested_at")) == tuples(sales)
