@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakewarden.jobs.repair import audit_silver, repair_lake
 from lakewarden.jobs.sales import SalesJob
 from lakewarden.jobs.workflow import run_and_heal
+from lakewarden.operators.refine import clean_orders, stamp
 from lakewarden.schemas import RAW_ORDERS, RUN_REQUESTS, SILVER_ORDERS
 from lakewarden.sources import files
 from lakewarden.sources.inputs import stream_path
@@ -188,3 +189,37 @@ def test_refining_names_no_small_run_to_the_file_index(warehouse, sales):
     assert silver.inputFiles() == []
     assert written_by_tasks(warehouse.silver) == len(MANY_IDS)
     assert tuples(silver.drop("ingested_at")) == tuples(sales)
+
+
+def numbered_orders(spark, requests, count):
+    """So many valid orders for each request."""
+    cells = "id AS seq", "md5(string(id)) AS order_id", "1D AS amount"
+    rows = spark.range(count).selectExpr(*cells).crossJoin(F.broadcast(requests.select("run_id")))
+    return frame(spark, RAW_ORDERS, "").unionByName(rows, allowMissingColumns=True)
+
+
+def test_the_workflow_shuffles_the_orders_of_small_runs_once(spark, warehouse, requests):
+    size = 1000 * len(MANY_IDS)
+    with watching(spark) as activity:
+        run_and_heal(SalesJob(warehouse), requests, numbered_orders(spark, requests, 1000))
+    assert size <= activity.rows_shuffled < 1.1 * size
+    assert warehouse.silver.read().count() == size
+
+
+def test_small_large_and_repeated_runs_are_cleaned_alike(spark, warehouse, requests):
+    amounts = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, 5e-324]
+    values = [(seq, str(seq), amount) for seq, amount in enumerate(amounts)]
+    later_copies = [(seq + 100, order_id, 1.0) for seq, order_id, _ in values]
+    ids = [(21, None, 1.0), (20, None, 2.0), (22, "", 3.0), (23, "a", 4.0), (24, "a ", 5.0)]
+    rows = [(run_id, *each) for run_id in MANY_IDS for each in [*later_copies, *values, *ids, *ids]]
+    bronze = frame(spark, RAW_ORDERS, "run_id seq order_id amount", *rows)
+    # Run 1 is large, 2 has no rows, 3 no valid ones, and 4 has silver already.
+    large = numbered_orders(spark, requests.where("run_id = '1'"), 20_000).where("seq > 200")
+    bronze = bronze.where("run_id != '2' AND (run_id != '3' OR seq < 7)").union(large)
+    runs, job = RunSet.of(requests), SalesJob(warehouse, clock=lambda: at(0.000001))
+    warehouse.bronze.replace(bronze, runs)
+    warehouse.silver.replace_run(stamp(large.limit(1), "ingested_at", at(0)), "4")
+    silver = job.refine(warehouse.bronze.read(runs), runs, warehouse.bronze)
+    expected = stamp(clean_orders(bronze), "ingested_at", job.clock())
+    assert tuples(silver) == tuples(warehouse.silver.read()) == tuples(expected)
+    assert len(list(Path(warehouse.silver.path).glob("run_id=*"))) == len(MANY_IDS)
