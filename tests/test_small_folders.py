@@ -18,6 +18,7 @@ from lakewarden.schemas import RAW_ORDERS, RUN_REQUESTS, SILVER_ORDERS
 from lakewarden.sources import files
 from lakewarden.sources.inputs import stream_path
 from lakewarden.sources.lake import RunLake, RunSet
+from lakewarden.sources.small_folders import read_small_folders
 from lakewarden.streaming.batches import Progress
 from lakewarden.streaming.sales import serve_requests
 from tests.awkward_tables import RUN_IDS
@@ -223,3 +224,13 @@ def test_small_large_and_repeated_runs_are_cleaned_alike(spark, warehouse, reque
     expected = stamp(clean_orders(bronze), "ingested_at", job.clock())
     assert tuples(silver) == tuples(warehouse.silver.read()) == tuples(expected)
     assert len(list(Path(warehouse.silver.path).glob("run_id=*"))) == len(MANY_IDS)
+
+
+def test_a_streamed_batch_lists_its_runs_once(spark, warehouse, requests, sales, tmp_path):
+    requests.write.parquet(str(tmp_path / "requests"))
+    stream = stream_path(spark, str(tmp_path / "requests"), RUN_REQUESTS)
+    progress = Progress(str(tmp_path / "progress"))
+    with mock.patch("lakewarden.sources.lake.read_small_folders", wraps=read_small_folders) as seen:
+        serve_requests(stream, lambda: sales, SalesJob(warehouse), progress).awaitTermination()
+    assert [call.args[2] for call in seen.call_args_list] == [Path(warehouse.silver.path)]
+    assert tuples(warehouse.mart.read(), "total_orders") == [(1,)]
