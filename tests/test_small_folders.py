@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -234,3 +235,14 @@ def test_a_streamed_batch_lists_its_runs_once(spark, warehouse, requests, sales,
         serve_requests(stream, lambda: sales, SalesJob(warehouse), progress).awaitTermination()
     assert [call.args[2] for call in seen.call_args_list] == [Path(warehouse.silver.path)]
     assert tuples(warehouse.mart.read(), "total_orders") == [(1,)]
+
+
+def test_small_runs_reach_spark_in_shared_batches_of_bounded_size(lake, orders, monkeypatch):
+    lake.replace(orders)
+    kind, runs = type(orders), RunSet.found_in(orders)
+    with mock.patch.object(kind, "mapInArrow", autospec=True, side_effect=kind.mapInArrow) as seen:
+        lake.read(runs)
+    read, ids = seen.call_args.args[1], [pa.record_batch({"run_id": MANY_IDS})]
+    assert [len(batch) for batch in read(ids)] == [2 * len(MANY_IDS)]
+    monkeypatch.setattr("lakewarden.sources.small_folders.BATCH_BYTES", 1)
+    assert [len(batch) for batch in read(ids)] == [2] * len(MANY_IDS)
