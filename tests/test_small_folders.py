@@ -246,3 +246,14 @@ def test_small_runs_reach_spark_in_shared_batches_of_bounded_size(lake, orders,
     assert [len(batch) for batch in read(ids)] == [2 * len(MANY_IDS)]
     monkeypatch.setattr("lakewarden.sources.small_folders.BATCH_BYTES", 1)
     assert [len(batch) for batch in read(ids)] == [2] * len(MANY_IDS)
+
+
+def test_refining_needs_one_window_and_leaves_no_needless_marker(spark, warehouse, sales):
+    amount = F.when(F.col("run_id") != "1", F.col("amount"))
+    bronze, job = sales.withColumn("amount", amount), SalesJob(warehouse)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        plan = write_plan(lambda: job.refine(bronze, RunSet.found_in(bronze)))
+    assert plan.count("Window [") == 1
+    stored = spark.read.parquet(warehouse.silver.path)
+    assert stored.count() == len(MANY_IDS)
+    assert tuples(stored.where("seq IS NULL"), "run_id") == [("1",)]
