@@ -257,3 +257,19 @@ def test_refining_needs_one_window_and_leaves_no_needless_marker(spark, warehous
     stored = spark.read.parquet(warehouse.silver.path)
     assert stored.count() == len(MANY_IDS)
     assert tuples(stored.where("seq IS NULL"), "run_id") == [("1",)]
+
+
+@pytest.mark.parametrize("chosen", [None, "1000"])
+def test_landing_measures_its_batches_only_on_request(spark, lake, orders, chosen):
+    key, write, limits = "spark.sql.execution.arrow.maxBytesPerBatch", DataFrameWriter.parquet, []
+
+    def note_limit(*args, **options):
+        limits.append(spark.conf.get(key))
+        write(*args, **options)
+
+    with settings(spark, {key: chosen} if chosen else {}):
+        with mock.patch.object(DataFrameWriter, "parquet", note_limit):
+            lake.replace(orders)
+        assert spark.conf.get(key, None) == chosen
+    assert limits == [chosen or str(2**31 - 1)]
+    assert tuples(lake.read()) == tuples(orders)
