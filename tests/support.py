@@ -112,11 +112,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
+def settings(spark: SparkSession, values: Mapping[str, str | None]) -> Iterator[None]:
+    """Change session settings for the length of a block; None unsets one."""
     before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
     try:
         yield
     finally:

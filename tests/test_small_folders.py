@@ -267,7 +267,7 @@ def test_landing_measures_its_batches_only_on_request(spark, lake, orders, chose
         limits.append(spark.conf.get(key))
         write(*args, **options)
 
-    with settings(spark, {key: chosen} if chosen else {}):
+    with settings(spark, {key: chosen}):
         with mock.patch.object(DataFrameWriter, "parquet", note_limit):
             lake.replace(orders)
         assert spark.conf.get(key, None) == chosen
